@@ -42,16 +42,13 @@ def build_session(master: str | None = None, app_name: str = "tallyhouse",
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system path. Only when the session has none (a
-    local run or a test) does this set one under the machine's temporary folder.
+    On a cluster this must be a shared file system path. Only when the session names none (a
+    local run or a test) does this take a fresh folder under the machine's temporary folder
+    and make it the checkpoint folder of the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        root = current if current else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="tallyhouse-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -20,7 +20,6 @@ def spark():
     session = build_session("local[4]", "tallyhouse-tests", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
                                    "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
-    session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
 
