@@ -291,7 +291,8 @@ def run_ledger(spark: SparkSession, register: DataFrame, responses: DataFrame,
         todo = rest.missing_requests(grid, _run(store.read(spark), run_date).select(
             F.col("id_condominio").cast("int").alias("id_condominio"), "dia", "status_code"),
             list(REQUEST_KEYS))
-        got = rest.fetch(todo, transport, list(REQUEST_KEYS), partitions=fetch_partitions)
+        got = rest.fetch(todo, transport, [*REQUEST_KEYS, "request_url"],
+                         partitions=fetch_partitions)
         append_table(got.select(F.col("id_condominio").cast("bigint").alias("id_condominio"),
                                 "dia", F.lit(run_date).alias("run_date"), "request_url",
                                 "fetched_at", "status_code", "body"), store)
