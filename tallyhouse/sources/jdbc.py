@@ -101,7 +101,8 @@ def table_bounds(reader, table: str, column: str) -> tuple[int, int | None, int
         row = reader.query(sql, [table]).first()
     else:
         row = reader.query(sql).first()
-    return int(row["n"]), row["lo"], row["hi"]
+    # By position: databases such as Derby and Oracle upper-case unquoted aliases.
+    return int(row[0]), row[1], row[2]
 
 
 def row_counts(readers: Mapping[str, object], threshold: int = PAGING_THRESHOLD,
