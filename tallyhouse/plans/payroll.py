@@ -188,14 +188,28 @@ def load_accumulating(spark: SparkSession, snapshot: DataFrame, path: str,
     insert_if_absent(snapshot, Table(path, snapshot.schema), keys)
 
 
+# Source table -> (reloaded dimension, build). ``estab``, ``funclocal`` and ``usuario`` are the
+# establishment, employee-transfer and user tables of the payroll system.
+RELOADED_DIMENSIONS = {
+    "payroll_company": ("dim_company", dim_company),
+    "company_segment": ("dim_company_segment", dim_company_segment),
+    "estab": ("dim_establishment", dim_establishment),
+    "funclocal": ("dim_employee_location", dim_employee_location),
+    "usuario": ("dim_user", dim_user),
+    "contractor_payment": ("dim_contractor_payment", dim_contractor_payment),
+}
+
+
 def load_payroll_dimensions(spark: SparkSession, sources: Mapping[str, DataFrame],
-                            warehouse: PayrollWarehouse, processing_date: dt.date) -> None:
-    """Stage every payroll table with the extraction date, then load the dimensions."""
-    builders = {
-        "payroll_company": ("dim_company", dim_company),
-        "company_segment": ("dim_company_segment", dim_company_segment),
-        "contractor_payment": ("dim_contractor_payment", dim_contractor_payment),
-    }
+                            warehouse: PayrollWarehouse, processing_date: dt.date,
+                            keep_credentials: bool = False) -> None:
+    """Stage every payroll table with the extraction date, then load the dimensions.
+
+    The user dimension's password and authentication columns stay NULL unless
+    ``keep_credentials`` is set.
+    """
+    builders = dict(RELOADED_DIMENSIONS)
+    builders["usuario"] = ("dim_user", lambda staged: dim_user(staged, keep_credentials))
     for name, source in sources.items():
         replace_table(stamped_snapshot(source, processing_date), warehouse.staging(name))
     for name, (dim_name, build) in builders.items():
