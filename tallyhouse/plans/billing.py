@@ -151,52 +151,67 @@ def _processing_date(month_col: Column, processing_date: dt.date | None) -> Colu
     return F.date_add(F.add_months(month_col, 1), 17)
 
 
-def apply_rule(counts: DataFrame, rule, processing_date: dt.date | None = None) -> DataFrame:
-    """Billed units of one tenant from monthly unit counts (columns of
-    :func:`unit_counts_by_month`).
+def _contributions(rule) -> list[Column]:
+    """Billed-unit contributions of one counts row under ``rule``, as ``(tenant, units)``
+    structs; a contribution that does not apply is NULL."""
+    seg, e, p = F.col("segmento"), F.col("employees"), F.col("payments")
+
+    def value(cond: Column, units: Column) -> Column:
+        return F.when(cond, F.struct(F.lit(rule.tenant).alias("tenant"),
+                                     units.cast("bigint").alias("units")))
 
-    ``processing_date`` stamps ``data_processamento``; when ``None`` each month is stamped with
-    its own run date, the 18th of the following month.
-    """
-    segs = list(rule.segments)
-    rows = counts.filter(F.col("segmento").isin(segs))
     if isinstance(rule, TotalFloorRule):
-        units = F.greatest(F.col("employees") + F.col("payments"), F.lit(rule.minimum))
-        billed = (rows.groupBy("month", "cliente", "contrato", "cnpj")
-                  .agg(F.sum(units).alias("folhas_apuradas")))
-    else:
-        seg = F.col("segmento")
-        branches = rows.select("month", "cliente", "contrato", "cnpj", "segmento",
-                               F.explode(F.array("employees", "payments")).alias("v"))
-        keep = ~seg.isin(list(rule.excluded)) if rule.excluded else F.lit(True)
-        if rule.drop_zero:
-            keep = keep & ~(seg.isin(list(rule.drop_zero)) & (F.col("v") == 0))
-        contribution = F.col("v")
+        return [value(seg.isin(list(rule.segments)),
+                      F.greatest(e + p, F.lit(rule.minimum)))]
+    out = []
+    for branch in (e, p):
         for code, minimum in sorted(rule.minimums.items()):
-            contribution = (F.when(seg == code, F.greatest(F.col("v"), F.lit(minimum)))
-                            .otherwise(contribution))
-        billed = (branches.filter(keep)
-                  .groupBy("month", "cliente", "contrato", "cnpj")
-                  .agg(F.sum(contribution).alias("folhas_apuradas")))
-    return billed.select(
-        F.lit(rule.tenant).alias("empresa"),
+            if code in rule.excluded:
+                continue
+            cond = seg == F.lit(code)
+            if code in rule.drop_zero:
+                cond = cond & (branch != 0)
+            out.append(value(cond, F.greatest(branch, F.lit(minimum))))
+    return out
+
+
+def apply_rules(counts: DataFrame, rules: Sequence = DEFAULT_RULES,
+                processing_date: dt.date | None = None) -> DataFrame:
+    """Billed units of every rule's tenant from monthly unit counts (columns of
+    :func:`unit_counts_by_month`), in one pass over the counts.
+
+    Each counts row yields its contributions under every rule; a billing group gets a row per
+    tenant with at least one contribution. ``processing_date`` stamps ``data_processamento``;
+    when ``None`` each month is stamped with its own run date, the 18th of the following month.
+    """
+    candidates = [c for rule in rules for c in _contributions(rule)]
+    parts = (counts
+             .select("month", "cliente", "contrato", "cnpj",
+                     F.explode(F.filter(F.array(*candidates), lambda c: c.isNotNull()))
+                     .alias("c"))
+             .groupBy(F.col("c.tenant").alias("empresa"), "month", "cliente", "contrato", "cnpj")
+             .agg(F.sum("c.units").alias("folhas_apuradas")))
+    return parts.select(
+        "empresa",
         _processing_date(F.col("month"), processing_date).alias("data_processamento"),
         F.col("month").alias("data_inicial_folha"),
         "cliente", "contrato", "cnpj",
         F.col("folhas_apuradas").cast("bigint").alias("folhas_apuradas"))
 
 
+def apply_rule(counts: DataFrame, rule, processing_date: dt.date | None = None) -> DataFrame:
+    """Billed units of one tenant from monthly unit counts."""
+    return apply_rules(counts, [rule], processing_date)
+
+
 def billing_fact(company: DataFrame, segment: DataFrame, period: DataFrame, calc: DataFrame,
                  payment: DataFrame, months: Sequence[dt.date], rules: Sequence = DEFAULT_RULES,
                  processing_date: dt.date | None = None) -> DataFrame:
-    """Billing fact rows of every rule's tenant for every listed month, from one shared count."""
+    """Billing fact rows of every rule's tenant for every listed month, from one shared count
+    and one pass of the rules over it (the large inputs are read once for all tenants)."""
     counts = unit_counts_by_month(company, segment, period, calc, payment, months,
                                   billed_segments(rules))
-    out = None
-    for rule in rules:
-        part = apply_rule(counts, rule, processing_date)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return apply_rules(counts, rules, processing_date)
 
 
 def month_range(first: dt.date, last: dt.date) -> list[dt.date]:
