@@ -32,12 +32,10 @@ def run_clients(spark: SparkSession, reader, tables, warehouse_root: str) -> dic
     return out
 
 
-def clients_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the client job twice and return the client dimension it loaded."""
-    root = new_workspace(spark, "clients")
-    reader = FolderReader(spark, source_dir)
-    for _ in range(2):
-        paths = run_clients(spark, reader, CLIENT_TABLES, root)
+def clients_load(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Run the client job and return the client dimension it loaded."""
+    root = warehouse_root or new_workspace(spark, "clients")
+    paths = run_clients(spark, FolderReader(spark, source_dir), CLIENT_TABLES, root)
     return spark.read.parquet(paths["dim_client"])
 
 

@@ -41,3 +41,20 @@ def test_one_id_with_two_descriptions_gives_two_rows(spark):
                                  "idempresa long, idservico int, ativo boolean, "
                                  "vencimento_alternativo int, servico string")
     assert sorted(r["descricao"] for r in clients.dim_service(rows).collect()) == ["Folha", "folha"]
+
+
+def test_rerun_gives_the_same_tables(spark, sf001, tmp_path):
+    from tallyhouse.runs.clients import clients_load
+
+    root = str(tmp_path / "clients")
+    first = sorted(map(tuple, clients_load(spark, sf001, root).collect()), key=str)
+    names = ["dim_tax_regime", "dim_department", "dim_service", "bridge_client_attribute"]
+    before = {n: sorted(map(tuple, spark.read.parquet(f"{root}/dimensions/{n}").collect()), key=str)
+              for n in names}
+    second = sorted(map(tuple, clients_load(spark, sf001, root).collect()), key=str)
+    after = {n: sorted(map(tuple, spark.read.parquet(f"{root}/dimensions/{n}").collect()), key=str)
+             for n in names}
+    assert first == second and before == after
+    staged = spark.read.parquet(f"{root}/staging/firm_clients")
+    source = spark.read.parquet(f"{sf001}/firm_clients.parquet")
+    assert staged.schema == source.schema and staged.count() == source.count()
