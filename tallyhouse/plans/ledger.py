@@ -67,6 +67,17 @@ def register_from_reply(replies: DataFrame, body: str = "body") -> DataFrame:
     return parsed.select(F.inline("r"))
 
 
+def stage_register(spark: SparkSession, replies: DataFrame, staging_path: str,
+                   body: str = "body") -> DataFrame:
+    """Replace the register's staging table with the entries of its reply bodies (one column
+    per declared key, all text) and return the staged rows read back. Each reply row is one
+    JSON array, such as one page of the register listing."""
+    from tallyhouse.operators.loads import replace_table
+
+    replace_table(register_from_reply(replies, body), staging_path)
+    return spark.read.parquet(staging_path)
+
+
 def dim_condominium(register: DataFrame) -> DataFrame:
     """One row per register entry: integer ids and flag, cleaned postal code and tax id."""
     return register.select(
