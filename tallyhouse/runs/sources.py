@@ -28,10 +28,11 @@ def jdbc_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def jdbc_partitioned_snapshot(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:
-    """Stage the employee-calculation table in ``k`` key ranges of the company code."""
+    """Stage the employee-calculation table in about ``k`` row-balanced ranges of the company
+    code; a company holding more than its share is read in ranges of the row id."""
     reader = FolderReader(spark, source_dir)
     path = f"{new_workspace(spark, 'snapshot')}/staging/employee_calc"
-    partitioned_snapshot(reader, "employee_calc", "codigoempresa", k, path)
+    partitioned_snapshot(reader, "employee_calc", "codigoempresa", k, path, split_column="idfpc")
     return spark.read.parquet(path)
 
 

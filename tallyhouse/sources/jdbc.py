@@ -5,11 +5,15 @@ Firebird over JDBC (the caller supplies the URL, driver and credentials as conne
 properties), or :class:`FolderReader` for a source exported as Parquet files. Both expose the
 same three reads: a whole table, a table restricted to a SQL predicate, and an arbitrary query.
 
-Large tables are copied in parallel key-range reads: the table's row count and key bounds come
-from one aggregate query, the key range is cut into ``k`` intervals plus one for NULL keys, and
-every interval is read by its own task. Every row matches exactly one interval, so the copy
-equals a whole-table copy for every ``k`` (unordered offset pages would not). All intervals are
-written by one job, so no page can replace what another appended.
+Large tables are copied in parallel key-range reads. Ranges are balanced by row count, not
+by key width: one aggregate query on the source gives a coarse histogram of the key (a fixed
+number of buckets, however large the table), a second finds the keys that alone hold more than
+a range's share of rows. Consecutive buckets are merged into ranges of about equal rows, and
+each such hot key is read on its own, cut further into ranges of a second column when one is
+given, so a company holding a third of all rows is read by many tasks. One more range takes
+the NULL keys. Every row matches exactly one range, so the copy equals a whole-table copy for
+every ``k`` (unordered offset pages would not). All ranges are written by one job, so no page
+can replace what another appended.
 """
 
 from __future__ import annotations
@@ -126,21 +130,113 @@ def snapshot(reader, table: str, staging_path: str) -> None:
     replace_table(reader.table(table), staging_path)
 
 
-def partitioned_snapshot(reader, table: str, column: str, k: int, staging_path: str) -> None:
-    """Copy a table in ``k`` parallel key ranges of ``column`` plus a NULL range, in one write."""
-    _, lower, upper = table_bounds(reader, table, column)
+# Buckets of the key histogram per requested range; the histogram has at most this many rows
+# times ``k``, whatever the table's size.
+HISTOGRAM_BUCKETS_PER_RANGE = 8
+
+
+def _run_query(reader, sql: str, table: str) -> list:
+    if isinstance(reader, FolderReader):
+        return reader.query(sql, [table]).collect()
+    return reader.query(sql).collect()
+
+
+def _literal(value) -> str:
+    return str(int(value))
+
+
+def _merge_buckets(buckets: list[tuple[int, int]], target: int) -> list[int]:
+    """Cut points (key values) that merge consecutive ``(first key, rows)`` buckets into
+    ranges of about ``target`` rows."""
+    cuts, filled = [], 0
+    for first_key, rows in buckets:
+        if filled and filled + rows > target:
+            cuts.append(first_key)
+            filled = 0
+        filled += rows
+    return cuts
+
+
+def _range_predicates(column: str, cuts: list[int], extra: str = "") -> list[str]:
+    """Half-open ranges between the cut points, the first and last unbounded."""
+    suffix = f" AND {extra}" if extra else ""
+    if not cuts:
+        return [f"{column} IS NOT NULL{suffix}"]
+    preds = [f"{column} < {_literal(cuts[0])}{suffix}"]
+    preds += [f"{column} >= {_literal(a)} AND {column} < {_literal(b)}{suffix}"
+              for a, b in zip(cuts, cuts[1:])]
+    preds.append(f"{column} >= {_literal(cuts[-1])}{suffix}")
+    return preds
+
+
+def balanced_key_ranges(reader, table: str, column: str, k: int,
+                        split_column: str | None = None) -> list[str]:
+    """Predicates of about ``k`` key ranges of equal row counts, covering every row once.
+
+    Keys holding more than ``1/k`` of the rows each get their own predicate, cut into ranges of
+    ``split_column`` (plus its NULLs) when one is given. Needs integer keys.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    n, lower, upper = table_bounds(reader, table, column)
     if lower is None:
-        snapshot(reader, table, staging_path)
-        return
-    preds = key_range_predicates(column, int(lower), int(upper), k)
+        return [f"{column} IS NOT NULL", f"{column} IS NULL"]
+    target = max(1, math.ceil(n / k))
+    hot_rows = _run_query(reader, (
+        f"SELECT {column} AS hot_key, COUNT(*) AS hot_rows FROM {table} "
+        f"WHERE {column} IS NOT NULL "
+        f"GROUP BY {column} HAVING COUNT(*) > {target}"), table)
+    hot = {int(r[0]): int(r[1]) for r in hot_rows}
+    not_hot = (f"{column} NOT IN ({', '.join(_literal(v) for v in sorted(hot))})"
+               if hot else "")
+    width = max(1, math.ceil((int(upper) - int(lower) + 1) / (k * HISTOGRAM_BUCKETS_PER_RANGE)))
+    bucket = f"FLOOR(({column} - {_literal(lower)}) / {width})"
+    where = f"{column} IS NOT NULL" + (f" AND {not_hot}" if not_hot else "")
+    histogram = _run_query(reader, (
+        f"SELECT bucket, MIN(k) AS first_key, COUNT(*) AS bucket_rows FROM "
+        f"(SELECT {bucket} AS bucket, {column} AS k FROM {table} WHERE {where}) keyed "
+        f"GROUP BY bucket"), table)
+    buckets = sorted((int(r[1]), int(r[2])) for r in histogram)
+    preds = []
+    if buckets or not hot:
+        preds += _range_predicates(column, _merge_buckets(buckets, target), not_hot)
+    for value, rows in sorted(hot.items()):
+        preds += _hot_key_predicates(reader, table, column, value, rows, target, split_column)
+    preds.append(f"{column} IS NULL")
+    return preds
+
+
+def _hot_key_predicates(reader, table: str, column: str, value: int, rows: int, target: int,
+                        split_column: str | None) -> list[str]:
+    key = f"{column} = {_literal(value)}"
+    pieces = math.ceil(rows / target)
+    if not split_column or pieces < 2:
+        return [key]
+    bounds = _run_query(reader, (f"SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table} "
+                                 f"WHERE {key}"), table)[0]
+    if bounds[0] is None:
+        return [key]
+    lo, hi = int(bounds[0]), int(bounds[1])
+    step = max(1, math.ceil((hi - lo + 1) / pieces))
+    cuts = [lo + i * step for i in range(1, pieces) if lo + i * step <= hi]
+    return _range_predicates(split_column, cuts, key) + [f"{key} AND {split_column} IS NULL"]
+
+
+def partitioned_snapshot(reader, table: str, column: str, k: int, staging_path: str,
+                         split_column: str | None = None) -> None:
+    """Copy a table in about ``k`` parallel key ranges of ``column`` balanced by rows, plus a
+    NULL range, in one write. Hot keys are cut further by ``split_column`` when given."""
+    preds = balanced_key_ranges(reader, table, column, k, split_column)
     replace_table(reader.table_in_ranges(table, preds), staging_path)
 
 
 def snapshot_tables(reader, tables: Sequence[str], staging_root: str,
                     key_columns: Mapping[str, str] | None = None,
-                    threshold: int = PAGING_THRESHOLD, page_rows: int = PAGE_ROWS) -> dict:
+                    threshold: int = PAGING_THRESHOLD, page_rows: int = PAGE_ROWS,
+                    split_columns: Mapping[str, str] | None = None) -> dict:
     """Stage each listed table under ``staging_root/<table>``. A table with at least
-    ``threshold`` rows and a known key column is read in ``ceil(rows / page_rows)`` key ranges.
+    ``threshold`` rows and a known key column is read in about ``ceil(rows / page_rows)``
+    balanced key ranges (hot keys cut by the table's split column, when given).
     Returns the staging path of each table; source and staging names stay separate."""
     key_columns = key_columns or {}
     paths = {}
@@ -151,7 +247,8 @@ def snapshot_tables(reader, tables: Sequence[str], staging_root: str,
             n, lower, upper = table_bounds(reader, name, column)
             if n >= threshold and lower is not None:
                 pages = math.ceil(n / page_rows)
-                preds = key_range_predicates(column, int(lower), int(upper), pages)
+                preds = balanced_key_ranges(reader, name, column, pages,
+                                            (split_columns or {}).get(name))
                 replace_table(reader.table_in_ranges(name, preds), target)
                 paths[name] = target
                 continue

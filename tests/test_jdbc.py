@@ -8,8 +8,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.jdbc import (JdbcReader, key_range_predicates, partitioned_snapshot,
-                                     snapshot, table_bounds)
+from tallyhouse.sources.jdbc import (FolderReader, JdbcReader, balanced_key_ranges,
+                                     key_range_predicates, partitioned_snapshot, snapshot,
+                                     table_bounds)
 
 DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -17,7 +18,9 @@ DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 @pytest.fixture(scope="module")
 def derby(spark):
     url = f"jdbc:derby:memory:th{uuid.uuid4().hex[:8]};create=true"
-    rows = [(i % 7 if i % 11 else None, i, f"nome {i}") for i in range(200)]
+    # Company 3 holds more than half of the rows; some keys are NULL; the last rows repeat.
+    rows = [((3 if i % 2 else i % 7) if i % 11 else None, i if i % 13 else None, f"nome {i}")
+            for i in range(200)]
     rows += rows[:5]
     df = spark.createDataFrame(rows, "EMPRESA long, CODIGO long, NOME string")
     df.write.format("jdbc").option("url", url).option("dbtable", "FUNC") \
@@ -37,17 +40,36 @@ def test_whole_snapshot(spark, derby, tmp_path):
 
 
 @pytest.mark.parametrize("k", [1, 2, 3, 8, 50])
-def test_key_range_snapshot_equals_whole_copy(spark, derby, tmp_path, k):
+@pytest.mark.parametrize("split", [None, "CODIGO"])
+def test_key_range_snapshot_equals_whole_copy(spark, derby, tmp_path, k, split):
     reader, rows = derby
-    path = str(tmp_path / f"func{k}")
-    partitioned_snapshot(reader, "FUNC", "EMPRESA", k, path)
+    path = str(tmp_path / f"func{k}{split}")
+    partitioned_snapshot(reader, "FUNC", "EMPRESA", k, path, split_column=split)
     assert _sorted(spark.read.parquet(path)) == rows
 
 
+def test_hot_key_is_read_in_several_ranges(spark, derby):
+    reader, rows = derby
+    preds = balanced_key_ranges(reader, "FUNC", "EMPRESA", 8, "CODIGO")
+    hot = [p for p in preds if p.startswith("CODIGO") or "EMPRESA = 3" in p]
+    assert len(hot) >= 4
+    sizes = [reader.table_in_ranges("FUNC", [p]).count() for p in preds]
+    assert sum(sizes) == len(rows) and max(sizes) <= len(rows) // 4
+
+
+def test_balanced_ranges_over_parquet(spark, sf001):
+    reader = FolderReader(spark, sf001)
+    preds = balanced_key_ranges(reader, "employee_calc", "codigoempresa", 6, "idfpc")
+    whole = reader.table("employee_calc").count()
+    sizes = [reader.table_in_ranges("employee_calc", [p]).count() for p in preds]
+    assert sum(sizes) == whole
+
+
 def test_bounds_and_query(spark, derby):
     reader, rows = derby
     n, lo, hi = table_bounds(reader, "FUNC", "EMPRESA")
     assert (n, lo, hi) == (len(rows), 0, 6)
+    assert reader.query("SELECT COUNT(*) AS N FROM FUNC WHERE EMPRESA IS NULL").first()[0] > 0
     got = reader.query("SELECT COUNT(DISTINCT EMPRESA) AS N FROM FUNC").first()["N"]
     assert got == 7
 
