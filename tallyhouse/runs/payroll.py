@@ -261,3 +261,44 @@ REPLACE_PERIOD_SQL = (
     + ") WHERE NOT (empresa = 'firm_b' AND data_inicial_folha = DATE '2024-02-01') UNION ALL "
     + "SELECT * FROM (" + _BRANCH_FLOOR_SELECT.format(processed="DATE '2024-03-25'")
     + ") WHERE data_inicial_folha = DATE '2024-02-01'")
+
+# Staged and dimension copies of the payroll tables.
+STAMPED_SNAPSHOT_SQL = "SELECT *, DATE '2024-03-18' AS data_execucao FROM payroll_period"
+DIM_COMPANY_SQL = ("SELECT codigoempresa, marcadaguaempresa, nomeempresa, logotipoempresa "
+                   "FROM payroll_company")
+DIM_COMPANY_SEGMENT_SQL = """
+SELECT codigoempresa, seq, CAST(datainiciosegmento AS DATE) AS datainiciosegmento, codigoestab,
+       codigosegmento, CAST(datafimsegmento AS DATE) AS datafimsegmento, observacaosegmento,
+       codigousuario, datahoraalteracao
+FROM company_segment
+"""
+
+
+def _fixed_point(column: str, scale: str) -> str:
+    # Round from the shortest decimal text of the double, as the dimension does.
+    return f"CAST(CAST({column} AS VARCHAR) AS DECIMAL({scale})) AS {column}"
+
+
+DIM_CONTRACTOR_PAYMENT_SQL = "SELECT " + ", ".join(
+    _fixed_point(name, "5,2") if name == "percgps"
+    else _fixed_point(name, "14,2") if cast else name
+    for name, cast in payroll.CONTRACTOR_PAYMENT_LAYOUT) + " FROM contractor_payment"
+
+_PERIOD_COLUMNS = ", ".join(
+    f"CAST({name} AS INTEGER) AS {name}" if name == "codigosinddissidioemp" else name
+    for name, _ in payroll.PERIOD_LAYOUT if name != payroll.STAMP_COLUMN)
+# Loading the snapshot twice into an empty table: every row once, rows with a NULL key twice.
+DIM_PAYROLL_PERIOD_SQL = f"""
+SELECT {_PERIOD_COLUMNS}, DATE '2024-03-18' AS data_execucao FROM payroll_period
+UNION ALL
+SELECT {_PERIOD_COLUMNS}, DATE '2024-03-18' AS data_execucao FROM payroll_period
+WHERE codigoempresa IS NULL OR codigopercalculo IS NULL
+"""
+_CALC_COLUMNS = ", ".join(name for name, _ in payroll.EMPLOYEE_CALC_LAYOUT
+                          if name != payroll.STAMP_COLUMN)
+DIM_EMPLOYEE_CALCULATION_SQL = f"""
+SELECT {_CALC_COLUMNS}, DATE '2024-03-18' AS data_execucao FROM employee_calc
+UNION ALL
+SELECT {_CALC_COLUMNS}, DATE '2024-03-18' AS data_execucao FROM employee_calc
+WHERE codigoempresa IS NULL OR codigopercalculo IS NULL OR codigofunccontr IS NULL
+"""

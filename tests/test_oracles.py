@@ -22,6 +22,13 @@ PAIRS = {
     "note_fields": (payroll.note_fields, payroll.NOTE_FIELDS_SQL),
     "replace_period": (payroll.replace_period, payroll.REPLACE_PERIOD_SQL),
     "payroll_load": (payroll.payroll_load, payroll.PAYROLL_LOAD_SQL),
+    "stamped_snapshot": (payroll.stamped_snapshot, payroll.STAMPED_SNAPSHOT_SQL),
+    "dim_company": (payroll.dim_company, payroll.DIM_COMPANY_SQL),
+    "dim_company_segment": (payroll.dim_company_segment, payroll.DIM_COMPANY_SEGMENT_SQL),
+    "dim_contractor_payment": (payroll.dim_contractor_payment, payroll.DIM_CONTRACTOR_PAYMENT_SQL),
+    "dim_payroll_period": (payroll.dim_payroll_period, payroll.DIM_PAYROLL_PERIOD_SQL),
+    "dim_employee_calculation": (payroll.dim_employee_calculation,
+                                 payroll.DIM_EMPLOYEE_CALCULATION_SQL),
     "clients_load": (clients.clients_load, clients.CLIENTS_LOAD_SQL),
     "dim_client": (clients.dim_client, clients.DIM_CLIENT_SQL),
     "dim_tax_regime": (clients.dim_tax_regime, clients.DIM_TAX_REGIME_SQL),
