@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import previous_month_of
 from tallyhouse.plans import billing, reconcile
+from tallyhouse.runs.payroll import PAYROLL_LOAD_SQL as _FACT_SQL
 from tallyhouse.runs.payroll import RUN_DATE, _bound_sources
 from tallyhouse.session import new_workspace
 from tallyhouse.sources.tables import SourceFolder
@@ -84,3 +85,123 @@ def rest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     replace_table(reconcile.outbox_rows(patched), f"{root}/outbox")
     return reconcile.send_outbox(spark, spark.read.parquet(f"{root}/outbox"),
                                  f"{root}/receipts", reconcile.OfflineTransport(), "")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# An independent formulation of the reconciliation stages over the raw tables: the month's
+# billing fact, the latest stored reply per (tenant, call, request key), then listing, service
+# lookup, first match, outcomes, reports and the run summary.
+
+_BASE_SQL = f"""
+WITH fact AS (
+  SELECT empresa AS tenant, cliente, cnpj AS cnpj_cpf, contrato, folhas_apuradas AS folhas
+  FROM ({_FACT_SQL})),
+rep AS (
+  SELECT tenant, call, request_key, status_code, body,
+         CASE WHEN json_valid(body) THEN body END AS doc
+  FROM contract_responses
+  QUALIFY row_number() OVER (PARTITION BY tenant, call, request_key ORDER BY fetched_at DESC) = 1),
+codes(tenant, service_code) AS (VALUES ('firm_a', 'SRV-FOLHA-A'), ('firm_b', 'SRV-FOLHA-B')),
+services AS (
+  SELECT c.tenant, c.service_code,
+         CASE WHEN r.status_code = 200 AND r.doc IS NOT NULL THEN TRY_CAST(json_extract_string(
+              r.doc, '$.cadastros[0].intListar.nCodServ') AS BIGINT) END AS n_cod_serv
+  FROM codes c LEFT JOIN rep r
+    ON r.tenant = c.tenant AND r.call = 'ListarCadastroServico' AND r.request_key = c.service_code),
+lists AS (
+  SELECT t.tenant, t.cnpj_cpf, r.status_code, r.body, r.doc
+  FROM (SELECT DISTINCT tenant, cnpj_cpf FROM fact) t
+  JOIN rep r ON r.tenant = t.tenant AND r.call = 'ListarContratos' AND r.request_key = t.cnpj_cpf),
+listed AS (
+  SELECT tenant, cnpj_cpf, unnest(arr) AS c, generate_subscripts(arr, 1) - 1 AS pos
+  FROM (SELECT tenant, cnpj_cpf, json_extract(doc, '$.contratoCadastro[*]') AS arr
+        FROM lists WHERE status_code = 200 AND doc IS NOT NULL
+          AND json_type(doc, '$.contratoCadastro') = 'ARRAY')),
+listing AS (
+  SELECT tenant, cnpj_cpf, CAST(pos AS INTEGER) AS pos,
+         TRY_CAST(json_extract_string(c, '$.cabecalho.nCodCtr') AS BIGINT) AS n_cod_ctr,
+         json_extract_string(c, '$.cabecalho.cNumCtr') AS c_num_ctr
+  FROM listed),
+details AS (
+  SELECT l.*, d.status_code AS detail_status, d.body AS detail_body, d.doc AS detail_doc
+  FROM listing l LEFT JOIN rep d
+    ON d.tenant = l.tenant AND d.call = 'ConsultarContrato'
+   AND d.request_key = CAST(l.n_cod_ctr AS VARCHAR)),
+matches AS (
+  SELECT tenant, cnpj_cpf, num AS contrato, min(pos) AS pos, arg_min(n_cod_ctr, pos) AS n_cod_ctr,
+         arg_min(detail_doc, pos) AS matched_doc
+  FROM (SELECT *, json_extract_string(detail_doc, '$.contratoCadastro.cabecalho.cNumCtr') AS num
+        FROM details WHERE detail_status = 200 AND detail_doc IS NOT NULL)
+  WHERE num IS NOT NULL
+  GROUP BY tenant, cnpj_cpf, num),
+bad_detail AS (
+  SELECT DISTINCT tenant, cnpj_cpf FROM details
+  WHERE detail_status = 200 AND detail_doc IS NULL),
+base AS (
+  SELECT f.*, l.status_code AS list_status, l.body AS list_body, l.doc AS list_doc,
+         b.cnpj_cpf IS NOT NULL AS bad, m.n_cod_ctr, m.matched_doc, s.n_cod_serv
+  FROM fact f
+  LEFT JOIN lists l ON l.tenant = f.tenant AND l.cnpj_cpf = f.cnpj_cpf
+  LEFT JOIN bad_detail b ON b.tenant = f.tenant AND b.cnpj_cpf = f.cnpj_cpf
+  LEFT JOIN matches m ON m.tenant = f.tenant AND m.cnpj_cpf = f.cnpj_cpf
+                     AND m.contrato = f.contrato
+  LEFT JOIN services s ON s.tenant = f.tenant),
+classified AS (
+  SELECT *, CASE
+    WHEN list_status IS NULL OR n_cod_serv IS NULL THEN 'error'
+    WHEN list_status <> 200 THEN 'list_failed'
+    WHEN list_doc IS NULL OR bad THEN 'error'
+    WHEN n_cod_ctr IS NOT NULL AND EXISTS (
+      SELECT 1 FROM (SELECT unnest(json_extract(matched_doc,
+                                                '$.contratoCadastro.itensContrato[*]')) AS it)
+      WHERE TRY_CAST(json_extract_string(it, '$.itemCabecalho.codServico') AS BIGINT)
+            = n_cod_serv) THEN 'updated'
+    WHEN n_cod_ctr IS NOT NULL THEN 'item_not_found'
+    ELSE 'contract_not_found' END AS status
+  FROM base),
+outcomes AS (
+  SELECT tenant, cliente, cnpj_cpf, contrato, folhas, status, n_cod_ctr,
+         CASE WHEN status = 'list_failed' THEN list_body END AS detalhe
+  FROM classified
+  UNION ALL
+  SELECT c.tenant, c.cliente, c.cnpj_cpf, d.c_num_ctr, CAST(NULL AS BIGINT), 'detail_failed',
+         d.n_cod_ctr, d.detail_body
+  FROM classified c JOIN details d ON d.tenant = c.tenant AND d.cnpj_cpf = c.cnpj_cpf
+  WHERE c.status NOT IN ('list_failed', 'error')
+    AND (d.detail_status IS NULL OR d.detail_status <> 200)),
+reports AS (
+  SELECT tenant, CASE WHEN status = 'updated' THEN 'updated' ELSE 'failed' END AS report,
+         cnpj_cpf, contrato, CASE WHEN status = 'updated' THEN folhas END AS folhas,
+         CASE status
+           WHEN 'updated' THEN NULL
+           WHEN 'list_failed' THEN detalhe
+           WHEN 'detail_failed' THEN 'Não encontrado o contrato! ' || chr(10) || ' ' || detalhe
+           WHEN 'contract_not_found' THEN 'Não encontrado o contrato!'
+           WHEN 'item_not_found' THEN 'Não encontrado o item no contrato!' END AS detalhe,
+         CASE status
+           WHEN 'updated' THEN NULL
+           WHEN 'list_failed' THEN 'Buscar o contrato do cliente'
+           WHEN 'detail_failed' THEN 'Buscar o contrato'
+           WHEN 'contract_not_found' THEN 'Buscar o contrato'
+           WHEN 'item_not_found' THEN 'Buscar o item no contrato'
+           ELSE 'Erro' END AS etapa
+  FROM outcomes)
+"""
+
+CONTRACT_LISTING_SQL = _BASE_SQL + "SELECT tenant, cnpj_cpf, pos, n_cod_ctr, c_num_ctr FROM listing"
+SERVICE_LOOKUP_SQL = _BASE_SQL + "SELECT tenant, service_code, n_cod_serv FROM services"
+CONTRACT_MATCH_SQL = _BASE_SQL + """
+SELECT f.tenant, f.cliente, f.cnpj_cpf, f.contrato, m.n_cod_ctr, m.pos
+FROM fact f LEFT JOIN matches m
+  ON m.tenant = f.tenant AND m.cnpj_cpf = f.cnpj_cpf AND m.contrato = f.contrato
+"""
+CLASSIFY_OUTCOMES_SQL = _BASE_SQL + "SELECT * FROM outcomes"
+CONTRACT_RECONCILIATION_SQL = CLASSIFY_OUTCOMES_SQL
+OUTCOME_REPORTS_SQL = _BASE_SQL + "SELECT * FROM reports"
+RUN_SUMMARY_SQL = _BASE_SQL + """
+SELECT f.tenant, f.fact_rows, coalesce(r.updated, 0) AS updated, coalesce(r.failed, 0) AS failed
+FROM (SELECT tenant, count(*) AS fact_rows FROM fact GROUP BY tenant) f
+LEFT JOIN (SELECT tenant, count(*) FILTER (WHERE report = 'updated') AS updated,
+                  count(*) FILTER (WHERE report = 'failed') AS failed
+           FROM reports GROUP BY tenant) r ON r.tenant = f.tenant
+"""

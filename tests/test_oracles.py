@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyhouse.runs import clients, ledger, payroll, sources
+from tallyhouse.runs import clients, contracts, ledger, payroll, sources
 from tests.compare import assert_same
 
 PAIRS = {
@@ -29,6 +29,14 @@ PAIRS = {
     "dim_payroll_period": (payroll.dim_payroll_period, payroll.DIM_PAYROLL_PERIOD_SQL),
     "dim_employee_calculation": (payroll.dim_employee_calculation,
                                  payroll.DIM_EMPLOYEE_CALCULATION_SQL),
+    "contract_listing": (contracts.contract_listing, contracts.CONTRACT_LISTING_SQL),
+    "service_lookup": (contracts.service_lookup, contracts.SERVICE_LOOKUP_SQL),
+    "contract_match": (contracts.contract_match, contracts.CONTRACT_MATCH_SQL),
+    "classify_outcomes": (contracts.classify_outcomes, contracts.CLASSIFY_OUTCOMES_SQL),
+    "contract_reconciliation": (contracts.contract_reconciliation,
+                                contracts.CONTRACT_RECONCILIATION_SQL),
+    "outcome_reports": (contracts.outcome_reports, contracts.OUTCOME_REPORTS_SQL),
+    "run_summary": (contracts.run_summary, contracts.RUN_SUMMARY_SQL),
     "clients_load": (clients.clients_load, clients.CLIENTS_LOAD_SQL),
     "dim_client": (clients.dim_client, clients.DIM_CLIENT_SQL),
     "dim_tax_regime": (clients.dim_tax_regime, clients.DIM_TAX_REGIME_SQL),
