@@ -42,12 +42,14 @@ def build_session(master: str | None = None, app_name: str = "tallyhouse",
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system path. Only when the session names none (a
-    local run or a test) does this take a fresh folder under the machine's temporary folder
-    and make it the checkpoint folder of the session.
+    On a cluster this must be a shared file system path, and a cluster session without one is
+    an error. Only a local session (a local run or a test) that names none gets a fresh folder
+    under the machine's temporary folder as its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor shares")
         root = tempfile.mkdtemp(prefix="tallyhouse-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
