@@ -58,6 +58,16 @@ def fact_for_reconciliation(fact: DataFrame) -> DataFrame:
                        F.col("folhas_apuradas").cast("bigint").alias("folhas"))
 
 
+def latest_replies(replies: DataFrame) -> DataFrame:
+    """The latest stored reply of every (tenant, call, request key), with the store's columns.
+
+    Taking the latest again is a no-op, so the stages accept either the raw store or this
+    reduced copy; jobs write the reduced copy once and let every stage read it.
+    """
+    return latest_per_key(replies, ["tenant", "call", "request_key"], "fetched_at",
+                          ["status_code", "body"])
+
+
 def stored_replies(replies: DataFrame, call: str) -> DataFrame:
     """Latest stored reply per (tenant, request_key) of one call, with its parsed body."""
     latest = latest_per_key(replies.filter(F.col("call") == call), ["tenant", "request_key"],
@@ -319,6 +329,7 @@ def reconcile_and_report(spark: SparkSession, fact: DataFrame, replies: DataFram
 
     facts = fact_for_reconciliation(fact) if "empresa" in fact.columns else fact
     facts = materialize(facts.filter(F.col("tenant").isin(list(service_codes))))
+    replies = materialize(latest_replies(replies))
     require_fact_rows(facts, service_codes)
     outcomes_path = f"{out_root}/outcomes"
     replace_table(classify_outcomes(spark, facts, replies, service_codes), outcomes_path)

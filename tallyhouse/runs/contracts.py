@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import previous_month_of
+from tallyhouse.operators.loads import materialize
 from tallyhouse.plans import billing, reconcile
 from tallyhouse.runs.payroll import PAYROLL_LOAD_SQL as _FACT_SQL
 from tallyhouse.runs.payroll import RUN_DATE, _bound_sources
@@ -18,14 +19,18 @@ TENANTS = tuple(reconcile.DEFAULT_SERVICE_CODES)
 
 
 def _month_fact(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """The month's billing fact of both tenants, written once to the shared checkpoint folder:
+    every reconciliation stage reads it several times, and none should recompute the billing
+    counts."""
     s = _bound_sources(spark, source_dir)
     fact = billing.billing_fact(s["company"], s["segment"], s["period"], s["calc"], s["payment"],
                                 [previous_month_of(run_date)], billing.DEFAULT_RULES, run_date)
-    return reconcile.fact_for_reconciliation(fact)
+    return materialize(reconcile.fact_for_reconciliation(fact))
 
 
 def _replies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SourceFolder(spark, source_dir)["contract_responses"]
+    """The latest stored reply per tenant, call and request key, written once."""
+    return materialize(reconcile.latest_replies(SourceFolder(spark, source_dir)["contract_responses"]))
 
 
 def contract_listing(spark: SparkSession, source_dir: str) -> DataFrame:
