@@ -3,7 +3,9 @@
 A source is reached through a reader: :class:`JdbcReader` for PostgreSQL, MySQL, Oracle or
 Firebird over JDBC (the caller supplies the URL, driver and credentials as connection
 properties), or :class:`FolderReader` for a source exported as Parquet files. Both expose the
-same three reads: a whole table, a table restricted to a SQL predicate, and an arbitrary query.
+same three reads: a whole table, a table restricted to key-range predicates, and an arbitrary
+query. Over JDBC each range is its own partition and task; over Parquet the ranges become one
+filtered scan, since the files are already read in parallel splits.
 
 Large tables are copied in parallel key-range reads. Ranges are balanced by row count, not
 by key width: one aggregate query on the source gives a coarse histogram of the key (a fixed
@@ -31,6 +33,9 @@ from tallyhouse.sources.tables import SourceFolder
 # Row count from which a table is copied in key-range partitions, and rows per partition.
 PAGING_THRESHOLD = 300_000
 PAGE_ROWS = 50_000
+# Most key ranges one copy is cut into; beyond it ranges grow past PAGE_ROWS rows, which a
+# JDBC reader streams with its fetch size, so memory stays bounded either way.
+MAX_RANGES = 1024
 
 
 @dataclass
@@ -74,12 +79,10 @@ class FolderReader:
         return self.spark.sql(sql)
 
     def table_in_ranges(self, name: str, predicates: Sequence[str]) -> DataFrame:
-        base = self.table(name)
-        parts = [base.filter(F.expr(p)) for p in predicates]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        """One scan keeping the rows of any range. Parquet files are already read in parallel
+        splits, so a scan per range would only read the files again and again."""
+        keep = " OR ".join(f"({p})" for p in predicates)
+        return self.table(name).filter(F.expr(keep))
 
 
 def key_range_predicates(column: str, lower: int, upper: int, k: int) -> list[str]:
@@ -233,10 +236,12 @@ def partitioned_snapshot(reader, table: str, column: str, k: int, staging_path:
 def snapshot_tables(reader, tables: Sequence[str], staging_root: str,
                     key_columns: Mapping[str, str] | None = None,
                     threshold: int = PAGING_THRESHOLD, page_rows: int = PAGE_ROWS,
-                    split_columns: Mapping[str, str] | None = None) -> dict:
+                    split_columns: Mapping[str, str] | None = None,
+                    max_ranges: int = MAX_RANGES) -> dict:
     """Stage each listed table under ``staging_root/<table>``. A table with at least
     ``threshold`` rows and a known key column is read in about ``ceil(rows / page_rows)``
-    balanced key ranges (hot keys cut by the table's split column, when given).
+    balanced key ranges, at most ``max_ranges`` (hot keys cut by the table's split column,
+    when given).
     Returns the staging path of each table; source and staging names stay separate."""
     key_columns = key_columns or {}
     paths = {}
@@ -246,7 +251,7 @@ def snapshot_tables(reader, tables: Sequence[str], staging_root: str,
         if column:
             n, lower, upper = table_bounds(reader, name, column)
             if n >= threshold and lower is not None:
-                pages = math.ceil(n / page_rows)
+                pages = min(math.ceil(n / page_rows), max_ranges)
                 preds = balanced_key_ranges(reader, name, column, pages,
                                             (split_columns or {}).get(name))
                 replace_table(reader.table_in_ranges(name, preds), target)
