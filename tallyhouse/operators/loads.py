@@ -51,6 +51,8 @@ class Table:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows with the declared schema; an absent table reads as empty."""
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], self.schema)
         try:
             df = spark.read.schema(self.schema).parquet(self.path)
         except AnalysisException as exc:
@@ -67,6 +69,14 @@ class Table:
         return "/".join([self.path.rstrip("/")] + parts)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder or file exists, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def _partition_text(value) -> str:
     if value is None:
         return "__HIVE_DEFAULT_PARTITION__"
