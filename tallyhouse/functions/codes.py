@@ -54,8 +54,12 @@ def boolean_flag(c) -> Column:
     return F.when(_col(c), F.lit(1)).otherwise(F.lit(0))
 
 
-def payment_key(compet, contractor, seq) -> Column:
+def payment_key(compet, contractor, seq, separator: str = "") -> Column:
     """Contractor-payment key: month as yyyy-MM-dd, contractor and sequence joined with no
-    separator, so (1, 23) and (12, 3) give the same key. NULL when any part is NULL."""
-    return F.concat(F.date_format(_col(compet), "yyyy-MM-dd"), _col(contractor).cast("string"),
-                    _col(seq).cast("string"))
+    separator by default, so (1, 23) and (12, 3) give the same key, as the billing rules count
+    them. A ``separator`` keeps such pairs apart. NULL when any part is NULL."""
+    parts = [F.date_format(_col(compet), "yyyy-MM-dd"), _col(contractor).cast("string"),
+             _col(seq).cast("string")]
+    if separator:
+        parts = [parts[0], F.lit(separator), parts[1], F.lit(separator), parts[2]]
+    return F.concat(*parts)

@@ -98,9 +98,12 @@ def billing_groups(company: DataFrame, segment: DataFrame, segments: Sequence[in
 
 def unit_counts_by_month(company: DataFrame, segment: DataFrame, period: DataFrame,
                          calc: DataFrame, payment: DataFrame, months: Sequence[dt.date],
-                         segments: Sequence[int]) -> DataFrame:
+                         segments: Sequence[int], key_separator: str = "") -> DataFrame:
     """``(month, segmento, cliente, contrato, cnpj, employees, payments)`` for every billing
-    group and every listed month; a group with nothing in a month counts 0 and 0."""
+    group and every listed month; a group with nothing in a month counts 0 and 0.
+
+    ``key_separator`` separates the parts of the contractor-payment key; the default (none)
+    counts (1, 23) and (12, 3) as one payment."""
     months = sorted(set(months))
     month_lits = [F.lit(m) for m in months]
     groups = billing_groups(company, segment, segments)
@@ -115,7 +118,8 @@ def unit_counts_by_month(company: DataFrame, segment: DataFrame, period: DataFra
                  .distinct())
     payments = (payment.filter(F.col("compet").isin(month_lits))
                 .select("codigoempresa", F.col("compet").alias("month"),
-                        payment_key("compet", "codigoterc", "seq").alias("member"))
+                        payment_key("compet", "codigoterc", "seq", key_separator)
+                        .alias("member"))
                 .filter(F.col("member").isNotNull())
                 .distinct())
 

@@ -52,14 +52,17 @@ def dim_attribute(attributes: DataFrame) -> DataFrame:
                              F.col("caracteristica").alias("descricao")).distinct()
 
 
-def dim_department(departments: DataFrame) -> DataFrame:
+def dim_department(departments: DataFrame, collation: str | None = None) -> DataFrame:
     """Distinct department names numbered 1..n by byte order, NULL last.
 
-    The numbering is a global ordering, so it runs in one task, but only over the distinct
-    names, a set bounded by the firm's departments rather than by the contact rows.
+    ``collation`` (such as ``"pt"``) numbers them in that locale's order instead; names stay
+    distinct by their exact text either way. The numbering is a global ordering, so it runs in
+    one task, but only over the distinct names, a set bounded by the firm's departments rather
+    than by the contact rows.
     """
     names = departments.select(F.col("departamento").alias("descricao")).distinct()
-    order = Window.orderBy(F.col("descricao").asc_nulls_last())
+    key = F.collate("descricao", collation) if collation else F.col("descricao")
+    order = Window.orderBy(key.asc_nulls_last(), F.col("descricao").asc_nulls_last())
     return names.select(F.row_number().over(order).cast("bigint").alias("id"), "descricao")
 
 

@@ -127,3 +127,14 @@ def test_backfill_stamps_each_month_with_its_own_run_date(spark):
 def test_month_range_covers_every_month():
     assert billing.month_range(dt.date(2023, 11, 5), dt.date(2024, 2, 1)) == [
         dt.date(2023, 11, 1), dt.date(2023, 12, 1), dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+
+
+def test_payment_key_separator_keeps_pairs_apart(spark):
+    from tallyhouse.functions.codes import payment_key
+
+    df = spark.createDataFrame([(MONTH, 1, 23), (MONTH, 12, 3), (MONTH, 5, None)],
+                               "compet date, terc long, seq int")
+    plain = [r[0] for r in df.select(payment_key("compet", "terc", "seq")).collect()]
+    apart = [r[0] for r in df.select(payment_key("compet", "terc", "seq", "|")).collect()]
+    assert plain == ["2024-02-01123", "2024-02-01123", None]
+    assert apart == ["2024-02-01|1|23", "2024-02-01|12|3", None]

@@ -58,3 +58,11 @@ def test_rerun_gives_the_same_tables(spark, sf001, tmp_path):
     staged = spark.read.parquet(f"{root}/staging/firm_clients")
     source = spark.read.parquet(f"{sf001}/firm_clients.parquet")
     assert staged.schema == source.schema and staged.count() == source.count()
+
+
+def test_departments_in_a_locale_order(spark):
+    rows = spark.createDataFrame([(1, "b"), (2, "Á"), (3, "a"), (4, "B"), (5, None)],
+                                 "idempresa long, departamento string")
+    got = [r["descricao"] for r in
+           clients.dim_department(rows, collation="pt").orderBy("id").collect()]
+    assert got[:2] == ["a", "Á"] and got[-1] is None and len(got) == 5
