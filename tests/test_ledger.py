@@ -115,3 +115,17 @@ def test_resumed_fetch_equals_a_clean_run(spark, tmp_path):
     attempts = {r["id_condominio"]: r["n"] for r in
                 store.groupBy("id_condominio").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert attempts == {1: 4, 2: 8, 3: 4}
+
+
+def test_fetch_with_several_calls_in_flight(spark):
+    from tallyhouse.sources import rest
+
+    requests = spark.createDataFrame([(i, f"https://ledger.api.invalid/{i}") for i in range(40)],
+                                     "id long, request_url string")
+    replay = ReplayTransport({("GET", f"https://ledger.api.invalid/{i}"): (200, f"[{i}]")
+                              for i in range(0, 40, 2)})
+    got = rest.fetch(requests, replay, ["id"], partitions=3, calls_per_task=4).collect()
+    assert sorted((r["id"], r["status_code"], r["body"]) for r in got if r["id"] < 4) == [
+        (0, 200, "[0]"), (1, None, "ConnectionError: no recorded reply"), (2, 200, "[2]"),
+        (3, None, "ConnectionError: no recorded reply")]
+    assert len(got) == 40
