@@ -7,8 +7,8 @@ merged into two tables partitioned by run date:
   ``fetched_at``; a later success replaces an earlier one and a replayed row changes nothing;
 * ``lines`` - the staged lines of those replies (stamping as in the batch staging).
 
-Only the run dates a micro-batch touches are rewritten, each through the same write-then-swap
-partition replacement the batch loads use. The merge is idempotent, so a micro-batch that is
+Only the (run date, day) partitions a micro-batch touches are rewritten, each through the same
+write-then-swap partition replacement the batch loads use. The merge is idempotent, so a micro-batch that is
 replayed after a failure (Structured Streaming re-runs the last uncommitted batch on restart,
 from its checkpoint) leaves the tables as one clean pass would.
 """
@@ -49,11 +49,18 @@ LINE_COLUMNS = ("run_date", "src_condominio", "src_dia", "group_pos", "item_pos"
                 "data", "conta", "descricao", "idplanocontas", "valor")
 
 
+# Up to this many touched partitions are listed in the read's filter (pruned when planning);
+# beyond it they are a semi-join, pruned at run time.
+MAX_LISTED_PARTITIONS = 256
+
+
 class ReplyStreamTables:
+    """The stream's two tables, partitioned by run date and requested day, and its checkpoint."""
+
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.latest = Table(f"{self.root}/latest", LATEST_SCHEMA, ("run_date",))
-        self.lines = Table(f"{self.root}/lines", LINES_SCHEMA, ("run_date",))
+        self.latest = Table(f"{self.root}/latest", LATEST_SCHEMA, ("run_date", "dia"))
+        self.lines = Table(f"{self.root}/lines", LINES_SCHEMA, ("run_date", "src_dia"))
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def read_lines(self, spark: SparkSession) -> DataFrame:
@@ -61,21 +68,33 @@ class ReplyStreamTables:
 
 
 def merge_batch(batch: DataFrame, tables: ReplyStreamTables) -> None:
-    """Merge one micro-batch of reply attempts into the latest-reply and lines tables."""
+    """Merge one micro-batch of reply attempts into the latest-reply and lines tables.
+
+    Only the (run date, day) partitions the batch touches are read and rewritten, so a batch
+    costs what its days hold, not what the whole run holds.
+    """
     spark = batch.sparkSession
     ok = batch.filter(F.col("status_code") == 200).select(
         "id_condominio", "dia", "fetched_at", "body", "run_date")
-    runs = [r["run_date"] for r in ok.select("run_date").distinct().collect()]
-    if not runs:
+    touched = [(r["run_date"], r["dia"]) for r in ok.select("run_date", "dia").distinct().collect()]
+    if not touched:
         return
-    current = tables.latest.read(spark).filter(F.col("run_date").isin(runs))
+    current = tables.latest.read(spark)
+    if len(touched) <= MAX_LISTED_PARTITIONS:
+        in_touched = F.lit(False)
+        for run_date, day in touched:
+            in_touched = in_touched | ((F.col("run_date") == F.lit(run_date))
+                                       & (F.col("dia") == F.lit(day)))
+        current = current.filter(in_touched)
+    else:
+        pairs = spark.createDataFrame(touched, "run_date date, dia date")
+        current = current.join(pairs, ["run_date", "dia"], "left_semi")
     merged = latest_per_key(current.unionByName(ok), ["run_date", *REQUEST_KEYS], "fetched_at",
                             ["body"])
     merged = materialize(merged)
-    slices = [{"run_date": r} for r in runs]
-    replace_slices(merged, tables.latest, slices)
+    replace_slices(merged, tables.latest, [{"run_date": r, "dia": d} for r, d in touched])
     lines = staged_lines(merged.filter(non_empty_array(F.col("body"))))
-    replace_slices(lines, tables.lines, slices)
+    replace_slices(lines, tables.lines, [{"run_date": r, "src_dia": d} for r, d in touched])
 
 
 def start_reply_stream(spark: SparkSession, source: str, root: str, available_now: bool = True,
