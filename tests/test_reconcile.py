@@ -160,3 +160,11 @@ def test_sent_payloads_are_not_sent_again(spark, inputs, tmp_path):
     again = reconcile.send_outbox(spark, outbox, f"{root}/receipts", ok, url)
     assert first.count() == 3 and again.count() == 3
     assert "payload" not in first.columns
+
+
+def test_reconciliation_fails_for_a_tenant_without_fact_rows(spark, inputs, tmp_path):
+    fact, replies = inputs
+    codes = {"firm_a": "SRV-FOLHA-A", "firm_b": "SRV-FOLHA-B"}
+    with pytest.raises(ValueError, match="no billing fact rows"):
+        reconcile.reconcile_and_report(spark, fact, replies, str(tmp_path / "run"), codes)
+    assert not (tmp_path / "run" / "outcomes").exists()
