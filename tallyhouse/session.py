@@ -7,11 +7,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution (runtime broadcast choice, skew-join splitting,
-# partition coalescing), UTC session clock, strict ANSI casts, and Arrow for pandas exchange.
+# Settings every job relies on: adaptive execution (runtime broadcast choice below a measured
+# size, skew-join splitting, coalescing shuffle partitions to about 128 MB each), UTC session
+# clock, strict ANSI casts, and Arrow for pandas exchange.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
