@@ -62,6 +62,39 @@ class JdbcReader:
                                     properties=dict(self.properties))
 
 
+@dataclass
+class JdbcTarget:
+    """Warehouse tables in a database reached over JDBC: the three load strategies a database
+    target supports directly. ``connections`` caps the concurrent writing connections (the
+    batch is coalesced to that many partitions); ``batch_rows`` is the insert batch size."""
+
+    url: str
+    properties: Mapping[str, str] = field(default_factory=dict)
+    connections: int = 8
+    batch_rows: int = 10_000
+
+    def _writer(self, df: DataFrame, table: str, mode: str, truncate: bool = False):
+        writer = (df.coalesce(self.connections).write.format("jdbc").mode(mode)
+                  .option("url", self.url).option("dbtable", table)
+                  .option("batchsize", str(self.batch_rows))
+                  .option("truncate", "true" if truncate else "false"))
+        for key, value in self.properties.items():
+            writer = writer.option(key, value)
+        return writer
+
+    def replace(self, df: DataFrame, table: str) -> None:
+        """Replace the table's rows and schema (drop, create from the batch, insert)."""
+        self._writer(df, table, "overwrite").save()
+
+    def truncate_reload(self, df: DataFrame, table: str) -> None:
+        """Empty the table and refill it, keeping the table's own schema and grants."""
+        self._writer(df, table, "overwrite", truncate=True).save()
+
+    def append(self, df: DataFrame, table: str) -> None:
+        """Append the batch; columns are matched to the table's by name."""
+        self._writer(df, table, "append").save()
+
+
 @dataclass
 class FolderReader:
     """A source exported as ``<table>.parquet`` files; queries run as Spark SQL over views

@@ -87,3 +87,23 @@ def test_reading_a_filtered_table_pushes_the_filter(spark, derby):
     plan = reader.table("FUNC").filter(F.col("EMPRESA") == 3)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PushedFilters" in plan and "EqualTo(EMPRESA,3)" in plan
+
+
+def test_database_targets_replace_reload_and_append(spark):
+    from tallyhouse.sources.jdbc import JdbcTarget
+
+    url = f"jdbc:derby:memory:tgt{uuid.uuid4().hex[:8]};create=true"
+    target = JdbcTarget(url, {"driver": DRIVER}, connections=2)
+    reader = JdbcReader(spark, url, {"driver": DRIVER})
+    target.replace(spark.createDataFrame([(1, "a")], "ID int, NOME string"), "DIM")
+    target.replace(spark.createDataFrame([(1.5,)], "VALOR double"), "DIM")
+    assert reader.table("DIM").columns == ["VALOR"]
+
+    target.replace(spark.createDataFrame([(1, "a"), (2, "b")], "ID bigint, NOME string"), "DIM2")
+    target.truncate_reload(spark.createDataFrame([(3, "c")], "ID int, NOME string"), "DIM2")
+    back = reader.table("DIM2")
+    assert back.schema["ID"].dataType.simpleString() == "bigint"
+    assert [tuple(r) for r in back.collect()] == [(3, "c")]
+
+    target.append(spark.createDataFrame([("d", 4)], "NOME string, ID int"), "DIM2")
+    assert sorted(tuple(r) for r in reader.table("DIM2").collect()) == [(3, "c"), (4, "d")]
