@@ -256,6 +256,26 @@ def fact_after_every_run(responses: DataFrame, months: int) -> DataFrame:
     return fact_rows(kept.select(*dated.columns)).select(*FACT_COLUMNS)
 
 
+def monthly_balance(fact: DataFrame) -> DataFrame:
+    """Per condominium and month of the fact: revenue (accounts under ``1``), expense (accounts
+    under ``2``), other lines, and revenue minus expense. Amounts are exact decimals; a month
+    with no line of a kind gets 0. Partial sums combine map-side, so a condominium with far
+    more lines than the others is still summed by many tasks."""
+    level1 = F.col("conta_nivel_1")
+    amount = F.col("valor")
+    zero = F.lit(0).cast("decimal(38,10)")
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, amount)), zero)
+    sums = (fact.groupBy("id_condominio", F.trunc(F.col("data").cast("date"), "month").alias("mes"))
+            .agg(total(level1 == 1).alias("receitas"), total(level1 == 2).alias("despesas"),
+                 total(level1.isNull() | ~level1.isin(1, 2)).alias("outras"),
+                 F.count(F.lit(1)).alias("linhas")))
+    return sums.select("id_condominio", "mes", "receitas", "despesas", "outras",
+                       (F.col("receitas") - F.col("despesas")).cast("decimal(38,10)").alias("saldo"),
+                       F.col("linhas").cast("bigint"))
+
+
 # ---------------------------------------------------------------- the job
 
 class LedgerWarehouse:

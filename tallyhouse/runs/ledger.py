@@ -81,6 +81,13 @@ def ledger_backfill(spark: SparkSession, source_dir: str,
     return ledger.fact_after_every_run(_src(spark, source_dir)["ledger_responses"], months)
 
 
+def ledger_monthly_balance(spark: SparkSession, source_dir: str,
+                           months: int = LOOKBACK_MONTHS) -> DataFrame:
+    """Revenue, expense and balance per condominium and month of the fact after every run."""
+    return ledger.monthly_balance(
+        ledger.fact_after_every_run(_src(spark, source_dir)["ledger_responses"], months))
+
+
 def ledger_load(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE,
                 months: int = LOOKBACK_MONTHS) -> DataFrame:
     """The weekly ledger job over the stored replies; returns the rows of the fact window."""
@@ -260,3 +267,16 @@ def ledger_response_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
     source = f"{source_dir.rstrip('/')}/ledger_responses.parq[u]et"
     return run_reply_stream(spark, source, new_workspace(spark, "ledger-stream"))
+
+LEDGER_MONTHLY_BALANCE_SQL = """
+WITH fact AS (""" + LEDGER_BACKFILL_SQL + """)
+SELECT id_condominio, CAST(date_trunc('month', data) AS DATE) AS mes,
+       CAST(coalesce(sum(valor) FILTER (WHERE conta_nivel_1 = 1), 0) AS DECIMAL(38,10)) AS receitas,
+       CAST(coalesce(sum(valor) FILTER (WHERE conta_nivel_1 = 2), 0) AS DECIMAL(38,10)) AS despesas,
+       CAST(coalesce(sum(valor) FILTER (WHERE conta_nivel_1 IS NULL OR conta_nivel_1 NOT IN (1, 2)),
+                     0) AS DECIMAL(38,10)) AS outras,
+       CAST(coalesce(sum(valor) FILTER (WHERE conta_nivel_1 = 1), 0)
+            - coalesce(sum(valor) FILTER (WHERE conta_nivel_1 = 2), 0) AS DECIMAL(38,10)) AS saldo,
+       count(*) AS linhas
+FROM fact GROUP BY ALL
+"""

@@ -56,6 +56,7 @@ PAIRS = {
     "dim_expense_account": (ledger.dim_expense_account, ledger.DIM_EXPENSE_ACCOUNT_SQL),
     "fact_ledger": (ledger.fact_ledger, ledger.FACT_LEDGER_SQL),
     "ledger_backfill": (ledger.ledger_backfill, ledger.LEDGER_BACKFILL_SQL),
+    "ledger_monthly_balance": (ledger.ledger_monthly_balance, ledger.LEDGER_MONTHLY_BALANCE_SQL),
     "ledger_response_stream": (ledger.ledger_response_stream, ledger.LEDGER_RESPONSE_STREAM_SQL),
     "ledger_failed_requests": (ledger.ledger_failed_requests, ledger.LEDGER_FAILED_REQUESTS_SQL),
     "delete_where": (ledger.delete_where, ledger.DELETE_WHERE_SQL),
