@@ -28,7 +28,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import payment_key
@@ -218,6 +218,24 @@ def billing_fact(company: DataFrame, segment: DataFrame, period: DataFrame, calc
     return apply_rules(counts, rules, processing_date)
 
 
+def month_over_month(fact: DataFrame) -> DataFrame:
+    """Each billing fact row with the same client contract's units of the calendar month
+    before (NULL when that month has no row) and the change. The window is partitioned by
+    tenant and client contract, so each partition holds one contract's months only."""
+    keys = ["empresa", "cliente", "contrato", "cnpj"]
+    by_contract = Window.partitionBy(*keys).orderBy("data_inicial_folha")
+    month = F.col("data_inicial_folha")
+    prev_month = F.lag(month).over(by_contract)
+    prev_units = F.when(prev_month == F.add_months(month, -1),
+                        F.lag("folhas_apuradas").over(by_contract))
+    return (fact.select(*keys, "data_inicial_folha", "folhas_apuradas",
+                        prev_units.cast("bigint").alias("folhas_mes_anterior"))
+            .select("empresa", "data_inicial_folha", "cliente", "contrato", "cnpj",
+                    "folhas_apuradas", "folhas_mes_anterior",
+                    (F.col("folhas_apuradas") - F.col("folhas_mes_anterior"))
+                    .cast("bigint").alias("variacao")))
+
+
 def month_range(first: dt.date, last: dt.date) -> list[dt.date]:
     """First days of every month from ``first``'s month to ``last``'s month."""
     months, m = [], first.replace(day=1)

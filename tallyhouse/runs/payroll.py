@@ -84,6 +84,12 @@ def billing_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return backfill_billing(spark, source_dir, new_workspace(spark, "billing-backfill"))
 
 
+def billing_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every month's billed units per client contract next to the month before, from the
+    backfilled fact."""
+    return billing.month_over_month(billing_backfill(spark, source_dir))
+
+
 def replace_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill the fact, then replace firm_b's February 2024 with a run processed a week later;
     every other tenant and month stays."""
@@ -302,3 +308,16 @@ UNION ALL
 SELECT {_CALC_COLUMNS}, DATE '2024-03-18' AS data_execucao FROM employee_calc
 WHERE codigoempresa IS NULL OR codigopercalculo IS NULL OR codigofunccontr IS NULL
 """
+
+BILLING_MONTH_OVER_MONTH_SQL = """
+WITH fact AS (""" + BILLING_BACKFILL_SQL + """),
+ordered AS (
+  SELECT *, lag(data_inicial_folha) OVER w AS prev_month, lag(folhas_apuradas) OVER w AS prev_units
+  FROM fact WINDOW w AS (PARTITION BY empresa, cliente, contrato, cnpj ORDER BY data_inicial_folha))
+SELECT empresa, data_inicial_folha, cliente, contrato, cnpj, folhas_apuradas,
+       CASE WHEN prev_month = CAST(data_inicial_folha - INTERVAL 1 MONTH AS DATE)
+            THEN prev_units END AS folhas_mes_anterior,
+       folhas_apuradas - CASE WHEN prev_month = CAST(data_inicial_folha - INTERVAL 1 MONTH AS DATE)
+                              THEN prev_units END AS variacao
+FROM ordered
+"""

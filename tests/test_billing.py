@@ -138,3 +138,17 @@ def test_payment_key_separator_keeps_pairs_apart(spark):
     apart = [r[0] for r in df.select(payment_key("compet", "terc", "seq", "|")).collect()]
     assert plain == ["2024-02-01123", "2024-02-01123", None]
     assert apart == ["2024-02-01|1|23", "2024-02-01|12|3", None]
+
+
+def test_month_over_month_needs_the_calendar_month_before(spark):
+    from tallyhouse.plans.payroll import FACT_SCHEMA
+
+    rows = [("firm_a", dt.date(2024, 2, 18), dt.date(2024, 1, 1), "c", "1", None, 4),
+            ("firm_a", dt.date(2024, 3, 18), dt.date(2024, 2, 1), "c", "1", None, 6),
+            ("firm_a", dt.date(2024, 5, 18), dt.date(2024, 4, 1), "c", "1", None, 5),
+            ("firm_b", dt.date(2024, 3, 18), dt.date(2024, 2, 1), "c", "1", None, 2)]
+    got = billing.month_over_month(spark.createDataFrame(rows, FACT_SCHEMA)).collect()
+    assert sorted((r["empresa"], r["data_inicial_folha"].month, r["folhas_mes_anterior"],
+                   r["variacao"]) for r in got) == [
+        ("firm_a", 1, None, None), ("firm_a", 2, 4, 2), ("firm_a", 4, None, None),
+        ("firm_b", 2, None, None)]

@@ -19,6 +19,8 @@ PAIRS = {
     "fact_billing_branch_floor": (payroll.fact_billing_branch_floor,
                                   payroll.FACT_BILLING_BRANCH_FLOOR_SQL),
     "billing_backfill": (payroll.billing_backfill, payroll.BILLING_BACKFILL_SQL),
+    "billing_month_over_month": (payroll.billing_month_over_month,
+                                 payroll.BILLING_MONTH_OVER_MONTH_SQL),
     "note_fields": (payroll.note_fields, payroll.NOTE_FIELDS_SQL),
     "replace_period": (payroll.replace_period, payroll.REPLACE_PERIOD_SQL),
     "payroll_load": (payroll.payroll_load, payroll.PAYROLL_LOAD_SQL),
