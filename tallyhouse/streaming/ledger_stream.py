@@ -5,10 +5,14 @@ merged into two tables partitioned by run date:
 
 * ``latest`` - per (run_date, id_condominio, dia), the latest status-200 reply by
   ``fetched_at``; a later success replaces an earlier one and a replayed row changes nothing;
-* ``lines`` - the staged lines of those replies (stamping as in the batch staging).
-
-Only the (run date, day) partitions a micro-batch touches are rewritten, each through the same
-write-then-swap partition replacement the batch loads use. The merge is idempotent, so a micro-batch that is
+  partitioned by run date and day;
+* ``lines`` - the staged lines of those replies (stamping as in the batch staging),
+  partitioned by run date.
+
+The latest replies are partitioned by run date and day, and only the partitions a micro-batch
+touches are rewritten; the lines of the runs it touches are rewritten from their stored lines
+and the new replies. Both go through the same write-then-swap partition replacement the batch
+loads use. The merge is idempotent, so a micro-batch that is
 replayed after a failure (Structured Streaming re-runs the last uncommitted batch on restart,
 from its checkpoint) leaves the tables as one clean pass would.
 """
@@ -60,18 +64,33 @@ class ReplyStreamTables:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.latest = Table(f"{self.root}/latest", LATEST_SCHEMA, ("run_date", "dia"))
-        self.lines = Table(f"{self.root}/lines", LINES_SCHEMA, ("run_date", "src_dia"))
+        self.lines = Table(f"{self.root}/lines", LINES_SCHEMA, ("run_date",))
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def read_lines(self, spark: SparkSession) -> DataFrame:
         return self.lines.read(spark).select(*LINE_COLUMNS)
 
 
+def _in_pairs(df: DataFrame, pairs: list, columns: tuple[str, str]) -> DataFrame:
+    """Rows whose two columns equal one of the listed pairs: a filter the scan prunes with
+    when the list is short, a semi-join pruned at run time when it is long."""
+    first, second = columns
+    if len(pairs) <= MAX_LISTED_PARTITIONS:
+        cond = F.lit(False)
+        for a, b in pairs:
+            cond = cond | ((F.col(first) == F.lit(a)) & (F.col(second) == F.lit(b)))
+        return df.filter(cond)
+    keys = df.sparkSession.createDataFrame(pairs, f"{first} date, {second} date")
+    return df.join(keys, [first, second], "left_semi")
+
+
 def merge_batch(batch: DataFrame, tables: ReplyStreamTables) -> None:
     """Merge one micro-batch of reply attempts into the latest-reply and lines tables.
 
-    Only the (run date, day) partitions the batch touches are read and rewritten, so a batch
-    costs what its days hold, not what the whole run holds.
+    The latest replies are kept per (run date, day) partition, and only the partitions the
+    batch touches are read and rewritten. The lines of a touched run are its untouched days'
+    lines as stored plus the touched days' lines parsed from the merged replies, so no reply is
+    parsed twice.
     """
     spark = batch.sparkSession
     ok = batch.filter(F.col("status_code") == 200).select(
@@ -79,22 +98,19 @@ def merge_batch(batch: DataFrame, tables: ReplyStreamTables) -> None:
     touched = [(r["run_date"], r["dia"]) for r in ok.select("run_date", "dia").distinct().collect()]
     if not touched:
         return
-    current = tables.latest.read(spark)
-    if len(touched) <= MAX_LISTED_PARTITIONS:
-        in_touched = F.lit(False)
-        for run_date, day in touched:
-            in_touched = in_touched | ((F.col("run_date") == F.lit(run_date))
-                                       & (F.col("dia") == F.lit(day)))
-        current = current.filter(in_touched)
-    else:
-        pairs = spark.createDataFrame(touched, "run_date date, dia date")
-        current = current.join(pairs, ["run_date", "dia"], "left_semi")
+    current = _in_pairs(tables.latest.read(spark), touched, ("run_date", "dia"))
     merged = latest_per_key(current.unionByName(ok), ["run_date", *REQUEST_KEYS], "fetched_at",
                             ["body"])
     merged = materialize(merged)
     replace_slices(merged, tables.latest, [{"run_date": r, "dia": d} for r, d in touched])
-    lines = staged_lines(merged.filter(non_empty_array(F.col("body"))))
-    replace_slices(lines, tables.lines, [{"run_date": r, "src_dia": d} for r, d in touched])
+
+    runs = sorted({r for r, _ in touched})
+    stored = tables.lines.read(spark).filter(F.col("run_date").isin(runs))
+    kept = stored.join(_in_pairs(stored.select("run_date", "src_dia").distinct(), touched,
+                                 ("run_date", "src_dia")), ["run_date", "src_dia"], "left_anti")
+    fresh = staged_lines(merged.filter(non_empty_array(F.col("body"))))
+    lines = materialize(kept.unionByName(fresh.select(*kept.columns)))
+    replace_slices(lines, tables.lines, [{"run_date": r} for r in runs])
 
 
 def start_reply_stream(spark: SparkSession, source: str, root: str, available_now: bool = True,
