@@ -249,6 +249,21 @@ def outcome_reports(outcomes: DataFrame) -> DataFrame:
         detalhe.alias("detalhe"), etapa.alias("etapa"))
 
 
+REPORT_COLUMNS = ("tenant", "report", "cnpj_cpf", "contrato", "folhas", "detalhe", "etapa")
+
+
+def write_reports(reports: DataFrame, path: str) -> None:
+    """Write the reports into one folder per tenant and report
+    (``<path>/tenant=<t>/report=<updated|failed>``), replacing what was there."""
+    from tallyhouse.operators.loads import replace_table
+
+    replace_table(reports, path, ("tenant", "report"))
+
+
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*REPORT_COLUMNS)
+
+
 def run_summary(fact: DataFrame, reports: DataFrame, tenants) -> DataFrame:
     """Per tenant: fact rows, updated report rows and failed report rows.
 
@@ -338,5 +353,5 @@ def reconcile_and_report(spark: SparkSession, fact: DataFrame, replies: DataFram
     replace_table(outbox_rows(patch_contract(spark, facts, replies, service_codes)), outbox_path)
     send_outbox(spark, spark.read.parquet(outbox_path), f"{out_root}/receipts",
                 transport or OfflineTransport(), upsert_url)
-    replace_table(outcome_reports(outcomes), f"{out_root}/reports", ("tenant", "report"))
+    write_reports(outcome_reports(outcomes), f"{out_root}/reports")
     return outcomes

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.loads import Table, truncate_reload
+from tallyhouse.operators.loads import Table, replace_table, truncate_reload
 from tallyhouse.plans import clients
 from tallyhouse.session import new_workspace
 from tallyhouse.sources.jdbc import FolderReader, snapshot_tables
@@ -40,8 +40,16 @@ def clients_load(spark: SparkSession, source_dir: str, warehouse_root: str | Non
 
 
 def _dimension(spark: SparkSession, source_dir: str, dim_name: str) -> DataFrame:
+    """Stage the dimension's view, reload the dimension from the staged copy (empty and refill,
+    declared schema kept) and read it back."""
     view, build = clients.CLIENT_DIMENSIONS[dim_name]
-    return build(SourceFolder(spark, source_dir)[view])
+    root = new_workspace(spark, dim_name)
+    staged = f"{root}/staging/{view}"
+    replace_table(SourceFolder(spark, source_dir)[view], staged)
+    dim = build(spark.read.parquet(staged))
+    table = Table(f"{root}/dimensions/{dim_name}", dim.schema)
+    truncate_reload(dim, table)
+    return table.read(spark)
 
 
 def dim_client(spark: SparkSession, source_dir: str) -> DataFrame:

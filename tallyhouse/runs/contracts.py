@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import previous_month_of
-from tallyhouse.operators.loads import materialize
+from tallyhouse.operators.loads import materialize, replace_table
 from tallyhouse.plans import billing, reconcile
 from tallyhouse.runs.payroll import PAYROLL_LOAD_SQL as _FACT_SQL
 from tallyhouse.runs.payroll import RUN_DATE, _bound_sources
@@ -49,9 +49,14 @@ def contract_match(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def patch_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The patched contract document of every updated fact row."""
-    return reconcile.patch_contract(spark, _month_fact(spark, source_dir),
-                                    _replies(spark, source_dir))
+    """The patched contract document of every updated fact row, persisted as the outbox and
+    read back from it."""
+    patched = reconcile.patch_contract(spark, _month_fact(spark, source_dir),
+                                       _replies(spark, source_dir))
+    path = f"{new_workspace(spark, 'patch')}/outbox"
+    replace_table(reconcile.outbox_rows(patched), path)
+    return spark.read.parquet(path).select("tenant", "cliente", "cnpj_cpf", "contrato",
+                                           "n_cod_ctr", "payload")
 
 
 def classify_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,8 +66,11 @@ def classify_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def outcome_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Updated and failed report rows of both tenants."""
-    return reconcile.outcome_reports(classify_outcomes(spark, source_dir))
+    """Updated and failed report rows of both tenants, written to one folder per tenant and
+    report and read back."""
+    path = f"{new_workspace(spark, 'reports')}/reports"
+    reconcile.write_reports(reconcile.outcome_reports(classify_outcomes(spark, source_dir)), path)
+    return reconcile.read_reports(spark, path)
 
 
 def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,7 +94,6 @@ def rest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_workspace(spark, "upsert")
     patched = reconcile.patch_contract(spark, _month_fact(spark, source_dir),
                                        _replies(spark, source_dir))
-    from tallyhouse.operators.loads import replace_table
     replace_table(reconcile.outbox_rows(patched), f"{root}/outbox")
     return reconcile.send_outbox(spark, spark.read.parquet(f"{root}/outbox"),
                                  f"{root}/receipts", reconcile.OfflineTransport(), "")

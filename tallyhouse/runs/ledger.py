@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import rolling_window_start
 from tallyhouse.operators import loads
 from tallyhouse.operators.loads import Table
 from tallyhouse.plans import ledger
@@ -22,9 +23,22 @@ def _src(spark: SparkSession, source_dir: str) -> SourceFolder:
     return SourceFolder(spark, source_dir)
 
 
+def _reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Empty and refill the table at ``path`` with ``df`` (its schema kept) and read it back."""
+    table = Table(path, df.schema)
+    loads.truncate_reload(df, table)
+    return table.read(spark)
+
+
 def dim_condominium(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Condominium dimension with integer ids, cleaned postal code and tax id."""
-    return ledger.dim_condominium(_src(spark, source_dir)["condo_register"])
+    """Condominium dimension with integer ids, cleaned postal code and tax id: the register is
+    staged with its declared all-text schema, then the dimension is reloaded from it."""
+    root = new_workspace(spark, "condominium")
+    register = _src(spark, source_dir)["condo_register"].select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in ledger.REGISTER_SCHEMA.fields])
+    loads.replace_table(register, f"{root}/staging/st_condominio")
+    staged = spark.read.parquet(f"{root}/staging/st_condominio")
+    return _reload(spark, ledger.dim_condominium(staged), f"{root}/dimensions/dim_condominio")
 
 
 def ledger_request_grid(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE,
@@ -34,9 +48,12 @@ def ledger_request_grid(spark: SparkSession, source_dir: str, run_date: dt.date
 
 
 def ledger_fetch(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """The reply that counts for each request of the run."""
+    """The reply that counts for each request of the run, written once to the run's staging
+    and read back, so later stages never recompute it."""
     replies = ledger.counted_replies(_src(spark, source_dir)["ledger_responses"], run_date)
-    return replies.select("id_condominio", "dia", "fetched_at", "body")
+    path = f"{new_workspace(spark, 'ledger-fetch')}/staging/counted_replies"
+    loads.replace_table(replies.select("id_condominio", "dia", "fetched_at", "body"), path)
+    return spark.read.parquet(path)
 
 
 def ledger_resume(spark: SparkSession, source_dir: str, run_date: dt.date = RESUME_RUN_DATE,
@@ -59,20 +76,31 @@ def _lines(spark: SparkSession, source_dir: str, run_date: dt.date) -> DataFrame
 
 
 def ledger_staging(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """The run's replies flattened into staged ledger lines."""
-    return _lines(spark, source_dir, run_date)
+    """The run's replies flattened into staged ledger lines, replacing the staged lines of the
+    run a week before."""
+    path = f"{new_workspace(spark, 'ledger-staging')}/staging/st_relatorio_receita_despesa"
+    for run in (run_date - dt.timedelta(days=7), run_date):
+        loads.replace_table(_lines(spark, source_dir, run), path)
+    return spark.read.parquet(path)
 
 
 def dim_expense_account(spark: SparkSession, source_dir: str,
                         run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Expense codes of levels 1 and 2 with trimmed descriptions, from the run's lines."""
-    return ledger.dim_expense_account(_lines(spark, source_dir, run_date))
+    """Expense codes of levels 1 and 2 with trimmed descriptions, from the run's lines; the
+    dimension is emptied and refilled."""
+    dim = ledger.dim_expense_account(_lines(spark, source_dir, run_date))
+    return _reload(spark, dim, f"{new_workspace(spark, 'expense-account')}/dim_conta_despesa")
 
 
 def fact_ledger(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE,
                 months: int = LOOKBACK_MONTHS) -> DataFrame:
-    """Revenue and expense fact rows of the run's rolling window."""
-    return ledger.fact_ledger(_lines(spark, source_dir, run_date), run_date, months)
+    """Revenue and expense fact rows of the run's rolling window, loaded into the fact by
+    replacing that window and read back from it."""
+    wh = ledger.LedgerWarehouse(new_workspace(spark, "fact-ledger"))
+    start = rolling_window_start(run_date, months)
+    batch = ledger.fact_ledger(_lines(spark, source_dir, run_date), run_date, months)
+    loads.replace_date_range(batch, wh.fact, "data", start, run_date, ledger.FACT_MONTH)
+    return wh.fact.read(spark).select(*ledger.FACT_COLUMNS)
 
 
 def ledger_backfill(spark: SparkSession, source_dir: str,
