@@ -101,7 +101,11 @@ def condominium_ids(register: DataFrame) -> DataFrame:
 
 
 def distinct_ids(register: DataFrame) -> DataFrame:
-    """The register's distinct condominium ids as one ascending array (empty when none)."""
+    """The register's distinct condominium ids as one ascending array (empty when none).
+
+    The array holds one entry per condominium of the register, so its size is bounded by the
+    register, not by the ledger; the request grid itself uses :func:`condominium_ids` rows and
+    never this array."""
     ids = condominium_ids(register)
     return ids.agg(F.sort_array(F.collect_list("id_condominio")).alias("ids"))
 
