@@ -157,10 +157,11 @@ def resume_requests(grid: DataFrame, responses: DataFrame, run_date: dt.date) ->
     rows = _run(responses, run_date).select(
         F.col("id_condominio").cast("int").alias("id_condominio"), "dia", "fetched_at",
         "status_code")
-    done = rows.filter(F.col("status_code") == 200).select(*REQUEST_KEYS).distinct()
-    attempts = rows.groupBy(*REQUEST_KEYS).agg(F.count_distinct("fetched_at").alias("attempts"))
-    return (grid.join(done, list(REQUEST_KEYS), "left_anti")
-            .join(attempts, list(REQUEST_KEYS), "left")
+    per_request = rows.groupBy(*REQUEST_KEYS).agg(
+        F.count_distinct("fetched_at").alias("attempts"),
+        F.bool_or(F.coalesce(F.col("status_code") == 200, F.lit(False))).alias("done"))
+    return (grid.join(per_request, list(REQUEST_KEYS), "left")
+            .filter(~F.coalesce(F.col("done"), F.lit(False)))
             .select("id_condominio", "dia", "request_url",
                     F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts")))
 
