@@ -302,7 +302,7 @@ class LedgerWarehouse:
 def run_ledger(spark: SparkSession, register: DataFrame, responses: DataFrame,
                warehouse_root: str, run_date: dt.date, months: int,
                base_url: str = DEFAULT_BASE_URL, transport=None,
-               fetch_partitions: int | None = None) -> DataFrame:
+               fetch_partitions: int | None = None, calls_per_task: int = 1) -> DataFrame:
     """The weekly ledger job for run date ``R`` with ``N`` look-back months.
 
     ``responses`` is the store of replies. With a ``transport``, grid requests that lack a
@@ -328,7 +328,7 @@ def run_ledger(spark: SparkSession, register: DataFrame, responses: DataFrame,
             F.col("id_condominio").cast("int").alias("id_condominio"), "dia", "status_code"),
             list(REQUEST_KEYS))
         got = rest.fetch(todo, transport, [*REQUEST_KEYS, "request_url"],
-                         partitions=fetch_partitions)
+                         partitions=fetch_partitions, calls_per_task=calls_per_task)
         append_table(got.select(F.col("id_condominio").cast("bigint").alias("id_condominio"),
                                 "dia", F.lit(run_date).alias("run_date"), "request_url",
                                 "fetched_at", "status_code", "body"), store)

@@ -104,7 +104,8 @@ def test_resumed_fetch_equals_a_clean_run(spark, tmp_path):
     resumed = ledger.run_ledger(spark, register, empty, resumed_root, run_date, 0,
                                 transport=_replies_for(grid))
     clean = ledger.run_ledger(spark, register, empty, str(tmp_path / "clean"), run_date, 0,
-                              transport=_replies_for(grid))
+                              transport=_replies_for(grid), fetch_partitions=2,
+                              calls_per_task=3)
 
     def rows(df):
         return sorted((r["id_condominio"], r["data"], str(r["valor"])) for r in df.collect())
