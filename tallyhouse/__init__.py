@@ -10,8 +10,10 @@ Three jobs feed the warehouse:
   billing fact (billable payslips per client contract), which is then reconciled against the
   contracts of a billing API, with one outcome per fact row.
 
-Every transform is a plain function from DataFrames to a DataFrame; sinks and sources live in
-``tallyhouse.operators.loads`` and ``tallyhouse.sources``.
+Every transform is a plain function from DataFrames to a DataFrame. Load strategies live in
+``tallyhouse.operators.loads``; Parquet folders, JDBC readers and targets and REST fetches in
+``tallyhouse.sources``; the structured-streaming reply reader in ``tallyhouse.streaming``; and
+ready-made runs of each job over a folder of source tables in ``tallyhouse.runs``.
 """
 
 __all__ = ["session"]
