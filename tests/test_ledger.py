@@ -130,3 +130,19 @@ def test_fetch_with_several_calls_in_flight(spark):
         (0, 200, "[0]"), (1, None, "ConnectionError: no recorded reply"), (2, 200, "[2]"),
         (3, None, "ConnectionError: no recorded reply")]
     assert len(got) == 40
+
+
+def test_monthly_balance(spark):
+    from decimal import Decimal
+
+    rows = [(1, dt.datetime(2024, 3, 2), 1, "1.01", 1, 1, None, None, None, None, "x", Decimal("10.5")),
+            (1, dt.datetime(2024, 3, 9), 1, "2.01", 2, 1, None, None, None, None, "x", Decimal("4.25")),
+            (1, dt.datetime(2024, 3, 9), 1, "3", 3, None, None, None, None, None, "x", Decimal("1")),
+            (1, dt.datetime(2024, 4, 1), 1, "", None, None, None, None, None, None, "x", Decimal("2")),
+            (2, dt.datetime(2024, 3, 1), 1, "2", 2, None, None, None, None, None, "x", Decimal("-3"))]
+    fact = spark.createDataFrame(rows, ledger.FACT_SCHEMA)
+    got = sorted((r["id_condominio"], r["mes"].month, float(r["receitas"]), float(r["despesas"]),
+                  float(r["outras"]), float(r["saldo"]), r["linhas"])
+                 for r in ledger.monthly_balance(fact).collect())
+    assert got == [(1, 3, 10.5, 4.25, 1.0, 6.25, 3), (1, 4, 0.0, 0.0, 2.0, 0.0, 1),
+                   (2, 3, 0.0, -3.0, 0.0, 3.0, 1)]
