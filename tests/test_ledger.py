@@ -146,3 +146,19 @@ def test_monthly_balance(spark):
                  for r in ledger.monthly_balance(fact).collect())
     assert got == [(1, 3, 10.5, 4.25, 1.0, 6.25, 3), (1, 4, 0.0, 0.0, 2.0, 0.0, 1),
                    (2, 3, 0.0, -3.0, 0.0, 3.0, 1)]
+
+
+def test_register_staged_from_reply_pages(spark, tmp_path):
+    # Register entries below are made up for the test.
+    page1 = json.dumps([{"id_condominio_cond": "7", "st_nome_cond": "Ed. Sol ", "extra": 1},
+                        {"id_condominio_cond": "7", "st_nome_cond": "Ed. Sol "}])
+    page2 = json.dumps([{"id_condominio_cond": "8", "st_cep_cond": "01310-100",
+                         "fl_ativo_cond": "1"}])
+    replies = spark.createDataFrame([(page1,), (page2,), ("[]",)], "body string")
+    staged = ledger.stage_register(spark, replies, str(tmp_path / "st_condominio"))
+    assert staged.columns == list(ledger.REGISTER_FIELDS)
+    got = sorted((r["id_condominio_cond"], r["st_nome_cond"], r["st_cep_cond"])
+                 for r in staged.collect())
+    assert got == [("7", "Ed. Sol ", None), ("7", "Ed. Sol ", None), ("8", None, "01310-100")]
+    dim = ledger.dim_condominium(staged).filter(F.col("id_condominio") == 8).first()
+    assert (dim["cep_condominio"], dim["fl_ativo"]) == (1310100, 1)
