@@ -168,3 +168,14 @@ def test_reconciliation_fails_for_a_tenant_without_fact_rows(spark, inputs, tmp_
     with pytest.raises(ValueError, match="no billing fact rows"):
         reconcile.reconcile_and_report(spark, fact, replies, str(tmp_path / "run"), codes)
     assert not (tmp_path / "run" / "outcomes").exists()
+
+
+def test_reports_are_written_per_tenant_and_report(spark, inputs, tmp_path):
+    fact, replies = inputs
+    reports = reconcile.outcome_reports(reconcile.classify_outcomes(spark, fact, replies, CODES))
+    path = tmp_path / "reports"
+    reconcile.write_reports(reports, str(path))
+    folders = sorted(p.relative_to(path).as_posix() for p in path.glob("tenant=*/report=*"))
+    assert folders == ["tenant=firm_a/report=failed", "tenant=firm_a/report=updated"]
+    back = reconcile.read_reports(spark, str(path))
+    assert back.columns == list(reconcile.REPORT_COLUMNS) and back.count() == reports.count()
