@@ -27,48 +27,71 @@ SHINGLE_WORDS = 5
 # Cells of the table that tells common tokens from rare ones. Its size is fixed, so a token counts
 # as common when it makes up a visible share of the corpus, whatever the corpus size.
 CELLS = 1 << 16
+# Bits of a token's hash, of its rarity level, and of a line's number while lines are sorted.
+TOKEN_BITS, LEVEL_BITS, LINE_BITS = 37, 6, 21
 # Bits of the filters that keep lines without a partner out of the joins.
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 24
 
 
-def line_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of every line that has words.
+def line_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of every line that has words, as tokens of ``TOKEN_BITS`` bits.
 
-    Returns the shingles sorted by line, the bounds of each line's shingles, the text each line
-    is in, and its number there. A line of fewer words than a shingle is a single shingle.
+    Returns the tokens in text order, the bounds of each line's tokens, the text each line is in,
+    and its number there. A line of fewer words than a shingle is a single shingle.
     """
     raw, bounds = text_bytes(column)
     words, _, starts = word_hashes(column)
     breaks = np.sort(np.concatenate((np.flatnonzero(raw == 10) + 1, bounds[:-1])))
-    line = np.searchsorted(breaks, starts, "right") - 1
     # Empty texts share their start with the next text: the last of equal breaks is taken.
-    lines, first = np.unique(line, return_index=True)
+    lines, first, sizes = np.unique(np.searchsorted(breaks, starts, "right") - 1,
+                                    return_index=True, return_counts=True)
     row = np.searchsorted(bounds, breaks[lines], "right") - 1
     number = lines - np.searchsorted(breaks, bounds[row], "right") + 1
-    sizes = np.diff(first, append=len(words))
-    span = np.minimum(sizes, SHINGLE_WORDS)
-    owner = np.repeat(np.arange(len(lines)), sizes)
-    place = np.arange(len(words)) - first[owner]
-    head = place + span[owner] <= sizes[owner]
-    hashed = np.zeros(len(words), np.uint64)
-    for ahead in range(SHINGLE_WORDS):
-        inside = np.flatnonzero(head & (ahead < span[owner]))
-        hashed[inside] = mix(hashed[inside] * np.uint64(31) + words[inside + ahead])
-    hashed, owner = hashed[head], owner[head]
-    order = np.lexsort((hashed, owner))
-    hashed, owner = hashed[order], owner[order]
-    new = np.ones(len(hashed), bool)
-    new[1:] = (hashed[1:] != hashed[:-1]) | (owner[1:] != owner[:-1])
-    hashed, owner = hashed[new], owner[new]
-    return hashed, np.searchsorted(owner, np.arange(len(lines) + 1)), row, number
-
-
-def set_hashes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One 64-bit hash per line that depends on its set of shingles only."""
+
+    factors = [np.uint64(f) for f in (3, 5, 7, 11, 13)]
+    ahead = np.concatenate((words, np.zeros(SHINGLE_WORDS, np.uint64)))
+    hashed = sum(ahead[i:i + len(words)] * factors[i] for i in range(SHINGLE_WORDS))
+    whole = np.repeat(first + sizes, sizes) - np.arange(len(words)) >= SHINGLE_WORDS
+    short = np.flatnonzero(sizes < SHINGLE_WORDS)
+    if len(short):
+        inside = np.arange(SHINGLE_WORDS) < sizes[short, None]
+        near = ahead[first[short, None] + np.arange(SHINGLE_WORDS)] * np.array(factors)
+        hashed[first[short]] = (near * inside).sum(axis=1, dtype=np.uint64)
+        whole[first[short]] = True
+    counts = np.maximum(sizes - SHINGLE_WORDS + 1, 1)
+    return (mix(hashed[whole]) >> np.uint64(64 - TOKEN_BITS),
+            np.concatenate(([0], np.cumsum(counts))), row, number)
+
+
+def line_names(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One 64-bit hash per line, equal for lines with the same tokens in any order."""
     if len(bounds) < 2:
-        return np.zeros(0, np.uint64)
-    return mix(np.add.reduceat(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), bounds[:-1])
-               + np.diff(bounds).astype(np.uint64))
+        return np.zeros(0, np.int64)
+    spread = mix((tokens + np.uint64(1)) * np.uint64(0x5851F42D4C957F2D))
+    return mix(np.add.reduceat(spread, bounds[:-1])
+               + np.diff(bounds).astype(np.uint64)).view(np.int64)
+
+
+def ranked_sets(tokens: np.ndarray, bounds: np.ndarray,
+                levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's distinct tokens, rarest first, and their bounds.
+
+    The order is by rarity level, then by token: the same for all lines. Line, level and token
+    share one integer, so a single sort does it.
+    """
+    out, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for at in range(0, len(bounds) - 1, 1 << LINE_BITS):
+        part = bounds[at:at + (1 << LINE_BITS) + 1]
+        own = tokens[part[0]:part[-1]]
+        line = np.repeat(np.arange(len(part) - 1, dtype=np.uint64), np.diff(part))
+        key = ((line << np.uint64(LEVEL_BITS) | levels[own >> np.uint64(TOKEN_BITS - 16)])
+               << np.uint64(TOKEN_BITS) | own)
+        key.sort()
+        key = key[np.concatenate(([True], key[1:] != key[:-1]))]
+        out.append(key & np.uint64((1 << TOKEN_BITS) - 1))
+        sizes.append(np.bincount((key >> np.uint64(TOKEN_BITS + LEVEL_BITS)).astype(np.int64),
+                                 minlength=len(part) - 1))
+    return np.concatenate(out), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
 
 
 def prefix_length(size: np.ndarray, min_jaccard: float) -> np.ndarray:
@@ -81,13 +104,14 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
-def token_cells(texts: DataFrame) -> np.ndarray:
-    """How many tokens of all lines fall into each cell."""
+def rarity_levels(texts: DataFrame) -> np.ndarray:
+    """Each cell's rarity level: how often its tokens occur in all lines, in half octaves."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for batch in slices(batches, "text", 1 << 22):
-            tokens = line_shingles(batch.column(0))[0]
-            total += np.bincount((tokens >> np.uint64(48)).astype(np.int64), minlength=CELLS)
+            tokens = line_tokens(batch.column(0))[0]
+            total += np.bincount((tokens >> np.uint64(TOKEN_BITS - 16)).astype(np.int64),
+                                 minlength=CELLS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(CELLS, dtype=np.int32)),
                                           pa.array(total)], ["cell", "n"])
 
@@ -95,33 +119,32 @@ def token_cells(texts: DataFrame) -> np.ndarray:
              .agg(F.sum("n").alias("n")).toPandas())
     cells = np.zeros(CELLS, np.int64)
     cells[found["cell"]] = found["n"]
-    return cells
+    return np.minimum(np.log2(cells + 1) * 2, (1 << LEVEL_BITS) - 1).astype(np.uint64)
 
 
-def list_lines(texts: DataFrame, cells: np.ndarray, min_jaccard: float) -> DataFrame:
+def list_lines(texts: DataFrame, levels: np.ndarray, min_jaccard: float) -> DataFrame:
     """All lines with words: ``doc_id, text_key, line_no, line, size, prefix``.
 
-    ``line`` identifies the set of shingles, ``prefix`` holds its rarest tokens in order.
+    ``line`` identifies the line's shingles, ``prefix`` holds the lower halves of the rarest ones
+    in order.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(cells)
+    shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 22):
-            tokens, bounds, row, number = line_shingles(batch.column(2))
+            tokens, bounds, row, number = line_tokens(batch.column(2))
+            names = line_names(tokens, bounds)
+            tokens, bounds = ranked_sets(tokens, bounds, shared.value)
             size = np.diff(bounds)
-            owner = np.repeat(np.arange(len(size)), size)
-            common = shared.value[(tokens >> np.uint64(48)).astype(np.int64)]
-            ordered = tokens[np.lexsort((tokens, common, owner))]
             length = prefix_length(size, min_jaccard)
-            kept = np.arange(len(tokens)) - bounds[:-1][owner] < length[owner]
+            kept = np.arange(len(tokens)) < np.repeat(bounds[:-1] + length, size)
             ends = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
                  pa.array(number.astype(np.int32)),
-                 pa.array(set_hashes(tokens, bounds).view(np.int64)),
-                 pa.array(size.astype(np.int32)),
+                 pa.array(names), pa.array(size.astype(np.int32)),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(
-                     (ordered[kept] >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
+                     tokens[kept].astype(np.uint32).view(np.int32)))],
                 ["doc_id", "text_key", "line_no", "line", "size", "prefix"])
 
     return map_batches(texts, run, "doc_id long, text_key long, line_no int, line long, size int, "
@@ -177,14 +200,14 @@ def shared_prefixes(lines: DataFrame) -> DataFrame:
 
 
 def token_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The whole shingle sets of the wanted lines: ``line, tokens``. ``wanted`` has ``line``."""
+    """All shingles of the wanted lines: ``line, tokens``. ``wanted`` has the column ``line``."""
     bits = texts.sparkSession.sparkContext.broadcast(_bit_filter(wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
         for batch in slices(batches, "text", 1 << 22):
-            tokens, bounds, _, _ = line_shingles(batch.column(0))
-            names = set_hashes(tokens, bounds).view(np.int64)
+            tokens, bounds, _, _ = line_tokens(batch.column(0))
+            names = line_names(tokens, bounds)
             hit = np.flatnonzero(_has_bit(bits.value, names))
             hit = hit[np.unique(names[hit], return_index=True)[1]]
             hit = hit[~np.isin(names[hit], seen)]
@@ -203,9 +226,8 @@ def verified(pairs: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame
     """The pairs ``line, earlier`` whose sets are similar enough."""
     both = pairs.join(sets, "line").join(
         sets.select(F.col("line").alias("earlier"), F.col("tokens").alias("others")), "earlier")
-    shared = F.size(F.array_intersect("tokens", "others"))
-    return both.filter(shared >= F.lit(min_jaccard) * (F.size("tokens") + F.size("others") - shared)
-                       - 1e-9).select("line", "earlier")
+    shared, either = (F.size(f("tokens", "others")) for f in (F.array_intersect, F.array_union))
+    return both.filter(shared >= F.lit(min_jaccard) * either - 1e-9).select("line", "earlier")
 
 
 def find_matches(texts: DataFrame, listed: DataFrame, min_jaccard: float) -> DataFrame:
@@ -242,7 +264,7 @@ def repeated_lines(docs: DataFrame, min_jaccard: float = 0.8, id_col: str = "doc
     are treated as one document; ``text_key`` tells rows apart that repeat only the id.
     """
     texts = _texts(docs, id_col, text_col)
-    lines = materialize(list_lines(texts, token_cells(texts), min_jaccard))
+    lines = materialize(list_lines(texts, rarity_levels(texts), min_jaccard))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "line_no")
     distinct = materialize(lines.groupBy("line", "size").agg(
         F.min(place).alias("first"), F.count("*").alias("copies"),
