@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from tallyhouse.session import new_workspace
+
 WORD_BASE = np.uint64(0x9E3779B97F4A7C15)
 SPACES = b" \t\n\x0b\x0c\r"
 # Bytes hashed at once; keeps the 8-byte working arrays in the processor's cache.
@@ -23,6 +25,14 @@ def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and return the table. Takes less
+    disk than a checkpoint and lets later scans skip columns."""
+    path = new_workspace(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str,
            size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds about ``size`` bytes of text in each; a longer text

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import map_batches, mix, slices, text_bytes, word_hashes
+from tallyhouse.llm.batches import map_batches, mix, slices, stored, text_bytes, word_hashes
 from tallyhouse.operators.loads import materialize
 
 SHINGLE_WORDS = 5
@@ -200,7 +200,7 @@ def shared_prefixes(lines: DataFrame) -> DataFrame:
 
 
 def token_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All shingles of the wanted lines: ``line, tokens``. ``wanted`` has the column ``line``."""
+    """The tokens' lower halves of the wanted lines: ``line, tokens``. ``wanted`` has the column ``line``."""
     bits = texts.sparkSession.sparkContext.broadcast(_bit_filter(wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,12 +212,13 @@ def token_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             hit = hit[np.unique(names[hit], return_index=True)[1]]
             hit = hit[~np.isin(names[hit], seen)]
             seen = np.concatenate((seen, names[hit]))
-            sets = pa.LargeListArray.from_arrays(pa.array(bounds), pa.array(tokens.view(np.int64)))
+            sets = pa.LargeListArray.from_arrays(
+                pa.array(bounds), pa.array(tokens.astype(np.uint32).view(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names[hit]), sets.take(pa.array(hit)).cast(pa.list_(pa.int64()))],
+                [pa.array(names[hit]), sets.take(pa.array(hit)).cast(pa.list_(pa.int32()))],
                 ["line", "tokens"])
 
-    found = map_batches(texts.select("text"), run, "line long, tokens array<long>")
+    found = map_batches(texts.select("text"), run, "line long, tokens array<int>")
     return found.join(wanted, "line", "left_semi").groupBy("line").agg(
         F.first("tokens").alias("tokens"))
 
@@ -232,26 +233,27 @@ def verified(pairs: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame
 
 def find_matches(texts: DataFrame, listed: DataFrame, min_jaccard: float) -> DataFrame:
     """The lines among ``listed`` that match an earlier one."""
-    sets = materialize(token_sets(texts, listed.select("line").distinct()))
-    similar_size = ((F.col("size") >= F.lit(min_jaccard) * F.col("other.size") - 1e-9)
-                    & (F.col("other.size") >= F.lit(min_jaccard) * F.col("size") - 1e-9))
+    # A pair's first shared token bounds how many tokens the two can share.
+    left = F.least(F.col("size") - F.col("place"), F.col("other.size") - F.col("other.place"))
+    both = F.col("size") + F.col("other.size")
+    possible = ((F.col("other.first") < F.col("first"))
+                & (F.col("size") >= F.lit(min_jaccard) * F.col("other.size") - 1e-9)
+                & (F.col("other.size") >= F.lit(min_jaccard) * F.col("size") - 1e-9)
+                & (left >= F.lit(min_jaccard / (1 + min_jaccard)) * both - 1e-9))
     other = F.struct("first", "line", "size", "place").alias("other")
+
+    def matched(candidates: DataFrame) -> DataFrame:
+        pairs = materialize(candidates.filter(possible).select(
+            "line", F.col("other.line").alias("earlier")).distinct())
+        wanted = pairs.select(F.explode(F.array("line", "earlier")).alias("line")).distinct()
+        sets = materialize(token_sets(texts, materialize(wanted)))
+        return materialize(verified(pairs, sets, min_jaccard).select("line").distinct())
+
     leaders = materialize(listed.groupBy("token").agg(F.array_distinct(F.array(
         F.min(other), F.max_by(other, F.struct("copies", -F.col("line"))))).alias("others")))
-    near = (listed.join(leaders, "token").withColumn("other", F.explode("others"))
-            .filter((F.col("other.first") < F.col("first")) & similar_size)
-            .select("line", F.col("other.line").alias("earlier")).distinct())
-    settled = materialize(verified(near, sets, min_jaccard).select("line").distinct())
-
-    # A pair's first shared token bounds how many tokens can still be shared.
-    left = F.least(F.col("size") - F.col("place"), F.col("other.size") - F.col("other.place"))
-    enough = left >= (F.lit(min_jaccard / (1 + min_jaccard))
-                      * (F.col("size") + F.col("other.size")) - 1e-9)
+    settled = matched(listed.join(leaders, "token").withColumn("other", F.explode("others")))
     rest = listed.join(settled, "line", "left_anti")
-    pairs = (rest.join(listed.select("token", other), "token")
-             .filter((F.col("other.first") < F.col("first")) & similar_size & enough)
-             .select("line", F.col("other.line").alias("earlier")).distinct())
-    return settled.union(verified(pairs, sets, min_jaccard).select("line").distinct())
+    return settled.union(matched(rest.join(listed.select("token", other), "token")))
 
 
 def repeated_lines(docs: DataFrame, min_jaccard: float = 0.8, id_col: str = "doc_id",
@@ -264,9 +266,9 @@ def repeated_lines(docs: DataFrame, min_jaccard: float = 0.8, id_col: str = "doc
     are treated as one document; ``text_key`` tells rows apart that repeat only the id.
     """
     texts = _texts(docs, id_col, text_col)
-    lines = materialize(list_lines(texts, rarity_levels(texts), min_jaccard))
+    lines = stored(list_lines(texts, rarity_levels(texts), min_jaccard))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "line_no")
-    distinct = materialize(lines.groupBy("line", "size").agg(
+    distinct = stored(lines.groupBy("line", "size").agg(
         F.min(place).alias("first"), F.count("*").alias("copies"),
         F.min("prefix").alias("prefix")))
     later = find_matches(texts, materialize(shared_prefixes(distinct)), min_jaccard)
