@@ -15,7 +15,7 @@ from tallyhouse.session import new_workspace
 WORD_BASE = np.uint64(0x9E3779B97F4A7C15)
 SPACES = b" \t\n\x0b\x0c\r"
 # Bytes hashed at once; keeps the 8-byte working arrays in the processor's cache.
-SPAN = 1 << 19
+SPAN = 1 << 15
 
 
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
