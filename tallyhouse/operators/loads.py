@@ -107,7 +107,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table's rows and schema (used for staging copies)."""
+    """Replace a table's rows and schema (used for staging copies).
+
+    The new rows are computed and written to the checkpoint folder first: a value that cannot be
+    cast, a lost source or a failed task then leaves the old table as it was.
+    """
+    _overwrite(materialize(df), path, partition_by)
+
+
+def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -197,7 +205,7 @@ def delete_where(table: Table, spark: SparkSession, predicate: Column | None) ->
         slices = [r.asDict() for r in current.select(*table.partition_by).distinct().collect()]
         replace_slices(kept, table, slices)
     else:
-        replace_table(kept, table.path)
+        _overwrite(kept, table.path)
 
 
 def replace_date_range(batch: DataFrame, table: Table, column: str, start: dt.date,

@@ -312,18 +312,26 @@ def outbox_rows(patched: DataFrame) -> DataFrame:
 
 def send_outbox(spark: SparkSession, outbox: DataFrame, receipts_path: str, transport,
                 url: str, partitions: int | None = None) -> DataFrame:
-    """Send every outbox row without a successful receipt for the same payload; append one
-    receipt per attempt. Sending is at least once, which is safe because the upsert sets an
-    absolute quantity. Returns every receipt stored so far."""
+    """Bring every contract of the outbox to its final payload; append one receipt per attempt.
+
+    If several rows address one contract, the last by client, tax id and contract number is its
+    final one. A contract is skipped only if its latest successful receipt is for that payload,
+    so a quantity that returns to an earlier value is sent again. Sending is at least once,
+    which is safe because the upsert sets an absolute quantity. Returns every receipt stored."""
     from tallyhouse.operators.loads import Table, append_table
     from tallyhouse.sources import rest
 
     receipt_schema = "tenant string, n_cod_ctr bigint, payload_hash string, " \
                      "fetched_at timestamp_ntz, status_code int, body string"
     receipts = Table(receipts_path, spark.createDataFrame([], receipt_schema).schema)
-    sent = receipts.read(spark).filter(_ok(F.col("status_code"))).select(
-        "tenant", "payload_hash").distinct()
-    todo = (outbox.join(sent, ["tenant", "payload_hash"], "left_anti")
+    contract = ["tenant", "n_cod_ctr"]
+    last = F.max(F.struct("cliente", "cnpj_cpf", "contrato", "payload_hash", "request_body"))
+    final = outbox.groupBy(*contract).agg(last.alias("last")).select(
+        *contract, "last.payload_hash", "last.request_body")
+    current = (receipts.read(spark).filter(_ok(F.col("status_code"))).groupBy(*contract)
+               .agg(F.max(F.struct("fetched_at", "payload_hash")).alias("last"))
+               .select(*contract, "last.payload_hash"))
+    todo = (final.join(current, [*contract, "payload_hash"], "left_anti")
             .withColumn("request_url", F.lit(url)))
     got = rest.fetch(todo, transport, ["tenant", "n_cod_ctr", "payload_hash"], method="POST",
                      payload_column="request_body", partitions=partitions)

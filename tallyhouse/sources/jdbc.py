@@ -65,8 +65,9 @@ class JdbcReader:
 @dataclass
 class JdbcTarget:
     """Warehouse tables in a database reached over JDBC: the three load strategies a database
-    target supports directly. ``connections`` caps the concurrent writing connections (the
-    batch is coalesced to that many partitions); ``batch_rows`` is the insert batch size."""
+    target supports directly. ``connections`` caps the concurrent writing connections: only the
+    write runs in that many tasks, not the computation before it. ``batch_rows`` is the insert
+    batch size."""
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict)
@@ -74,7 +75,7 @@ class JdbcTarget:
     batch_rows: int = 10_000
 
     def _writer(self, df: DataFrame, table: str, mode: str, truncate: bool = False):
-        writer = (df.coalesce(self.connections).write.format("jdbc").mode(mode)
+        writer = (df.repartition(self.connections).write.format("jdbc").mode(mode)
                   .option("url", self.url).option("dbtable", table)
                   .option("batchsize", str(self.batch_rows))
                   .option("truncate", "true" if truncate else "false"))

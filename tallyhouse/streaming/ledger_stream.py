@@ -53,11 +53,6 @@ LINE_COLUMNS = ("run_date", "src_condominio", "src_dia", "group_pos", "item_pos"
                 "data", "conta", "descricao", "idplanocontas", "valor")
 
 
-# Up to this many touched partitions are listed in the read's filter (pruned when planning);
-# beyond it they are a semi-join, pruned at run time.
-MAX_LISTED_PARTITIONS = 256
-
-
 class ReplyStreamTables:
     """The stream's two tables, partitioned by run date and requested day, and its checkpoint."""
 
@@ -72,16 +67,10 @@ class ReplyStreamTables:
 
 
 def _in_pairs(df: DataFrame, pairs: list, columns: tuple[str, str]) -> DataFrame:
-    """Rows whose two columns equal one of the listed pairs: a filter the scan prunes with
-    when the list is short, a semi-join pruned at run time when it is long."""
-    first, second = columns
-    if len(pairs) <= MAX_LISTED_PARTITIONS:
-        cond = F.lit(False)
-        for a, b in pairs:
-            cond = cond | ((F.col(first) == F.lit(a)) & (F.col(second) == F.lit(b)))
-        return df.filter(cond)
-    keys = df.sparkSession.createDataFrame(pairs, f"{first} date, {second} date")
-    return df.join(keys, [first, second], "left_semi")
+    """Rows whose two columns equal one of the listed pairs: a semi-join that prunes the scan's
+    partitions at run time."""
+    keys = df.sparkSession.createDataFrame(pairs, f"{columns[0]} date, {columns[1]} date")
+    return df.join(keys, list(columns), "left_semi")
 
 
 def merge_batch(batch: DataFrame, tables: ReplyStreamTables) -> None:

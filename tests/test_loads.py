@@ -137,3 +137,16 @@ def test_insert_if_absent_first_version_wins_and_null_keys_repeat(spark, tmp_pat
     loads.insert_if_absent(snap, table, ["k"])
     got = sorted(((r["k"] if r["k"] is not None else -1), r["v"]) for r in table.read(spark).collect())
     assert got == [(-1, "n"), (-1, "n"), (1, "old"), (2, "x"), (2, "x")]
+
+
+def test_failed_replacement_keeps_the_old_rows(spark, tmp_path):
+    schema = T.StructType([T.StructField("id", T.LongType())])
+    table = Table(str(tmp_path / "kept"), schema)
+    loads.replace_table(spark.range(3), table.path)
+    wrong = spark.createDataFrame([("1",), ("not a number",)], "id string")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        loads.truncate_reload(wrong, table)
+    with pytest.raises(Exception, match="made to fail"):
+        loads.replace_table(spark.range(2).select(F.raise_error(F.lit("made to fail")).cast("long")
+                                            .alias("id")), table.path)
+    assert sorted(r.id for r in table.read(spark).collect()) == [0, 1, 2]

@@ -179,3 +179,24 @@ def test_reports_are_written_per_tenant_and_report(spark, inputs, tmp_path):
     assert folders == ["tenant=firm_a/report=failed", "tenant=firm_a/report=updated"]
     back = reconcile.read_reports(spark, str(path))
     assert back.columns == list(reconcile.REPORT_COLUMNS) and back.count() == reports.count()
+
+
+class AcceptsEverything:
+    """A transport whose every call succeeds."""
+
+    def __call__(self, method, url, payload=None):
+        return 200, "{}"
+
+
+def test_a_contract_is_sent_again_when_its_quantity_returns_to_an_earlier_value(spark, tmp_path):
+    def send(*quantities):
+        rows = [("firm_a", f"client {i}", "1", "7", 70, f'{{"quant":{q}}}')
+                for i, q in enumerate(quantities)]
+        patched = spark.createDataFrame(rows, "tenant string, cliente string, cnpj_cpf string, "
+                                              "contrato string, n_cod_ctr long, payload string")
+        return reconcile.send_outbox(spark, reconcile.outbox_rows(patched), str(tmp_path / "r"),
+                                     AcceptsEverything(), "http://unused").count()
+
+    assert [send(5), send(6), send(5), send(5)] == [1, 2, 3, 3]
+    # Two rows for one contract: the last client's quantity is sent, once.
+    assert [send(5, 8), send(5, 8)] == [4, 4]
