@@ -135,6 +135,14 @@ def truncate_reload(df: DataFrame, table: Table) -> None:
     replace_table(conform(df, table.schema), table.path, table.partition_by)
 
 
+def reload_dimension(df: DataFrame, path: str) -> None:
+    """Empty a dimension and refill it. Its columns and types are those of its first load; a
+    later batch whose values do not fit them fails and leaves the old rows."""
+    spark = df.sparkSession
+    schema = spark.read.parquet(path).schema if path_exists(spark, path) else df.schema
+    truncate_reload(df, Table(path, schema))
+
+
 def replace_slices(batch: DataFrame, table: Table, slices: Iterable[dict]) -> None:
     """Replace the listed partitions of a partitioned table with the batch's rows.
 

@@ -96,6 +96,30 @@ def billing_groups(company: DataFrame, segment: DataFrame, segments: Sequence[in
     return open_rows.join(names, "codigoempresa", "inner")
 
 
+def calculated_employees(period: DataFrame, calc: DataFrame,
+                         months: Sequence[dt.date]) -> DataFrame:
+    """Distinct ``(codigoempresa, month, member)``: employees calculated in periods starting on
+    each month's first day."""
+    periods = (period.filter(F.col("datainicialfolha").isin([F.lit(m) for m in months]))
+               .select("codigoempresa", "codigopercalculo",
+                       F.col("datainicialfolha").alias("month"))
+               .distinct())
+    return (calc.select("codigoempresa", "codigopercalculo", "codigofunccontr")
+            .join(periods, ["codigoempresa", "codigopercalculo"], "inner")
+            .select("codigoempresa", "month", F.col("codigofunccontr").alias("member"))
+            .distinct())
+
+
+def contractor_payments(payment: DataFrame, months: Sequence[dt.date],
+                        key_separator: str = "") -> DataFrame:
+    """Distinct ``(codigoempresa, month, member)``: contractor-payment keys of each month."""
+    return (payment.filter(F.col("compet").isin([F.lit(m) for m in months]))
+            .select("codigoempresa", F.col("compet").alias("month"),
+                    payment_key("compet", "codigoterc", "seq", key_separator).alias("member"))
+            .filter(F.col("member").isNotNull())
+            .distinct())
+
+
 def unit_counts_by_month(company: DataFrame, segment: DataFrame, period: DataFrame,
                          calc: DataFrame, payment: DataFrame, months: Sequence[dt.date],
                          segments: Sequence[int], key_separator: str = "") -> DataFrame:
@@ -108,20 +132,8 @@ def unit_counts_by_month(company: DataFrame, segment: DataFrame, period: DataFra
     month_lits = [F.lit(m) for m in months]
     groups = billing_groups(company, segment, segments)
 
-    periods = (period.filter(F.col("datainicialfolha").isin(month_lits))
-               .select("codigoempresa", "codigopercalculo",
-                       F.col("datainicialfolha").alias("month"))
-               .distinct())
-    employees = (calc.select("codigoempresa", "codigopercalculo", "codigofunccontr")
-                 .join(periods, ["codigoempresa", "codigopercalculo"], "inner")
-                 .select("codigoempresa", "month", F.col("codigofunccontr").alias("member"))
-                 .distinct())
-    payments = (payment.filter(F.col("compet").isin(month_lits))
-                .select("codigoempresa", F.col("compet").alias("month"),
-                        payment_key("compet", "codigoterc", "seq", key_separator)
-                        .alias("member"))
-                .filter(F.col("member").isNotNull())
-                .distinct())
+    employees = calculated_employees(period, calc, months)
+    payments = contractor_payments(payment, months, key_separator)
 
     keys = [F.col(c) for c in GROUP_COLUMNS]
     no_employee = F.lit(None).cast("bigint").alias("employee")
@@ -149,6 +161,40 @@ def billing_unit_counts(company: DataFrame, segment: DataFrame, period: DataFram
                          F.col("employees").cast("bigint"), F.col("payments").cast("bigint"))
 
 
+def unbilled_companies(company: DataFrame, segment: DataFrame, period: DataFrame,
+                       calc: DataFrame, payment: DataFrame, month: dt.date,
+                       rules: Sequence = DEFAULT_RULES) -> DataFrame:
+    """Companies with employees or contractor payments in ``month`` and no open membership of a
+    segment that a rule charges.
+
+    ``open_segments`` are the codes of the company's open memberships; ``billing_ended`` is the
+    latest end of its memberships in charged segments. Companies are told apart by code alone.
+    """
+    charged = F.col("codigosegmento").isin(
+        sorted({s for r in rules for s in r.segments if s not in getattr(r, "excluded", ())}))
+    is_open = F.col("datafimsegmento").isNull()
+
+    def members(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("codigoempresa").agg(F.count("member").alias(name))
+
+    memberships = segment.groupBy("codigoempresa").agg(
+        F.sort_array(F.collect_set(F.when(is_open, F.col("codigosegmento").cast("int"))))
+        .alias("open_segments"),
+        F.bool_or(F.coalesce(is_open & charged, F.lit(False))).alias("billed"),
+        F.max(F.when(charged, F.col("datafimsegmento").cast("date"))).alias("billing_ended"))
+    found = (company.select("codigoempresa", "nomeempresa")
+             .join(members(calculated_employees(period, calc, [month]), "employees"),
+                   "codigoempresa", "left")
+             .join(members(contractor_payments(payment, [month]), "payments"),
+                   "codigoempresa", "left")
+             .join(memberships, "codigoempresa", "left")
+             .na.fill(0, ["employees", "payments"]).na.fill(False, ["billed"]))
+    return found.filter(~F.col("billed") & (F.col("employees") + F.col("payments") > 0)).select(
+        "codigoempresa", "nomeempresa", "employees", "payments",
+        F.coalesce("open_segments", F.array().cast("array<int>")).alias("open_segments"),
+        "billing_ended")
+
+
 def _processing_date(month_col: Column, processing_date: dt.date | None) -> Column:
     if processing_date is not None:
         return F.lit(processing_date)

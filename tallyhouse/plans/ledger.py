@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -261,6 +261,35 @@ def fact_after_every_run(responses: DataFrame, months: int) -> DataFrame:
     return fact_rows(kept.select(*dated.columns)).select(*FACT_COLUMNS)
 
 
+def run_changes(responses: DataFrame) -> DataFrame:
+    """Report lines that a run found more or less often than the run before, for the days both
+    runs fetched. Lines are told apart by account, description and amount, as exact text."""
+    # One row per run date: the window's single partition is as long as the calendar of runs.
+    runs = responses.select("run_date").distinct().withColumn(
+        "previous_run", F.lag("run_date").over(Window.orderBy("run_date")))
+    fetched = (responses.filter(F.col("status_code") == 200)
+               .select("run_date", "id_condominio", "dia").distinct())
+    both = fetched.join(runs, "run_date").join(
+        fetched.withColumnRenamed("run_date", "previous_run"),
+        ["previous_run", "id_condominio", "dia"])
+    text = ["conta", "descricao", "valor"]
+    lines = (staged_lines(counted_replies(responses))
+             .groupBy("run_date", F.col("src_condominio").alias("id_condominio"),
+                      F.col("src_dia").alias("dia"), *text)
+             .agg(F.count(F.lit(1)).alias("n")))
+    keys = ["run_date", "previous_run", "id_condominio", "dia", *text]
+    none = F.lit(0).cast("bigint")
+    after = both.join(lines, ["run_date", "id_condominio", "dia"]).select(
+        *keys, none.alias("lines_before"), F.col("n").alias("lines_after"))
+    before = both.join(lines.withColumnRenamed("run_date", "previous_run"),
+                       ["previous_run", "id_condominio", "dia"]).select(
+        *keys, F.col("n").alias("lines_before"), none.alias("lines_after"))
+    return (after.unionByName(before).groupBy(*keys)
+            .agg(F.sum("lines_before").alias("lines_before"),
+                 F.sum("lines_after").alias("lines_after"))
+            .filter("lines_before != lines_after"))
+
+
 def monthly_balance(fact: DataFrame) -> DataFrame:
     """Per condominium and month of the fact: revenue (accounts under ``1``), expense (accounts
     under ``2``), other lines, and revenue minus expense. Amounts are exact decimals; a month
@@ -302,16 +331,18 @@ class LedgerWarehouse:
 def run_ledger(spark: SparkSession, register: DataFrame, responses: DataFrame,
                warehouse_root: str, run_date: dt.date, months: int,
                base_url: str = DEFAULT_BASE_URL, transport=None,
-               fetch_partitions: int | None = None, calls_per_task: int = 1) -> DataFrame:
+               fetch_partitions: int | None = None, calls_per_task: int = 1,
+               fetch_slices: int = 8) -> DataFrame:
     """The weekly ledger job for run date ``R`` with ``N`` look-back months.
 
     ``responses`` is the store of replies. With a ``transport``, grid requests that lack a
     stored success are fetched on the executors and appended to a reply store in the warehouse
-    before anything reads them; without one, the given store is used as it is. Returns the rows
+    before anything reads them, in ``fetch_slices`` equal parts: a run that stops keeps the parts
+    it finished. Without a transport, the given store is used as it is. Returns the rows
     the fact window received, read back from the fact table.
     """
-    from tallyhouse.operators.loads import (Table, append_table, replace_date_range,
-                                            replace_table, truncate_reload)
+    from tallyhouse.operators.loads import (Table, append_table, reload_dimension,
+                                            replace_date_range, replace_table)
     from tallyhouse.sources import rest
 
     run_date = as_date(run_date)
@@ -319,7 +350,7 @@ def run_ledger(spark: SparkSession, register: DataFrame, responses: DataFrame,
     replace_table(register, wh.path("staging/st_condominio"))
     staged_register = spark.read.parquet(wh.path("staging/st_condominio"))
     dim = dim_condominium(staged_register)
-    truncate_reload(dim, Table(wh.path("dimensions/dim_condominio"), dim.schema))
+    reload_dimension(dim, wh.path("dimensions/dim_condominio"))
 
     grid = request_grid(staged_register, run_date, months, base_url)
     if transport is not None:
@@ -327,19 +358,17 @@ def run_ledger(spark: SparkSession, register: DataFrame, responses: DataFrame,
         todo = rest.missing_requests(grid, _run(store.read(spark), run_date).select(
             F.col("id_condominio").cast("int").alias("id_condominio"), "dia", "status_code"),
             list(REQUEST_KEYS))
-        got = rest.fetch(todo, transport, [*REQUEST_KEYS, "request_url"],
-                         partitions=fetch_partitions, calls_per_task=calls_per_task)
-        append_table(got.select(F.col("id_condominio").cast("bigint").alias("id_condominio"),
-                                "dia", F.lit(run_date).alias("run_date"), "request_url",
-                                "fetched_at", "status_code", "body"), store)
+        for part in rest.request_slices(todo, REQUEST_KEYS, fetch_slices):
+            got = rest.fetch(part, transport, [*REQUEST_KEYS, "request_url"],
+                             partitions=fetch_partitions, calls_per_task=calls_per_task)
+            append_table(got.withColumn("run_date", F.lit(run_date)), store)
         responses = store.read(spark)
 
     replace_table(failed_requests(responses, run_date), wh.path("staging/failed_requests"))
     replace_table(staged_lines(counted_replies(responses, run_date)),
                   wh.path("staging/st_relatorio_receita_despesa"))
     lines = spark.read.parquet(wh.path("staging/st_relatorio_receita_despesa"))
-    accounts = dim_expense_account(lines)
-    truncate_reload(accounts, Table(wh.path("dimensions/dim_conta_despesa"), accounts.schema))
+    reload_dimension(dim_expense_account(lines), wh.path("dimensions/dim_conta_despesa"))
 
     start = rolling_window_start(run_date, months)
     replace_date_range(fact_ledger(lines, run_date, months), wh.fact, "data", start, run_date,

@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import as_date, previous_month_of
 from tallyhouse.operators.binding import bind_by_position, layout_of
-from tallyhouse.operators.loads import (Table, insert_if_absent, replace_slices, replace_table,
-                                        truncate_reload)
+from tallyhouse.operators.loads import (Table, insert_if_absent, reload_dimension,
+                                        replace_slices, replace_table)
 from tallyhouse.plans import billing
 
 STAMP_COLUMN = "data_execucao"
@@ -188,14 +188,13 @@ def load_accumulating(spark: SparkSession, snapshot: DataFrame, path: str,
     insert_if_absent(snapshot, Table(path, snapshot.schema), keys)
 
 
-# Source table -> (reloaded dimension, build). ``estab``, ``funclocal`` and ``usuario`` are the
-# establishment, employee-transfer and user tables of the payroll system.
+# Source table -> (reloaded dimension, build).
 RELOADED_DIMENSIONS = {
     "payroll_company": ("dim_company", dim_company),
     "company_segment": ("dim_company_segment", dim_company_segment),
-    "estab": ("dim_establishment", dim_establishment),
-    "funclocal": ("dim_employee_location", dim_employee_location),
-    "usuario": ("dim_user", dim_user),
+    "establishment": ("dim_establishment", dim_establishment),
+    "employee_transfer": ("dim_employee_location", dim_employee_location),
+    "payroll_user": ("dim_user", dim_user),
     "contractor_payment": ("dim_contractor_payment", dim_contractor_payment),
 }
 
@@ -209,13 +208,13 @@ def load_payroll_dimensions(spark: SparkSession, sources: Mapping[str, DataFrame
     ``keep_credentials`` is set.
     """
     builders = dict(RELOADED_DIMENSIONS)
-    builders["usuario"] = ("dim_user", lambda staged: dim_user(staged, keep_credentials))
+    builders["payroll_user"] = ("dim_user", lambda staged: dim_user(staged, keep_credentials))
     for name, source in sources.items():
         replace_table(stamped_snapshot(source, processing_date), warehouse.staging(name))
     for name, (dim_name, build) in builders.items():
         if name in sources:
             dim = build(spark.read.parquet(warehouse.staging(name)))
-            truncate_reload(dim, Table(warehouse.dimension(dim_name), dim.schema))
+            reload_dimension(dim, warehouse.dimension(dim_name))
     if "payroll_period" in sources:
         snap = dim_payroll_period(spark.read.parquet(warehouse.staging("payroll_period")))
         load_accumulating(spark, snap, warehouse.dimension("dim_payroll_period"), PERIOD_KEY)

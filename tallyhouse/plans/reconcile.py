@@ -1,7 +1,8 @@
 """Contract reconciliation: set each billed contract's service quantity to the month's billed
 units through the billing API, and give every billing fact row one outcome.
 
-Stages, each reading only stored replies (latest row by ``fetched_at`` per tenant, call and
+:func:`store_lookups` makes the three lookups and stores their replies. Stages, each reading only
+stored replies (latest row by ``fetched_at`` per tenant, call and
 exact request key):
 
 1. ``ListarContratos`` once per distinct tax id of the month's fact rows (:func:`contract_listing`);
@@ -22,7 +23,8 @@ or contract code; nothing is looped over on the driver.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,11 @@ DETAIL_CALL = "ConsultarContrato"
 SERVICE_CALL = "ListarCadastroServico"
 UPSERT_CALL = "UpsertContrato"
 
+# What tells stored replies apart.
+REPLY_KEYS = ("tenant", "call", "request_key")
+REPLY_SCHEMA = "tenant string, call string, request_key string, status_code int, body string, " \
+               "fetched_at timestamp_ntz"
+
 # Each tenant's configured service code in the billing API.
 DEFAULT_SERVICE_CODES = {"firm_a": "SRV-FOLHA-A", "firm_b": "SRV-FOLHA-B"}
 
@@ -252,12 +259,13 @@ def outcome_reports(outcomes: DataFrame) -> DataFrame:
 REPORT_COLUMNS = ("tenant", "report", "cnpj_cpf", "contrato", "folhas", "detalhe", "etapa")
 
 
-def write_reports(reports: DataFrame, path: str) -> None:
-    """Write the reports into one folder per tenant and report
-    (``<path>/tenant=<t>/report=<updated|failed>``), replacing what was there."""
-    from tallyhouse.operators.loads import replace_table
+def write_reports(reports: DataFrame, path: str, tenants: Sequence[str]) -> None:
+    """Replace both reports of the listed tenants, each in a folder of its own
+    (``<path>/tenant=<t>/report=<updated|failed>``), even when a report has no rows."""
+    from tallyhouse.operators.loads import Table, replace_slices
 
-    replace_table(reports, path, ("tenant", "report"))
+    replace_slices(reports, Table(path, reports.schema, ("tenant", "report")),
+                   [{"tenant": t, "report": r} for t in tenants for r in ("updated", "failed")])
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
@@ -291,7 +299,73 @@ def require_fact_rows(fact: DataFrame, tenants) -> None:
         raise ValueError(f"no billing fact rows for tenants {missing}; nothing to reconcile")
 
 
-# ---------------------------------------------------------------- sending and the job
+def value_preview(spark: SparkSession, fact: DataFrame, replies: DataFrame,
+                  service_codes: Mapping[str, str] = DEFAULT_SERVICE_CODES) -> DataFrame:
+    """How the reconciliation would change the quantity and value of every billed contract item.
+
+    Only reads stored replies. If several fact rows match one contract, the one that would be
+    sent last counts.
+    """
+    base, _ = _reconcile_base(spark, fact, replies, service_codes)
+    final = base.filter(F.col("status") == "updated").groupBy("tenant", "n_cod_ctr").agg(
+        F.max(F.struct("cliente", "cnpj_cpf", "contrato", "folhas", "n_cod_serv",
+                       "matched_body")).alias("last"))
+    items = final.select("tenant", "n_cod_ctr", "last.folhas", "last.n_cod_serv", F.posexplode(
+        _items(F.try_parse_json("last.matched_body"))).alias("item_pos", "item"))
+
+    def number(field: str) -> Column:
+        return F.try_variant_get(F.col("item")["itemCabecalho"], f"$.{field}", "double")
+    return (items.filter(_service_of(F.col("item")) == F.col("n_cod_serv"))
+            .select("tenant", "n_cod_ctr", "item_pos", number("quant").alias("old_quantity"),
+                    F.col("folhas").alias("new_quantity"),
+                    number("valorUnit").alias("unit_value"))
+            .withColumn("value_change", (F.col("new_quantity") - F.col("old_quantity"))
+                        * F.col("unit_value")))
+
+
+# ---------------------------------------------------------------- lookups, sending and the job
+
+def recorded_contract_api(replies: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """The contract API played from stored replies, each request getting its latest one."""
+    from tallyhouse.sources.rest import recorded_api
+
+    return recorded_api(latest_replies(replies), REPLY_KEYS)
+
+
+def store_lookups(spark: SparkSession, fact: DataFrame, store_path: str,
+                  api: Callable[[DataFrame], DataFrame],
+                  service_codes: Mapping[str, str] = DEFAULT_SERVICE_CODES,
+                  slices: int = 1) -> DataFrame:
+    """Make every lookup that the fact rows need and store the replies.
+
+    Each tenant's service, each tax id's contracts and each listed contract are asked for once; a
+    request that already has a stored reply is not sent again. All replies of a stage are stored
+    before the next reads them, in ``slices`` parts, so a stopped run goes on where it stopped.
+    Returns the latest reply of every request.
+    """
+    from tallyhouse.operators.loads import Table, append_table
+    from tallyhouse.sources import rest
+
+    store = Table(store_path, spark.createDataFrame([], REPLY_SCHEMA).schema)
+
+    def ask(call: str, rows: DataFrame, key: str, parameter: Column) -> None:
+        body = F.to_json(F.struct(F.lit(call).alias("call"), F.array(parameter).alias("param")))
+        requests = rows.filter(F.col(key).isNotNull()).select(
+            "tenant", F.lit(call).alias("call"), F.col(key).cast("string").alias("request_key"),
+            body.alias("request_body")).distinct()
+        answered = store.read(spark).filter(F.col("status_code").isNotNull()).select(*REPLY_KEYS)
+        todo = requests.join(answered, list(REPLY_KEYS), "left_anti")
+        for part in rest.request_slices(todo, REPLY_KEYS, slices):
+            append_table(api(part), store)
+
+    tenants = spark.createDataFrame(sorted(service_codes.items()), "tenant string, code string")
+    ask(SERVICE_CALL, tenants.join(fact, "tenant", "left_semi"), "code",
+        F.struct(F.col("code").alias("cCodigo")))
+    ask(LIST_CALL, fact, "cnpj_cpf", F.struct(F.col("cnpj_cpf").alias("filtrar_cnpj_cpf")))
+    ask(DETAIL_CALL, contract_listing(fact, store.read(spark)), "n_cod_ctr",
+        F.struct(F.struct(F.col("n_cod_ctr").alias("nCodCtr")).alias("contratoChave")))
+    return latest_replies(store.read(spark))
+
 
 class OfflineTransport:
     """A transport for runs without network access: nothing is sent, each attempt is recorded
@@ -339,27 +413,32 @@ def send_outbox(spark: SparkSession, outbox: DataFrame, receipts_path: str, tran
     return receipts.read(spark)
 
 
-def reconcile_and_report(spark: SparkSession, fact: DataFrame, replies: DataFrame, out_root: str,
+def reconcile_and_report(spark: SparkSession, fact: DataFrame,
+                         api: Callable[[DataFrame], DataFrame], out_root: str, month: dt.date,
                          service_codes: Mapping[str, str] = DEFAULT_SERVICE_CODES,
                          transport=None, upsert_url: str = "") -> DataFrame:
     """Reconcile the month's fact rows of every configured tenant.
 
-    Writes the outcomes, the outbox of patched contracts, the receipts of the sends and each
-    tenant's two reports (``reports/tenant=<t>/report=<updated|failed>``). Fails when a tenant
-    has no fact rows. Returns the outcomes read back.
+    Looks the contracts up through ``api``, then writes the outcomes, the outbox of patched
+    contracts and each tenant's two reports below ``<out_root>/<year>-<month>``. Other tenants and
+    months stay as they are. Receipts of sends are kept for all months together. Fails when a
+    tenant has no fact rows. Returns these tenants' outcomes read back.
     """
-    from tallyhouse.operators.loads import materialize, replace_table
+    from tallyhouse.operators.loads import Table, materialize, replace_slices
 
     facts = fact_for_reconciliation(fact) if "empresa" in fact.columns else fact
     facts = materialize(facts.filter(F.col("tenant").isin(list(service_codes))))
-    replies = materialize(latest_replies(replies))
     require_fact_rows(facts, service_codes)
-    outcomes_path = f"{out_root}/outcomes"
-    replace_table(classify_outcomes(spark, facts, replies, service_codes), outcomes_path)
-    outcomes = spark.read.parquet(outcomes_path)
-    outbox_path = f"{out_root}/outbox"
-    replace_table(outbox_rows(patch_contract(spark, facts, replies, service_codes)), outbox_path)
-    send_outbox(spark, spark.read.parquet(outbox_path), f"{out_root}/receipts",
-                transport or OfflineTransport(), upsert_url)
-    write_reports(outcome_reports(outcomes), f"{out_root}/reports")
+    folder = f"{out_root}/{month:%Y-%m}"
+    replies = materialize(store_lookups(spark, facts, f"{folder}/replies", api, service_codes))
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        table = Table(f"{folder}/{name}", rows.schema, ("tenant",))
+        replace_slices(rows, table, [{"tenant": t} for t in service_codes])
+        return table.read(spark).filter(F.col("tenant").isin(list(service_codes)))
+
+    outcomes = stored(classify_outcomes(spark, facts, replies, service_codes), "outcomes")
+    outbox = stored(outbox_rows(patch_contract(spark, facts, replies, service_codes)), "outbox")
+    send_outbox(spark, outbox, f"{out_root}/receipts", transport or OfflineTransport(), upsert_url)
+    write_reports(outcome_reports(outcomes), f"{folder}/reports", list(service_codes))
     return outcomes

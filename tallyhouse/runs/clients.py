@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.loads import Table, replace_table, truncate_reload
+from tallyhouse.operators.loads import reload_dimension, replace_table
 from tallyhouse.plans import clients
 from tallyhouse.session import new_workspace
 from tallyhouse.sources.jdbc import FolderReader, snapshot_tables
@@ -27,7 +27,7 @@ def run_clients(spark: SparkSession, reader, tables, warehouse_root: str) -> dic
             continue
         dim = build(spark.read.parquet(staged[view]))
         path = f"{warehouse_root}/dimensions/{dim_name}"
-        truncate_reload(dim, Table(path, dim.schema))
+        reload_dimension(dim, path)
         out[dim_name] = path
     return out
 
@@ -47,9 +47,9 @@ def _dimension(spark: SparkSession, source_dir: str, dim_name: str) -> DataFrame
     staged = f"{root}/staging/{view}"
     replace_table(SourceFolder(spark, source_dir)[view], staged)
     dim = build(spark.read.parquet(staged))
-    table = Table(f"{root}/dimensions/{dim_name}", dim.schema)
-    truncate_reload(dim, table)
-    return table.read(spark)
+    path = f"{root}/dimensions/{dim_name}"
+    reload_dimension(dim, path)
+    return spark.read.parquet(path)
 
 
 def dim_client(spark: SparkSession, source_dir: str) -> DataFrame:

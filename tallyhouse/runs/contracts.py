@@ -32,6 +32,10 @@ def _replies(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize(reconcile.latest_replies(SourceFolder(spark, source_dir)["contract_responses"]))
 
 
+def _recorded_api(spark: SparkSession, source_dir: str):
+    return reconcile.recorded_contract_api(SourceFolder(spark, source_dir)["contract_responses"])
+
+
 def contract_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contracts listed per billed tax id, in listing order."""
     return reconcile.contract_listing(_month_fact(spark, source_dir), _replies(spark, source_dir))
@@ -68,7 +72,8 @@ def outcome_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Updated and failed report rows of both tenants, written to one folder per tenant and
     report and read back."""
     path = f"{new_workspace(spark, 'reports')}/reports"
-    reconcile.write_reports(reconcile.outcome_reports(classify_outcomes(spark, source_dir)), path)
+    reconcile.write_reports(reconcile.outcome_reports(classify_outcomes(spark, source_dir)), path,
+                            TENANTS)
     return reconcile.read_reports(spark, path)
 
 
@@ -83,8 +88,23 @@ def run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def contract_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole reconciliation for both tenants: outcomes, outbox, sends and reports."""
     root = new_workspace(spark, "reconciliation")
-    return reconcile.reconcile_and_report(spark, _month_fact(spark, source_dir),
-                                          _replies(spark, source_dir), root)
+    return reconcile.reconcile_and_report(
+        spark, _month_fact(spark, source_dir), _recorded_api(spark, source_dir), root,
+        previous_month_of(RUN_DATE)).select(*reconcile.OUTCOME_COLUMNS)
+
+
+def contract_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every lookup the month's reconciliation makes, with the reply it got."""
+    store = f"{new_workspace(spark, 'lookups')}/replies"
+    return reconcile.store_lookups(
+        spark, _month_fact(spark, source_dir), store, _recorded_api(spark, source_dir),
+    ).select("tenant", "call", "request_key", "status_code", "body")
+
+
+def contract_value_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the reconciliation would change in quantities and values, without sending anything."""
+    return reconcile.value_preview(spark, _month_fact(spark, source_dir),
+                                   _replies(spark, source_dir))
 
 
 def rest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,6 +228,35 @@ FROM fact f LEFT JOIN matches m
 """
 CLASSIFY_OUTCOMES_SQL = _BASE_SQL + "SELECT * FROM outcomes"
 CONTRACT_RECONCILIATION_SQL = CLASSIFY_OUTCOMES_SQL
+CONTRACT_LOOKUPS_SQL = _BASE_SQL + """,
+asked AS (
+  SELECT tenant, 'ListarCadastroServico' AS call, service_code AS request_key FROM codes
+  WHERE tenant IN (SELECT tenant FROM fact)
+  UNION SELECT tenant, 'ListarContratos', cnpj_cpf FROM fact WHERE cnpj_cpf IS NOT NULL
+  UNION SELECT tenant, 'ConsultarContrato', CAST(n_cod_ctr AS VARCHAR) FROM listing
+  WHERE n_cod_ctr IS NOT NULL)
+SELECT a.tenant, a.call, a.request_key, r.status_code, r.body
+FROM asked a LEFT JOIN rep r USING (tenant, call, request_key)
+"""
+CONTRACT_VALUE_PREVIEW_SQL = _BASE_SQL + """,
+final AS (
+  SELECT * FROM classified WHERE status = 'updated'
+  QUALIFY row_number() OVER (PARTITION BY tenant, n_cod_ctr ORDER BY cliente DESC NULLS LAST,
+                             cnpj_cpf DESC NULLS LAST, contrato DESC) = 1),
+items AS (
+  SELECT tenant, n_cod_ctr, n_cod_serv, folhas, unnest(arr) AS it,
+         CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS item_pos
+  FROM (SELECT *, json_extract(matched_doc, '$.contratoCadastro.itensContrato[*]') AS arr
+        FROM final)),
+numbers AS (
+  SELECT *, TRY_CAST(json_extract_string(it, '$.itemCabecalho.quant') AS DOUBLE) AS old_quantity,
+         TRY_CAST(json_extract_string(it, '$.itemCabecalho.valorUnit') AS DOUBLE) AS unit_value
+  FROM items
+  WHERE TRY_CAST(json_extract_string(it, '$.itemCabecalho.codServico') AS BIGINT) = n_cod_serv)
+SELECT tenant, n_cod_ctr, item_pos, old_quantity, folhas AS new_quantity, unit_value,
+       (folhas - old_quantity) * unit_value AS value_change
+FROM numbers
+"""
 OUTCOME_REPORTS_SQL = _BASE_SQL + "SELECT * FROM reports"
 RUN_SUMMARY_SQL = _BASE_SQL + """
 SELECT f.tenant, f.fact_rows, coalesce(r.updated, 0) AS updated, coalesce(r.failed, 0) AS failed

@@ -109,6 +109,11 @@ def ledger_backfill(spark: SparkSession, source_dir: str,
     return ledger.fact_after_every_run(_src(spark, source_dir)["ledger_responses"], months)
 
 
+def ledger_run_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report lines that each run added, dropped or corrected against the run before."""
+    return ledger.run_changes(_src(spark, source_dir)["ledger_responses"])
+
+
 def ledger_monthly_balance(spark: SparkSession, source_dir: str,
                            months: int = LOOKBACK_MONTHS) -> DataFrame:
     """Revenue, expense and balance per condominium and month of the fact after every run."""
@@ -205,6 +210,23 @@ lines AS (
   FROM items)
 """
 
+LEDGER_RUN_CHANGES_SQL = _LINES + """,
+runs AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS previous_run
+         FROM (SELECT DISTINCT run_date FROM ledger_responses)),
+ok AS (SELECT DISTINCT run_date, id_condominio, dia FROM ledger_responses WHERE status_code = 200),
+comparable AS (
+  SELECT a.run_date, r.previous_run, a.id_condominio, a.dia
+  FROM ok a JOIN runs r ON r.run_date = a.run_date
+  JOIN ok b ON b.run_date = r.previous_run AND b.id_condominio = a.id_condominio AND b.dia = a.dia)
+SELECT c.run_date, c.previous_run, CAST(c.id_condominio AS BIGINT) AS id_condominio, c.dia,
+       l.conta, l.descricao, l.valor,
+       count(*) FILTER (WHERE l.run_date = c.previous_run) AS lines_before,
+       count(*) FILTER (WHERE l.run_date = c.run_date) AS lines_after
+FROM comparable c JOIN lines l ON l.src_condominio = c.id_condominio AND l.src_dia = c.dia
+                              AND l.run_date IN (c.run_date, c.previous_run)
+GROUP BY ALL HAVING lines_before <> lines_after
+"""
+
 LEDGER_STAGING_SQL = _LINES + """
 SELECT src_condominio, src_dia, group_pos, item_pos, id_condominio, data, conta, descricao,
        idplanocontas, valor

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import previous_month_of
-from tallyhouse.operators.loads import Table, insert_if_absent, replace_table
-from tallyhouse.plans import billing, payroll
+from tallyhouse.operators.loads import (Table, insert_if_absent, reload_dimension,
+                                        replace_table)
+from tallyhouse.plans import billing, payroll, workforce
 from tallyhouse.session import new_workspace
 from tallyhouse.sources.tables import PAYROLL_TABLES, SourceFolder
 
@@ -113,10 +114,11 @@ def payroll_load(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_D
 
     src = SourceFolder(spark, source_dir)
     sources = {name: src[name] for name in PAYROLL_TABLES}
-    replies = src["contract_responses"]
+    api = reconcile.recorded_contract_api(src["contract_responses"])
 
     def reconcile_month(fact: DataFrame, root: str) -> None:
-        reconcile.reconcile_and_report(spark, fact, replies, f"{root}/reconciliation")
+        reconcile.reconcile_and_report(spark, fact, api, f"{root}/reconciliation",
+                                       previous_month_of(run_date))
 
     return payroll.run_payroll(spark, sources, new_workspace(spark, "payroll"), run_date,
                                processing_date, reconcile=reconcile_month)
@@ -140,7 +142,7 @@ def _reloaded_dimension(spark: SparkSession, source_dir: str, table: str, build)
                   staged)
     dim = build(spark.read.parquet(staged))
     path = f"{root}/dimensions/{table}"
-    replace_table(dim, path)
+    reload_dimension(dim, path)
     return spark.read.parquet(path)
 
 
@@ -160,6 +162,44 @@ def dim_contractor_payment(spark: SparkSession, source_dir: str) -> DataFrame:
                                payroll.dim_contractor_payment)
 
 
+def dim_establishment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every establishment, amounts as fixed-point decimals."""
+    return _reloaded_dimension(spark, source_dir, "establishment", payroll.dim_establishment)
+
+
+def dim_employee_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every transfer of an employee to an establishment, the first being the hiring."""
+    return _reloaded_dimension(spark, source_dir, "employee_transfer",
+                               payroll.dim_employee_location)
+
+
+def dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payroll users without their credentials."""
+    return _reloaded_dimension(spark, source_dir, "payroll_user", payroll.dim_user)
+
+
+def workforce_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the workforce dimensions, then count the employees paid per month and place."""
+    src = SourceFolder(spark, source_dir)
+    warehouse = payroll.PayrollWarehouse(new_workspace(spark, "workforce"))
+    payroll.load_payroll_dimensions(
+        spark, {name: src[name] for name in ("payroll_period", "employee_calc",
+                                             "employee_transfer", "establishment")},
+        warehouse, RUN_DATE)
+    return workforce.monthly_headcount(*[
+        warehouse.read_dimension(spark, name) for name in (
+            "dim_payroll_period", "dim_employee_calculation", "dim_employee_location",
+            "dim_establishment")])
+
+
+def unbilled_payroll(spark: SparkSession, source_dir: str,
+                     run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Companies whose payroll was processed in the billing month but that no rule charges."""
+    s = _bound_sources(spark, source_dir)
+    return billing.unbilled_companies(s["company"], s["segment"], s["period"], s["calc"],
+                                      s["payment"], previous_month_of(run_date))
+
+
 def _accumulated_twice(spark: SparkSession, source_dir: str, table: str, build, keys) -> DataFrame:
     root = new_workspace(spark, "accumulating")
     snapshot = build(payroll.stamped_snapshot(SourceFolder(spark, source_dir)[table], RUN_DATE))
@@ -290,6 +330,67 @@ DIM_CONTRACTOR_PAYMENT_SQL = "SELECT " + ", ".join(
     else _fixed_point(name, "14,2") if cast else name
     for name, cast in payroll.CONTRACTOR_PAYMENT_LAYOUT) + " FROM contractor_payment"
 
+DIM_ESTABLISHMENT_SQL = "SELECT " + ", ".join(
+    _fixed_point(name, "14,2") if cast and cast.startswith("decimal")
+    else f"CAST({name} AS INTEGER) AS {name}" if cast else name
+    for name, cast in payroll.ESTABLISHMENT_LAYOUT) + " FROM establishment"
+DIM_EMPLOYEE_LOCATION_SQL = "SELECT * FROM employee_transfer"
+DIM_USER_SQL = """
+SELECT * REPLACE (CAST(NULL AS VARCHAR) AS senhausuario, CAST(NULL AS VARCHAR) AS edocauth,
+                  CAST(CAST(custohora AS VARCHAR) AS DECIMAL(14,2)) AS custohora)
+FROM payroll_user
+"""
+
+WORKFORCE_LOAD_SQL = """
+WITH paid AS (
+  SELECT DISTINCT c.codigoempresa, c.codigofunccontr,
+         CAST(date_trunc('month', p.compet) AS DATE) AS month
+  FROM employee_calc c JOIN payroll_period p USING (codigoempresa, codigopercalculo)
+  WHERE p.compet IS NOT NULL AND c.codigofunccontr IS NOT NULL),
+placed AS (
+  SELECT *, (SELECT t.codigoestab FROM employee_transfer t
+             WHERE t.codigoempresa = paid.codigoempresa
+               AND t.codigofunccontr = paid.codigofunccontr
+               AND t.datatransf <= last_day(paid.month)
+             ORDER BY t.datatransf DESC, t.codigoestab DESC NULLS LAST LIMIT 1) AS codigoestab
+  FROM paid),
+counts AS (
+  SELECT codigoempresa, month, codigoestab, count(*) AS employees FROM placed GROUP BY ALL)
+SELECT n.codigoempresa, n.month, n.codigoestab, n.employees,
+       arg_max_null(e.nomeestabcompleto, e.datainicial) AS establishment_name,
+       arg_max_null(e.siglaestado, e.datainicial) AS state
+FROM counts n LEFT JOIN establishment e
+  ON e.codigoempresa = n.codigoempresa AND e.codigoestab = n.codigoestab
+ AND e.datainicial <= last_day(n.month)
+GROUP BY n.codigoempresa, n.month, n.codigoestab, n.employees
+"""
+
+UNBILLED_PAYROLL_SQL = """
+WITH emp AS (
+  SELECT c.codigoempresa, count(DISTINCT c.codigofunccontr) AS n
+  FROM employee_calc c JOIN payroll_period p USING (codigoempresa, codigopercalculo)
+  WHERE p.datainicialfolha = DATE '2024-02-01' GROUP BY 1),
+pay AS (
+  SELECT codigoempresa, count(DISTINCT CAST(codigoterc AS VARCHAR) || CAST(seq AS VARCHAR)) AS n
+  FROM contractor_payment WHERE compet = DATE '2024-02-01' GROUP BY 1),
+counted AS (
+  SELECT c.codigoempresa, c.nomeempresa, coalesce(e.n, 0) AS employees,
+         coalesce(p.n, 0) AS payments
+  FROM payroll_company c LEFT JOIN emp e USING (codigoempresa) LEFT JOIN pay p USING (codigoempresa))
+SELECT codigoempresa, nomeempresa, employees, payments,
+       (SELECT coalesce(list(DISTINCT CAST(s.codigosegmento AS INTEGER)
+                             ORDER BY CAST(s.codigosegmento AS INTEGER)), [])
+        FROM company_segment s WHERE s.codigoempresa = counted.codigoempresa
+          AND s.datafimsegmento IS NULL AND s.codigosegmento IS NOT NULL) AS open_segments,
+       (SELECT CAST(max(s.datafimsegmento) AS DATE) FROM company_segment s
+        WHERE s.codigoempresa = counted.codigoempresa AND s.codigosegmento IN (14, 17, 18, 19))
+       AS billing_ended
+FROM counted
+WHERE employees + payments > 0 AND NOT EXISTS (
+  SELECT 1 FROM company_segment s WHERE s.codigoempresa = counted.codigoempresa
+    AND s.datafimsegmento IS NULL AND s.codigosegmento IN (14, 17, 18, 19))
+"""
+
 _PERIOD_COLUMNS = ", ".join(
     f"CAST({name} AS INTEGER) AS {name}" if name == "codigosinddissidioemp" else name
     for name, _ in payroll.PERIOD_LAYOUT if name != payroll.STAMP_COLUMN)

@@ -13,8 +13,10 @@ LEDGER_TABLES = ("condo_register", "ledger_responses")
 CLIENT_TABLES = ("firm_clients", "client_attributes", "client_services", "client_departments")
 PAYROLL_TABLES = ("payroll_company", "company_segment", "payroll_period", "employee_calc",
                   "contractor_payment")
+WORKFORCE_TABLES = ("establishment", "employee_transfer", "payroll_user")
 CONTRACT_TABLES = ("contract_responses",)
-ALL_TABLES = LEDGER_TABLES + CLIENT_TABLES + PAYROLL_TABLES + CONTRACT_TABLES
+ALL_TABLES = (LEDGER_TABLES + CLIENT_TABLES + PAYROLL_TABLES + WORKFORCE_TABLES
+              + CONTRACT_TABLES)
 
 
 def table_path(folder: str, name: str) -> str:

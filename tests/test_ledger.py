@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.codes import account_levels, document_number
 from tallyhouse.functions.dates import fetch_window_start, rolling_window_start
 from tallyhouse.plans import ledger
-from tallyhouse.sources.rest import ReplayTransport
+from tallyhouse.sources.rest import ReplayTransport, request_slices
 
 REPLY_SCHEMA = ("id_condominio long, dia date, run_date date, request_url string, "
                 "fetched_at timestamp_ntz, status_code int, body string")
@@ -162,3 +163,33 @@ def test_register_staged_from_reply_pages(spark, tmp_path):
     assert got == [("7", "Ed. Sol ", None), ("7", "Ed. Sol ", None), ("8", None, "01310-100")]
     dim = ledger.dim_condominium(staged).filter(F.col("id_condominio") == 8).first()
     assert (dim["cep_condominio"], dim["fl_ativo"]) == (1310100, 1)
+
+
+class CrashesOn:
+    """A transport whose worker process dies at one request."""
+
+    def __init__(self, url, replies):
+        self.url, self.replies = url, replies
+
+    def __call__(self, method, url, payload=None):
+        if url == self.url:
+            os._exit(1)
+        return self.replies(method, url, payload)
+
+
+def test_a_stopped_fetch_keeps_the_parts_it_finished(spark, tmp_path):
+    run_date = dt.date(2024, 2, 4)
+    register = _register(spark, [1, 2, 3])
+    grid = ledger.request_grid(register, run_date, 0)
+    parts = [part.collect() for part in request_slices(grid, ledger.REQUEST_KEYS, 8)]
+    last = [part for part in parts if part][-1]
+    replies = _replies_for(grid.collect())
+    empty = spark.createDataFrame([], REPLY_SCHEMA)
+    root = str(tmp_path / "run")
+    with pytest.raises(Exception, match="Python worker exited unexpectedly"):
+        ledger.run_ledger(spark, register, empty, root, run_date, 0,
+                          transport=CrashesOn(last[0]["request_url"], replies))
+    store = f"{root}/staging/ledger_replies"
+    assert spark.read.parquet(store).count() == 12 - len(last) > 0
+    ledger.run_ledger(spark, register, empty, root, run_date, 0, transport=replies)
+    assert spark.read.parquet(store).count() == 12

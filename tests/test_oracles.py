@@ -31,6 +31,14 @@ PAIRS = {
     "dim_payroll_period": (payroll.dim_payroll_period, payroll.DIM_PAYROLL_PERIOD_SQL),
     "dim_employee_calculation": (payroll.dim_employee_calculation,
                                  payroll.DIM_EMPLOYEE_CALCULATION_SQL),
+    "dim_establishment": (payroll.dim_establishment, payroll.DIM_ESTABLISHMENT_SQL),
+    "dim_employee_location": (payroll.dim_employee_location, payroll.DIM_EMPLOYEE_LOCATION_SQL),
+    "dim_user": (payroll.dim_user, payroll.DIM_USER_SQL),
+    "workforce_load": (payroll.workforce_load, payroll.WORKFORCE_LOAD_SQL),
+    "unbilled_payroll": (payroll.unbilled_payroll, payroll.UNBILLED_PAYROLL_SQL),
+    "contract_lookups": (contracts.contract_lookups, contracts.CONTRACT_LOOKUPS_SQL),
+    "contract_value_preview": (contracts.contract_value_preview, contracts.CONTRACT_VALUE_PREVIEW_SQL),
+    "ledger_run_changes": (ledger.ledger_run_changes, ledger.LEDGER_RUN_CHANGES_SQL),
     "contract_listing": (contracts.contract_listing, contracts.CONTRACT_LISTING_SQL),
     "service_lookup": (contracts.service_lookup, contracts.SERVICE_LOOKUP_SQL),
     "contract_match": (contracts.contract_match, contracts.CONTRACT_MATCH_SQL),

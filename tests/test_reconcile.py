@@ -10,6 +10,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import reconcile
 
@@ -66,6 +67,7 @@ REPLIES = [
 REPLY_SCHEMA = ("tenant string, call string, request_key string, status_code int, body string, "
                 "fetched_at timestamp_ntz")
 FACT_SCHEMA = "tenant string, cliente string, cnpj_cpf string, contrato string, folhas bigint"
+MONTH = dt.date(2024, 2, 1)
 CODES = {"firm_a": "SRV-FOLHA-A"}
 
 
@@ -166,15 +168,43 @@ def test_reconciliation_fails_for_a_tenant_without_fact_rows(spark, inputs, tmp_
     fact, replies = inputs
     codes = {"firm_a": "SRV-FOLHA-A", "firm_b": "SRV-FOLHA-B"}
     with pytest.raises(ValueError, match="no billing fact rows"):
-        reconcile.reconcile_and_report(spark, fact, replies, str(tmp_path / "run"), codes)
-    assert not (tmp_path / "run" / "outcomes").exists()
+        reconcile.reconcile_and_report(spark, fact, reconcile.recorded_contract_api(replies),
+                                       str(tmp_path / "run"), MONTH, codes)
+    assert not (tmp_path / "run").exists()
+
+
+def test_lookups_are_made_once_and_reports_of_other_tenants_and_months_stay(spark, inputs, tmp_path):
+    fact, replies = inputs
+    sent = []
+    recorded = reconcile.recorded_contract_api(replies)
+
+    def api(requests):
+        sent.append(requests.count())
+        return recorded(requests)
+
+    root = str(tmp_path / "run")
+    got = reconcile.reconcile_and_report(spark, fact, api, root, MONTH, CODES)
+    want = reconcile.classify_outcomes(spark, fact, replies, CODES)
+    assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+    assert sent == [1, 8, 7]
+    # A second run only repeats the request that never got a reply.
+    reconcile.reconcile_and_report(spark, fact, api, root, MONTH, CODES)
+    assert sent[3:] == [0, 1, 0]
+    other = fact.withColumn("tenant", F.lit("firm_b"))
+    for month in (MONTH, dt.date(2024, 3, 1)):
+        reconcile.reconcile_and_report(spark, other, api, root, month, {"firm_b": "SRV-FOLHA-B"})
+    reports = sorted(str(p.relative_to(root)) for p in (tmp_path / "run").glob("*/reports/*/*"))
+    assert reports == [f"{month}/reports/tenant={tenant}/report={report}"
+                       for month, tenant in (("2024-02", "firm_a"), ("2024-02", "firm_b"),
+                                             ("2024-03", "firm_b"))
+                       for report in ("failed", "updated")]
 
 
 def test_reports_are_written_per_tenant_and_report(spark, inputs, tmp_path):
     fact, replies = inputs
     reports = reconcile.outcome_reports(reconcile.classify_outcomes(spark, fact, replies, CODES))
     path = tmp_path / "reports"
-    reconcile.write_reports(reports, str(path))
+    reconcile.write_reports(reports, str(path), ["firm_a"])
     folders = sorted(p.relative_to(path).as_posix() for p in path.glob("tenant=*/report=*"))
     assert folders == ["tenant=firm_a/report=failed", "tenant=firm_a/report=updated"]
     back = reconcile.read_reports(spark, str(path))
