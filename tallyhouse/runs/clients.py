@@ -14,13 +14,14 @@ from tallyhouse.sources.tables import CLIENT_TABLES, SourceFolder
 CLIENT_KEYS = {name: "idempresa" for name in CLIENT_TABLES}
 
 
-def run_clients(spark: SparkSession, reader, tables, warehouse_root: str) -> dict[str, str]:
-    """The client job: stage every listed view, then reload the eight dimensions from them.
+def run_clients(spark: SparkSession, reader, tables, warehouse_root: str,
+                ranges: int = 8) -> dict[str, str]:
+    """The client job: stage every listed view in ``ranges`` key ranges, then reload the eight dimensions from them.
 
     Returns the folder of each dimension. A rerun on unchanged sources rebuilds identical
     tables, since every load empties and refills its table.
     """
-    staged = snapshot_tables(reader, tables, f"{warehouse_root}/staging", CLIENT_KEYS)
+    staged = snapshot_tables(reader, tables, f"{warehouse_root}/staging", CLIENT_KEYS, ranges)
     out = {}
     for dim_name, (view, build) in clients.CLIENT_DIMENSIONS.items():
         if view not in staged:

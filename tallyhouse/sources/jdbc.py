@@ -30,12 +30,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.loads import replace_table
 from tallyhouse.sources.tables import SourceFolder
 
-# Row count from which a table is copied in key-range partitions, and rows per partition.
+# Row count from which a table is reported as one to read in pages, and rows per page.
 PAGING_THRESHOLD = 300_000
 PAGE_ROWS = 50_000
-# Most key ranges one copy is cut into; beyond it ranges grow past PAGE_ROWS rows, which a
-# JDBC reader streams with its fetch size, so memory stays bounded either way.
-MAX_RANGES = 1024
 
 
 @dataclass
@@ -268,29 +265,21 @@ def partitioned_snapshot(reader, table: str, column: str, k: int, staging_path:
 
 
 def snapshot_tables(reader, tables: Sequence[str], staging_root: str,
-                    key_columns: Mapping[str, str] | None = None,
-                    threshold: int = PAGING_THRESHOLD, page_rows: int = PAGE_ROWS,
-                    split_columns: Mapping[str, str] | None = None,
-                    max_ranges: int = MAX_RANGES) -> dict:
-    """Stage each listed table under ``staging_root/<table>``. A table with at least
-    ``threshold`` rows and a known key column is read in about ``ceil(rows / page_rows)``
-    balanced key ranges, at most ``max_ranges`` (hot keys cut by the table's split column,
-    when given).
-    Returns the staging path of each table; source and staging names stay separate."""
-    key_columns = key_columns or {}
+                    key_columns: Mapping[str, str] | None = None, ranges: int = 8,
+                    split_columns: Mapping[str, str] | None = None) -> dict:
+    """Stage each listed table under ``staging_root/<table>``.
+
+    A table with a known key column is read in about ``ranges`` balanced key ranges, hot keys being
+    cut by the table's split column when given. State as many ranges as the largest table needs
+    for one range to fit a task. Returns the staging path of each table."""
     paths = {}
     for name in tables:
         target = f"{staging_root.rstrip('/')}/{name.split('.')[-1]}"
-        column = key_columns.get(name)
-        if column:
-            n, lower, upper = table_bounds(reader, name, column)
-            if n >= threshold and lower is not None:
-                pages = min(math.ceil(n / page_rows), max_ranges)
-                preds = balanced_key_ranges(reader, name, column, pages,
-                                            (split_columns or {}).get(name))
-                replace_table(reader.table_in_ranges(name, preds), target)
-                paths[name] = target
-                continue
-        snapshot(reader, name, target)
+        column = (key_columns or {}).get(name)
+        if column and table_bounds(reader, name, column)[1] is not None:
+            partitioned_snapshot(reader, name, column, ranges, target,
+                                 (split_columns or {}).get(name))
+        else:
+            snapshot(reader, name, target)
         paths[name] = target
     return paths
