@@ -16,7 +16,8 @@ CLIENT_KEYS = {name: "idempresa" for name in CLIENT_TABLES}
 
 def run_clients(spark: SparkSession, reader, tables, warehouse_root: str,
                 ranges: int = 8) -> dict[str, str]:
-    """The client job: stage every listed view in ``ranges`` key ranges, then reload the eight dimensions from them.
+    """The client job: stage every listed view in ``ranges`` key ranges, then reload the eight
+    dimensions from them.
 
     Returns the folder of each dimension. A rerun on unchanged sources rebuilds identical
     tables, since every load empties and refills its table.
