@@ -2,8 +2,8 @@
 
 A line is the set of its five-word shingles, and two lines match at a Jaccard similarity of at
 least ``min_jaccard``. Lines with the same set are collapsed first. The tokens of each distinct
-line are then put in one order, rarest first, and only a short prefix is listed: two lines that match
-share a token of their prefixes. Lines whose prefix tokens no other line lists leave at once.
+line are then put in one order, rarest first, and only a short prefix is listed: two lines that
+match share a token of their prefixes. Lines whose prefix tokens no other line lists leave at once.
 
 Each remaining line looks for an earlier match in two steps. First it is compared with one line
 per shared token, the most copied one, which settles nearly all lines of a large group. Lines
@@ -200,15 +200,23 @@ def shared_prefixes(lines: DataFrame) -> DataFrame:
 
 
 def token_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The tokens' lower halves of the wanted lines: ``line, tokens``. ``wanted`` has the column ``line``."""
-    bits = texts.sparkSession.sparkContext.broadcast(_bit_filter(wanted))
+    """The tokens' lower halves of the wanted lines: ``line, tokens``.
+
+    ``wanted`` has the columns ``line`` and ``text_key``, the latter naming one text with the line.
+    Only these texts are cut into lines again.
+    """
+    bits = texts.sparkSession.sparkContext.broadcast(
+        [_bit_filter(wanted.select(name)) for name in ("text_key", "line")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text_bits, line_bits = bits.value
+        holders = (batch.filter(pa.array(_has_bit(text_bits, batch.column(0).to_numpy())))
+                   for batch in batches)
         seen = np.zeros(0, np.int64)
-        for batch in slices(batches, "text", 1 << 22):
-            tokens, bounds, _, _ = line_tokens(batch.column(0))
+        for batch in slices(holders, "text", 1 << 22):
+            tokens, bounds, _, _ = line_tokens(batch.column(1))
             names = line_names(tokens, bounds)
-            hit = np.flatnonzero(_has_bit(bits.value, names))
+            hit = np.flatnonzero(_has_bit(line_bits, names))
             hit = hit[np.unique(names[hit], return_index=True)[1]]
             hit = hit[~np.isin(names[hit], seen)]
             seen = np.concatenate((seen, names[hit]))
@@ -218,7 +226,7 @@ def token_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 [pa.array(names[hit]), sets.take(pa.array(hit)).cast(pa.list_(pa.int32()))],
                 ["line", "tokens"])
 
-    found = map_batches(texts.select("text"), run, "line long, tokens array<int>")
+    found = map_batches(texts.select("text_key", "text"), run, "line long, tokens array<int>")
     return found.join(wanted, "line", "left_semi").groupBy("line").agg(
         F.first("tokens").alias("tokens"))
 
@@ -231,8 +239,12 @@ def verified(pairs: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame
     return both.filter(shared >= F.lit(min_jaccard) * either - 1e-9).select("line", "earlier")
 
 
-def find_matches(texts: DataFrame, listed: DataFrame, min_jaccard: float) -> DataFrame:
-    """The lines among ``listed`` that match an earlier one."""
+def find_matches(texts: DataFrame, distinct: DataFrame, listed: DataFrame,
+                 min_jaccard: float) -> DataFrame:
+    """The lines among ``listed`` that match an earlier one.
+
+    ``distinct`` holds all distinct lines, each with the place of its first copy.
+    """
     # A pair's first shared token bounds how many tokens the two can share.
     left = F.least(F.col("size") - F.col("place"), F.col("other.size") - F.col("other.place"))
     both = F.col("size") + F.col("other.size")
@@ -245,7 +257,9 @@ def find_matches(texts: DataFrame, listed: DataFrame, min_jaccard: float) -> Dat
     def matched(candidates: DataFrame) -> DataFrame:
         pairs = materialize(candidates.filter(possible).select(
             "line", F.col("other.line").alias("earlier")).distinct())
-        wanted = pairs.select(F.explode(F.array("line", "earlier")).alias("line")).distinct()
+        wanted = distinct.select("line", F.col("first.text_key").alias("text_key")).join(
+            pairs.select(F.explode(F.array("line", "earlier")).alias("line")).distinct(),
+            "line", "left_semi")
         sets = materialize(token_sets(texts, materialize(wanted)))
         return materialize(verified(pairs, sets, min_jaccard).select("line").distinct())
 
@@ -271,7 +285,7 @@ def repeated_lines(docs: DataFrame, min_jaccard: float = 0.8, id_col: str = "doc
     distinct = stored(lines.groupBy("line", "size").agg(
         F.min(place).alias("first"), F.count("*").alias("copies"),
         F.min("prefix").alias("prefix")))
-    later = find_matches(texts, materialize(shared_prefixes(distinct)), min_jaccard)
+    later = find_matches(texts, distinct, materialize(shared_prefixes(distinct)), min_jaccard)
     # Lines that stay: the first copies of lines without an earlier match.
     stay = materialize(distinct.join(later, "line", "left_anti").select("line", "first"))
     return (lines.select("doc_id", "text_key", "line_no", "line").join(stay, "line", "left")
