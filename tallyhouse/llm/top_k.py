@@ -75,7 +75,10 @@ def route(queries: pd.DataFrame, rings: pd.DataFrame, pivots: np.ndarray,
 
 
 def best_of_block(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each query's ``k`` best scores within one block, ties to the smaller id."""
+    """Each query's ``k`` best scores within one block, ties to the smaller id. Small groups can
+    leave a block without queries or without vectors; it has no scores."""
+    if queries.empty or data.empty:
+        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
     data = data.sort_values("vec_id")
     ids = data["vec_id"].to_numpy()
     unpack = [np.frombuffer(b"".join(side["packed"]), "<i8").reshape(len(side), -1).astype(float)
@@ -90,7 +93,7 @@ def best_of_block(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataF
             chosen = chosen[np.argsort(-row[chosen], kind="stable")[:k]]
             out.append(pd.DataFrame({"query_id": query, "vec_id": ids[chosen],
                                      "score": row[chosen].astype(np.int64)}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    return pd.concat(out)
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",

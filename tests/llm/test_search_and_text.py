@@ -34,6 +34,16 @@ def test_top_k_with_few_or_no_vectors(spark):
     assert top_k.top_k(two, F.lit(False), 5).count() == 0
 
 
+def test_top_k_with_one_large_and_one_tiny_group_of_queries(spark):
+    # Every distinct vector is a pivot: 40 queries share one group, the last is alone in its own.
+    made = [(i, [1, 1]) for i in range(40)] + [(40, [-9, 2])]
+    vectors = spark.createDataFrame(made, "vec_id long, vector array<int>")
+    found = top_k.top_k(vectors, F.lit(True), 2, pivots=41, block=8).collect()
+    want = {(40, 1, 0, -7), (40, 2, 1, -7), (0, 1, 1, 2), (0, 2, 2, 2), (1, 1, 0, 2), (1, 2, 2, 2)}
+    want |= {(q, rank + 1, rank, 2) for q in range(2, 40) for rank in range(2)}
+    assert {tuple(r) for r in found} == want
+
+
 TEXTS = [None, "", " ", "Hello, world's  end\n\n  x", "ÄÖÜ 日本語 😀😀 ٣٤", "a\x1cb \x85   q",
          "\x00\x01", "z" * 20_000, " " * 5_000, "don't\r\n\tstop 123abc!!", "don't"]
 
