@@ -1,9 +1,8 @@
 """Licence notices and licence texts inside documents, by similarity to templates.
 
-Every line of a document, and every whole document, is normalized to lower-case words and
-compared to each template by the Dice coefficient of their sets of word pairs. A coefficient of
-at least ``t`` needs sizes within a factor ``(2 - t) / t`` of each other, so a template only
-meets texts of a size it could match.
+A text is a sequence of pairs of neighbouring lower-case words. For every template, runs of words in
+which the template's pairs are dense are cut out of the document, whatever lines or sentences
+they cross, and compared to the template by the Dice coefficient of their sets of word pairs.
 """
 
 from __future__ import annotations
@@ -61,6 +60,10 @@ def default_templates() -> list[tuple[str, str]]:
     return notices + list(TEXTS.items())
 
 
+# Long words that say little about whether a text has a licence.
+COMMON = {"under", "other", "above", "without", "whether", "following"}
+
+
 def words(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
@@ -81,14 +84,15 @@ def anchors(templates: list[tuple[str, str]], min_dice: float) -> list[tuple[str
     """Words and pairs of words of which every text that matches a template has at least one.
 
     A match shares at least ``min_dice / (2 - min_dice)`` of the template's word pairs. Its long
-    words, then its longest pairs, are taken until the pairs left are too few for that.
+    words, then its longest pairs, are taken until the pairs left are too few for that. Words
+    that most texts hold are left to the pairs.
     """
     chosen: set[tuple[str, ...]] = set()
     for _, text in templates:
         found = re.findall(r"[^\W_]+", text.lower())
         left = set(zip(found, found[1:] or [""]))
         needed = len(left) * min_dice / (2 - min_dice) - 1e-9
-        long_words = sorted({w for w in found if len(w) > 4},
+        long_words = sorted({w for w in found if len(w) > 4 and w not in COMMON},
                             key=lambda w: ((w,) not in chosen, -len(w), w))
         for word in long_words:
             if len(left) >= needed:
@@ -109,51 +113,122 @@ def has_anchor(text: Column, found: list[tuple[str, ...]]) -> Column:
     return F.exists(F.array(F.lower(text)), test)
 
 
-def template_index(spark: SparkSession, templates: list[tuple[str, str]],
-                   min_dice: float) -> DataFrame:
-    """Every template's word pairs with the range of text sizes that it can match."""
+def template_index(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
+    """The word pairs of every template of two or more words."""
     known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)],
                                   "template_no int, licence string, template string")
-    known = known.filter(F.col("template").rlike(r"[\p{L}\p{N}]")).select(
+    known = known.filter(F.size(words(F.col("template"))) > 1).select(
         "template_no", "licence", word_pairs(words(F.col("template"))).alias("known"))
-    size, reach = F.size("known"), (2 - min_dice) / min_dice
-    return known.select("template_no", "licence", size.alias("n_known"),
-                        F.ceil(size / reach - 1e-9).alias("least"),
-                        F.floor(size * reach + 1e-9).alias("most"), F.explode("known").alias("pair"))
+    return known.select("template_no", "licence", F.size("known").alias("n_known"),
+                        F.explode("known").alias("pair"))
+
+
+def placed_pairs(text: Column) -> Column:
+    """Hashes of all pairs of neighbouring words in text order, each with the lines of its two
+    words: ``pair, line, last``."""
+    lines = F.transform(F.split(text, "\n"), lambda line, no: F.transform(
+        F.filter(words(line), lambda w: w != ""), lambda w: F.struct(w.alias("w"), no.alias("no"))))
+
+    def pairs(w: Column) -> Column:
+        n = F.greatest(F.size(w) - 1, F.lit(0))
+        return F.zip_with(F.slice(w, 1, n), F.slice(w, 2, n), lambda a, b: F.struct(
+            F.xxhash64(a["w"], b["w"]).alias("pair"), a["no"].alias("line"), b["no"].alias("last")))
+    return F.transform(F.array(F.flatten(lines)), pairs)[0]
+
+
+def dense_runs(hits: Column, n_known: Column, min_dice: float) -> Column:
+    """Cut the places of a template's pairs in a text into runs: ``head, first, end``.
+
+    A run of ``n`` pairs with ``h`` of the template's reaches ``min_dice`` if ``2 * h - min_dice *
+    n`` is at least ``min_dice * n_known``. So each hit adds ``2 - min_dice`` to a running sum and
+    every other pair takes ``min_dice`` off. A run ends at its highest sum. A new one starts where
+    the sum is used up, where it has fallen by more than any match allows, or where a complete
+    run's first pair comes again.
+    """
+    gain, enough = F.lit(2 - min_dice), min_dice * n_known - 1e-9
+    fall = (2 - 2 * min_dice) * n_known + 1e-9
+
+    def state(done: Column, head: Column, first: Column, end: Column, at: Column, total: Column,
+              peak: Column) -> Column:
+        return F.struct(done.alias("done"), head.alias("head"), first.alias("first"),
+                        end.alias("end"), at.alias("at"), total.alias("total"), peak.alias("peak"))
+
+    def closed(s: Column) -> Column:
+        run = F.array(F.struct(s["first"].alias("first"), s["end"].alias("end")))
+        return F.when(s["peak"] >= enough, F.concat(s["done"], run)).otherwise(s["done"])
+
+    def step(s: Column, hit: Column) -> Column:
+        left = s["total"] - min_dice * (hit["at"] - s["at"] - 1)
+        cut = ((left <= 0) | (s["peak"] - left > fall)
+               | ((s["peak"] >= enough) & (hit["pair"] == s["head"])))
+        total = left + gain
+        higher = total >= s["peak"]
+        return F.when(cut, state(closed(s), hit["pair"], hit["at"], hit["at"], hit["at"], gain, gain)
+                      ).otherwise(state(s["done"], s["head"], s["first"],
+                                        F.when(higher, hit["at"]).otherwise(s["end"]), hit["at"],
+                                        total, F.greatest(total, s["peak"])))
+
+    none = F.array().cast("array<struct<first:int,end:int>>")
+    zero = F.lit(0.0)
+    start = state(none, F.lit(0).cast("long"), F.lit(0), F.lit(0), F.lit(-1), zero, zero)
+    return F.aggregate(hits, start, step, closed)
 
 
 def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = None,
                   min_dice: float = 0.8, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """The best matching licence of every line, and of every document as a whole.
-
-    Returns ``doc_id, line_no, licence, dice`` with one row per match of at least ``min_dice``;
-    ``line_no`` counts from 0 and is -1 for a whole document of more than one line. Equal scores
-    go to the first licence in sort order. Null and empty texts match nothing; repeated rows
-    give repeated matches. The pairs of a text that occur in no template are dropped where they
-    are read; what is shuffled are counts per text and template.
+    """The licence notices and texts in every document, wherever they start and end.
+
+    Returns ``doc_id, line_no, licence, dice`` with one row per match of at least ``min_dice``.
+    ``line_no`` is the line of the match's first word, from 0. A document of several lines that
+    reaches ``min_dice`` as a whole has a row with -1, in place of that of a match across lines. Of
+    matches that overlap, the best one counts, then the longest, then the first licence in sort
+    order.
+    Null and empty texts match nothing; repeated rows give repeated matches. Word pairs that occur
+    in no template are dropped where they are read.
     """
     templates = default_templates() if templates is None else templates
-    index = template_index(docs.sparkSession, templates, min_dice)
+    index = template_index(docs.sparkSession, templates)
     text = F.col("text")
     rows = docs.select(F.monotonically_increasing_id().alias("row_no"),
                        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    units = F.when(text.contains("\n"), F.concat(F.array(text), F.split(text, "\n")))
-    shift = F.when(text.contains("\n"), F.lit(1)).otherwise(F.lit(0))
-    lines = rows.filter(has_anchor(text, anchors(templates, min_dice))).select(
-        "row_no", "doc_id", shift.alias("shift"),
-        F.posexplode(F.coalesce(units, F.array(text))).alias("place", "unit"))
-    sets = lines.filter(F.col("unit").rlike(r"[\p{L}\p{N}]")).select(
-        "row_no", "doc_id", (F.col("place") - F.col("shift")).alias("line_no"),
-        F.explode(F.array(word_pairs(words(F.col("unit"))))).alias("pairs"))
-    shared = (sets.select("row_no", "doc_id", "line_no", F.size("pairs").alias("n_pairs"),
-                          F.explode("pairs").alias("pair"))
-              .join(F.broadcast(index), "pair")
-              .filter(F.col("n_pairs").between(F.col("least"), F.col("most")))
-              .groupBy("row_no", "doc_id", "line_no", "n_pairs", "template_no", "licence",
-                       "n_known").count())
-    dice = 2 * F.col("count") / (F.col("n_pairs") + F.col("n_known"))
-    best = F.min(F.struct((-dice).alias("rank"), "licence"))
-    return (shared.filter(dice >= min_dice).groupBy("row_no", "doc_id", "line_no")
-            .agg(best.alias("best"))
-            .select("doc_id", "line_no", "best.licence", (-F.col("best.rank")).alias("dice")))
+    pairs = rows.filter(has_anchor(text, anchors(templates, min_dice))).select(
+        "row_no", "doc_id", text.contains("\n").alias("many_lines"),
+        F.explode(F.array(placed_pairs(text))).alias("pairs"))
+    hits = (pairs.select("row_no", "doc_id", "many_lines", F.size("pairs").alias("n_pairs"),
+                         F.posexplode("pairs").alias("at", "found"))
+            .select("row_no", "doc_id", "many_lines", "n_pairs", "at", "found.*")
+            .join(F.broadcast(index), "pair")
+            .groupBy("row_no", "doc_id", "many_lines", "n_pairs", "template_no", "licence",
+                     "n_known")
+            .agg(F.sort_array(F.collect_list(F.struct("at", "pair", "line", "last"))).alias("hits")))
+    enough = F.col("n_known") * min_dice / (2 - min_dice) - 1e-9
+    hits = hits.filter(F.size("hits") >= enough).filter(
+        F.size(F.array_distinct("hits.pair")) >= enough)
+    runs = hits.withColumn("run", F.explode(dense_runs(F.col("hits"), F.col("n_known"), min_dice)))
+    inside = F.filter("hits", lambda h: h["at"].between(F.col("run.first"), F.col("run.end")))
+    runs = runs.withColumn("hits", inside).withColumn("shared", F.size(F.array_distinct("hits.pair")))
+
+    def dice(size: Column) -> Column:
+        # A pair of the template that comes again counts once.
+        return 2 * F.col("shared") / (size - F.size("hits") + F.col("shared") + F.col("n_known"))
+
+    line, last = F.col("hits")[0]["line"], F.element_at("hits", -1)["last"]
+    whole = F.col("many_lines") & (dice(F.col("n_pairs")) >= min_dice)
+    places = F.when(whole & (last > line), F.array(F.lit(-1))).when(
+        whole, F.array(line, F.lit(-1))).otherwise(F.array(line))
+    matches = runs.withColumn("dice", dice(F.col("run.end") - F.col("run.first") + 1)).filter(
+        F.col("dice") >= min_dice).select("row_no", "doc_id", F.struct(
+            (-F.col("dice")).alias("rank"), (-F.col("shared")).alias("length"), "licence",
+            F.col("run.first").alias("first"), F.col("run.end").alias("end"),
+            places.alias("places")).alias("match"))
+    ranked = matches.groupBy("row_no", "doc_id").agg(
+        F.sort_array(F.collect_list("match")).alias("found"))
+
+    def add(chosen: Column, m: Column) -> Column:
+        taken = F.exists(chosen, lambda c: (m["first"] <= c["end"]) & (c["first"] <= m["end"]))
+        return F.when(taken, chosen).otherwise(F.concat(chosen, F.array(m)))
+
+    chosen = F.aggregate("found", F.slice("found", 1, 1), add)
+    return ranked.select("doc_id", F.explode(chosen).alias("m")).select(
+        "doc_id", F.explode("m.places").alias("line_no"), "m.licence", (-F.col("m.rank")).alias("dice"))

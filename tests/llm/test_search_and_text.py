@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import pytest
 import tiktoken
@@ -74,6 +75,19 @@ def test_licence_notices_and_texts_are_found(spark):
                      (7, 0, "All-Rights-Reserved")}
 
 
+def test_licences_are_found_across_lines_and_beside_other_words(spark):
+    wrapped = "\n".join(textwrap.wrap(licences.TEXTS["MIT"], 78))
+    texts = ["A story of a house.\n" * 50 + wrapped + "\nThe story goes on here." * 50,
+             "Copyright (c) 2021 Foo. Released under the MIT License.",
+             "Made by Foo and others, released under\nthe ISC License",
+             "All rights reserved.\nAll rights reserved."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.line_no, r.licence) for r in licences.scan_licences(docs).collect()}
+    assert found >= {(0, 50, "MIT"), (1, 0, "MIT"), (3, 0, "All-Rights-Reserved"),
+                     (3, 1, "All-Rights-Reserved")}
+    assert "ISC" in {licence for doc_id, _, licence in found if doc_id == 2}
+
+
 def test_every_template_finds_itself_despite_the_word_filter(spark):
     templates = licences.default_templates()
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(templates)],
