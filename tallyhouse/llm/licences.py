@@ -32,32 +32,96 @@ NAMES = {
     "MIT": ["the MIT License"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0", "MPL-2.0"],
 }
-# How notices introduce the name.
-PHRASES = ["Licensed under {}", "Released under {}", "This work is licensed under {}",
+# How notices introduce the name. The first finds them all, whatever comes before "under"; the
+# others tell whether a document is nothing but a notice.
+PHRASES = ["under {}", "Licensed under {}", "Released under {}", "This work is licensed under {}",
            "This software is released under {}"]
+TAGS = ["License: {}", "SPDX-License-Identifier: {}"]
+MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    "software and associated documentation files (the \"Software\"), to deal in the Software "
+    "without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
+    "to whom the Software is furnished to do so, subject to the following conditions:")
+ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+    "without fee is hereby granted, provided that the above copyright notice and this permission "
+    "notice appear in all copies.")
+BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: 1. Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other "
+    "materials provided with the distribution. ")
+BSD_THIRD = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission. ")
+BSD_END = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS "
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
+    "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF "
+    "SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+    "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR "
+    "TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, "
+    "EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {} as published by the Free Software Foundation, either version {} of the License, "
+    "or (at your option) any later version.")
 # Opening grants of licence texts.
 TEXTS = {
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-           "software and associated documentation files (the \"Software\"), to deal in the "
-           "Software without restriction, including without limitation the rights to use, copy, "
-           "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
-           "and to permit persons to whom the Software is furnished to do so, subject to the "
-           "following conditions:",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose "
-           "with or without fee is hereby granted, provided that the above copyright notice and "
-           "this permission notice appear in all copies.",
+    "MIT": MIT_GRANT,
+    "ISC": ISC_GRANT,
     "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not "
                   "use this file except in compliance with the License. You may obtain a copy of "
                   "the License at http://www.apache.org/licenses/LICENSE-2.0",
     "All-Rights-Reserved": "All rights reserved.",
 }
+# Whole licence texts and standard file headers. The full texts of Apache, GPL, AGPL and MPL hold their
+# own file header, those of LGPL and Creative Commons the sentence or title given here.
+LONG_TEXTS = [
+    ("MIT", MIT_GRANT + " The above copyright notice and this permission notice shall be included "
+     "in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", "
+     "WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+     "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO "
+     "EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+     "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
+     "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."),
+    ("ISC", ISC_GRANT + " THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES "
+     "WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND "
+     "FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR "
+     "CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, "
+     "WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
+     "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."),
+    ("BSD-2-Clause", BSD_START + BSD_END),
+    ("BSD-3-Clause", BSD_START + BSD_THIRD + BSD_END),
+    ("GPL-2.0", GNU_HEADER.format("General Public License", 2)),
+    ("GPL-3.0", GNU_HEADER.format("General Public License", 3)),
+    ("AGPL-3.0", GNU_HEADER.format("Affero General Public License", 3)),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser General Public License", 3)),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and "
+     "conditions of version 3 of the GNU General Public License, supplemented by the additional "
+     "permissions listed below."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. "
+     "2.0. If a copy of the MPL was not distributed with this file, You can obtain one at "
+     "http://mozilla.org/MPL/2.0/."),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+]
 
 
 def default_templates() -> list[tuple[str, str]]:
-    """Licence identifier and template text: each phrase with each name, and the texts."""
+    """Licence identifier and template text: notices with each name, tags, and the texts."""
     notices = [(licence, phrase.format(name)) for licence, names in NAMES.items()
                for name in names for phrase in PHRASES]
-    return notices + list(TEXTS.items())
+    tags = [(licence, tag.format(licence)) for licence in NAMES for tag in TAGS]
+    return notices + tags + list(TEXTS.items()) + LONG_TEXTS
 
 
 # Long words that say little about whether a text has a licence.

@@ -88,6 +88,23 @@ def test_licences_are_found_across_lines_and_beside_other_words(spark):
     assert "ISC" in {licence for doc_id, _, licence in found if doc_id == 2}
 
 
+def test_whole_licence_texts_headers_and_other_phrasings_are_found(spark):
+    mit = dict(licences.LONG_TEXTS)["MIT"]
+    wrapped = "\n".join(textwrap.wrap(mit, 78))
+    texts = [f"MIT License\n\nCopyright (c) 2021 Foo\n\n{wrapped}\n",
+             "A story of a house.\n" * 50 + wrapped + "\nThe story goes on here." * 50,
+             "Copyright (c) 2021 Foo. Released under the MIT License.",
+             "Distributed under the MIT License", "Made by Foo and released\nunder the ISC\nLicense",
+             "All rights reserved.\nAll rights reserved.",
+             "\n".join(" * " + line for line in textwrap.wrap(dict(licences.LONG_TEXTS)["GPL-3.0"], 60)),
+             "Copyright Foo\n" + "\n".join(textwrap.wrap(dict(licences.LONG_TEXTS)["BSD-3-Clause"], 70))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.line_no, r.licence) for r in licences.scan_licences(docs).collect())
+    assert found == [(0, -1, "MIT"), (1, 50, "MIT"), (2, 0, "MIT"), (3, 0, "MIT"), (4, 0, "ISC"),
+                     (5, 0, "All-Rights-Reserved"), (5, 1, "All-Rights-Reserved"),
+                     (6, -1, "GPL-3.0"), (7, -1, "BSD-3-Clause")]
+
+
 def test_every_template_finds_itself_despite_the_word_filter(spark):
     templates = licences.default_templates()
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(templates)],
