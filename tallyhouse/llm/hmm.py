@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import map_batches, slices, word_hashes
+from tallyhouse.llm.batches import map_batches, slices, stored, word_hashes
 from tallyhouse.operators.loads import materialize
 
 CLASSES = 1 << 15
@@ -118,30 +118,36 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def train(docs: DataFrame, class_counts: np.ndarray, text_col: str = "text",
-          states: int = STATES, warm_up_docs: int = 3000, warm_up_rounds: int = 12,
-          rounds: int = 2, seed: int = 0) -> Model:
+          states: int = STATES, rounds: int = 14, seed: int = 0) -> Model:
     """Fit the model with Baum-Welch.
 
-    The states start as random variations of the overall class frequencies and take shape in
-    ``warm_up_rounds`` over about ``warm_up_docs`` texts. Then every text takes part in each of
-    ``rounds``. A round returns one row per word class to the driver.
+    The states start as random variations of the overall class frequencies. Every text takes part
+    in each of ``rounds``. A round returns one row per word class to the driver.
     """
-    rows = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    total = max(rows.count(), 1)
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-                         < int(1_000_000 * min(1.0, warm_up_docs / total)))
-    sample = materialize(sample.repartition(8))
     random = np.random.default_rng(seed)
     overall = class_counts + 0.5
     model = _normalized(Model(np.ones(states), np.ones((states, states)) + 9 * np.eye(states),
                               overall[:, None] * random.uniform(0.5, 1.5, (CLASSES, states))),
                         overall)
-    for number in range(warm_up_rounds + rounds):
-        part = sample if number < warm_up_rounds else rows
-        model = _normalized(_summed(part, model), overall)
+    laid_out = stored(_laid_out(docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))))
+    for _ in range(rounds):
+        model = _normalized(_summed(laid_out, model), overall)
     return model
 
 
+def _laid_out(rows: DataFrame) -> DataFrame:
+    """The word classes of many texts a row, in step order, so that no round reads text again."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 22):
+            words, bounds = sequences(batch.column(0))
+            place, first, _ = step_order(bounds)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([word_class(words)[place].astype("<u2").tobytes()], pa.binary()),
+                 pa.array([first.astype("<i8").tobytes()], pa.binary())], ["classes", "first"])
+
+    return map_batches(rows, run, "classes binary, first binary")
+
+
 def _normalized(counts: Model, overall: np.ndarray) -> Model:
     """Probabilities from counts. Each state's classes are smoothed towards the overall ones."""
     prior = overall / overall.sum()
@@ -151,26 +157,28 @@ def _normalized(counts: Model, overall: np.ndarray) -> Model:
                  emits / emits.sum(axis=0))
 
 
-def _summed(rows: DataFrame, model: Model) -> Model:
-    """Baum-Welch counts over all rows. Starts and moves travel as classes below 0."""
+def _summed(laid_out: DataFrame, model: Model) -> Model:
+    """Baum-Welch counts over all texts. Starts and moves travel as classes below 0."""
     states = len(model.start)
     light = tuple(part.astype(np.float32) for part in (model.start, model.moves, model.emits))
-    shared = rows.sparkSession.sparkContext.broadcast(light)
+    shared = laid_out.sparkSession.sparkContext.broadcast(light)
     names = [f"s{k}" for k in range(states)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((CLASSES + states + 1, states))
-        for batch in slices(batches, "text", 1 << 22):
-            words, bounds = sequences(batch.column(0))
-            place, first, _ = step_order(bounds)
-            found = expected_counts(Model(*shared.value), word_class(words)[place], first)
-            total += np.vstack([found.start, found.moves, found.emits])
+        for batch in batches:
+            for classes, first in zip(*batch.columns):
+                found = expected_counts(
+                    Model(*shared.value),
+                    np.frombuffer(classes.as_buffer(), "<u2").astype(np.int64),
+                    np.frombuffer(first.as_buffer(), "<i8"))
+                total += np.vstack([found.start, found.moves, found.emits])
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array((used - states - 1).astype(np.int32)),
              *[pa.array(total[used, k]) for k in range(states)]], ["class", *names])
 
-    parts = map_batches(rows, run, "class int, " + ", ".join(f"{n} double" for n in names))
+    parts = map_batches(laid_out, run, "class int, " + ", ".join(f"{n} double" for n in names))
     found = parts.groupBy("class").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
     total = np.zeros((CLASSES + states + 1, states))
     total[found["class"].to_numpy() + states + 1] = found[names].to_numpy()

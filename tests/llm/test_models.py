@@ -92,7 +92,7 @@ def test_forward_recursion_matches_a_sum_over_all_paths():
 
 def test_scores_follow_counts_and_beat_them_on_unseen_texts(spark):
     docs = corpus(spark, 200)
-    found = hmm.score_texts(docs, F.col("doc_id") % 5 != 1, warm_up_rounds=15).collect()
+    found = hmm.score_texts(docs, F.col("doc_id") % 5 != 1, rounds=17).collect()
     texts = {r.doc_id: (r.text or "").lower().split() + [None] for r in docs.collect()}
     counts = Counter(w for i, t in texts.items() if i % 5 != 1 for w in t)
     size = counts.total() + 0.5 * (len(counts) + 1)
@@ -103,3 +103,19 @@ def test_scores_follow_counts_and_beat_them_on_unseen_texts(spark):
                             rel_tol=1e-9)
     unseen = [r for r in found if not r.learned]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
+
+
+def test_every_round_of_training_reads_all_texts(spark):
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices(ENGLISH + GERMAN, k=6)) for _ in range(4000)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    words, bounds = hmm.sequences(pa.array(texts))
+    place, first, _ = hmm.step_order(bounds)
+    classes = hmm.word_class(words)
+    counts = np.bincount(classes, minlength=hmm.CLASSES)
+    want = hmm.train(docs, counts, rounds=0)
+    for _ in range(3):
+        want = hmm._normalized(hmm.expected_counts(want, classes[place], first), counts + 0.5)
+    found = hmm.train(docs, counts, rounds=3)
+    assert np.allclose(found.moves, want.moves, rtol=1e-3)
+    assert np.allclose(found.emits, want.emits, rtol=1e-3)
