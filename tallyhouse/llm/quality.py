@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import map_batches, slices, word_hashes
+from tallyhouse.llm.batches import map_batches, slices, stored, word_hashes
 from tallyhouse.llm.language import log_probabilities, ngram_windows
 from tallyhouse.operators.loads import materialize
 
@@ -46,29 +46,38 @@ def fit_ratio(docs: DataFrame, good: DataFrame, id_col: str = "doc_id", text_col
     """Log ratio of each bucket's probability in good documents to that in all documents.
 
     ``good`` lists ids of good documents in its first column; at most ``max_good`` of them, in a
-    fixed random order, form the target. The raw model counts every document. Without any good
-    document all ratios are 0.
+    fixed random order, form the target. The raw model counts every document. Copies of one text
+    share a weight of one in both models, so a text does not look common for being repeated; it
+    is good if any copy is. Without any good document all ratios are 0.
     """
     ids = good.select(F.col(good.columns[0]).alias("good_id")).dropna().distinct()
     target = ids.orderBy(F.xxhash64("good_id"), "good_id").limit(max_good)
     rows = docs.select(F.col(id_col).alias("good_id"), F.col(text_col).alias("text")).join(
         F.broadcast(target.withColumn("good", F.lit(True))), "good_id", "left").select(
         F.coalesce("good", F.lit(False)).alias("good"),
-        F.coalesce("text", F.lit("")).alias("text"))
+        F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    # As a stored table its size is known: a small one is sent to the tasks, and texts stay in place.
+    copied = stored(rows.groupBy("hash").agg(F.count("*").alias("n"), F.max("good").alias("any_good"))
+                    .filter("n > 1"))
+    rows = rows.join(copied, "hash", "left").select(
+        F.coalesce("any_good", "good").alias("good"), "text",
+        (1 / F.coalesce("n", F.lit(1))).alias("weight"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS + 2), np.int64)
+        counts = np.zeros((2, BUCKETS + 2))
         for batch in slices(batches, "text"):
             good_rows = batch.column(0).to_numpy(zero_copy_only=False)
+            weights = batch.column(2).to_numpy()
             for number, chosen in enumerate((~good_rows, good_rows)):
-                for found, _, _ in features(batch.column(1).filter(pa.array(chosen))):
-                    counts[number] += np.bincount(found, minlength=BUCKETS + 2)
+                for found, owners, starts in features(batch.column(1).filter(pa.array(chosen))):
+                    each = np.repeat(weights[chosen][owners], np.diff(starts, append=len(found)))
+                    counts[number] += np.bincount(found, each, BUCKETS + 2)
         used = np.flatnonzero(counts.sum(axis=0))
         yield pa.RecordBatch.from_arrays(
             [pa.array(used.astype(np.int32)), pa.array(counts[1, used]),
              pa.array(counts[:, used].sum(axis=0))], ["bucket", "target", "raw"])
 
-    found = (map_batches(rows, run, "bucket int, target long, raw long").groupBy("bucket")
+    found = (map_batches(rows, run, "bucket int, target double, raw double").groupBy("bucket")
              .agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")).toPandas())
     counts = np.zeros((2, BUCKETS + 2))
     counts[:, found["bucket"]] = found[["target", "raw"]].to_numpy().T

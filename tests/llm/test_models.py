@@ -63,6 +63,15 @@ def test_quality_keeps_good_texts_and_rejects_junk(spark):
     assert {r.doc_id for r in out.collect()} == {i for i, _ in good} | {200}
 
 
+def test_copies_of_a_clean_text_do_not_make_it_look_bad(spark):
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices((ENGLISH, GERMAN)[i % 4 == 0], k=50)) for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts + [texts[60]] * 40)), "doc_id long, text string")
+    ratio = quality.fit_ratio(docs, docs.filter("doc_id < 40").select("doc_id"))
+    kept = {r.doc_id for r in quality.sampled(docs, ratio).filter("kept").collect()}
+    assert kept == set(range(120))
+
+
 def test_nth_highest_is_exact(spark):
     values = [random.Random(7).randrange(-2 ** 34, 2 ** 34) for _ in range(300)] + [5, 5, 5]
     keys = spark.createDataFrame([(v,) for v in values], "key long")
