@@ -7,10 +7,11 @@ NULL is a value of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import boolean_flag, numbered_label_id, numbered_label_text
+from tallyhouse.operators.numbering import number_rows
 
 
 def dim_client(clients: DataFrame) -> DataFrame:
@@ -56,14 +57,13 @@ def dim_department(departments: DataFrame, collation: str | None = None) -> Data
     """Distinct department names numbered 1..n by byte order, NULL last.
 
     ``collation`` (such as ``"pt"``) numbers them in that locale's order instead; names stay
-    distinct by their exact text either way. The numbering is a global ordering, so it runs in
-    one task, but only over the distinct names, a set bounded by the firm's departments rather
-    than by the contact rows.
+    distinct by their exact text either way. Names are numbered by many tasks, so the table can
+    hold any number of them.
     """
     names = departments.select(F.col("departamento").alias("descricao")).distinct()
     key = F.collate("descricao", collation) if collation else F.col("descricao")
-    order = Window.orderBy(key.asc_nulls_last(), F.col("descricao").asc_nulls_last())
-    return names.select(F.row_number().over(order).cast("bigint").alias("id"), "descricao")
+    order = [key.asc_nulls_last(), F.col("descricao").asc_nulls_last()]
+    return number_rows(names, order).select((F.col("row_no") + 1).alias("id"), "descricao")
 
 
 def bridge_client_service(services: DataFrame) -> DataFrame:
