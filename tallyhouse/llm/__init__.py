@@ -11,6 +11,9 @@
 ``quality``         keeps documents that read like a set of good ones
 ``hmm``             scores texts with a hidden Markov language model
 ``language``        predicts the language of a text
+``manifest``        fixes a dataset by one digest, with a proof for every row
+``fill_in_middle``  reorders texts so that a model learns to fill gaps
+``sharding``        deals documents to shards of nearly equal size
 ``queries``         the operators applied to the tables of one folder
 =================== =======================================================================
 """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import (
     byte_bpe,
     exact_dedup,
+    fill_in_middle,
     hmm,
     language,
     licences,
     line_dedup,
+    manifest,
     mixing,
     quality,
+    sharding,
     simhash,
     top_k,
 )
@@ -106,3 +110,39 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the documents that repeats an earlier one, exactly or nearly."""
     return line_dedup.repeated_lines(_table(spark, folder, "documents")).select(
         "doc_id", "line_no")
+
+
+def row_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the manifest of the table, and whether its text still fits.
+
+    The check is shown a text in lower case for about a third of the documents, as if it had been
+    changed after the manifest was made.
+    """
+    docs = _table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    shown = manifest.row_digest(*map(F.col, columns[:-1]), F.when(changed, lowered)
+                                .otherwise(F.col("text")))
+    found = manifest.dataset_manifest(docs, columns, carry={"shown": shown})
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", manifest.sibling_digest(F.col("steps"))
+        .alias("proof_sha256"), manifest.folded(F.col("shown"), F.col("steps"))
+        .alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is reordered for fill-in-the-middle training, with digests of the new
+    text and of the text restored from it."""
+    found = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return found.select("doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars",
+                        "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(text, 256).alias("restored_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of 16 shards of nearly equal size in bytes."""
+    found = sharding.assign_shards(_table(spark, folder, "documents"), shards=16)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                        "slot", F.lit(None).cast("int").alias("grown_shard"))
