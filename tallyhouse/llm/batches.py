@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -47,6 +48,30 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             start = end
 
 
+def slices_by_length(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 22,
+                     long: int = 1 << 13) -> Iterator[pa.RecordBatch]:
+    """Like :func:`slices`, but texts over ``long`` bytes are held back until they fill slices of
+    their own. For work that goes through all texts of a slice side by side, so that the many
+    steps of a long text are not taken for it alone. Rows change their order."""
+    held, waiting = [], 0
+    for batch in slices(batches, column, size):
+        texts = batch.column(batch.schema.get_field_index(column))
+        is_long = pc.greater(pc.binary_length(texts), long)
+        if short := batch.filter(pc.invert(is_long)):
+            yield short
+        held.append(batch.filter(is_long))
+        waiting += pc.sum(pc.binary_length(texts.filter(is_long))).as_py() or 0
+        if waiting >= size:
+            yield from slices(_joined(held), column, size)
+            held, waiting = [], 0
+    if waiting:
+        yield from slices(_joined(held), column, size)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield from pa.Table.from_batches(batches).combine_chunks().to_batches()
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column without nulls, and where each row starts and ends."""
     column = column.cast(pa.large_string())

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import map_batches, slices, stored, word_hashes
+from tallyhouse.llm.batches import map_batches, slices, slices_by_length, stored, word_hashes
 from tallyhouse.operators.loads import materialize
 
 CLASSES = 1 << 15
@@ -138,7 +138,7 @@ def train(docs: DataFrame, class_counts: np.ndarray, text_col: str = "text",
 def _laid_out(rows: DataFrame) -> DataFrame:
     """The word classes of many texts a row, in step order, so that no round reads text again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 1 << 22):
+        for batch in slices_by_length(batches, "text"):
             words, bounds = sequences(batch.column(0))
             place, first, _ = step_order(bounds)
             yield pa.RecordBatch.from_arrays(
@@ -214,7 +214,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, known, known_n, in_class = shared.value
-        for batch in slices(batches, "text", 1 << 22):
+        for batch in slices_by_length(batches, "text"):
             words, bounds = sequences(batch.column(2))
             classes = word_class(words)
             place, first, _ = step_order(bounds)
@@ -258,10 +258,12 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
 
 def frequent_level(counts: DataFrame) -> int:
-    """The lowest count that at most ``FREQUENT`` words reach, in steps of an eighth octave."""
+    """The lowest count that at most ``FREQUENT`` words reach, in steps of an eighth octave; 1 if
+    there are no words."""
     step = F.floor(F.log2("n") * 8)
-    level, words = 63 * 8, 0
-    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+    sizes = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    level, words = (62 * 8 if sizes else 0), 0
+    for row in sizes:
         words += row["count"]
         if words > FREQUENT:
             break

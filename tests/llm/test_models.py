@@ -114,6 +114,26 @@ def test_scores_follow_counts_and_beat_them_on_unseen_texts(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_scores_without_anything_to_learn_from(spark):
+    docs = corpus(spark, 20)
+    assert hmm.score_texts(docs.limit(0), F.lit(True), rounds=2).count() == 0
+    for learn in (F.lit(False), F.lit(None).cast("boolean")):
+        found = hmm.score_texts(docs, learn, rounds=2).collect()
+        assert len(found) == 24 and {(r.n_known, r.train_tokens, r.base_score) for r in found} == {
+            (0, 0, 0.0)}
+
+
+def test_long_texts_share_slices():
+    texts = ["short"] * 50 + ["long " * 20, "also long " * 20] * 3 + ["x", "long " * 90]
+    table = pa.table({"text": texts, "n": range(len(texts))})
+    got = list(batches.slices_by_length(iter(table.to_batches(max_chunksize=10)), "text", 700, 99))
+    rows = [row for batch in got for row in batch.to_pylist()]
+    assert sorted(row["n"] for row in rows) == list(range(len(texts)))
+    assert all(texts[row["n"]] == row["text"] for row in rows)
+    assert all(len({len(t) > 99 for t in b.column(0).to_pylist()}) == 1 for b in got)
+    assert max(b.num_rows for b in got if len(b.column(0)[0].as_py()) > 99) > 1
+
+
 def test_every_round_of_training_reads_all_texts(spark):
     draw = random.Random(8)
     texts = [" ".join(draw.choices(ENGLISH + GERMAN, k=6)) for _ in range(4000)]
