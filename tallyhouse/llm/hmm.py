@@ -70,38 +70,40 @@ def forward(model: Model, classes: np.ndarray,
     """Scaled forward probabilities, scales and emissions, for classes in step order."""
     emits = model.emits[classes]
     states, scales = np.empty_like(emits), np.empty(len(classes), emits.dtype)
-    now = np.broadcast_to(model.start, (first[1], len(model.start)))
-    for lo, hi in zip(first[:-1].tolist(), first[1:].tolist()):
-        if lo:
-            now = now[:hi - lo] @ model.moves
-        now = now * emits[lo:hi]
-        total = now.sum(axis=1)
-        now /= total[:, None]
-        states[lo:hi], scales[lo:hi] = now, total
+    ones = np.ones(len(model.start), emits.dtype)
+    steps, before = first.tolist(), None
+    for lo, hi in zip(steps[:-1], steps[1:]):
+        now = states[lo:hi]
+        if before is None:
+            now[:] = model.start
+        else:
+            np.matmul(before[:hi - lo], model.moves, out=now)
+        now *= emits[lo:hi]
+        now /= np.matmul(now, ones, out=scales[lo:hi])[:, None]
+        before = now
     return states, scales, emits
 
 
 def expected_counts(model: Model, classes: np.ndarray, first: np.ndarray) -> Model:
     """Baum-Welch counts of starts, moves and emissions for classes in step order."""
-    states, scales, emits = forward(model, classes, first)
-    ahead = emits / scales[:, None]
-    after = np.ones_like(emits)
+    states, scales, ahead = forward(model, classes, first)
+    ahead /= scales[:, None]
+    after = np.ones_like(ahead)
     back = model.moves.T.copy()
     steps = first.tolist()
     for t in range(len(steps) - 3, -1, -1):
         lo, mid, hi = steps[t:t + 3]
         ahead[mid:hi] *= after[mid:hi]
-        after[lo:lo + hi - mid] = ahead[mid:hi] @ back
-    if len(steps) > 1:
-        n_start = steps[1]
+        np.matmul(ahead[mid:hi], back, out=after[lo:lo + hi - mid])
+    n_start = steps[1] if len(steps) > 1 else 0
     sizes = np.diff(first)
     before = np.arange(n_start, len(classes)) - np.repeat(sizes[:-1], sizes[1:])
-    share = states * after
-    share /= share.sum(axis=1, keepdims=True)
+    moves = model.moves * (states.take(before, axis=0).T @ ahead[n_start:])
+    share = np.multiply(states, after, out=after)
+    share /= (share @ np.ones(share.shape[1], share.dtype))[:, None]
     emitted = np.stack([np.bincount(classes, share[:, k], CLASSES)
                         for k in range(share.shape[1])], axis=1)
-    return Model(share[:n_start].sum(axis=0, dtype=float),
-                 model.moves * (states[before].T @ ahead[n_start:]), emitted)
+    return Model(share[:n_start].sum(axis=0, dtype=float), moves, emitted)
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -138,7 +140,7 @@ def train(docs: DataFrame, class_counts: np.ndarray, text_col: str = "text",
 def _laid_out(rows: DataFrame) -> DataFrame:
     """The word classes of many texts a row, in step order, so that no round reads text again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices_by_length(batches, "text"):
+        for batch in slices_by_length(batches, "text", 1 << 23):
             words, bounds = sequences(batch.column(0))
             place, first, _ = step_order(bounds)
             yield pa.RecordBatch.from_arrays(
