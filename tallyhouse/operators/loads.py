@@ -9,17 +9,19 @@
   months it touches.
 * :func:`insert_if_absent` - append the rows whose key is not yet in the table.
 
-Every replacement computes the new content first and writes it before the old content goes:
-partition replacement uses Spark's dynamic partition overwrite, whose commit moves the finished
-partitions into place only after every task succeeded. Content that is computed from the table
-it replaces is checkpointed first (a reliable checkpoint in ``spark.checkpoint.dir``), which
-cuts the lineage so the overwrite never reads the files it is replacing.
+Every replacement computes the new content first and writes it before the old content goes.
+Whole tables are written once, into a folder beside the old one, whose files then take the old
+ones' place. Partition replacement uses Spark's dynamic partition overwrite, whose commit moves
+the finished partitions into place only after every task succeeded; content that is computed from
+the table it replaces is checkpointed first (a reliable checkpoint in ``spark.checkpoint.dir``),
+which cuts the lineage so the overwrite never reads the files it is replacing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -69,12 +71,16 @@ class Table:
         return "/".join([self.path.rstrip("/")] + parts)
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as that system takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder or file exists, asked of the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    fs, place = _located(spark, path)
+    return bool(fs.exists(place))
 
 
 def _partition_text(value) -> str:
@@ -109,14 +115,37 @@ def materialize(df: DataFrame) -> DataFrame:
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a table's rows and schema (used for staging copies).
 
-    The new rows are computed and written to the checkpoint folder first: a value that cannot be
-    cast, a lost source or a failed task then leaves the old table as it was.
+    The new rows are written once, into a new folder beside the table. A value that cannot be cast,
+    a lost source or a failed task then leaves the old table as it was; ``df`` may even read it.
+    Only when all rows are written is the table emptied and their files moved in, which copies
+    nothing on file systems that can rename.
     """
-    _overwrite(materialize(df), path, partition_by)
+    spark = df.sparkSession
+    fresh = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    fs, made = _located(spark, fresh)
+    _, table = _located(spark, path)
+    try:
+        _overwrite(df, fresh, partition_by)
+    except BaseException:
+        fs.delete(made, True)
+        raise
+    if not fs.exists(table):
+        _move(fs, made, table)
+        return
+    _overwrite(spark.createDataFrame([], df.schema), path, partition_by)
+    for file in fs.listStatus(made):
+        if file.getPath().getName() != "_SUCCESS":
+            _move(fs, file.getPath(), table)
+    fs.delete(made, True)
+
+
+def _move(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source} to {target}; the new rows are still there")
 
 
 def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -200,20 +229,20 @@ def delete_where(table: Table, spark: SparkSession, predicate: Column | None) ->
     """Delete the rows for which ``predicate`` is true; keep rows where it is false or NULL.
 
     A call without a predicate is refused before anything is read or written. The new content
-    is computed and checkpointed before the table is rewritten, so an error in evaluating the
-    predicate leaves the table as it was.
+    is written before the old goes, so an error in evaluating the predicate leaves the table as it
+    was.
     """
     if predicate is None:
         raise ValueError("delete_where needs a predicate; refusing to delete every row")
     if not isinstance(predicate, Column):
         raise TypeError("predicate must be a Column expression")
     current = table.read(spark)
-    kept = materialize(current.filter(~F.coalesce(predicate, F.lit(False))))
+    kept = current.filter(~F.coalesce(predicate, F.lit(False)))
     if table.partition_by:
         slices = [r.asDict() for r in current.select(*table.partition_by).distinct().collect()]
         replace_slices(kept, table, slices)
     else:
-        _overwrite(kept, table.path)
+        replace_table(kept, table.path)
 
 
 def replace_date_range(batch: DataFrame, table: Table, column: str, start: dt.date,

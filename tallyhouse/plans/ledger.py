@@ -5,6 +5,8 @@ For run date ``R`` and look-back ``N`` months:
 
 * the fetch window runs from the first of ``R``'s month minus ``N`` months to ``R``; every
   condominium is requested once per day of it (the request grid);
+* the job requests the register itself, then the report of every request in its grid; what fails
+  but may still succeed is asked for again;
 * replies are stored per attempt; the one that counts for a request is its latest status-200
   reply, used when its body is a non-empty JSON array;
 * each reply's ``body[0].itens`` is a list of lists of account lines; only the first line of each
@@ -20,6 +22,7 @@ with their positions, so no Python runs per line.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,21 +60,72 @@ FACT_COLUMNS = tuple(f.name for f in FACT_SCHEMA.fields)
 FACT_MONTH = "data_mes"
 REQUEST_KEYS = ("id_condominio", "dia")
 DEFAULT_BASE_URL = "https://condo-ledger.api.invalid/relatorio?"
+DEFAULT_REGISTER_URL = "https://condo-ledger.api.invalid/condominios"
+# Holds the keys of a register entry that have no column of their own.
+UNDECLARED = "undeclared"
+REGISTER_REPLY_SCHEMA = "run_date date, page int, request_url string, fetched_at timestamp_ntz, " \
+                        "status_code int, body string"
+REPLY_SCHEMA = "id_condominio bigint, dia date, run_date date, request_url string, " \
+               "fetched_at timestamp_ntz, status_code int, body string"
 
 
 # ---------------------------------------------------------------- register
 
 def register_from_reply(replies: DataFrame, body: str = "body") -> DataFrame:
-    """Rows of a register reply (a JSON array of objects), one column per declared key."""
-    parsed = replies.select(F.from_json(F.col(body), T.ArrayType(REGISTER_SCHEMA)).alias("r"))
-    return parsed.select(F.inline("r"))
+    """Rows of the register's replies (JSON arrays of objects): the declared keys as text, whatever
+    their JSON type, and all other keys together in the variant ``undeclared`` (null if none).
+
+    A body that is no JSON is an error, as its entries would be missing from the register."""
+    entry = F.col("entry")
+    other = F.map_filter(entry, lambda key, _: ~key.isin(*REGISTER_FIELDS))
+    return _entries(replies, body).select(
+        *[F.try_variant_get(entry[name], "$", "string").alias(name) for name in REGISTER_FIELDS],
+        F.when(F.size(other) > 0, F.to_variant_object(other)).alias(UNDECLARED))
+
+
+def register_keys(replies: DataFrame, body: str = "body") -> DataFrame:
+    """The keys found in the register's replies: ``key, types, entries, declared``. Shows at a glance
+    which fields the API has added, and which it no longer sends."""
+    found = _entries(replies, body).select(F.explode("entry").alias("key", "value"))
+    return found.groupBy("key").agg(
+        F.schema_of_variant_agg("value").alias("types"), F.count("*").alias("entries")).withColumn(
+        "declared", F.col("key").isin(*REGISTER_FIELDS))
+
+
+def _entries(replies: DataFrame, body: str) -> DataFrame:
+    parsed = F.variant_get(F.parse_json(body), "$", "array<map<string,variant>>")
+    return replies.select(F.explode(parsed).alias("entry"))
+
+
+def fetch_register(spark: SparkSession, api: Callable[[DataFrame], DataFrame], store_path: str,
+                   run_date: dt.date, url: str = DEFAULT_REGISTER_URL, pages: int = 1,
+                   rounds: int = 4, pause: float = 0.0) -> DataFrame:
+    """Request the register for a run and return its replies, one per page.
+
+    Every attempt is stored, so a rerun asks only for the pages it lacks. A page that never succeeds
+    ends the run: a part of the register must not replace the whole."""
+    from tallyhouse.operators.loads import Table
+    from tallyhouse.sources.rest import send_in_rounds
+
+    run_date = as_date(run_date)
+    address = F.concat(F.lit(f"{url}?pagina="), F.col("id") + 1) if pages > 1 else F.lit(url)
+    requests = spark.range(pages).select(F.lit(run_date).alias("run_date"),
+                                         F.col("id").cast("int").alias("page"),
+                                         address.alias("request_url"))
+    store = Table(store_path, spark.createDataFrame([], REGISTER_REPLY_SCHEMA).schema)
+    send_in_rounds(requests, api, store, ["run_date", "page"], rounds, pause=pause)
+    replies = store.read(spark).filter((F.col("run_date") == F.lit(run_date))
+                                       & (F.col("status_code") == 200))
+    found = latest_per_key(replies, ["page"], "fetched_at", ["body"])
+    if found.count() < pages:
+        raise ValueError(f"the register's reply for {run_date} is incomplete; see {store_path}")
+    return found
 
 
 def stage_register(spark: SparkSession, replies: DataFrame, staging_path: str,
                    body: str = "body") -> DataFrame:
-    """Replace the register's staging table with the entries of its reply bodies (one column
-    per declared key, all text) and return the staged rows read back. Each reply row is one
-    JSON array, such as one page of the register listing."""
+    """Replace the register's staging table with the entries of its reply bodies and return the
+    staged rows read back. Each reply row is one JSON array, such as one page of the listing."""
     from tallyhouse.operators.loads import replace_table
 
     replace_table(register_from_reply(replies, body), staging_path)
@@ -151,6 +205,20 @@ def counted_replies(responses: DataFrame, run_date: dt.date | None = None) -> Da
     return latest.filter(non_empty_array(F.col("body")))
 
 
+def recorded_report_api(responses: DataFrame, run_date: dt.date) -> Callable[[DataFrame], DataFrame]:
+    """The daily reports played from a run's stored replies: the first time a report is requested it
+    gets its first reply, and so on."""
+    from tallyhouse.sources.rest import recorded_api
+
+    # A window over the few attempts of one request; replies stored twice are one.
+    attempts = Window.partitionBy(*REQUEST_KEYS).orderBy("fetched_at")
+    replies = _run(responses, run_date).select(
+        F.col("id_condominio").cast("int").alias("id_condominio"), "dia", "fetched_at",
+        "status_code", "body").dropDuplicates([*REQUEST_KEYS, "fetched_at"])
+    return recorded_api(replies.withColumn("attempt", F.row_number().over(attempts)),
+                        [*REQUEST_KEYS, "attempt"], carry=["request_url"])
+
+
 def resume_requests(grid: DataFrame, responses: DataFrame, run_date: dt.date) -> DataFrame:
     """Grid requests of the run with no stored status-200 reply (of any body), with the number
     of attempts stored so far. Replies of other run dates never count."""
@@ -328,41 +396,40 @@ class LedgerWarehouse:
         return Table(self.path("facts/fato_receita_despesa"), schema, (FACT_MONTH,))
 
 
-def run_ledger(spark: SparkSession, register: DataFrame, responses: DataFrame,
-               warehouse_root: str, run_date: dt.date, months: int,
-               base_url: str = DEFAULT_BASE_URL, transport=None,
-               fetch_partitions: int | None = None, calls_per_task: int = 1,
-               fetch_slices: int = 8) -> DataFrame:
+def run_ledger(spark: SparkSession, register_api: Callable[[DataFrame], DataFrame],
+               report_api: Callable[[DataFrame], DataFrame], warehouse_root: str, run_date: dt.date,
+               months: int, base_url: str = DEFAULT_BASE_URL,
+               register_url: str = DEFAULT_REGISTER_URL, register_pages: int = 1, rounds: int = 4,
+               fetch_slices: int = 8, pause: float = 0.0) -> DataFrame:
     """The weekly ledger job for run date ``R`` with ``N`` look-back months.
 
-    ``responses`` is the store of replies. With a ``transport``, grid requests that lack a
-    stored success are fetched on the executors and appended to a reply store in the warehouse
-    before anything reads them, in ``fetch_slices`` equal parts: a run that stops keeps the parts
-    it finished. Without a transport, the given store is used as it is. Returns the rows
-    the fact window received, read back from the fact table.
+    Requests the register and, for every condominium and day of the fetch window, the daily report.
+    Both APIs take requests with a ``request_url``, such as those made by
+    :func:`tallyhouse.sources.rest.url_api`. Each attempt's reply is appended to a store in the
+    warehouse before anything reads it, in ``fetch_slices`` parts a round, so a run that stops keeps
+    what it has and its rerun asks only for the rest. Requests that still fail after ``rounds``
+    attempts are kept in ``staging/failed_requests``. Returns the rows the fact window received,
+    read back from the fact table.
     """
-    from tallyhouse.operators.loads import (Table, append_table, reload_dimension,
-                                            replace_date_range, replace_table)
-    from tallyhouse.sources import rest
+    from tallyhouse.operators.loads import (Table, reload_dimension, replace_date_range,
+                                            replace_table)
+    from tallyhouse.sources.rest import send_in_rounds
 
     run_date = as_date(run_date)
     wh = LedgerWarehouse(warehouse_root)
-    replace_table(register, wh.path("staging/st_condominio"))
-    staged_register = spark.read.parquet(wh.path("staging/st_condominio"))
-    dim = dim_condominium(staged_register)
-    reload_dimension(dim, wh.path("dimensions/dim_condominio"))
-
-    grid = request_grid(staged_register, run_date, months, base_url)
-    if transport is not None:
-        store = Table(wh.path("staging/ledger_replies"), responses.schema, ("run_date",))
-        todo = rest.missing_requests(grid, _run(store.read(spark), run_date).select(
-            F.col("id_condominio").cast("int").alias("id_condominio"), "dia", "status_code"),
-            list(REQUEST_KEYS))
-        for part in rest.request_slices(todo, REQUEST_KEYS, fetch_slices):
-            got = rest.fetch(part, transport, [*REQUEST_KEYS, "request_url"],
-                             partitions=fetch_partitions, calls_per_task=calls_per_task)
-            append_table(got.withColumn("run_date", F.lit(run_date)), store)
-        responses = store.read(spark)
+    register = stage_register(
+        spark, fetch_register(spark, register_api, wh.path("staging/register_replies"), run_date,
+                              register_url, register_pages, rounds, pause),
+        wh.path("staging/st_condominio"))
+    reload_dimension(dim_condominium(register), wh.path("dimensions/dim_condominio"))
+
+    store = Table(wh.path("staging/ledger_replies"), spark.createDataFrame([], REPLY_SCHEMA).schema,
+                  ("run_date",))
+    run = F.lit(run_date).alias("run_date")
+    send_in_rounds(request_grid(register, run_date, months, base_url),
+                   lambda requests: report_api(requests).select("*", run), store, REQUEST_KEYS,
+                   rounds, fetch_slices, pause, history=lambda: _run(store.read(spark), run_date))
+    responses = store.read(spark)
 
     replace_table(failed_requests(responses, run_date), wh.path("staging/failed_requests"))
     replace_table(staged_lines(counted_replies(responses, run_date)),

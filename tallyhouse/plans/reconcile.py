@@ -11,8 +11,8 @@ exact request key):
 3. ``ConsultarContrato`` once per listed contract; the first listed contract whose detail carries
    the fact row's contract number is the match (:func:`contract_match`);
 4. the matched contract is patched (:func:`patch_contract`) and written to an outbox, then sent
-   with ``UpsertContrato`` (:func:`send_outbox`), skipping payloads that already have a
-   successful receipt;
+   with ``UpsertContrato`` (:func:`send_outbox`) until it is accepted, skipping payloads that
+   already have a successful receipt; :func:`unsent_contracts` lists what was never accepted;
 5. every fact row gets one outcome (:func:`classify_outcomes`), reported per tenant
    (:func:`outcome_reports`, :func:`run_summary`).
 
@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.latest import latest_per_key
@@ -152,8 +152,9 @@ def _service_of(item: Column) -> Column:
 
 def _reconcile_base(spark: SparkSession, fact: DataFrame, replies: DataFrame,
                     service_codes: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
-    listing_replies = stored_replies(replies, LIST_CALL).select(
-        "tenant", F.col("request_key").alias("cnpj_cpf"), F.col("status_code").alias("list_status"),
+    # A reply without a time is a request that the API had no reply to.
+    listing_replies = stored_replies(replies, LIST_CALL).filter("fetched_at IS NOT NULL").select(
+        F.lit(True).alias("listed"), "tenant", F.col("request_key").alias("cnpj_cpf"), F.col("status_code").alias("list_status"),
         F.col("body").alias("list_body"), F.col("doc").alias("list_doc"))
     listing = contract_listing(fact, replies)
     details = _listed_details(listing, replies)
@@ -167,8 +168,8 @@ def _reconcile_base(spark: SparkSession, fact: DataFrame, replies: DataFrame,
     serv = F.col("n_cod_serv")
     has_item = F.exists(_items(F.try_parse_json("matched_body")),
                         lambda item: F.coalesce(_service_of(item) == serv, F.lit(False)))
-    status = (F.when(F.col("list_status").isNull() | serv.isNull(), F.lit("error"))
-              .when(F.col("list_status") != 200, F.lit("list_failed"))
+    status = (F.when(F.col("listed").isNull() | serv.isNull(), F.lit("error"))
+              .when(~_ok(F.col("list_status")), F.lit("list_failed"))
               .when(F.col("list_doc").isNull() | F.coalesce(F.col("bad_detail"), F.lit(False)),
                     F.lit("error"))
               .when(F.col("n_cod_ctr").isNotNull() & has_item, F.lit("updated"))
@@ -367,14 +368,6 @@ def store_lookups(spark: SparkSession, fact: DataFrame, store_path: str,
     return latest_replies(store.read(spark))
 
 
-class OfflineTransport:
-    """A transport for runs without network access: nothing is sent, each attempt is recorded
-    with a NULL status so a later run with a real transport sends it."""
-
-    def __call__(self, method, url, payload=None):
-        return None, "not sent: offline run"
-
-
 def outbox_rows(patched: DataFrame) -> DataFrame:
     """Outbox rows: one upsert request per patched contract, keyed by the payload's hash."""
     request = F.concat(F.lit('{"call":"' + UPSERT_CALL + '","param":['), F.col("payload"),
@@ -384,45 +377,98 @@ def outbox_rows(patched: DataFrame) -> DataFrame:
                           request.alias("request_body"))
 
 
-def send_outbox(spark: SparkSession, outbox: DataFrame, receipts_path: str, transport,
-                url: str, partitions: int | None = None) -> DataFrame:
-    """Bring every contract of the outbox to its final payload; append one receipt per attempt.
+CONTRACT_KEYS = ("tenant", "n_cod_ctr")
+RECEIPT_SCHEMA = "tenant string, n_cod_ctr bigint, payload_hash string, attempt int, " \
+                 "fetched_at timestamp_ntz, status_code int, body string"
 
-    If several rows address one contract, the last by client, tax id and contract number is its
-    final one. A contract is skipped only if its latest successful receipt is for that payload,
-    so a quantity that returns to an earlier value is sent again. Sending is at least once,
-    which is safe because the upsert sets an absolute quantity. Returns every receipt stored."""
-    from tallyhouse.operators.loads import Table, append_table
-    from tallyhouse.sources import rest
 
-    receipt_schema = "tenant string, n_cod_ctr bigint, payload_hash string, " \
-                     "fetched_at timestamp_ntz, status_code int, body string"
-    receipts = Table(receipts_path, spark.createDataFrame([], receipt_schema).schema)
-    contract = ["tenant", "n_cod_ctr"]
-    last = F.max(F.struct("cliente", "cnpj_cpf", "contrato", "payload_hash", "request_body"))
-    final = outbox.groupBy(*contract).agg(last.alias("last")).select(
-        *contract, "last.payload_hash", "last.request_body")
-    current = (receipts.read(spark).filter(_ok(F.col("status_code"))).groupBy(*contract)
-               .agg(F.max(F.struct("fetched_at", "payload_hash")).alias("last"))
-               .select(*contract, "last.payload_hash"))
-    todo = (final.join(current, [*contract, "payload_hash"], "left_anti")
-            .withColumn("request_url", F.lit(url)))
-    got = rest.fetch(todo, transport, ["tenant", "n_cod_ctr", "payload_hash"], method="POST",
+def upsert_api(transport, url: str, partitions: int = 1) -> Callable[[DataFrame], DataFrame]:
+    """The billing API's upsert call at ``url``."""
+    from tallyhouse.sources.rest import fetch
+
+    def send(requests: DataFrame) -> DataFrame:
+        return fetch(requests.withColumn("request_url", F.lit(url)), transport,
+                     [*CONTRACT_KEYS, "payload_hash", "attempt"], method="POST",
                      payload_column="request_body", partitions=partitions)
-    append_table(got, receipts)
+    return send
+
+
+def recorded_upsert_api(replies: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """The upsert call played from stored replies (``tenant, request_key, attempt, status_code,
+    body``): the first time a contract is sent it gets its first reply, and so on."""
+    from tallyhouse.sources.rest import recorded_api
+
+    code = F.col("request_key").cast("bigint").alias("n_cod_ctr")
+    return recorded_api(replies.select("tenant", code, "attempt", "status_code", "body").distinct(),
+                        [*CONTRACT_KEYS, "attempt"], carry=["payload_hash"])
+
+
+def final_payloads(outbox: DataFrame) -> DataFrame:
+    """One row per contract: if several rows address it, the last by client, tax id and contract
+    number counts."""
+    last = F.max(F.struct("cliente", "cnpj_cpf", "contrato", "payload_hash", "request_body"))
+    return outbox.groupBy(*CONTRACT_KEYS).agg(last.alias("last")).select(
+        *CONTRACT_KEYS, "last.payload_hash", "last.request_body")
+
+
+def _since_last_change(receipts: DataFrame, final: DataFrame) -> DataFrame:
+    """Receipts for the contracts' final payloads, none older than the latest success of another
+    payload: what was accepted before that is no longer in force."""
+    wanted = final.select(*CONTRACT_KEYS, F.col("payload_hash").alias("wanted"))
+    other = _ok(F.col("status_code")) & (F.col("payload_hash") != F.col("wanted"))
+    contract = Window.partitionBy(*CONTRACT_KEYS)
+    return (receipts.join(wanted, list(CONTRACT_KEYS))
+            .withColumn("changed_at", F.max(F.when(other, F.col("fetched_at"))).over(contract))
+            .filter((F.col("payload_hash") == F.col("wanted"))
+                    & (F.col("changed_at").isNull() | (F.col("fetched_at") > F.col("changed_at"))))
+            .drop("wanted", "changed_at"))
+
+
+def send_outbox(spark: SparkSession, outbox: DataFrame, receipts_path: str,
+                api: Callable[[DataFrame], DataFrame], rounds: int = 4,
+                pause: float = 0.0) -> DataFrame:
+    """Bring every contract of the outbox to its final payload; store one receipt per attempt.
+
+    A contract is sent again, up to ``rounds`` times, while it fails in a way that may pass (see
+    :func:`tallyhouse.sources.rest.send_in_rounds`). It is skipped if its final payload is the last
+    one accepted, so a rerun sends only what is missing, and a quantity that returns to an
+    earlier value is sent again. Sending is at least once, which is safe because the upsert sets an
+    absolute quantity. Returns every receipt stored."""
+    from tallyhouse.operators.loads import Table, materialize
+    from tallyhouse.sources.rest import send_in_rounds
+
+    receipts = Table(receipts_path, spark.createDataFrame([], RECEIPT_SCHEMA).schema)
+    final = materialize(final_payloads(outbox))
+    send_in_rounds(final, api, receipts, [*CONTRACT_KEYS, "payload_hash"], rounds, pause=pause,
+                   history=lambda: _since_last_change(receipts.read(spark), final))
     return receipts.read(spark)
 
 
+def unsent_contracts(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Contracts whose final payload was never accepted, with the number of attempts and the last
+    reply: ``tenant, n_cod_ctr, attempts, status_code, body``."""
+    final = final_payloads(outbox)
+    last = F.max(F.struct("fetched_at", "status_code", "body")).alias("last")
+    tried = _since_last_change(receipts, final).groupBy(*CONTRACT_KEYS).agg(
+        F.count("*").alias("attempts"), F.bool_or(_ok(F.col("status_code"))).alias("sent"), last)
+    return (final.join(tried, list(CONTRACT_KEYS), "left")
+            .filter(~F.coalesce("sent", F.lit(False)))
+            .select(*CONTRACT_KEYS, F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+                    "last.status_code", "last.body"))
+
+
 def reconcile_and_report(spark: SparkSession, fact: DataFrame,
                          api: Callable[[DataFrame], DataFrame], out_root: str, month: dt.date,
                          service_codes: Mapping[str, str] = DEFAULT_SERVICE_CODES,
-                         transport=None, upsert_url: str = "") -> DataFrame:
+                         upserts: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Reconcile the month's fact rows of every configured tenant.
 
     Looks the contracts up through ``api``, then writes the outcomes, the outbox of patched
     contracts and each tenant's two reports below ``<out_root>/<year>-<month>``. Other tenants and
-    months stay as they are. Receipts of sends are kept for all months together. Fails when a
-    tenant has no fact rows. Returns these tenants' outcomes read back.
+    months stay as they are. The outbox is sent through ``upserts``, and contracts that were never
+    accepted are listed in ``unsent``; without ``upserts`` the outbox waits for a later run.
+    Receipts are kept for all months together. Fails when a tenant has no fact rows. Returns these
+    tenants' outcomes read back.
     """
     from tallyhouse.operators.loads import Table, materialize, replace_slices
 
@@ -439,6 +485,8 @@ def reconcile_and_report(spark: SparkSession, fact: DataFrame,
 
     outcomes = stored(classify_outcomes(spark, facts, replies, service_codes), "outcomes")
     outbox = stored(outbox_rows(patch_contract(spark, facts, replies, service_codes)), "outbox")
-    send_outbox(spark, outbox, f"{out_root}/receipts", transport or OfflineTransport(), upsert_url)
+    if upserts:
+        receipts = send_outbox(spark, outbox, f"{out_root}/receipts", upserts)
+        stored(unsent_contracts(outbox, receipts), "unsent")
     write_reports(outcome_reports(outcomes), f"{folder}/reports", list(service_codes))
     return outcomes

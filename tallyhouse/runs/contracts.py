@@ -32,6 +32,10 @@ def _replies(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize(reconcile.latest_replies(SourceFolder(spark, source_dir)["contract_responses"]))
 
 
+def _recorded_upserts(spark: SparkSession, source_dir: str):
+    return reconcile.recorded_upsert_api(SourceFolder(spark, source_dir)["upsert_responses"])
+
+
 def _recorded_api(spark: SparkSession, source_dir: str):
     return reconcile.recorded_contract_api(SourceFolder(spark, source_dir)["contract_responses"])
 
@@ -90,7 +94,8 @@ def contract_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_workspace(spark, "reconciliation")
     return reconcile.reconcile_and_report(
         spark, _month_fact(spark, source_dir), _recorded_api(spark, source_dir), root,
-        previous_month_of(RUN_DATE)).select(*reconcile.OUTCOME_COLUMNS)
+        previous_month_of(RUN_DATE), upserts=_recorded_upserts(spark, source_dir),
+    ).select(*reconcile.OUTCOME_COLUMNS)
 
 
 def contract_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,14 +113,15 @@ def contract_value_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the patched contracts to an outbox and send them; returns the receipts. Offline
-    runs record every attempt as not sent."""
+    """Write the patched contracts to an outbox and send them until they are accepted; returns the
+    receipt of every attempt."""
     root = new_workspace(spark, "upsert")
     patched = reconcile.patch_contract(spark, _month_fact(spark, source_dir),
                                        _replies(spark, source_dir))
     replace_table(reconcile.outbox_rows(patched), f"{root}/outbox")
-    return reconcile.send_outbox(spark, spark.read.parquet(f"{root}/outbox"),
-                                 f"{root}/receipts", reconcile.OfflineTransport(), "")
+    receipts = reconcile.send_outbox(spark, spark.read.parquet(f"{root}/outbox"),
+                                     f"{root}/receipts", _recorded_upserts(spark, source_dir))
+    return receipts.select("tenant", "n_cod_ctr", "attempt", "status_code", "body")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -169,7 +175,7 @@ bad_detail AS (
   SELECT DISTINCT tenant, cnpj_cpf FROM details
   WHERE detail_status = 200 AND detail_doc IS NULL),
 base AS (
-  SELECT f.*, l.status_code AS list_status, l.body AS list_body, l.doc AS list_doc,
+  SELECT f.*, l.tenant IS NOT NULL AS listed, l.status_code AS list_status, l.body AS list_body, l.doc AS list_doc,
          b.cnpj_cpf IS NOT NULL AS bad, m.n_cod_ctr, m.matched_doc, s.n_cod_serv
   FROM fact f
   LEFT JOIN lists l ON l.tenant = f.tenant AND l.cnpj_cpf = f.cnpj_cpf
@@ -179,8 +185,8 @@ base AS (
   LEFT JOIN services s ON s.tenant = f.tenant),
 classified AS (
   SELECT *, CASE
-    WHEN list_status IS NULL OR n_cod_serv IS NULL THEN 'error'
-    WHEN list_status <> 200 THEN 'list_failed'
+    WHEN NOT listed OR n_cod_serv IS NULL THEN 'error'
+    WHEN list_status IS DISTINCT FROM 200 THEN 'list_failed'
     WHEN list_doc IS NULL OR bad THEN 'error'
     WHEN n_cod_ctr IS NOT NULL AND EXISTS (
       SELECT 1 FROM (SELECT unnest(json_extract(matched_doc,
@@ -257,6 +263,19 @@ SELECT tenant, n_cod_ctr, item_pos, old_quantity, folhas AS new_quantity, unit_v
        (folhas - old_quantity) * unit_value AS value_change
 FROM numbers
 """
+# Each contract gets its replies in order until one is a success or refuses it, four at most.
+REST_UPSERT_SQL = _BASE_SQL + """,
+sent AS (
+  SELECT c.tenant, c.n_cod_ctr, CAST(a.attempt AS INTEGER) AS attempt, r.status_code, r.body
+  FROM (SELECT DISTINCT tenant, n_cod_ctr FROM outcomes WHERE status = 'updated') c
+  CROSS JOIN range(1, 5) a(attempt)
+  LEFT JOIN (SELECT DISTINCT * FROM upsert_responses) r
+    ON r.tenant = c.tenant AND r.request_key = CAST(c.n_cod_ctr AS VARCHAR)
+   AND r.attempt = a.attempt)
+SELECT * FROM sent s
+WHERE NOT EXISTS (SELECT 1 FROM sent e WHERE e.tenant = s.tenant AND e.n_cod_ctr = s.n_cod_ctr
+                  AND e.attempt < s.attempt AND e.status_code <> 429 AND e.status_code < 500)
+"""
 OUTCOME_REPORTS_SQL = _BASE_SQL + "SELECT * FROM reports"
 RUN_SUMMARY_SQL = _BASE_SQL + """
 SELECT f.tenant, f.fact_rows, coalesce(r.updated, 0) AS updated, coalesce(r.failed, 0) AS failed

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +14,41 @@ from tallyhouse.operators import loads
 from tallyhouse.operators.loads import Table
 from tallyhouse.plans import ledger
 from tallyhouse.session import new_workspace
+from tallyhouse.sources.rest import recorded_api
 from tallyhouse.sources.tables import SourceFolder
 
 RUN_DATE = dt.date(2024, 4, 14)
 RESUME_RUN_DATE = dt.date(2024, 4, 21)
 LOOKBACK_MONTHS = 1
+REGISTER_PAGE_ENTRIES = 500
 
 
 def _src(spark: SparkSession, source_dir: str) -> SourceFolder:
     return SourceFolder(spark, source_dir)
 
 
+def _register_api(register: DataFrame) -> tuple[Callable[[DataFrame], DataFrame], int]:
+    """The register's API played from its table, and the number of pages it answers in."""
+    pages = max(1, math.ceil(register.count() / REGISTER_PAGE_ENTRIES))
+    page = F.pmod(F.xxhash64("id_condominio_cond"), F.lit(pages)).cast("int")
+    entries = register.groupBy(page.alias("page")).agg(
+        F.to_json(F.collect_list(F.struct(*register.columns))).alias("found"))
+    replies = register.sparkSession.range(pages).select(F.col("id").cast("int").alias("page")) \
+        .join(entries, "page", "left").select("page", F.lit(200).alias("status_code"),
+                                              F.coalesce("found", F.lit("[]")).alias("body"))
+    return recorded_api(replies, ["page"], carry=["run_date", "request_url"]), pages
+
+
+def rest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Request the condominium register and stage its entries, replacing the previous copy. Keys
+    without a column of their own come as JSON text."""
+    root = new_workspace(spark, "register")
+    api, pages = _register_api(_src(spark, source_dir)["condo_register"])
+    replies = ledger.fetch_register(spark, api, f"{root}/replies", RUN_DATE, pages=pages)
+    staged = ledger.stage_register(spark, replies, f"{root}/staging/st_condominio")
+    return staged.withColumn(ledger.UNDECLARED, F.to_json(ledger.UNDECLARED))
+
+
 def _reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Empty and refill the table at ``path`` with ``df`` (its schema kept) and read it back."""
     table = Table(path, df.schema)
@@ -123,10 +149,14 @@ def ledger_monthly_balance(spark: SparkSession, source_dir: str,
 
 def ledger_load(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE,
                 months: int = LOOKBACK_MONTHS) -> DataFrame:
-    """The weekly ledger job over the stored replies; returns the rows of the fact window."""
+    """The weekly ledger job, its requests being answered with the stored replies; returns the rows
+    of the fact window."""
     src = _src(spark, source_dir)
-    return ledger.run_ledger(spark, src["condo_register"], src["ledger_responses"],
-                             new_workspace(spark, "ledger"), run_date, months)
+    register_api, pages = _register_api(src["condo_register"])
+    return ledger.run_ledger(spark, register_api,
+                             ledger.recorded_report_api(src["ledger_responses"], run_date),
+                             new_workspace(spark, "ledger"), run_date, months,
+                             register_pages=pages, fetch_slices=1)
 
 
 def replace_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,12 +180,16 @@ def delete_where(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-DIM_CONDOMINIUM_SQL = """
+# The register as staged, without fields that no column is declared for.
+REST_SNAPSHOT_SQL = ("SELECT " + ", ".join(ledger.REGISTER_FIELDS)
+                     + ", CAST(NULL AS VARCHAR) AS undeclared FROM condo_register")
+
+DIM_CONDOMINIUM_SQL = r"""
 SELECT CAST(id_condominio_cond AS INTEGER) AS id_condominio,
        CAST(id_planoconta_plc AS INTEGER) AS id_planoconta, st_nome_cond AS nome_condominio,
        st_fantasia_cond AS fantasia_condominio,
-       CAST(nullif(replace(st_cep_cond, '-', ''), '') AS INTEGER) AS cep_condominio,
-       CAST(nullif(replace(replace(replace(st_cpf_cond, '-', ''), '/', ''), '.', ''), '') AS BIGINT)
+       CAST(nullif(regexp_replace(st_cep_cond, '\D', '', 'g'), '') AS INTEGER) AS cep_condominio,
+       CAST(nullif(regexp_replace(st_cpf_cond, '\D', '', 'g'), '') AS BIGINT)
          AS cpf_cnpj_condominio,
        st_endereco_cond AS endereco_condominio, st_complemento_cond AS complemento_condominio,
        st_bairro_cond AS bairro_condominio, st_cidade_cond AS cidade_condominio,
@@ -241,7 +275,7 @@ FROM lines
 
 
 def _level(i: int) -> str:
-    return f"CAST(nullif(split_part(conta, '.', {i}), '') AS INTEGER)"
+    return f"CAST(nullif(string_split(conta, '.')[{i}], '') AS INTEGER)"
 
 
 DIM_EXPENSE_ACCOUNT_SQL = _LINES + f"""

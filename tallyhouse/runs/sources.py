@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import new_workspace
 from tallyhouse.sources.jdbc import FolderReader, partitioned_snapshot, row_counts, snapshot
-from tallyhouse.sources.tables import ALL_TABLES
+
+# The tables that the jobs copy regularly.
+COUNTED_TABLES = ("condo_register", "ledger_responses", "firm_clients", "client_attributes",
+                  "client_services", "client_departments", "payroll_company", "company_segment",
+                  "payroll_period", "employee_calc", "contractor_payment", "contract_responses")
 
 # The register's distinct condominium ids as one sorted array; empty register -> empty array.
 REGISTER_IDS_QUERY = """
@@ -42,9 +46,9 @@ def jdbc_query_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row count of every source table and whether it is copied whole or in pages."""
+    """Row count of every regularly copied table and whether it is copied whole or in pages."""
     reader = FolderReader(spark, source_dir)
-    return row_counts({name: reader for name in ALL_TABLES})
+    return row_counts({name: reader for name in COUNTED_TABLES})
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -59,4 +63,4 @@ FROM condo_register
 TABLE_ROW_COUNT_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) >= 300000 AS paged, "
     f"CASE WHEN count(*) >= 300000 THEN CAST(ceil(count(*) / 50000.0) AS INTEGER) ELSE 1 END "
-    f"AS pages FROM {name}" for name in ALL_TABLES)
+    f"AS pages FROM {name}" for name in COUNTED_TABLES)

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast choice below a measured
 # size, skew-join splitting, coalescing shuffle partitions to about 128 MB each), UTC session
-# clock, strict ANSI casts, and Arrow for pandas exchange.
+# clock, strict ANSI casts, Arrow for pandas exchange, and checkpoints that go when no DataFrame
+# needs them any more.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -20,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

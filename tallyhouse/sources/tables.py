@@ -14,7 +14,7 @@ CLIENT_TABLES = ("firm_clients", "client_attributes", "client_services", "client
 PAYROLL_TABLES = ("payroll_company", "company_segment", "payroll_period", "employee_calc",
                   "contractor_payment")
 WORKFORCE_TABLES = ("establishment", "employee_transfer", "payroll_user")
-CONTRACT_TABLES = ("contract_responses",)
+CONTRACT_TABLES = ("contract_responses", "upsert_responses")
 ALL_TABLES = (LEDGER_TABLES + CLIENT_TABLES + PAYROLL_TABLES + WORKFORCE_TABLES
               + CONTRACT_TABLES)
 

@@ -13,10 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.codes import account_levels, document_number
 from tallyhouse.functions.dates import fetch_window_start, rolling_window_start
 from tallyhouse.plans import ledger
-from tallyhouse.sources.rest import ReplayTransport, request_slices
-
-REPLY_SCHEMA = ("id_condominio long, dia date, run_date date, request_url string, "
-                "fetched_at timestamp_ntz, status_code int, body string")
+from tallyhouse.sources.rest import ReplayTransport, request_slices, url_api
 
 
 def test_account_levels_and_expense_filter(spark):
@@ -93,20 +90,24 @@ def _replies_for(grid_rows, failing=()):
     return ReplayTransport(replay)
 
 
+def _run(spark, ids, reports, root, run_date, **options):
+    """A ledger run whose register lists ``ids`` and whose reports come from a transport."""
+    body = json.dumps([{"id_condominio_cond": str(i)} for i in ids])
+    register = ReplayTransport({("GET", ledger.DEFAULT_REGISTER_URL): (200, body)})
+    return ledger.run_ledger(spark, url_api(register, ["run_date", "page"]),
+                             url_api(reports, ledger.REQUEST_KEYS, partitions=2, calls_per_task=3),
+                             root, run_date, 0, **options)
+
+
 def test_resumed_fetch_equals_a_clean_run(spark, tmp_path):
     run_date = dt.date(2024, 2, 4)
-    register = _register(spark, [1, 2, 3])
-    grid = ledger.request_grid(register, run_date, 0).collect()
-    empty = spark.createDataFrame([], REPLY_SCHEMA)
-
+    grid = ledger.request_grid(_register(spark, [1, 2, 3]), run_date, 0).collect()
     resumed_root = str(tmp_path / "resumed")
-    ledger.run_ledger(spark, register, empty, resumed_root, run_date, 0,
-                      transport=_replies_for(grid, failing=(2,)))
-    resumed = ledger.run_ledger(spark, register, empty, resumed_root, run_date, 0,
-                                transport=_replies_for(grid))
-    clean = ledger.run_ledger(spark, register, empty, str(tmp_path / "clean"), run_date, 0,
-                              transport=_replies_for(grid), fetch_partitions=2,
-                              calls_per_task=3)
+    _run(spark, [1, 2, 3], _replies_for(grid, failing=(2,)), resumed_root, run_date, rounds=1)
+    failed = spark.read.parquet(f"{resumed_root}/staging/failed_requests")
+    assert {(r.id_condominio, r.status_code) for r in failed.collect()} == {(2, 500)}
+    resumed = _run(spark, [1, 2, 3], _replies_for(grid), resumed_root, run_date)
+    clean = _run(spark, [1, 2, 3], _replies_for(grid), str(tmp_path / "clean"), run_date)
 
     def rows(df):
         return sorted((r["id_condominio"], r["data"], str(r["valor"])) for r in df.collect())
@@ -157,7 +158,15 @@ def test_register_staged_from_reply_pages(spark, tmp_path):
                          "fl_ativo_cond": "1"}])
     replies = spark.createDataFrame([(page1,), (page2,), ("[]",)], "body string")
     staged = ledger.stage_register(spark, replies, str(tmp_path / "st_condominio"))
-    assert staged.columns == list(ledger.REGISTER_FIELDS)
+    assert staged.columns == [*ledger.REGISTER_FIELDS, "undeclared"]
+    extra = {r[0] for r in staged.select(F.to_json("undeclared")).collect()}
+    assert extra == {None, '{"extra":1}'}
+    keys = {r.key: (r.types, r.entries, r.declared) for r in ledger.register_keys(replies).collect()}
+    assert keys["extra"] == ("BIGINT", 1, False) and keys["fl_ativo_cond"] == ("STRING", 1, True)
+    cut_off = spark.createDataFrame([('[{"id_condominio_cond": "9"',)], "body string")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        ledger.stage_register(spark, cut_off, str(tmp_path / "st_condominio"))
+    assert staged.count() == 3
     got = sorted((r["id_condominio_cond"], r["st_nome_cond"], r["st_cep_cond"])
                  for r in staged.collect())
     assert got == [("7", "Ed. Sol ", None), ("7", "Ed. Sol ", None), ("8", None, "01310-100")]
@@ -179,17 +188,48 @@ class CrashesOn:
 
 def test_a_stopped_fetch_keeps_the_parts_it_finished(spark, tmp_path):
     run_date = dt.date(2024, 2, 4)
-    register = _register(spark, [1, 2, 3])
-    grid = ledger.request_grid(register, run_date, 0)
+    grid = ledger.request_grid(_register(spark, [1, 2, 3]), run_date, 0)
     parts = [part.collect() for part in request_slices(grid, ledger.REQUEST_KEYS, 8)]
     last = [part for part in parts if part][-1]
     replies = _replies_for(grid.collect())
-    empty = spark.createDataFrame([], REPLY_SCHEMA)
     root = str(tmp_path / "run")
     with pytest.raises(Exception, match="Python worker exited unexpectedly"):
-        ledger.run_ledger(spark, register, empty, root, run_date, 0,
-                          transport=CrashesOn(last[0]["request_url"], replies))
+        _run(spark, [1, 2, 3], CrashesOn(last[0]["request_url"], replies), root, run_date)
     store = f"{root}/staging/ledger_replies"
     assert spark.read.parquet(store).count() == 12 - len(last) > 0
-    ledger.run_ledger(spark, register, empty, root, run_date, 0, transport=replies)
+    _run(spark, [1, 2, 3], replies, root, run_date)
     assert spark.read.parquet(store).count() == 12
+
+
+def test_requests_that_may_still_succeed_are_repeated(spark, tmp_path):
+    run_date, days = dt.date(2024, 2, 4), [dt.date(2024, 2, day) for day in range(1, 5)]
+    # Replies of each condominium, in order; made up for the test. Its last one then repeats.
+    answers = {1: [500, None, 200], 2: [429, 404], 3: [200]}
+    body = json.dumps([{"itens": [[_line("2.01")]]}])
+    stored = [(i, day, run_date, "", dt.datetime(2024, 2, 4, 2, n), status, body)
+              for i, statuses in answers.items() for day in days for n, status in enumerate(statuses)]
+    replies = spark.createDataFrame(stored + stored[:5], ledger.REPLY_SCHEMA)
+    register = url_api(ReplayTransport({("GET", ledger.DEFAULT_REGISTER_URL): (
+        200, json.dumps([{"id_condominio_cond": i} for i in (1, 2, 3, 4)]))}), ["run_date", "page"])
+    root = str(tmp_path / "run")
+    rows = ledger.run_ledger(spark, register, ledger.recorded_report_api(replies, run_date), root,
+                             run_date, 0, fetch_slices=2)
+    # Look-back of 0 months: the fact's window is the run date alone.
+    assert sorted(r.id_condominio for r in rows.collect()) == [1, 3]
+    kept = spark.read.parquet(f"{root}/staging/ledger_replies").groupBy("id_condominio").count()
+    # Refused requests end; those without any reply are repeated to the last round.
+    assert dict(map(tuple, kept.collect())) == {1: 12, 2: 8, 3: 4, 4: 16}
+    failed = spark.read.parquet(f"{root}/staging/failed_requests").groupBy("id_condominio").count()
+    assert dict(map(tuple, failed.collect())) == {2: 4, 4: 4}
+
+
+def test_an_incomplete_register_keeps_the_old_dimension(spark, tmp_path):
+    run_date, root = dt.date(2024, 2, 4), str(tmp_path / "run")
+    grid = ledger.request_grid(_register(spark, [1]), run_date, 0).collect()
+    _run(spark, [1], _replies_for(grid), root, run_date)
+    broken = url_api(ReplayTransport({}), ["run_date", "page"])
+    with pytest.raises(ValueError, match="incomplete"):
+        ledger.run_ledger(spark, broken, url_api(_replies_for(grid), ledger.REQUEST_KEYS), root,
+                          run_date + dt.timedelta(days=7), 0, rounds=2)
+    dim = spark.read.parquet(f"{root}/dimensions/dim_condominio")
+    assert [r.id_condominio for r in dim.collect()] == [1]

@@ -150,3 +150,30 @@ def test_failed_replacement_keeps_the_old_rows(spark, tmp_path):
         loads.replace_table(spark.range(2).select(F.raise_error(F.lit("made to fail")).cast("long")
                                             .alias("id")), table.path)
     assert sorted(r.id for r in table.read(spark).collect()) == [0, 1, 2]
+
+
+def test_each_row_of_a_replacement_is_written_once(spark, tmp_path):
+    path, written = str(tmp_path / "once"), spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        written.add(1)
+        return value
+
+    for _ in range(2):
+        loads.replace_table(spark.range(20).select(counted("id").alias("id")), path)
+    assert written.value == 40 and spark.read.parquet(path).count() == 20
+    # A table can be replaced by rows computed from itself.
+    loads.replace_table(spark.read.parquet(path).filter("id < 5"), path)
+    assert _rows(spark.read.parquet(path), "id") == [(i,) for i in range(5)]
+    assert [p.name for p in tmp_path.iterdir()] == ["once"]
+
+
+def test_replacing_a_partitioned_table_drops_partitions_without_rows(spark, tmp_path):
+    path = str(tmp_path / "parts")
+    for first in (0, 3):
+        rows = spark.range(first, 6).withColumn("part", (F.col("id") / 2).cast("int"))
+        loads.replace_table(rows, path, ["part"])
+    assert _rows(spark.read.parquet(path), "id", "part") == [(3, 1), (4, 2), (5, 2)]
+    loads.replace_table(spark.range(0).withColumn("part", F.lit(1)), path, ["part"])
+    assert Table(path, T.StructType([T.StructField("id", T.LongType())])).read(spark).count() == 0

@@ -45,6 +45,8 @@ PAIRS = {
     "classify_outcomes": (contracts.classify_outcomes, contracts.CLASSIFY_OUTCOMES_SQL),
     "contract_reconciliation": (contracts.contract_reconciliation,
                                 contracts.CONTRACT_RECONCILIATION_SQL),
+    "rest_upsert": (contracts.rest_upsert, contracts.REST_UPSERT_SQL),
+    "rest_snapshot": (ledger.rest_snapshot, ledger.REST_SNAPSHOT_SQL),
     "outcome_reports": (contracts.outcome_reports, contracts.OUTCOME_REPORTS_SQL),
     "run_summary": (contracts.run_summary, contracts.RUN_SUMMARY_SQL),
     "clients_load": (clients.clients_load, clients.CLIENTS_LOAD_SQL),
@@ -89,3 +91,11 @@ def test_matches_reference_sql(spark, sf01, name):
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     run, sql = PAIRS[name]
     assert_same(run(spark, odd), odd, sql)
+
+
+def test_twelve_tables_are_counted(spark, sf01):
+    counted = {r.table_name for r in sources.table_row_count(spark, sf01).collect()}
+    assert counted == {
+        "condo_register", "ledger_responses", "firm_clients", "client_attributes", "client_services",
+        "client_departments", "payroll_company", "company_segment", "payroll_period",
+        "employee_calc", "contractor_payment", "contract_responses"}

@@ -41,6 +41,7 @@ FACT = [
     ("firm_a", "G", "tax-g", "C7", 3),          # listing body does not parse
     ("firm_a", "H", "tax-h", "C8", 4),          # no listing stored at all
     ("firm_a", "I", "tax-a", "C9", 4),          # same tax id as A, number not listed
+    ("firm_a", "J", "tax-j", "C10", 4),         # the listing ended in a transport error
 ]
 
 REPLIES = [
@@ -62,6 +63,7 @@ REPLIES = [
     ("firm_a", reconcile.LIST_CALL, "tax-f", 200, _listing((60, "C6")), T0),
     ("firm_a", reconcile.DETAIL_CALL, "60", 200, _detail("C6", [5, 6]), T0),
     ("firm_a", reconcile.LIST_CALL, "tax-g", 200, '{"contratoCadastro": [', T0),
+    ("firm_a", reconcile.LIST_CALL, "tax-j", None, None, T0),
 ]
 
 REPLY_SCHEMA = ("tenant string, call string, request_key string, status_code int, body string, "
@@ -84,7 +86,7 @@ def test_every_status(spark, inputs):
     assert main == {"A": ("updated", 10), "B": ("updated", 20), "C": ("list_failed", None),
                     "D": ("updated", 40), "E": ("contract_not_found", None),
                     "F": ("item_not_found", 60), "G": ("error", None), "H": ("error", None),
-                    "I": ("contract_not_found", None)}
+                    "I": ("contract_not_found", None), "J": ("list_failed", None)}
     failed = [(r["cliente"], r["contrato"], r["n_cod_ctr"], r["folhas"], r["detalhe"])
               for r in out if r["status"] == "detail_failed"]
     assert failed == [("D", "X", 41, None, "detalhe indisponivel")]
@@ -140,7 +142,7 @@ def test_reports_and_summary(spark, inputs):
     assert by_client["C7"] == [("failed", reconcile.STAGE_ERROR, None)]
     summary = reconcile.run_summary(fact, reconcile.outcome_reports(outcomes), ["firm_a"]).collect()
     assert [(r["tenant"], r["fact_rows"], r["updated"], r["failed"]) for r in summary] == [
-        ("firm_a", 9, 3, 7)]
+        ("firm_a", 10, 3, 8)]
 
 
 def test_a_tenant_without_fact_rows_fails(spark, inputs):
@@ -157,9 +159,9 @@ def test_sent_payloads_are_not_sent_again(spark, inputs, tmp_path):
     patched = reconcile.patch_contract(spark, fact, replies, CODES)
     outbox = reconcile.outbox_rows(patched)
     url = "https://billing.api.invalid/contratos"
-    ok = ReplayTransport({("POST", url): (200, '{"cCodStatus": "0"}')})
-    first = reconcile.send_outbox(spark, outbox, f"{root}/receipts", ok, url)
-    again = reconcile.send_outbox(spark, outbox, f"{root}/receipts", ok, url)
+    ok = reconcile.upsert_api(ReplayTransport({("POST", url): (200, '{"cCodStatus": "0"}')}), url)
+    first = reconcile.send_outbox(spark, outbox, f"{root}/receipts", ok)
+    again = reconcile.send_outbox(spark, outbox, f"{root}/receipts", ok)
     assert first.count() == 3 and again.count() == 3
     assert "payload" not in first.columns
 
@@ -186,10 +188,10 @@ def test_lookups_are_made_once_and_reports_of_other_tenants_and_months_stay(spar
     got = reconcile.reconcile_and_report(spark, fact, api, root, MONTH, CODES)
     want = reconcile.classify_outcomes(spark, fact, replies, CODES)
     assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
-    assert sent == [1, 8, 7]
-    # A second run only repeats the request that never got a reply.
+    assert sent == [1, 9, 7]
+    # A second run only repeats the requests that never got a status.
     reconcile.reconcile_and_report(spark, fact, api, root, MONTH, CODES)
-    assert sent[3:] == [0, 1, 0]
+    assert sent[3:] == [0, 2, 0]
     other = fact.withColumn("tenant", F.lit("firm_b"))
     for month in (MONTH, dt.date(2024, 3, 1)):
         reconcile.reconcile_and_report(spark, other, api, root, month, {"firm_b": "SRV-FOLHA-B"})
@@ -225,8 +227,36 @@ def test_a_contract_is_sent_again_when_its_quantity_returns_to_an_earlier_value(
         patched = spark.createDataFrame(rows, "tenant string, cliente string, cnpj_cpf string, "
                                               "contrato string, n_cod_ctr long, payload string")
         return reconcile.send_outbox(spark, reconcile.outbox_rows(patched), str(tmp_path / "r"),
-                                     AcceptsEverything(), "http://unused").count()
+                                     reconcile.upsert_api(AcceptsEverything(), "http://unused")).count()
 
     assert [send(5), send(6), send(5), send(5)] == [1, 2, 3, 3]
     # Two rows for one contract: the last client's quantity is sent, once.
     assert [send(5, 8), send(5, 8)] == [4, 4]
+
+
+def test_contracts_are_sent_until_accepted(spark, inputs, tmp_path):
+    fact, replies = inputs
+    # Replies to the upserts below are made up for the test.
+    answers = {10: [500, None, 200], 20: [429, 400], 40: [503]}
+    upserts = spark.createDataFrame(
+        [("firm_a", str(code), n + 1, status, f"reply {n + 1}")
+         for code, statuses in answers.items() for n, status in enumerate(statuses)] * 2,
+        "tenant string, request_key string, attempt int, status_code int, body string")
+    api, root = reconcile.recorded_upsert_api(upserts), str(tmp_path / "run")
+
+    def run():
+        reconcile.reconcile_and_report(spark, fact, reconcile.recorded_contract_api(replies), root,
+                                       MONTH, CODES, upserts=api)
+        receipts = spark.read.parquet(f"{root}/receipts").collect()
+        unsent = spark.read.parquet(f"{root}/2024-02/unsent").collect()
+        return ({code: [r.status_code for r in sorted(receipts, key=lambda r: r.attempt)
+                        if r.n_cod_ctr == code] for code in answers},
+                {r.n_cod_ctr: r.attempts for r in unsent})
+
+    # A refusal ends the attempts; 40 fails in a way that may pass, up to the last round.
+    assert run() == ({10: [500, None, 200], 20: [429, 400], 40: [503, None, None, None]},
+                     {20: 2, 40: 4})
+    api = reconcile.upsert_api(AcceptsEverything(), "http://unused")
+    sent, unsent = run()
+    assert (sent[10], sent[20][2:], sent[40][4:], unsent) == ([500, None, 200], [200], [200], {})
+    assert run() == (sent, {})
