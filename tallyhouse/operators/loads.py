@@ -20,6 +20,7 @@ which cuts the lineage so the overwrite never reads the files it is replacing.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 import uuid
 from collections.abc import Iterable, Sequence
@@ -32,16 +33,25 @@ from pyspark.sql import types as T
 
 from tallyhouse.session import shared_root
 
+# Readers skip files whose names begin with an underscore.
+BUCKET_MARK = "_buckets-"
 _SAFE_VALUE = re.compile(r"^[A-Za-z0-9_.\-]+$")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table: its folder, declared schema and partition columns."""
+    """A Parquet table: its folder, declared schema and partition columns.
+
+    A table that is joined by one key again and again can keep its rows in ``buckets`` by the hash of
+    ``bucket_by``: such joins then read it without a shuffle. Choose as many buckets as it takes
+    for one to fit a task. The number is kept with the table and holds from its first load on.
+    """
 
     path: str
     schema: T.StructType
     partition_by: tuple[str, ...] = field(default=())
+    bucket_by: tuple[str, ...] = field(default=())
+    buckets: int = 16
 
     @property
     def columns(self) -> list[str]:
@@ -55,6 +65,8 @@ class Table:
         """The table's rows with the declared schema; an absent table reads as empty."""
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
+        if self.bucket_by:
+            return spark.table(self.bucketed_name(spark))
         try:
             df = spark.read.schema(self.schema).parquet(self.path)
         except AnalysisException as exc:
@@ -63,6 +75,30 @@ class Table:
             return spark.createDataFrame([], self.schema)
         return df.select(*self.columns)
 
+    def bucketed_name(self, spark: SparkSession) -> str:
+        """The name under which the session's catalog knows the bucketed folder. Spark keeps a
+        table's buckets in its catalog, so every session has to be told of them."""
+        name = f"bucketed_{hashlib.sha256(self.path.encode()).hexdigest()[:24]}"
+        if not spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+            keys = ", ".join(f"`{c}`" for c in self.bucket_by)
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({keys}) "
+                      f"INTO {self.stored_buckets(spark)} BUCKETS LOCATION '{self.path}'")
+        spark.catalog.refreshTable(name)
+        return name
+
+    def stored_buckets(self, spark: SparkSession) -> int:
+        """The number of buckets of the folder, told by an empty file's name. A new folder gets the
+        declared number."""
+        fs, folder = _located(spark, self.path)
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        found = [int(n.removeprefix(BUCKET_MARK)) for n in names if n.startswith(BUCKET_MARK)]
+        if names and not found:
+            raise ValueError(f"{self.path} has rows that are not in buckets")
+        if not found:
+            fs.createNewFile(_located(spark, f"{self.path}/{BUCKET_MARK}{self.buckets}")[1])
+        return found[0] if found else self.buckets
+
     def partition_path(self, values: dict) -> str:
         parts = []
         for name in self.partition_by:
@@ -153,6 +189,10 @@ def _overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> No
 
 def append_table(df: DataFrame, table: Table) -> None:
     """Append a batch, matching its columns to the table's by name."""
+    if table.bucket_by:
+        name = table.bucketed_name(df.sparkSession)
+        conform(df, table.schema).write.insertInto(name)
+        return
     writer = conform(df, table.schema).write.mode("append")
     if table.partition_by:
         writer = writer.partitionBy(*table.partition_by)
@@ -274,9 +314,17 @@ def insert_if_absent(snapshot: DataFrame, table: Table, keys: Sequence[str]) ->
     version.
 
     Keys compare with plain equality, so a row with a NULL key part never matches and goes in on
-    every run; repeated rows inside one snapshot all go in. Nothing is updated or deleted.
+    every run; repeated rows inside one snapshot all go in. Nothing is updated or deleted. If the
+    table is in buckets by these keys, only the snapshot is shuffled, not the table's history.
     """
-    spark = snapshot.sparkSession
-    current = table.read(spark).select(*keys)
-    new_rows = conform(snapshot, table.schema).join(current, list(keys), "left_anti")
-    append_table(new_rows, table)
+    append_table(absent_rows(snapshot, table, keys), table)
+
+
+def absent_rows(snapshot: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
+    """The rows of a snapshot whose key is not in the table."""
+    spark, rows = snapshot.sparkSession, conform(snapshot, table.schema)
+    if table.bucket_by:
+        # Dealt like the table's buckets, so that each task adds one file to one bucket.
+        table.bucketed_name(spark)
+        rows = rows.repartition(table.stored_buckets(spark), *table.bucket_by)
+    return rows.join(table.read(spark).select(*keys), list(keys), "left_anti")

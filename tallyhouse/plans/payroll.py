@@ -99,6 +99,9 @@ EMPLOYEE_CALC_LAYOUT = layout_of(
      "datasindcontrib6", "idfpc", "indmv", "dataescalavaletransp", "geroutransacaoesocial1200",
      "geraresocial", "geroutransacaoesocial1210", "seqfuncsalario", STAMP_COLUMN])
 EMPLOYEE_CALC_KEY = ("codigoempresa", "codigopercalculo", "codigofunccontr")
+# Dimensions that only grow, with the key of which the first version is kept.
+ACCUMULATING_KEYS = {"dim_payroll_period": PERIOD_KEY,
+                     "dim_employee_calculation": EMPLOYEE_CALC_KEY}
 
 FACT_SCHEMA = T.StructType([
     T.StructField("empresa", T.StringType()), T.StructField("data_processamento", T.DateType()),
@@ -159,10 +162,12 @@ def dim_employee_calculation(stamped: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- warehouse layout
 
 class PayrollWarehouse:
-    """Folders of the payroll job's staging copies, dimensions and billing fact."""
+    """Folders of the payroll job's staging copies, dimensions and billing fact. ``buckets`` is the
+    number of parts in which new accumulating dimensions are kept."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, buckets: int = 16):
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def staging(self, name: str) -> str:
         return f"{self.root}/staging/{name}"
@@ -174,18 +179,14 @@ class PayrollWarehouse:
     def fact(self) -> Table:
         return Table(f"{self.root}/facts/billing", FACT_SCHEMA, FACT_PARTITIONS)
 
-    def read_dimension(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.dimension(name))
-
-
-def accumulating_table(path: str, schema: T.StructType) -> Table:
-    return Table(path, schema)
+    def accumulating(self, name: str, schema: T.StructType) -> Table:
+        """A dimension that only grows, in buckets by its key."""
+        return Table(self.dimension(name), schema, bucket_by=ACCUMULATING_KEYS[name],
+                     buckets=self.buckets)
 
-
-def load_accumulating(spark: SparkSession, snapshot: DataFrame, path: str,
-                      keys: Sequence[str]) -> None:
-    """Append unseen keys of ``snapshot`` to the accumulating dimension at ``path``."""
-    insert_if_absent(snapshot, Table(path, snapshot.schema), keys)
+    def read_dimension(self, spark: SparkSession, name: str) -> DataFrame:
+        rows = spark.read.parquet(self.dimension(name))
+        return self.accumulating(name, rows.schema).read(spark) if name in ACCUMULATING_KEYS else rows
 
 
 # Source table -> (reloaded dimension, build).
@@ -215,13 +216,13 @@ def load_payroll_dimensions(spark: SparkSession, sources: Mapping[str, DataFrame
         if name in sources:
             dim = build(spark.read.parquet(warehouse.staging(name)))
             reload_dimension(dim, warehouse.dimension(dim_name))
-    if "payroll_period" in sources:
-        snap = dim_payroll_period(spark.read.parquet(warehouse.staging("payroll_period")))
-        load_accumulating(spark, snap, warehouse.dimension("dim_payroll_period"), PERIOD_KEY)
-    if "employee_calc" in sources:
-        snap = dim_employee_calculation(spark.read.parquet(warehouse.staging("employee_calc")))
-        load_accumulating(spark, snap, warehouse.dimension("dim_employee_calculation"),
-                          EMPLOYEE_CALC_KEY)
+    for name, dim_name, build in (
+            ("payroll_period", "dim_payroll_period", dim_payroll_period),
+            ("employee_calc", "dim_employee_calculation", dim_employee_calculation)):
+        if name in sources:
+            snapshot = build(spark.read.parquet(warehouse.staging(name)))
+            insert_if_absent(snapshot, warehouse.accumulating(dim_name, snapshot.schema),
+                             ACCUMULATING_KEYS[dim_name])
 
 
 def billing_from_dimensions(spark: SparkSession, warehouse: PayrollWarehouse,

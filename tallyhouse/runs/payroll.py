@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import previous_month_of
-from tallyhouse.operators.loads import (Table, insert_if_absent, reload_dimension,
-                                        replace_table)
+from tallyhouse.operators.loads import insert_if_absent, reload_dimension, replace_table
 from tallyhouse.plans import billing, payroll, workforce
 from tallyhouse.session import new_workspace
 from tallyhouse.sources.tables import PAYROLL_TABLES, SourceFolder
@@ -115,10 +114,11 @@ def payroll_load(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_D
     src = SourceFolder(spark, source_dir)
     sources = {name: src[name] for name in PAYROLL_TABLES}
     api = reconcile.recorded_contract_api(src["contract_responses"])
+    upserts = reconcile.recorded_upsert_api(src["upsert_responses"])
 
     def reconcile_month(fact: DataFrame, root: str) -> None:
         reconcile.reconcile_and_report(spark, fact, api, f"{root}/reconciliation",
-                                       previous_month_of(run_date))
+                                       previous_month_of(run_date), upserts=upserts)
 
     return payroll.run_payroll(spark, sources, new_workspace(spark, "payroll"), run_date,
                                processing_date, reconcile=reconcile_month)
@@ -200,25 +200,26 @@ def unbilled_payroll(spark: SparkSession, source_dir: str,
                                       s["payment"], previous_month_of(run_date))
 
 
-def _accumulated_twice(spark: SparkSession, source_dir: str, table: str, build, keys) -> DataFrame:
-    root = new_workspace(spark, "accumulating")
+def _accumulated_twice(spark: SparkSession, source_dir: str, table: str, build,
+                       name: str) -> DataFrame:
+    warehouse = payroll.PayrollWarehouse(new_workspace(spark, "accumulating"))
     snapshot = build(payroll.stamped_snapshot(SourceFolder(spark, source_dir)[table], RUN_DATE))
-    target = Table(f"{root}/dimensions/{table}", snapshot.schema)
+    target = warehouse.accumulating(name, snapshot.schema)
     for _ in range(2):
-        insert_if_absent(snapshot, target, keys)
+        insert_if_absent(snapshot, target, payroll.ACCUMULATING_KEYS[name])
     return target.read(spark)
 
 
 def dim_payroll_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Period dimension after loading the same snapshot twice into an empty table."""
     return _accumulated_twice(spark, source_dir, "payroll_period", payroll.dim_payroll_period,
-                              payroll.PERIOD_KEY)
+                              "dim_payroll_period")
 
 
 def dim_employee_calculation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employee-calculation dimension after loading the same snapshot twice."""
     return _accumulated_twice(spark, source_dir, "employee_calc",
-                              payroll.dim_employee_calculation, payroll.EMPLOYEE_CALC_KEY)
+                              payroll.dim_employee_calculation, "dim_employee_calculation")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -177,3 +177,42 @@ def test_replacing_a_partitioned_table_drops_partitions_without_rows(spark, tmp_
     assert _rows(spark.read.parquet(path), "id", "part") == [(3, 1), (4, 2), (5, 2)]
     loads.replace_table(spark.range(0).withColumn("part", F.lit(1)), path, ["part"])
     assert Table(path, T.StructType([T.StructField("id", T.LongType())])).read(spark).count() == 0
+
+
+def _sides_of_the_join(spark, rows) -> tuple[str, str]:
+    """The plan's text of the left and the right side of its anti-join."""
+    text = rows._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+    lines = text.splitlines()
+    start = next(n for n, line in enumerate(lines) if "LeftAnti" in line)
+    depth = len(lines[start]) - len(lines[start].lstrip(" :+-"))
+    below = [len(x) - len(x.lstrip(" :+-")) for x in lines]
+    right = next(n for n in range(start + 1, len(lines))
+                 if below[n] == depth + 3 and lines[n][depth] == "+")
+    return "\n".join(lines[start:right]), "\n".join(lines[right:])
+
+
+def test_new_keys_are_found_without_shuffling_a_bucketed_table(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
+    table = Table(str(tmp_path / "dim"), schema, bucket_by=("k",), buckets=4)
+    snapshot = spark.createDataFrame([(i % 50, "old") for i in range(60)] + [(None, "n")], schema)
+    loads.insert_if_absent(snapshot, table, ["k"])
+    later = spark.createDataFrame([(i, "new") for i in range(40, 70)] + [(None, "n")], schema)
+    # The declared number of buckets of an existing table does not matter.
+    again = Table(table.path, schema, bucket_by=("k",), buckets=9)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left, right = _sides_of_the_join(spark, loads.absent_rows(later, again, ["k"]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" in left and "Exchange" not in right and "Bucketed: true" in right
+    loads.insert_if_absent(later, again, ["k"])
+    want = [(i % 50, "old") for i in range(60)] + [(i, "new") for i in range(50, 70)] + [(None, "n")] * 2
+    assert _rows(again.read(spark), "k", "v") == sorted(
+        want, key=lambda row: tuple((v is not None, v) for v in row))
+    # One file for each bucket and load, and other sessions read the same table.
+    assert len(list((tmp_path / "dim").glob("*.parquet"))) <= 8
+    assert again.read(spark.newSession()).count() == len(want)
+    with pytest.raises(ValueError, match="not in buckets"):
+        loads.replace_table(snapshot, str(tmp_path / "plain"))
+        Table(str(tmp_path / "plain"), schema, bucket_by=("k",)).read(spark)
