@@ -113,6 +113,12 @@ def _located(spark: SparkSession, path: str):
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a working folder. Only for folders that the caller made itself in this run."""
+    fs, place = _located(spark, path)
+    fs.delete(place, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder or file exists, asked of the file system that holds it."""
     fs, place = _located(spark, path)
@@ -168,13 +174,21 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if not fs.exists(table):
         _move(fs, made, table)
         return
-    _overwrite(spark.createDataFrame([], df.schema), path, partition_by)
-    for file in fs.listStatus(made):
-        if file.getPath().getName() != "_SUCCESS":
-            _move(fs, file.getPath(), table)
+    replace_with_files(spark, path, [fresh], df.schema, partition_by)
     fs.delete(made, True)
 
 
+def replace_with_files(spark: SparkSession, path: str, folders: Sequence[str],
+                       schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
+    """Empty the table at ``path`` and move in what lies in ``folders``, written with its schema."""
+    _overwrite(spark.createDataFrame([], schema), path, partition_by)
+    fs, table = _located(spark, path)
+    for folder in folders:
+        for file in fs.listStatus(_located(spark, folder)[1]):
+            if file.getPath().getName() != "_SUCCESS":
+                _move(fs, file.getPath(), table)
+
+
 def _move(fs, source, target) -> None:
     if not fs.rename(source, target):
         raise OSError(f"could not move {source} to {target}; the new rows are still there")

@@ -182,7 +182,10 @@ def classify_outcomes(spark: SparkSession, fact: DataFrame, replies: DataFrame,
                       service_codes: Mapping[str, str] = DEFAULT_SERVICE_CODES) -> DataFrame:
     """One outcome per fact row, plus a ``detail_failed`` row per listed contract whose detail
     is missing or not status 200 (for rows that were not ``list_failed`` or ``error``)."""
-    base, details = _reconcile_base(spark, fact, replies, service_codes)
+    return _outcomes(*_reconcile_base(spark, fact, replies, service_codes))
+
+
+def _outcomes(base: DataFrame, details: DataFrame) -> DataFrame:
     main = base.select(
         "tenant", "cliente", "cnpj_cpf", "contrato", "folhas", "status",
         F.col("n_cod_ctr").cast("bigint").alias("n_cod_ctr"),
@@ -218,7 +221,10 @@ def patch_contract(spark: SparkSession, fact: DataFrame, replies: DataFrame,
     """The contract document to send for each ``updated`` fact row: exactly ``cabecalho``,
     ``itensContrato`` and ``infAdic`` of the matched detail; every item loses
     ``itemOutrasInf``; items of the tenant's service get ``quant`` = billed units."""
-    base, _ = _reconcile_base(spark, fact, replies, service_codes)
+    return _patched(_reconcile_base(spark, fact, replies, service_codes)[0])
+
+
+def _patched(base: DataFrame) -> DataFrame:
     doc = F.try_parse_json("matched_body")
     cab = F.try_variant_get(doc, "$.contratoCadastro.cabecalho", "variant")
     inf = F.try_variant_get(doc, "$.contratoCadastro.infAdic", "variant")
@@ -483,8 +489,10 @@ def reconcile_and_report(spark: SparkSession, fact: DataFrame,
         replace_slices(rows, table, [{"tenant": t} for t in service_codes])
         return table.read(spark).filter(F.col("tenant").isin(list(service_codes)))
 
-    outcomes = stored(classify_outcomes(spark, facts, replies, service_codes), "outcomes")
-    outbox = stored(outbox_rows(patch_contract(spark, facts, replies, service_codes)), "outbox")
+    base, details = _reconcile_base(spark, facts, replies, service_codes)
+    base = materialize(base.drop("list_doc"))
+    outcomes = stored(_outcomes(base, details), "outcomes")
+    outbox = stored(outbox_rows(_patched(base)), "outbox")
     if upserts:
         receipts = send_outbox(spark, outbox, f"{out_root}/receipts", upserts)
         stored(unsent_contracts(outbox, receipts), "unsent")

@@ -16,18 +16,24 @@ given, so a company holding a third of all rows is read by many tasks. One more
 the NULL keys. Every row matches exactly one range, so the copy equals a whole-table copy for
 every ``k`` (unordered offset pages would not). All ranges are written by one job, so no page
 can replace what another appended.
+
+Parallel reads of a table in use see it at different moments. After the copy, the rows and the key
+sum of every range are therefore compared with the source, and ranges that changed meanwhile are
+read again.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.loads import replace_table
+from tallyhouse.operators.loads import (path_exists, remove_made, replace_table,
+                                        replace_with_files)
 from tallyhouse.sources.tables import SourceFolder
 
 # Row count from which a table is reported as one to read in pages, and rows per page.
@@ -257,11 +263,65 @@ def _hot_key_predicates(reader, table: str, column: str, value: int, rows: int,
 
 
 def partitioned_snapshot(reader, table: str, column: str, k: int, staging_path: str,
-                         split_column: str | None = None) -> None:
+                         split_column: str | None = None, passes: int = 5) -> None:
     """Copy a table in about ``k`` parallel key ranges of ``column`` balanced by rows, plus a
-    NULL range, in one write. Hot keys are cut further by ``split_column`` when given."""
-    preds = balanced_key_ranges(reader, table, column, k, split_column)
-    replace_table(reader.table_in_ranges(table, preds), staging_path)
+    NULL range. Hot keys are cut further by ``split_column`` when given.
+
+    Ranges whose row count or key sum differs from the source afterwards are read again, up to
+    ``passes`` reads in all; a table that still changes then is an error, and the old copy stays. An
+    update that leaves both figures as they are is not noticed. Exported Parquet files do not
+    change and are read in parallel anyway, so they are copied whole.
+    """
+    if isinstance(reader, FolderReader):
+        snapshot(reader, table, staging_path)
+        return
+    spark = reader.spark
+    ranges = balanced_key_ranges(reader, table, column, k, split_column)
+    work = f"{staging_path.rstrip('/')}.ranges-{uuid.uuid4().hex[:12]}"
+    current, schema = {}, reader.table(table).schema
+    try:
+        changed = list(range(len(ranges)))
+        for number in range(passes):
+            folder = f"{work}/{number}"
+            _copy_ranges(reader, table, {n: ranges[n] for n in changed}, folder)
+            current |= {n: f"{folder}/{RANGE}={n}" for n in changed}
+            copied = _copied_sums(spark, folder, column, schema)
+            source = _source_sums(reader, table, column, {n: ranges[n] for n in changed})
+            changed = [n for n in changed if copied.get(n, (0, 0)) != source.get(n, (0, 0))]
+            if not changed:
+                break
+        else:
+            raise RuntimeError(f"{table} kept changing in {len(changed)} ranges while it was copied")
+        replace_with_files(spark, staging_path,
+                           [path for path in current.values() if path_exists(spark, path)], schema)
+    finally:
+        remove_made(spark, work)
+
+
+# Column that holds a row's range while a table is copied.
+RANGE = "copied_range"
+
+
+def _copy_ranges(reader, table: str, ranges: Mapping[int, str], folder: str) -> None:
+    """Write each range's rows to a folder of its own. A range is read as one partition."""
+    numbers = F.array(*[F.lit(n) for n in ranges])
+    rows = reader.table_in_ranges(table, list(ranges.values()))
+    rows.withColumn(RANGE, numbers[F.spark_partition_id()]).write.partitionBy(RANGE).parquet(folder)
+
+
+def _copied_sums(spark: SparkSession, folder: str, column: str, schema) -> dict[int, tuple]:
+    rows = spark.read.schema(f"`{column}` {schema[column].dataType.simpleString()}, {RANGE} int") \
+        .parquet(folder)
+    sums = rows.groupBy(RANGE).agg(F.count("*"), F.sum(F.col(column).cast("decimal(38,0)")))
+    return {n: (rows, int(total or 0)) for n, rows, total in sums.collect()}
+
+
+def _source_sums(reader, table: str, column: str, ranges: Mapping[int, str]) -> dict[int, tuple]:
+    """Rows and key sum of the ranges as they are in the source now, from one query."""
+    cases = " ".join(f"WHEN {condition} THEN {n}" for n, condition in ranges.items())
+    found = reader.query(f"SELECT place, COUNT(*) AS n, SUM(k) AS total FROM (SELECT CASE {cases} END "
+                         f"AS place, {column} AS k FROM {table}) placed GROUP BY place").collect()
+    return {int(r[0]): (int(r[1]), int(r[2] or 0)) for r in found if r[0] is not None}
 
 
 def snapshot_tables(reader, tables: Sequence[str], staging_root: str,
@@ -276,7 +336,7 @@ def snapshot_tables(reader, tables: Sequence[str], staging_root: str,
     for name in tables:
         target = f"{staging_root.rstrip('/')}/{name.split('.')[-1]}"
         column = (key_columns or {}).get(name)
-        if column and table_bounds(reader, name, column)[1] is not None:
+        if column:
             partitioned_snapshot(reader, name, column, ranges, target,
                                  (split_columns or {}).get(name))
         else:

@@ -107,3 +107,39 @@ def test_database_targets_replace_reload_and_append(spark):
 
     target.append(spark.createDataFrame([("d", 4)], "NOME string, ID int"), "DIM2")
     assert sorted(tuple(r) for r in reader.table("DIM2").collect()) == [(3, "c"), (4, "d")]
+
+
+class Busy(JdbcReader):
+    """A database to which other programs add a row after each of the first ``changes`` copies."""
+
+    changes = 0
+
+    def table_in_ranges(self, name, predicates):
+        self.copied = [*getattr(self, "copied", []), len(predicates)]
+        return super().table_in_ranges(name, predicates)
+
+    def query(self, sql):
+        if "placed" in sql and self.changes:
+            self.changes -= 1
+            self.spark.createDataFrame([(4, 900 + self.changes, "late")],
+                                       "EMPRESA long, CODIGO long, NOME string").write.jdbc(
+                self.url, "FUNC", mode="append", properties=self.properties)
+        return super().query(sql)
+
+
+def test_ranges_that_changed_during_the_copy_are_read_again(spark, tmp_path):
+    url, path = f"jdbc:derby:memory:busy{uuid.uuid4().hex[:8]};create=true", str(tmp_path / "func")
+    reader = Busy(spark, url, {"driver": DRIVER})
+    rows = spark.range(90).select((F.col("id") % 9).alias("EMPRESA"), F.col("id").alias("CODIGO"),
+                                  F.lit("x").alias("NOME"))
+    rows.write.jdbc(url, "FUNC", properties=reader.properties)
+    reader.changes = 2
+    partitioned_snapshot(reader, "FUNC", "EMPRESA", 4, path)
+    assert _sorted(spark.read.parquet(path)) == _sorted(reader.table("FUNC"))
+    assert spark.read.parquet(path).count() == 92
+    assert len(reader.copied) == 3 and reader.copied[1:] == [1, 1] and reader.copied[0] > 3
+    reader.changes = 9
+    with pytest.raises(RuntimeError, match="kept changing"):
+        partitioned_snapshot(reader, "FUNC", "EMPRESA", 4, path, passes=3)
+    assert spark.read.parquet(path).count() == 92
+    assert [p.name for p in tmp_path.iterdir()] == ["func"]
