@@ -110,6 +110,19 @@ def calculated_employees(period: DataFrame, calc: DataFrame,
             .distinct())
 
 
+def employee_sets(period: DataFrame, calc: DataFrame, months: Sequence[dt.date]) -> DataFrame:
+    """The employees calculated per month and company as bitmaps: ``month, codigoempresa, part,
+    members``.
+
+    A part holds 32,768 neighbouring employee codes in 4 KB, so the sets suit codes that count up
+    within a company. Sets merge without counting anybody twice: a month's or a billing group's
+    employees can be counted exactly without the calculations themselves.
+    """
+    members = calculated_employees(period, calc, months).filter(F.col("member").isNotNull())
+    return members.groupBy("month", "codigoempresa", F.bitmap_bucket_number("member").alias("part")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("member")).alias("members"))
+
+
 def contractor_payments(payment: DataFrame, months: Sequence[dt.date],
                         key_separator: str = "") -> DataFrame:
     """Distinct ``(codigoempresa, month, member)``: contractor-payment keys of each month."""
@@ -151,6 +164,27 @@ def unit_counts_by_month(company: DataFrame, segment: DataFrame, period: DataFra
                  F.count_distinct("payment").alias("payments")))
 
 
+def unit_counts_from_sets(company: DataFrame, segment: DataFrame, sets: DataFrame,
+                          payment: DataFrame, months: Sequence[dt.date],
+                          segments: Sequence[int], key_separator: str = "") -> DataFrame:
+    """Like :func:`unit_counts_by_month`, from stored :func:`employee_sets`."""
+    months = sorted(set(months))
+    groups = billing_groups(company, segment, segments)
+    keys = ["month", *GROUP_COLUMNS]
+    none = F.lit(0).cast("bigint")
+    merged = (groups.join(sets.filter(F.col("month").isin([F.lit(m) for m in months])), "codigoempresa")
+              .groupBy(*keys, "part").agg(F.bitmap_or_agg("members").alias("members")))
+    payments = groups.join(contractor_payments(payment, months, key_separator), "codigoempresa") \
+        .groupBy(*keys).agg(F.count_distinct("member").alias("payments"))
+    every_month = groups.select(F.explode(F.array(*[F.lit(m) for m in months])).alias("month"),
+                                *GROUP_COLUMNS)
+    return (merged.select(*keys, F.bitmap_count("members").alias("employees"), none.alias("payments"))
+            .unionByName(payments.select(*keys, none.alias("employees"), "payments"))
+            .unionByName(every_month.select(*keys, none.alias("employees"), none.alias("payments")))
+            .groupBy(*keys).agg(F.sum("employees").alias("employees"),
+                                F.sum("payments").alias("payments")))
+
+
 def billing_unit_counts(company: DataFrame, segment: DataFrame, period: DataFrame,
                         calc: DataFrame, payment: DataFrame, month: dt.date,
                         segments: Sequence[int] | None = None) -> DataFrame:

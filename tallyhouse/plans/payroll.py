@@ -11,7 +11,7 @@ version of a key is kept.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.dates import as_date, previous_month_of
 from tallyhouse.operators.binding import bind_by_position, layout_of
-from tallyhouse.operators.loads import (Table, insert_if_absent, reload_dimension,
-                                        replace_slices, replace_table)
+from tallyhouse.operators.loads import Table, insert_if_absent, reload_dimension, replace_slices
 from tallyhouse.plans import billing
+from tallyhouse.sources.jdbc import snapshot_tables
+from tallyhouse.sources.tables import PAYROLL_TABLES
 
 STAMP_COLUMN = "data_execucao"
 
@@ -109,6 +110,15 @@ FACT_SCHEMA = T.StructType([
     T.StructField("contrato", T.StringType()), T.StructField("cnpj", T.StringType()),
     T.StructField("folhas_apuradas", T.LongType())])
 FACT_PARTITIONS = ("empresa", "data_inicial_folha")
+EMPLOYEE_SET_SCHEMA = T.StructType([
+    T.StructField("codigoempresa", T.LongType()), T.StructField("part", T.LongType()),
+    T.StructField("members", T.BinaryType()), T.StructField("month", T.DateType())])
+# Key of each source table for copies in key ranges, and the column that cuts its hot keys.
+SOURCE_KEYS = {"payroll_company": "codigoempresa", "company_segment": "codigoempresa",
+               "payroll_period": "codigoempresa", "employee_calc": "codigoempresa",
+               "contractor_payment": "codigoempresa", "establishment": "codigoempresa",
+               "employee_transfer": "codigoempresa", "payroll_user": "codigousuario"}
+SOURCE_SPLITS = {"employee_calc": "idfpc", "employee_transfer": "codigofunccontr"}
 
 
 # ---------------------------------------------------------------- snapshots and dimensions
@@ -170,7 +180,7 @@ class PayrollWarehouse:
         self.buckets = buckets
 
     def staging(self, name: str) -> str:
-        return f"{self.root}/staging/{name}"
+        return f"{self.root}/staging/{name}".rstrip("/")
 
     def dimension(self, name: str) -> str:
         return f"{self.root}/dimensions/{name}"
@@ -179,6 +189,11 @@ class PayrollWarehouse:
     def fact(self) -> Table:
         return Table(f"{self.root}/facts/billing", FACT_SCHEMA, FACT_PARTITIONS)
 
+    @property
+    def employee_sets(self) -> Table:
+        """The employees calculated per month and company (:func:`billing.employee_sets`)."""
+        return Table(f"{self.root}/facts/employee_sets", EMPLOYEE_SET_SCHEMA, ("month",))
+
     def accumulating(self, name: str, schema: T.StructType) -> Table:
         """A dimension that only grows, in buckets by its key."""
         return Table(self.dimension(name), schema, bucket_by=ACCUMULATING_KEYS[name],
@@ -200,40 +215,65 @@ RELOADED_DIMENSIONS = {
 }
 
 
-def load_payroll_dimensions(spark: SparkSession, sources: Mapping[str, DataFrame],
+def load_payroll_dimensions(spark: SparkSession, reader, tables: Sequence[str],
                             warehouse: PayrollWarehouse, processing_date: dt.date,
-                            keep_credentials: bool = False) -> None:
-    """Stage every payroll table with the extraction date, then load the dimensions.
+                            keep_credentials: bool = False, ranges: int = 8) -> None:
+    """Stage the listed payroll tables of a source with the extraction date, then load their
+    dimensions. Tables of a database are copied in about ``ranges`` parallel key ranges.
 
     The user dimension's password and authentication columns stay NULL unless
     ``keep_credentials`` is set.
     """
     builders = dict(RELOADED_DIMENSIONS)
     builders["payroll_user"] = ("dim_user", lambda staged: dim_user(staged, keep_credentials))
-    for name, source in sources.items():
-        replace_table(stamped_snapshot(source, processing_date), warehouse.staging(name))
+    snapshot_tables(reader, tables, warehouse.staging(""), SOURCE_KEYS, ranges, SOURCE_SPLITS,
+                    {STAMP_COLUMN: F.lit(as_date(processing_date))})
     for name, (dim_name, build) in builders.items():
-        if name in sources:
+        if name in tables:
             dim = build(spark.read.parquet(warehouse.staging(name)))
             reload_dimension(dim, warehouse.dimension(dim_name))
     for name, dim_name, build in (
             ("payroll_period", "dim_payroll_period", dim_payroll_period),
             ("employee_calc", "dim_employee_calculation", dim_employee_calculation)):
-        if name in sources:
+        if name in tables:
             snapshot = build(spark.read.parquet(warehouse.staging(name)))
             insert_if_absent(snapshot, warehouse.accumulating(dim_name, snapshot.schema),
                              ACCUMULATING_KEYS[dim_name])
 
 
+def changed_months(spark: SparkSession, warehouse: PayrollWarehouse,
+                   processing_date: dt.date) -> list[dt.date]:
+    """Months for which the run of ``processing_date`` added periods or employee calculations.
+    At most as many as the payroll has months."""
+    periods = warehouse.read_dimension(spark, "dim_payroll_period")
+    new = F.col(STAMP_COLUMN) == F.lit(as_date(processing_date))
+    touched = warehouse.read_dimension(spark, "dim_employee_calculation").filter(new) \
+        .select(*PERIOD_KEY).unionByName(periods.filter(new).select(*PERIOD_KEY)).distinct()
+    first = F.col("datainicialfolha")
+    months = periods.join(touched, list(PERIOD_KEY)).filter(first == F.trunc(first, "month"))
+    return sorted(r[0] for r in months.select(first).distinct().collect())
+
+
+def refresh_employee_sets(spark: SparkSession, warehouse: PayrollWarehouse,
+                          months: Sequence[dt.date]) -> None:
+    """Recount the employees of the listed months; the sets of other months stay."""
+    if months:
+        sets = billing.employee_sets(warehouse.read_dimension(spark, "dim_payroll_period"),
+                                     warehouse.read_dimension(spark, "dim_employee_calculation"),
+                                     months)
+        replace_slices(sets, warehouse.employee_sets, [{"month": m} for m in months])
+
+
 def billing_from_dimensions(spark: SparkSession, warehouse: PayrollWarehouse,
                             months: Sequence[dt.date], rules=billing.DEFAULT_RULES,
                             processing_date: dt.date | None = None) -> DataFrame:
+    """The billing fact of the listed months, from the warehouse's dimensions and employee sets."""
     read = warehouse.read_dimension
-    return billing.billing_fact(read(spark, "dim_company"), read(spark, "dim_company_segment"),
-                                read(spark, "dim_payroll_period"),
-                                read(spark, "dim_employee_calculation"),
-                                read(spark, "dim_contractor_payment"), months, rules,
-                                processing_date)
+    counts = billing.unit_counts_from_sets(
+        read(spark, "dim_company"), read(spark, "dim_company_segment"),
+        warehouse.employee_sets.read(spark), read(spark, "dim_contractor_payment"), months,
+        billing.billed_segments(rules))
+    return billing.apply_rules(counts, rules, processing_date)
 
 
 def load_billing(batch: DataFrame, warehouse: PayrollWarehouse, tenants: Sequence[str],
@@ -243,21 +283,23 @@ def load_billing(batch: DataFrame, warehouse: PayrollWarehouse, tenants: Sequenc
     replace_slices(batch, warehouse.fact, slices)
 
 
-def run_payroll(spark: SparkSession, sources: Mapping[str, DataFrame], warehouse_root: str,
-                run_date: dt.date, processing_date: dt.date | None = None,
-                rules=billing.DEFAULT_RULES, reconcile=None) -> DataFrame:
+def run_payroll(spark: SparkSession, reader, warehouse_root: str, run_date: dt.date,
+                processing_date: dt.date | None = None, rules=billing.DEFAULT_RULES,
+                reconcile=None) -> DataFrame:
     """The monthly payroll job.
 
-    Stages and loads every dimension, computes both tenants' billing fact for the month before
-    ``run_date`` and replaces only those (tenant, month) slices. ``reconcile``, when given, is
-    called with the fact rows of the month and the warehouse root (contract reconciliation).
-    Returns the fact rows of the month, read back from the fact table.
+    Stages the payroll tables of a source (:mod:`tallyhouse.sources.jdbc`), loads every dimension,
+    recounts the employees of the months that got new rows, computes both tenants' billing fact for
+    the month before ``run_date`` and replaces only those (tenant, month) slices. ``reconcile``,
+    when given, is called with the fact rows of the month and the warehouse root (contract
+    reconciliation). Returns the fact rows of the month, read back from the fact table.
     """
     run_date = as_date(run_date)
     processing_date = as_date(processing_date) if processing_date else run_date
     month = previous_month_of(run_date)
     warehouse = PayrollWarehouse(warehouse_root)
-    load_payroll_dimensions(spark, sources, warehouse, processing_date)
+    load_payroll_dimensions(spark, reader, PAYROLL_TABLES, warehouse, processing_date)
+    refresh_employee_sets(spark, warehouse, changed_months(spark, warehouse, processing_date))
     batch = billing_from_dimensions(spark, warehouse, [month], rules, processing_date)
     load_billing(batch, warehouse, [r.tenant for r in rules], [month])
     fact = (warehouse.fact.read(spark)

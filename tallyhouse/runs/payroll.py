@@ -11,7 +11,8 @@ from tallyhouse.functions.dates import previous_month_of
 from tallyhouse.operators.loads import insert_if_absent, reload_dimension, replace_table
 from tallyhouse.plans import billing, payroll, workforce
 from tallyhouse.session import new_workspace
-from tallyhouse.sources.tables import PAYROLL_TABLES, SourceFolder
+from tallyhouse.sources.jdbc import FolderReader
+from tallyhouse.sources.tables import SourceFolder
 
 RUN_DATE = dt.date(2024, 3, 18)
 
@@ -112,7 +113,6 @@ def payroll_load(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_D
     from tallyhouse.plans import reconcile
 
     src = SourceFolder(spark, source_dir)
-    sources = {name: src[name] for name in PAYROLL_TABLES}
     api = reconcile.recorded_contract_api(src["contract_responses"])
     upserts = reconcile.recorded_upsert_api(src["upsert_responses"])
 
@@ -120,8 +120,9 @@ def payroll_load(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_D
         reconcile.reconcile_and_report(spark, fact, api, f"{root}/reconciliation",
                                        previous_month_of(run_date), upserts=upserts)
 
-    return payroll.run_payroll(spark, sources, new_workspace(spark, "payroll"), run_date,
-                               processing_date, reconcile=reconcile_month)
+    return payroll.run_payroll(spark, FolderReader(spark, source_dir),
+                               new_workspace(spark, "payroll"), run_date, processing_date,
+                               reconcile=reconcile_month)
 
 
 def stamped_snapshot(spark: SparkSession, source_dir: str,
@@ -180,12 +181,11 @@ def dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def workforce_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the workforce dimensions, then count the employees paid per month and place."""
-    src = SourceFolder(spark, source_dir)
     warehouse = payroll.PayrollWarehouse(new_workspace(spark, "workforce"))
     payroll.load_payroll_dimensions(
-        spark, {name: src[name] for name in ("payroll_period", "employee_calc",
-                                             "employee_transfer", "establishment")},
-        warehouse, RUN_DATE)
+        spark, FolderReader(spark, source_dir),
+        ("payroll_period", "employee_calc", "employee_transfer", "establishment"), warehouse,
+        RUN_DATE)
     return workforce.monthly_headcount(*[
         warehouse.read_dimension(spark, name) for name in (
             "dim_payroll_period", "dim_employee_calculation", "dim_employee_location",

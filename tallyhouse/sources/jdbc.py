@@ -29,7 +29,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.loads import (path_exists, remove_made, replace_table,
@@ -165,9 +165,11 @@ def row_counts(readers: Mapping[str, object], threshold: int = PAGING_THRESHOLD,
         .otherwise(F.lit(1)).cast("int").alias("pages"))
 
 
-def snapshot(reader, table: str, staging_path: str) -> None:
-    """Copy a whole table or view, replacing the previous staging copy's rows and schema."""
-    replace_table(reader.table(table), staging_path)
+def snapshot(reader, table: str, staging_path: str,
+             stamps: Mapping[str, Column] | None = None) -> None:
+    """Copy a whole table or view, replacing the previous staging copy's rows and schema. ``stamps``
+    are added as last columns."""
+    replace_table(reader.table(table).withColumns(dict(stamps or {})), staging_path)
 
 
 # Buckets of the key histogram per requested range; the histogram has at most this many rows
@@ -263,9 +265,11 @@ def _hot_key_predicates(reader, table: str, column: str, value: int, rows: int,
 
 
 def partitioned_snapshot(reader, table: str, column: str, k: int, staging_path: str,
-                         split_column: str | None = None, passes: int = 5) -> None:
+                         split_column: str | None = None, passes: int = 5,
+                         stamps: Mapping[str, Column] | None = None) -> None:
     """Copy a table in about ``k`` parallel key ranges of ``column`` balanced by rows, plus a
-    NULL range. Hot keys are cut further by ``split_column`` when given.
+    NULL range. Hot keys are cut further by ``split_column`` when given. ``stamps`` are added as last
+    columns.
 
     Ranges whose row count or key sum differs from the source afterwards are read again, up to
     ``passes`` reads in all; a table that still changes then is an error, and the old copy stays. An
@@ -273,17 +277,17 @@ def partitioned_snapshot(reader, table: str, column: str, k: int, staging_path:
     change and are read in parallel anyway, so they are copied whole.
     """
     if isinstance(reader, FolderReader):
-        snapshot(reader, table, staging_path)
+        snapshot(reader, table, staging_path, stamps)
         return
-    spark = reader.spark
+    spark, stamps = reader.spark, dict(stamps or {})
     ranges = balanced_key_ranges(reader, table, column, k, split_column)
     work = f"{staging_path.rstrip('/')}.ranges-{uuid.uuid4().hex[:12]}"
-    current, schema = {}, reader.table(table).schema
+    current, schema = {}, reader.table(table).withColumns(stamps).schema
     try:
         changed = list(range(len(ranges)))
         for number in range(passes):
             folder = f"{work}/{number}"
-            _copy_ranges(reader, table, {n: ranges[n] for n in changed}, folder)
+            _copy_ranges(reader, table, {n: ranges[n] for n in changed}, folder, stamps)
             current |= {n: f"{folder}/{RANGE}={n}" for n in changed}
             copied = _copied_sums(spark, folder, column, schema)
             source = _source_sums(reader, table, column, {n: ranges[n] for n in changed})
@@ -302,11 +306,13 @@ def partitioned_snapshot(reader, table: str, column: str, k: int, staging_path:
 RANGE = "copied_range"
 
 
-def _copy_ranges(reader, table: str, ranges: Mapping[int, str], folder: str) -> None:
+def _copy_ranges(reader, table: str, ranges: Mapping[int, str], folder: str,
+                 stamps: dict[str, Column]) -> None:
     """Write each range's rows to a folder of its own. A range is read as one partition."""
     numbers = F.array(*[F.lit(n) for n in ranges])
     rows = reader.table_in_ranges(table, list(ranges.values()))
-    rows.withColumn(RANGE, numbers[F.spark_partition_id()]).write.partitionBy(RANGE).parquet(folder)
+    rows = rows.withColumns({**stamps, RANGE: numbers[F.spark_partition_id()]})
+    rows.write.partitionBy(RANGE).parquet(folder)
 
 
 def _copied_sums(spark: SparkSession, folder: str, column: str, schema) -> dict[int, tuple]:
@@ -326,20 +332,21 @@ def _source_sums(reader, table: str, column: str, ranges: Mapping[int, str]) ->
 
 def snapshot_tables(reader, tables: Sequence[str], staging_root: str,
                     key_columns: Mapping[str, str] | None = None, ranges: int = 8,
-                    split_columns: Mapping[str, str] | None = None) -> dict:
+                    split_columns: Mapping[str, str] | None = None,
+                    stamps: Mapping[str, Column] | None = None) -> dict:
     """Stage each listed table under ``staging_root/<table>``.
 
     A table with a known key column is read in about ``ranges`` balanced key ranges, hot keys being
     cut by the table's split column when given. State as many ranges as the largest table needs
-    for one range to fit a task. Returns the staging path of each table."""
+    for one range to fit a task. ``stamps`` are added to every copy as last columns. Returns the staging path of each table."""
     paths = {}
     for name in tables:
         target = f"{staging_root.rstrip('/')}/{name.split('.')[-1]}"
         column = (key_columns or {}).get(name)
         if column:
             partitioned_snapshot(reader, name, column, ranges, target,
-                                 (split_columns or {}).get(name))
+                                 (split_columns or {}).get(name), stamps=stamps)
         else:
-            snapshot(reader, name, target)
+            snapshot(reader, name, target, stamps)
         paths[name] = target
     return paths
