@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import payment_key
+from tallyhouse.functions.dates import as_date, previous_month_of
 from tallyhouse.functions.text import note_cnpj, note_contract
 
 GROUP_COLUMNS = ("segmento", "cliente", "contrato", "cnpj")
@@ -204,8 +205,7 @@ def unbilled_companies(company: DataFrame, segment: DataFrame, period: DataFrame
     ``open_segments`` are the codes of the company's open memberships; ``billing_ended`` is the
     latest end of its memberships in charged segments. Companies are told apart by code alone.
     """
-    charged = F.col("codigosegmento").isin(
-        sorted({s for r in rules for s in r.segments if s not in getattr(r, "excluded", ())}))
+    charged = F.col("codigosegmento").isin(charged_segments(rules))
     is_open = F.col("datafimsegmento").isNull()
 
     def members(rows: DataFrame, name: str) -> DataFrame:
@@ -229,6 +229,48 @@ def unbilled_companies(company: DataFrame, segment: DataFrame, period: DataFrame
         "billing_ended")
 
 
+def charged_segments(rules: Sequence = DEFAULT_RULES) -> list[int]:
+    """Segments that a rule turns into billed units."""
+    return sorted({s for r in rules for s in r.segments if s not in getattr(r, "excluded", ())})
+
+
+def billing_readiness(company: DataFrame, segment: DataFrame, period: DataFrame, calc: DataFrame,
+                      month: dt.date, rules: Sequence = DEFAULT_RULES) -> DataFrame:
+    """Billed companies that would be charged too little if ``month`` were billed now.
+
+    ``employees`` and ``employees_before`` are the employees that billing counts in the month and in
+    the one before; ``overlooked`` were calculated for the month, but in periods that billing does
+    not look at; ``open_periods`` are the month's periods not yet closed. Listed are companies
+    with open periods or overlooked employees, and those whose employees are all gone.
+    """
+    month, before = as_date(month), previous_month_of(month)
+    start, of_month = F.col("datainicialfolha"), F.trunc("compet", "month") == F.lit(month)
+
+    def known(condition: Column) -> Column:
+        return F.coalesce(condition, F.lit(False))
+
+    periods = period.select(
+        "codigoempresa", "codigopercalculo", known(start == F.lit(month)).alias("now"),
+        known(start == F.lit(before)).alias("earlier"), known(of_month).alias("meant"),
+        (known(of_month) & ~known(F.col("fechado") == 1)).alias("open")).distinct()
+    people = (calc.select("codigoempresa", "codigopercalculo", "codigofunccontr")
+              .join(periods.filter("now OR earlier OR meant"), ["codigoempresa", "codigopercalculo"])
+              .filter("codigofunccontr IS NOT NULL").groupBy("codigoempresa", "codigofunccontr")
+              .agg(*[F.bool_or(c).alias(c) for c in ("now", "earlier", "meant")])
+              .groupBy("codigoempresa").agg(
+                  F.count_if("now").alias("employees"), F.count_if("earlier").alias("employees_before"),
+                  F.count_if(F.expr("meant AND NOT now")).alias("overlooked")))
+    not_closed = periods.filter("open").groupBy("codigoempresa").agg(
+        F.count_distinct("codigopercalculo").alias("open_periods"))
+    billed = segment.filter(F.col("codigosegmento").isin(charged_segments(rules))
+                            & F.col("datafimsegmento").isNull())
+    counts = ["employees", "employees_before", "overlooked", "open_periods"]
+    return (company.join(billed, "codigoempresa", "left_semi").join(people, "codigoempresa", "left")
+            .join(not_closed, "codigoempresa", "left").na.fill(0, counts)
+            .select("codigoempresa", "nomeempresa", *counts)
+            .filter("open_periods > 0 OR overlooked > 0 OR (employees = 0 AND employees_before > 0)"))
+
+
 def _processing_date(month_col: Column, processing_date: dt.date | None) -> Column:
     if processing_date is not None:
         return F.lit(processing_date)

@@ -316,10 +316,7 @@ def fact_after_every_run(responses: DataFrame, months: int) -> DataFrame:
     """
     if months < 0:
         raise ValueError("look-back months must be 0 or more")
-    runs = responses.select("run_date").distinct()
-    owners = (runs.select("run_date", F.explode(calendar_days(
-                F.add_months(F.col("run_date"), -months), F.col("run_date"))).alias("day"))
-              .groupBy("day").agg(F.max("run_date").alias("owner")))
+    owners = _day_owners(responses, months)
     lines = staged_lines(counted_replies(responses))
     dated = lines.filter(F.col("data").isNotNull()
                          & F.col("data").between(F.add_months(F.col("run_date"), -months),
@@ -329,6 +326,70 @@ def fact_after_every_run(responses: DataFrame, months: int) -> DataFrame:
     return fact_rows(kept.select(*dated.columns)).select(*FACT_COLUMNS)
 
 
+def _day_owners(responses: DataFrame, months: int) -> DataFrame:
+    """``day, owner``: the latest run whose window of the fact holds the day."""
+    runs = responses.select("run_date").distinct()
+    return (runs.select("run_date", F.explode(calendar_days(
+                F.add_months(F.col("run_date"), -months), F.col("run_date"))).alias("day"))
+            .groupBy("day").agg(F.max("run_date").alias("owner")))
+
+
+def lost_lines(responses: DataFrame, months: int) -> DataFrame:
+    """Fact rows of the condominium days that the latest run over them left empty because it got no
+    reply, with ``restored_from``.
+
+    They come from the latest earlier run with a successful reply for the day. An empty reply is an
+    answer too: such a day is not lost, and no older reply is used in its place.
+    """
+    if months < 0:
+        raise ValueError("look-back months must be 0 or more")
+    owners = _day_owners(responses, months)
+    answered = responses.filter(F.col("status_code") == 200).select("run_date", *REQUEST_KEYS)
+    run, owner = F.col("run_date"), F.col("owner")
+    sources = (answered.join(owners, answered["dia"] == owners["day"]).groupBy(*REQUEST_KEYS)
+               .agg(F.bool_or(run == owner).alias("kept"), F.max(F.when(run < owner, run)).alias("run_date"))
+               .filter("NOT kept AND run_date IS NOT NULL").drop("kept"))
+    replies = counted_replies(responses).join(sources, ["run_date", *REQUEST_KEYS], "left_semi")
+    rows = fact_rows(staged_lines(replies).filter(F.col("data").isNotNull()))
+    return rows.select(*FACT_COLUMNS, F.col("run_date").alias("restored_from"))
+
+
+def repair_fact(spark: SparkSession, responses: DataFrame, warehouse_root: str,
+                months: int) -> DataFrame:
+    """Add the lost lines to the warehouse's fact and return those added by this or an earlier repair.
+
+    A lost day has no rows in the fact, so days that have some were repaired before and are left
+    alone. All other rows stay as they are."""
+    from tallyhouse.operators.loads import Table, append_table, materialize
+
+    wh, lost = LedgerWarehouse(warehouse_root), lost_lines(responses, months)
+    present = wh.fact.read(spark).select("id_condominio", "data").distinct()
+    missing = materialize(lost.join(present, ["id_condominio", "data"], "left_anti").select(*lost.columns))
+    repairs = Table(wh.path("facts/repaired_lines"), lost.schema)
+    append_table(missing.withColumn(FACT_MONTH, F.trunc(F.col("data").cast("date"), "month")), wh.fact)
+    append_table(missing, repairs)
+    return repairs.read(spark)
+
+
+def expense_benchmark(fact: DataFrame) -> DataFrame:
+    """Each condominium's monthly expense per second-level account beside the median of all
+    condominiums that have that account in that month.
+
+    Deeper accounts count towards their second level; the codes' text is kept (``2.01`` is not
+    ``2.1``)."""
+    parts = F.split("id_conta", r"\.")
+    second = F.get(parts, 1)
+    lines = fact.filter((F.col("conta_nivel_1") == 2) & (second != ""))
+    keys = [F.trunc(F.col("data").cast("date"), "month").alias("month"),
+            F.concat_ws(".", parts[0], second).alias("account")]
+    amounts = lines.groupBy("id_condominio", *keys).agg(
+        F.coalesce(F.sum("valor"), F.lit(0)).cast("decimal(38,10)").alias("amount"))
+    peers = amounts.groupBy("month", "account").agg(
+        F.count("*").alias("peers"), F.median("amount").cast("double").alias("peer_median"))
+    return amounts.join(peers, ["month", "account"]).select(
+        "id_condominio", "month", "account", "amount", "peers", "peer_median")
+
+
 def run_changes(responses: DataFrame) -> DataFrame:
     """Report lines that a run found more or less often than the run before, for the days both
     runs fetched. Lines are told apart by account, description and amount, as exact text."""

@@ -36,6 +36,7 @@ DETAIL_CALL = "ConsultarContrato"
 SERVICE_CALL = "ListarCadastroServico"
 UPSERT_CALL = "UpsertContrato"
 
+CONTRACT_KEYS = ("tenant", "n_cod_ctr")
 # What tells stored replies apart.
 REPLY_KEYS = ("tenant", "call", "request_key")
 REPLY_SCHEMA = "tenant string, call string, request_key string, status_code int, body string, " \
@@ -330,6 +331,43 @@ def value_preview(spark: SparkSession, fact: DataFrame, replies: DataFrame,
                         * F.col("unit_value")))
 
 
+def stale_contracts(spark: SparkSession, fact: DataFrame, replies: DataFrame,
+                    service_codes: Mapping[str, str] = DEFAULT_SERVICE_CODES) -> DataFrame:
+    """Contracts that go on charging the payroll service although no fact row updates them.
+
+    Looks at every contract with a readable reply. ``quantity`` and ``monthly_value`` add up its
+    payroll items; ``tax_ids`` are those under which the API lists it. Only reads stored replies.
+    """
+    base, _ = _reconcile_base(spark, fact, replies, service_codes)
+    updated = base.filter(F.col("status") == "updated").select(*CONTRACT_KEYS)
+    services = service_lookup(spark, replies, service_codes).select("tenant", "n_cod_serv")
+    readable = _ok(F.col("status_code")) & F.col("doc").isNotNull()
+    contracts = stored_replies(replies, DETAIL_CALL).filter(readable).join(services, "tenant").select(
+        "tenant", F.col("request_key").try_cast("bigint").alias("n_cod_ctr"),
+        F.try_variant_get("doc", "$.contratoCadastro.cabecalho.cNumCtr", "string").alias("c_num_ctr"),
+        F.filter(_items(F.col("doc")), lambda item: _service_of(item) == F.col("n_cod_serv"))
+        .alias("items"))
+
+    def number(item: Column, field: str) -> Column:
+        return F.coalesce(F.try_variant_get(item["itemCabecalho"], f"$.{field}", "double"), F.lit(0.0))
+
+    def total(value: Callable[[Column], Column]) -> Column:
+        return F.aggregate("items", F.lit(0.0), lambda sum_, item: sum_ + value(item))
+
+    listed = stored_replies(replies, LIST_CALL).filter(readable).select(
+        "tenant", "request_key", F.explode(F.try_variant_get(
+            "doc", "$.contratoCadastro", "array<variant>")).alias("entry"))
+    tax_ids = listed.groupBy("tenant", F.try_variant_get(
+        "entry", "$.cabecalho.nCodCtr", "bigint").alias("n_cod_ctr")).agg(
+        F.sort_array(F.collect_set("request_key")).alias("tax_ids"))
+    return (contracts.join(updated, list(CONTRACT_KEYS), "left_anti")
+            .join(tax_ids, list(CONTRACT_KEYS), "left").select(
+                *CONTRACT_KEYS, "c_num_ctr", total(lambda i: number(i, "quant")).alias("quantity"),
+                total(lambda i: number(i, "quant") * number(i, "valorUnit")).alias("monthly_value"),
+                F.coalesce("tax_ids", F.array().cast("array<string>")).alias("tax_ids"))
+            .filter("quantity > 0"))
+
+
 # ---------------------------------------------------------------- lookups, sending and the job
 
 def recorded_contract_api(replies: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -383,7 +421,6 @@ def outbox_rows(patched: DataFrame) -> DataFrame:
                           request.alias("request_body"))
 
 
-CONTRACT_KEYS = ("tenant", "n_cod_ctr")
 RECEIPT_SCHEMA = "tenant string, n_cod_ctr bigint, payload_hash string, attempt int, " \
                  "fetched_at timestamp_ntz, status_code int, body string"
 

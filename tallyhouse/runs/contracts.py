@@ -112,6 +112,12 @@ def contract_value_preview(spark: SparkSession, source_dir: str) -> DataFrame:
                                    _replies(spark, source_dir))
 
 
+def stale_contracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracts still charging the payroll service that no fact row of the month updates."""
+    return reconcile.stale_contracts(spark, _month_fact(spark, source_dir),
+                                     _replies(spark, source_dir))
+
+
 def rest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the patched contracts to an outbox and send them until they are accepted; returns the
     receipt of every attempt."""
@@ -276,6 +282,31 @@ SELECT * FROM sent s
 WHERE NOT EXISTS (SELECT 1 FROM sent e WHERE e.tenant = s.tenant AND e.n_cod_ctr = s.n_cod_ctr
                   AND e.attempt < s.attempt AND e.status_code <> 429 AND e.status_code < 500)
 """
+STALE_CONTRACTS_SQL = _BASE_SQL + """,
+contracts AS (
+  SELECT r.tenant, TRY_CAST(r.request_key AS BIGINT) AS n_cod_ctr, s.n_cod_serv,
+         json_extract_string(r.doc, '$.contratoCadastro.cabecalho.cNumCtr') AS c_num_ctr,
+         unnest(json_extract(r.doc, '$.contratoCadastro.itensContrato[*]')) AS it
+  FROM rep r JOIN services s USING (tenant)
+  WHERE r.call = 'ConsultarContrato' AND r.status_code = 200 AND r.doc IS NOT NULL),
+charged AS (
+  SELECT tenant, n_cod_ctr, c_num_ctr,
+         coalesce(TRY_CAST(json_extract_string(it, '$.itemCabecalho.quant') AS DOUBLE), 0) AS q,
+         coalesce(TRY_CAST(json_extract_string(it, '$.itemCabecalho.valorUnit') AS DOUBLE), 0) AS v
+  FROM contracts
+  WHERE TRY_CAST(json_extract_string(it, '$.itemCabecalho.codServico') AS BIGINT) = n_cod_serv),
+every_list AS (
+  SELECT tenant, request_key, TRY_CAST(json_extract_string(c, '$.cabecalho.nCodCtr') AS BIGINT) AS code
+  FROM (SELECT tenant, request_key, unnest(json_extract(doc, '$.contratoCadastro[*]')) AS c FROM rep
+        WHERE call = 'ListarContratos' AND status_code = 200 AND doc IS NOT NULL))
+SELECT c.tenant, c.n_cod_ctr, c.c_num_ctr, sum(q) AS quantity, sum(q * v) AS monthly_value,
+       (SELECT coalesce(list(DISTINCT request_key ORDER BY request_key), []) FROM every_list e
+        WHERE e.tenant = c.tenant AND e.code = c.n_cod_ctr) AS tax_ids
+FROM charged c
+WHERE NOT EXISTS (SELECT 1 FROM outcomes o WHERE o.status = 'updated' AND o.tenant = c.tenant
+                  AND o.n_cod_ctr = c.n_cod_ctr)
+GROUP BY c.tenant, c.n_cod_ctr, c.c_num_ctr HAVING sum(q) > 0
+"""
 OUTCOME_REPORTS_SQL = _BASE_SQL + "SELECT * FROM reports"
 RUN_SUMMARY_SQL = _BASE_SQL + """
 SELECT f.tenant, f.fact_rows, coalesce(r.updated, 0) AS updated, coalesce(r.failed, 0) AS failed

@@ -147,6 +147,30 @@ def ledger_monthly_balance(spark: SparkSession, source_dir: str,
         ledger.fact_after_every_run(_src(spark, source_dir)["ledger_responses"], months))
 
 
+def _repaired(spark: SparkSession, source_dir: str, months: int) -> tuple[DataFrame, DataFrame]:
+    """The fact after every run and its repair, and the lines that the repair restored."""
+    responses = _src(spark, source_dir)["ledger_responses"]
+    root = new_workspace(spark, "ledger-repair")
+    fact = ledger.LedgerWarehouse(root).fact
+    rows = ledger.fact_after_every_run(responses, months)
+    loads.replace_table(rows.withColumn(ledger.FACT_MONTH, F.trunc(F.col("data").cast("date"), "month")),
+                        fact.path, fact.partition_by)
+    restored = ledger.repair_fact(spark, responses, root, months)
+    return fact.read(spark), restored
+
+
+def ledger_repair(spark: SparkSession, source_dir: str, months: int = LOOKBACK_MONTHS) -> DataFrame:
+    """Restore the lines of condominium days that a later run emptied for lack of a reply."""
+    return _repaired(spark, source_dir, months)[1]
+
+
+def expense_benchmark(spark: SparkSession, source_dir: str,
+                      months: int = LOOKBACK_MONTHS) -> DataFrame:
+    """Each condominium's monthly expense per second-level account beside the median of its peers,
+    from the repaired fact."""
+    return ledger.expense_benchmark(_repaired(spark, source_dir, months)[0])
+
+
 def ledger_load(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE,
                 months: int = LOOKBACK_MONTHS) -> DataFrame:
     """The weekly ledger job, its requests being answered with the stored replies; returns the rows
@@ -309,6 +333,38 @@ WHERE data IS NOT NULL
                     AND l.data BETWEEN CAST(later.r - INTERVAL 1 MONTH AS DATE) AND later.r)
 """
 
+_REPAIR = """,
+owners AS (
+  SELECT CAST(d AS DATE) AS day, max(r) AS owner
+  FROM (SELECT DISTINCT run_date AS r FROM ledger_responses) runs,
+       generate_series(CAST(r - INTERVAL 1 MONTH AS TIMESTAMP), CAST(r AS TIMESTAMP),
+                       INTERVAL 1 DAY) t(d)
+  GROUP BY ALL),
+sources AS (
+  SELECT l.id_condominio AS id, o.day, max(l.run_date) AS run
+  FROM ledger_responses l JOIN owners o ON l.dia = o.day
+  WHERE l.status_code = 200 AND l.run_date <= o.owner
+  GROUP BY l.id_condominio, o.day, o.owner HAVING max(l.run_date) < o.owner)
+"""
+LEDGER_REPAIR_SQL = _LINES + _REPAIR + f"""
+SELECT {_FACT_COLUMNS_SQL}, run_date AS restored_from
+FROM lines l JOIN sources s ON s.id = l.src_condominio AND s.day = l.src_dia AND s.run = l.run_date
+WHERE data IS NOT NULL
+"""
+EXPENSE_BENCHMARK_SQL = f"""
+WITH fact AS (SELECT * FROM ({LEDGER_BACKFILL_SQL})
+              UNION ALL SELECT * EXCLUDE (restored_from) FROM ({LEDGER_REPAIR_SQL})),
+amounts AS (
+  SELECT id_condominio, CAST(date_trunc('month', data) AS DATE) AS month,
+         regexp_extract(id_conta, '^[^.]*[.][^.]+') AS account,
+         CAST(sum(coalesce(valor, 0)) AS DECIMAL(38,10)) AS amount
+  FROM fact WHERE conta_nivel_1 = 2 AND regexp_matches(id_conta, '^[^.]*[.][^.]')
+  GROUP BY ALL)
+SELECT id_condominio, month, account, amount, count(*) OVER same AS peers,
+       median(CAST(amount AS DOUBLE)) OVER same AS peer_median
+FROM amounts WINDOW same AS (PARTITION BY month, account)
+"""
+
 REPLACE_DATE_RANGE_SQL = _LINES + "SELECT * FROM (" + _fact_of_run("2024-04-07", "2024-03-07") + """
 ) WHERE NOT (data BETWEEN TIMESTAMP '2024-03-14' AND TIMESTAMP '2024-04-14') OR data IS NULL
 UNION ALL """ + _fact_of_run("2024-04-14", "2024-03-14")

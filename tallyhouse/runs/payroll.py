@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import previous_month_of
 from tallyhouse.operators.loads import insert_if_absent, reload_dimension, replace_table
-from tallyhouse.plans import billing, payroll, workforce
+from tallyhouse.plans import billing, overview, payroll, workforce
 from tallyhouse.session import new_workspace
 from tallyhouse.sources.jdbc import FolderReader
 from tallyhouse.sources.tables import SourceFolder
@@ -200,6 +200,24 @@ def unbilled_payroll(spark: SparkSession, source_dir: str,
                                       s["payment"], previous_month_of(run_date))
 
 
+def billing_readiness(spark: SparkSession, source_dir: str,
+                      run_date: dt.date = dt.date(2024, 7, 18)) -> DataFrame:
+    """Billed companies whose payroll for the billing month is still open, missing or overlooked."""
+    s = _bound_sources(spark, source_dir)
+    return billing.billing_readiness(s["company"], s["segment"], s["period"], s["calc"],
+                                     previous_month_of(run_date))
+
+
+def client_overview(spark: SparkSession, source_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Each client's services, payroll companies, employees and billed units in the billing month."""
+    src, s, month = SourceFolder(spark, source_dir), _bound_sources(spark, source_dir), \
+        previous_month_of(run_date)
+    fact = billing.billing_fact(s["company"], s["segment"], s["period"], s["calc"], s["payment"],
+                                [month], billing.DEFAULT_RULES, run_date)
+    return overview.client_overview(src["firm_clients"], src["client_services"], s["company"],
+                                    s["segment"], s["period"], s["calc"], fact, month)
+
+
 def _accumulated_twice(spark: SparkSession, source_dir: str, table: str, build,
                        name: str) -> DataFrame:
     warehouse = payroll.PayrollWarehouse(new_workspace(spark, "accumulating"))
@@ -423,3 +441,59 @@ SELECT empresa, data_inicial_folha, cliente, contrato, cnpj, folhas_apuradas,
                               THEN prev_units END AS variacao
 FROM ordered
 """
+
+BILLING_READINESS_SQL = """
+WITH calculated AS (
+  SELECT c.codigoempresa AS company, c.codigofunccontr AS person, p.datainicialfolha AS start,
+         date_trunc('month', p.compet) = DATE '2024-06-01' AS of_month
+  FROM employee_calc c JOIN payroll_period p USING (codigoempresa, codigopercalculo)),
+found AS (
+  SELECT e.codigoempresa, e.nomeempresa,
+         (SELECT count(DISTINCT person) FROM calculated
+          WHERE company = e.codigoempresa AND start = DATE '2024-06-01') AS employees,
+         (SELECT count(DISTINCT person) FROM calculated
+          WHERE company = e.codigoempresa AND start = DATE '2024-05-01') AS employees_before,
+         (SELECT count(DISTINCT a.person) FROM calculated a
+          WHERE a.company = e.codigoempresa AND a.of_month AND NOT EXISTS (
+            SELECT 1 FROM calculated b WHERE b.company = a.company AND b.person = a.person
+                                         AND b.start = DATE '2024-06-01')) AS overlooked,
+         (SELECT count(DISTINCT codigopercalculo) FROM payroll_period p
+          WHERE p.codigoempresa = e.codigoempresa AND fechado IS DISTINCT FROM 1
+            AND date_trunc('month', compet) = DATE '2024-06-01') AS open_periods
+  FROM payroll_company e
+  WHERE codigoempresa IN (SELECT codigoempresa FROM company_segment
+                          WHERE datafimsegmento IS NULL AND codigosegmento IN (14, 17, 18, 19)))
+SELECT * FROM found
+WHERE open_periods > 0 OR overlooked > 0 OR (employees = 0 AND employees_before > 0)
+"""
+
+CLIENT_OVERVIEW_SQL = """
+WITH fact AS (""" + PAYROLL_LOAD_SQL + """),
+links AS (SELECT DISTINCT idempresa, codigoquestor AS company FROM firm_clients
+          WHERE codigoquestor IN (SELECT codigoempresa FROM payroll_company)),
+emp AS (
+  SELECT c.codigoempresa AS company, count(DISTINCT c.codigofunccontr) AS n
+  FROM employee_calc c JOIN payroll_period p USING (codigoempresa, codigopercalculo)
+  WHERE p.datainicialfolha = DATE '2024-02-01' GROUP BY 1),
+named AS (
+  SELECT s.codigoempresa AS company, CASE codigosegmento WHEN 19 THEN 'firm_a' ELSE 'firm_b' END
+         AS tenant, nomeempresa AS cliente, """ + _NOTE_CONTRACT_SQL + """ AS contrato,
+         """ + _NOTE_CNPJ_SQL + """ AS cnpj
+  FROM company_segment s JOIN payroll_company USING (codigoempresa)
+  WHERE datafimsegmento IS NULL AND codigosegmento IN (14, 17, 18, 19)),
+units AS (
+  SELECT idempresa, sum(folhas_apuradas) AS n
+  FROM (SELECT DISTINCT l.idempresa, f.* FROM links l JOIN named n USING (company) JOIN fact f
+          ON f.empresa = n.tenant AND f.cliente IS NOT DISTINCT FROM n.cliente
+         AND f.contrato IS NOT DISTINCT FROM n.contrato AND f.cnpj IS NOT DISTINCT FROM n.cnpj)
+  GROUP BY 1)
+SELECT c.idempresa, bool_or(coalesce(c.statusativa, false)) AS active,
+       (SELECT count(*) FROM links l WHERE l.idempresa = c.idempresa) AS companies,
+       (SELECT count(DISTINCT idservico) FROM client_services v
+        WHERE v.idempresa = c.idempresa AND ativo) AS active_services,
+       CAST((SELECT coalesce(sum(e.n), 0) FROM links l JOIN emp e USING (company)
+             WHERE l.idempresa = c.idempresa) AS BIGINT) AS employees,
+       CAST(coalesce((SELECT n FROM units u WHERE u.idempresa = c.idempresa), 0) AS BIGINT)
+         AS billed_units
+FROM firm_clients c GROUP BY c.idempresa
+"""

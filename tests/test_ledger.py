@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import account_levels, document_number
 from tallyhouse.functions.dates import fetch_window_start, rolling_window_start
+from tallyhouse.operators.loads import replace_table
 from tallyhouse.plans import ledger
 from tallyhouse.sources.rest import ReplayTransport, request_slices, url_api
 
@@ -233,3 +234,24 @@ def test_an_incomplete_register_keeps_the_old_dimension(spark, tmp_path):
                           run_date + dt.timedelta(days=7), 0, rounds=2)
     dim = spark.read.parquet(f"{root}/dimensions/dim_condominio")
     assert [r.id_condominio for r in dim.collect()] == [1]
+
+
+def test_days_that_a_later_run_lost_are_repaired_once(spark, tmp_path):
+    # Replies made up for the test: status and account of each condominium's day, run by run.
+    first, second, day = dt.date(2024, 2, 4), dt.date(2024, 2, 11), dt.date(2024, 2, 2)
+    made = [(1, first, 200, "2.1"), (1, second, 500, None),      # lost in the second run
+            (2, first, 200, "2.2"), (2, second, 200, None),      # answered with nothing: not lost
+            (3, first, 500, None), (3, second, None, None),      # never known
+            (4, first, 200, "2.4"), (4, second, 200, "2.4.1")]   # in order
+    rows = [(i, day, run, "", dt.datetime.combine(run, dt.time(3)), status,
+             json.dumps([{"itens": [[_line(code)]]}]) if code else "[]")
+            for i, run, status, code in made]
+    responses = spark.createDataFrame(rows, ledger.REPLY_SCHEMA)
+    fact = ledger.LedgerWarehouse(str(tmp_path)).fact
+    before = ledger.fact_after_every_run(responses, 1)
+    replace_table(before.withColumn("data_mes", F.lit(dt.date(2024, 2, 1))), fact.path, ["data_mes"])
+    for _ in range(2):
+        restored = ledger.repair_fact(spark, responses, str(tmp_path), 1).collect()
+        assert [(r.id_condominio, r.id_conta, r.restored_from) for r in restored] == [(1, "2.1", first)]
+        kept = sorted((r.id_condominio, r.id_conta) for r in fact.read(spark).collect())
+        assert kept == [(1, "2.1"), (4, "2.4.1")]

@@ -39,6 +39,11 @@ PAIRS = {
     "contract_lookups": (contracts.contract_lookups, contracts.CONTRACT_LOOKUPS_SQL),
     "contract_value_preview": (contracts.contract_value_preview, contracts.CONTRACT_VALUE_PREVIEW_SQL),
     "ledger_run_changes": (ledger.ledger_run_changes, ledger.LEDGER_RUN_CHANGES_SQL),
+    "ledger_repair": (ledger.ledger_repair, ledger.LEDGER_REPAIR_SQL),
+    "expense_benchmark": (ledger.expense_benchmark, ledger.EXPENSE_BENCHMARK_SQL),
+    "billing_readiness": (payroll.billing_readiness, payroll.BILLING_READINESS_SQL),
+    "client_overview": (payroll.client_overview, payroll.CLIENT_OVERVIEW_SQL),
+    "stale_contracts": (contracts.stale_contracts, contracts.STALE_CONTRACTS_SQL),
     "contract_listing": (contracts.contract_listing, contracts.CONTRACT_LISTING_SQL),
     "service_lookup": (contracts.service_lookup, contracts.SERVICE_LOOKUP_SQL),
     "contract_match": (contracts.contract_match, contracts.CONTRACT_MATCH_SQL),
