@@ -16,4 +16,6 @@
 ``sharding``        deals documents to shards of nearly equal size
 ``queries``         the operators applied to the tables of one folder
 =================== =======================================================================
+
+Tables may have any further columns, but names that begin with two underscores are reserved.
 """

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.session import new_workspace
 
@@ -21,11 +22,20 @@ SPAN = 1 << 15
 
 def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     """Run ``function`` over each partition's Arrow batches. The library travels inside the
-    task, so executors need no installed copy."""
+    task, so executors need no installed copy. ``schema`` names the columns of the result; input
+    columns with dots or backticks in their names are to be told by their place."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+    # Spark cannot hand over columns with these signs in their names.
+    df = df.toDF(*[f"column {n}" if set(name) & set(".`") else name
+                   for n, name in enumerate(df.columns)])
     return df.mapInArrow(function, schema)
 
 
+def columns_of(df: DataFrame, without: Collection[str] = ()) -> list[Column]:
+    """The table's columns but for some, safe for names that hold dots or backticks."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns if name not in without]
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared work folder and return the table. Takes less
     disk than a checkpoint and lets later scans skip columns."""

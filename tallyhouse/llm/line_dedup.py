@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import map_batches, mix, slices, stored, text_bytes, word_hashes
+from tallyhouse.llm.batches import (columns_of, map_batches, mix, slices, stored, text_bytes,
+                                     word_hashes)
 from tallyhouse.operators.loads import materialize
 
 SHINGLE_WORDS = 5
@@ -312,4 +313,4 @@ def without_repeated_lines(docs: DataFrame, min_jaccard: float = 0.8, id_col: st
     return (docs.join(materialize(gone), F.col(id_col).cast("long").eqNullSafe(F.col("__doc"))
                       & (key == F.col("__key")), "left")
             .withColumn(text_col, F.when(F.col("__gone").isNull(), text).otherwise(clean))
-            .select(*docs.columns))
+            .select(*columns_of(docs)))

@@ -14,9 +14,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import columns_of, stored
 from tallyhouse.operators.loads import materialize
 
-# Blocks per source: the finest step by which a pass can be cut.
+# Blocks per source: what the plan of a mix is made of.
 BLOCKS = 256
 # Exponents tried in one pass over the source table; each pass narrows the range 16-fold.
 PROBES = 15
@@ -68,22 +69,23 @@ def find_exponent(shares: DataFrame, target_entropy: float | None = None,
 def mix_sources(docs: DataFrame, target_entropy: float | None = None,
                 max_passes: float | None = None, budget_tokens: float | None = None,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, names: tuple[str, str] = ("mix_pass", "mix_position")) -> DataFrame:
     """``docs`` repeated and ordered so that each source's tokens meet its weight.
 
     ``budget_tokens`` is the size of the mix; by default it is the smallest that plays every
     document at least once. Adds ``mix_pass`` (from 1) and ``mix_position`` (0 up to 1): reading
-    rows by position gives every stretch of the mix the target weights. A source's budget is met
-    to within one of its blocks. A null source is a source of its own; a null or empty text
-    counts one token. ``docs`` must not have columns of these two names.
+    rows by position (see :func:`in_order`) gives every stretch of the mix the target weights. A
+    null source is a source of its own; a null or empty text counts one token. ``names`` are those
+    of the two new columns, which replace any that ``docs`` has.
     """
+    rest = columns_of(docs, without=names)
     keyed = docs.withColumn("__source", F.to_json(F.struct(F.col(source_col).alias("s")))) \
         .withColumn("__block", F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(BLOCKS)))
     blocks = materialize(keyed.groupBy("__source", "__block").agg(
         F.sum(token_count(F.col(text_col))).alias("tokens")))
     total = blocks.agg(F.sum("tokens")).first()[0]
     if total is None:
-        return docs.withColumns({"mix_pass": F.lit(1), "mix_position": F.lit(0.0)})
+        return docs.select(*rest, F.lit(1).alias(names[0]), F.lit(0.0).alias(names[1]))
     shares = materialize(blocks.groupBy("__source").agg(F.sum("tokens").alias("size"))
                          .withColumn("share", F.col("size") / F.lit(total)))
     exponent = find_exponent(shares, target_entropy, max_passes)
@@ -92,21 +94,37 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None,
     if budget_tokens is None:
         budget_tokens = shares.agg(F.max(F.col("size") / weight)).first()[0]
     budgets = shares.select("__source", "size", (weight * F.lit(budget_tokens)).alias("budget"))
-    plan = materialize(play_blocks(blocks.join(budgets, "__source"), seed))
-    return keyed.join(plan, ["__source", "__block"]).select(
-        *[keyed[f"`{c}`"] for c in docs.columns], "mix_pass", "mix_position")
+    # As a stored table its size is known: a small plan is sent to the tasks, and texts stay in place.
+    plan = stored(play_blocks(blocks.join(budgets, "__source"), seed))
+    # Documents lie spread over the stretch that their block takes up.
+    luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "__pass", F.col(id_col)), 11) / 2.0 ** 53
+    position = (F.col("__before") + luck * F.col("__tokens")) / F.col("__budget")
+    whole = F.col("__before") + F.col("__tokens") < F.col("__budget") + 0.5
+    return (keyed.join(plan, ["__source", "__block"]).withColumn("__position", position)
+            .filter(whole | (F.col("__position") < 1))
+            .select(*rest, F.col("__pass").alias(names[0]), F.col("__position").alias(names[1])))
+
+
+def in_order(mixed: DataFrame, position: str = "mix_position") -> DataFrame:
+    """The rows of a mix in the order of their positions, cut into partitions of about equal size.
+    Each file written from it is a stretch of the mix."""
+    parts = int(mixed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.least((F.col(position) * parts).cast("int"), F.lit(parts - 1))
+    return mixed.repartitionById(parts, part).sortWithinPartitions(position)
 
 
 def play_blocks(blocks: DataFrame, seed: int) -> DataFrame:
     """Lay out each source's blocks pass after pass until its budget is spent.
 
-    Returns ``__source, __block, mix_pass, mix_position``. A pass orders at most ``BLOCKS`` rows.
+    Returns ``__source, __block, __pass, __before, __tokens, __budget``, where ``__before`` counts the
+    source's tokens played before the block. A pass orders at most ``BLOCKS`` rows.
     """
     passes = F.greatest(F.ceil(F.round(F.col("budget") / F.col("size"), 6)), F.lit(1)).cast("int")
-    laid = blocks.withColumn("mix_pass", F.explode(F.sequence(F.lit(1), passes)))
-    order = Window.partitionBy("__source", "mix_pass").orderBy(
-        F.xxhash64(F.lit(seed), "mix_pass", "__block"), "__block")
-    before = (F.col("mix_pass") - 1) * F.col("size") + F.sum("tokens").over(order) - F.col("tokens")
+    laid = blocks.withColumn("__pass", F.explode(F.sequence(F.lit(1), passes)))
+    order = Window.partitionBy("__source", "__pass").orderBy(
+        F.xxhash64(F.lit(seed), "__pass", "__block"), "__block")
+    before = (F.col("__pass") - 1) * F.col("size") + F.sum("tokens").over(order) - F.col("tokens")
     # Half a token of slack keeps rounding from adding a block to a budget of whole passes.
-    return laid.withColumn("before", before).filter("before < budget - 0.5").select(
-        "__source", "__block", "mix_pass", (F.col("before") / F.col("budget")).alias("mix_position"))
+    return laid.withColumn("__before", before).filter("__before < budget - 0.5").select(
+        "__source", "__block", "__pass", "__before", F.col("tokens").alias("__tokens"),
+        F.col("budget").alias("__budget"))

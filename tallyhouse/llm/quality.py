@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import map_batches, slices, stored, word_hashes
+from tallyhouse.llm.batches import columns_of, map_batches, slices, stored, word_hashes
 from tallyhouse.llm.language import log_probabilities, ngram_windows
 from tallyhouse.operators.loads import materialize
 
@@ -94,8 +94,10 @@ def with_log_weight(docs: DataFrame, ratio: np.ndarray, text_col: str = "text",
     """``docs`` with each text's log importance weight per n-gram.
 
     The mean over n-grams is used, as a sum would favour long texts. Character and word n-grams
-    each give a mean, and the two are added. A null or empty text has weight 0.
+    each give a mean, and the two are added. A null or empty text has weight 0. A column of ``docs``
+    with the new column's ``name`` is replaced.
     """
+    docs = docs.select(*columns_of(docs, without=[name]))
     table = docs.sparkSession.sparkContext.broadcast(ratio)
     names = [*docs.columns, name]
 
@@ -115,23 +117,24 @@ def with_log_weight(docs: DataFrame, ratio: np.ndarray, text_col: str = "text",
 
 
 def sampled(docs: DataFrame, ratio: np.ndarray, id_col: str = "doc_id", text_col: str = "text",
-            min_log_weight: float = -0.5, sharpness: float = 100.0, seed: int = 0) -> DataFrame:
+            min_log_weight: float = -0.5, sharpness: float = 100.0, seed: int = 0,
+            names: tuple[str, str] = ("log_weight", "kept")) -> DataFrame:
     """``docs`` with ``log_weight`` and ``kept``, drawn by Gumbel top-k.
 
     k is the number of documents whose log weight per n-gram is at least ``min_log_weight``.
     Each document's key is ``sharpness`` times its log weight plus Gumbel noise made from its id;
     the k highest keys are kept, together with any that tie with the last of them. Texts near
-    the border can trade places, texts far from it cannot. The table's other columns pass
-    through unchanged; it must not have columns of these two names.
+    the border can trade places, texts far from it cannot. ``names`` are those of the two new columns,
+    which replace any that the table has; its other columns pass through unchanged.
     """
-    weighted = with_log_weight(docs, ratio, text_col)
+    weighted = with_log_weight(docs, ratio, text_col, names[0])
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) + 0.5) / 2.0 ** 53
-    key = F.round((F.lit(sharpness) * F.col("log_weight") - F.log(-F.log(uniform)))
+    key = F.round((F.lit(sharpness) * F.col(names[0]) - F.log(-F.log(uniform)))
                   * KEY_STEPS).cast("long")
     keys = materialize(weighted.select(
-        key.alias("key"), (F.col("log_weight") >= min_log_weight).alias("good")))
+        key.alias("key"), (F.col(names[0]) >= min_log_weight).alias("good")))
     cut = nth_highest(keys, "key", keys.filter("good").count())
-    return weighted.withColumn("kept", key >= (F.lit(cut) if cut is not None else F.lit(2**62)))
+    return weighted.withColumn(names[1], key >= (F.lit(cut) if cut is not None else F.lit(2**62)))
 
 
 def nth_highest(rows: DataFrame, column: str, n: int) -> int | None:
