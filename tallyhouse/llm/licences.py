@@ -16,20 +16,35 @@ from pyspark.sql import functions as F
 # Licence names as notices write them, by SPDX identifier.
 NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "AGPL-3.0"],
+    "Apache-1.1": ["the Apache License, Version 1.1", "the Apache Software License, Version 1.1"],
     "Apache-2.0": ["the Apache License, Version 2.0", "Apache-2.0"],
     "BSD-2-Clause": ["the BSD 2-Clause License", "the Simplified BSD License"],
     "BSD-3-Clause": ["the BSD 3-Clause License", "the New BSD License"],
+    "CC-BY-3.0": ["CC BY 3.0", "a Creative Commons Attribution 3.0 Unported License"],
     "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0",
                      "a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": [
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0",
+                     "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-SA-3.0": ["CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike 3.0 Unported License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0",
                      "a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "GPL-1.0": ["the GNU General Public License, version 1", "GPL-1.0"],
     "GPL-2.0": ["the GNU General Public License, version 2", "GPL-2.0"],
     "GPL-3.0": ["the GNU General Public License, version 3", "GPL-3.0"],
     "ISC": ["the ISC License"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2", "LGPL-2.0"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "LGPL-2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "LGPL-3.0"],
     "MIT": ["the MIT License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1", "MPL-1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0", "MPL-2.0"],
 }
 # How notices introduce the name. The first finds them all, whatever comes before "under"; the
@@ -99,9 +114,12 @@ LONG_TEXTS = [
      "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."),
     ("BSD-2-Clause", BSD_START + BSD_END),
     ("BSD-3-Clause", BSD_START + BSD_THIRD + BSD_END),
+    ("GPL-1.0", GNU_HEADER.format("General Public License", 1)),
     ("GPL-2.0", GNU_HEADER.format("General Public License", 2)),
     ("GPL-3.0", GNU_HEADER.format("General Public License", 3)),
     ("AGPL-3.0", GNU_HEADER.format("Affero General Public License", 3)),
+    ("LGPL-2.0", GNU_HEADER.format("Library General Public License", 2)),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser General Public License", "2.1")),
     ("LGPL-3.0", GNU_HEADER.format("Lesser General Public License", 3)),
     ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and "
      "conditions of version 3 of the GNU General Public License, supplemented by the additional "
@@ -177,13 +195,31 @@ def has_anchor(text: Column, found: list[tuple[str, ...]]) -> Column:
     return F.exists(F.array(F.lower(text)), test)
 
 
+def telling_pair(licence: str, template: str) -> tuple[str, str] | None:
+    """The neighbouring words by which a template tells its licence from those without a template.
+
+    That is its version's numbers (``2 0``) or the word before the first one (``version 2``), and for
+    licences without versions their name with the word after or before it (``mit license``). None
+    for texts that state neither.
+    """
+    found = re.findall(r"[^\W_]+", template.lower())
+    pairs = list(zip(found, found[1:]))
+    version = re.search(r"-(\d+)\.(\d+)$", licence)
+    if version:
+        return next((p for p in (version.groups(), ("version", version[1])) if p in pairs), None)
+    name = licence.lower().split("-")[0]
+    return next((p for side in (0, 1) for p in pairs if p[side] == name), None)
+
+
 def template_index(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
-    """The word pairs of every template of two or more words."""
-    known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)],
-                                  "template_no int, licence string, template string")
+    """The word pairs of every template of two or more words, and the hash of its telling pair."""
+    known = spark.createDataFrame(
+        [(i, *t, telling_pair(*t)) for i, t in enumerate(templates)],
+        "template_no int, licence string, template string, telling struct<a:string,b:string>")
     known = known.filter(F.size(words(F.col("template"))) > 1).select(
-        "template_no", "licence", word_pairs(words(F.col("template"))).alias("known"))
-    return known.select("template_no", "licence", F.size("known").alias("n_known"),
+        "template_no", "licence", word_pairs(words(F.col("template"))).alias("known"),
+        F.when(F.col("telling").isNotNull(), F.xxhash64("telling.a", "telling.b")).alias("telling"))
+    return known.select("template_no", "licence", "telling", F.size("known").alias("n_known"),
                         F.explode("known").alias("pair"))
 
 
@@ -247,7 +283,8 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     ``line_no`` is the line of the match's first word, from 0. A document of several lines that
     reaches ``min_dice`` as a whole has a row with -1, in place of that of a match across lines. Of
     matches that overlap, the best one counts, then the longest, then the first licence in sort
-    order.
+    order. A template that states a version or name matches only where that stands too, so licences and
+    versions without a template are not taken for others.
     Null and empty texts match nothing; repeated rows give repeated matches. Word pairs that occur
     in no template are dropped where they are read.
     """
@@ -264,14 +301,16 @@ def scan_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
             .select("row_no", "doc_id", "many_lines", "n_pairs", "at", "found.*")
             .join(F.broadcast(index), "pair")
             .groupBy("row_no", "doc_id", "many_lines", "n_pairs", "template_no", "licence",
-                     "n_known")
+                     "telling", "n_known")
             .agg(F.sort_array(F.collect_list(F.struct("at", "pair", "line", "last"))).alias("hits")))
     enough = F.col("n_known") * min_dice / (2 - min_dice) - 1e-9
     hits = hits.filter(F.size("hits") >= enough).filter(
         F.size(F.array_distinct("hits.pair")) >= enough)
     runs = hits.withColumn("run", F.explode(dense_runs(F.col("hits"), F.col("n_known"), min_dice)))
     inside = F.filter("hits", lambda h: h["at"].between(F.col("run.first"), F.col("run.end")))
-    runs = runs.withColumn("hits", inside).withColumn("shared", F.size(F.array_distinct("hits.pair")))
+    runs = runs.withColumn("hits", inside).filter(
+        F.col("telling").isNull() | F.array_contains("hits.pair", F.col("telling")))
+    runs = runs.withColumn("shared", F.size(F.array_distinct("hits.pair")))
 
     def dice(size: Column) -> Column:
         # A pair of the template that comes again counts once.

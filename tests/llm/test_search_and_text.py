@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import textwrap
 
 import pytest
@@ -113,6 +114,59 @@ def test_every_template_finds_itself_despite_the_word_filter(spark):
     assert found == {i: 1.0 for i in range(len(templates))}
 
 
+def test_licences_are_not_taken_for_other_licences_or_versions(spark):
+    header = licences.GNU_HEADER.replace("program is free software:", "library is free software;")
+    texts = {header.format("Lesser General Public License", "2.1"): "LGPL-2.1",
+             header.format("General Public License", 1): "GPL-1.0",
+             header.format("General Public License", 7): None,
+             "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+             "Licensed under the Apache License, Version 5.1": None,
+             "This work is licensed under the Mozilla Public License, version 1.0": None,
+             "This work is licensed under the Artistic License": None,
+             "SPDX-License-Identifier: Zlib": None,
+             "This work is licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.licence for r in licences.scan_licences(docs).collect()}
+    assert [found.get(i) for i in range(len(texts))] == list(texts.values())
+
+
+def pairs_of(text: str) -> list[tuple[str, str]]:
+    found = re.findall(r"[^\W_]+", text.lower())
+    return list(zip(found, found[1:]))
+
+
+def best_spans(text: str, templates: list[tuple[str, str]]) -> dict[str, float]:
+    """Each licence's highest Dice coefficient with any run of words, where its telling words stand."""
+    own, best = pairs_of(text), {}
+    for licence, template in templates:
+        known, telling = set(pairs_of(template)), licences.telling_pair(licence, template)
+        for first in range(len(own)):
+            for end in range(first + 1, len(own) + 1):
+                span = set(own[first:end])
+                if telling is None or telling in span:
+                    dice = 2 * len(span & known) / (len(span) + len(known))
+                    best[licence] = max(best.get(licence, 0), dice)
+    return best
+
+
+def test_licence_matches_agree_with_all_runs_of_words(spark):
+    draw = random.Random(4)
+    templates = [t for t in licences.default_templates() if len(t[1].split()) < 14]
+    texts = []
+    for _ in range(40):
+        words = draw.choice(templates)[1].split()
+        for _ in range(draw.randrange(4)):
+            words[draw.randrange(len(words))] = draw.choice(["house", "2", "the", "River"])
+        texts.append(" ".join(["Once", "upon"] + words + ["and", "so", "on"]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in licences.scan_licences(docs, templates).collect()}
+    for i, text in enumerate(texts):
+        best = best_spans(text, templates)
+        top = max(best.values(), default=0)
+        assert (i in found) == (top >= 0.8 - 1e-9), text
+        assert i not in found or best[found[i].licence] >= 0.8 - 1e-9
+
+
 def test_mix_meets_the_weights_and_keeps_every_document(spark):
     made = [(i, "w " * 9, "big" if i < 900 else "mid" if i < 1200 else None) for i in range(1300)]
     docs = spark.createDataFrame(made, "doc_id long, text string, source string")
