@@ -1,4 +1,4 @@
-"""Load strategies for warehouse tables kept as Parquet folders.
+"""Load strategies for warehouse tables kept as folders of Parquet files.
 
 * :func:`replace_table` - replace rows and schema (a staging copy).
 * :func:`append_table` - append a batch, matching columns by name.
@@ -27,7 +27,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,12 +35,17 @@ from tallyhouse.session import shared_root
 
 # Readers skip files whose names begin with an underscore.
 BUCKET_MARK = "_buckets-"
+# For text formats; Parquet has no use for them. Quotes are doubled, as spreadsheets expect.
+TEXT_OPTIONS = {"header": True, "escape": '"'}
 _SAFE_VALUE = re.compile(r"^[A-Za-z0-9_.\-]+$")
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table: its folder, declared schema and partition columns.
+    """A table of files: its folder, declared schema and partition columns.
+
+    Files are Parquet unless ``file_format`` names another of Spark's formats, such as ``csv`` for
+    tables that people open themselves; that is for tables loaded by :func:`replace_slices`.
 
     A table that is joined by one key again and again can keep its rows in ``buckets`` by the hash of
     ``bucket_by``: such joins then read it without a shuffle. Choose as many buckets as it takes
@@ -52,6 +57,7 @@ class Table:
     partition_by: tuple[str, ...] = field(default=())
     bucket_by: tuple[str, ...] = field(default=())
     buckets: int = 16
+    file_format: str = "parquet"
 
     @property
     def columns(self) -> list[str]:
@@ -68,7 +74,8 @@ class Table:
         if self.bucket_by:
             return spark.table(self.bucketed_name(spark))
         try:
-            df = spark.read.schema(self.schema).parquet(self.path)
+            df = (spark.read.schema(self.schema).format(self.file_format).options(**TEXT_OPTIONS)
+                  .load(self.path))
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
                 raise
@@ -243,13 +250,17 @@ def replace_slices(batch: DataFrame, table: Table, slices: Iterable[dict]) -> No
     stray = present - wanted
     if stray:
         raise ValueError(f"batch rows fall outside the replaced slices: {sorted(stray)[:5]}")
+
+    def writer(rows: DataFrame) -> DataFrameWriter:
+        return rows.write.mode("overwrite").format(table.file_format).options(**TEXT_OPTIONS)
+
     if present:
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*table.partition_by).parquet(table.path))
+        (writer(batch).option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*table.partition_by).save(table.path))
     for values in sorted(wanted - present):
         target = dict(zip(table.partition_by, values))
         empty = spark.createDataFrame([], table.data_schema)
-        empty.write.mode("overwrite").parquet(table.partition_path(target))
+        writer(empty).save(table.partition_path(target))
 
 
 def replace_where(table: Table, predicate: Column, batch: DataFrame | None,

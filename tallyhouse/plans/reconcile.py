@@ -267,16 +267,19 @@ def outcome_reports(outcomes: DataFrame) -> DataFrame:
 REPORT_COLUMNS = ("tenant", "report", "cnpj_cpf", "contrato", "folhas", "detalhe", "etapa")
 
 
-def write_reports(reports: DataFrame, path: str, tenants: Sequence[str]) -> None:
+def write_reports(reports: DataFrame, path: str, tenants: Sequence[str],
+                  file_format: str = "parquet") -> None:
     """Replace both reports of the listed tenants, each in a folder of its own
-    (``<path>/tenant=<t>/report=<updated|failed>``), even when a report has no rows."""
+    (``<path>/tenant=<t>/report=<updated|failed>``), even when a report has no rows. As ``csv``, the
+    files have a header line and open in any spreadsheet."""
     from tallyhouse.operators.loads import Table, replace_slices
 
-    replace_slices(reports, Table(path, reports.schema, ("tenant", "report")),
+    replace_slices(reports, Table(path, reports.schema, ("tenant", "report"), file_format=file_format),
                    [{"tenant": t, "report": r} for t in tenants for r in ("updated", "failed")])
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The reports of all tenants, from Parquet files."""
     return spark.read.parquet(path).select(*REPORT_COLUMNS)
 
 
@@ -503,15 +506,16 @@ def unsent_contracts(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
 def reconcile_and_report(spark: SparkSession, fact: DataFrame,
                          api: Callable[[DataFrame], DataFrame], out_root: str, month: dt.date,
                          service_codes: Mapping[str, str] = DEFAULT_SERVICE_CODES,
-                         upserts: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                         upserts: Callable[[DataFrame], DataFrame] | None = None,
+                         report_format: str = "parquet") -> DataFrame:
     """Reconcile the month's fact rows of every configured tenant.
 
     Looks the contracts up through ``api``, then writes the outcomes, the outbox of patched
     contracts and each tenant's two reports below ``<out_root>/<year>-<month>``. Other tenants and
     months stay as they are. The outbox is sent through ``upserts``, and contracts that were never
     accepted are listed in ``unsent``; without ``upserts`` the outbox waits for a later run.
-    Receipts are kept for all months together. Fails when a tenant has no fact rows. Returns these
-    tenants' outcomes read back.
+    Receipts are kept for all months together. ``report_format="csv"`` writes the reports for
+    spreadsheets. Fails when a tenant has no fact rows. Returns these tenants' outcomes read back.
     """
     from tallyhouse.operators.loads import Table, materialize, replace_slices
 
@@ -533,5 +537,5 @@ def reconcile_and_report(spark: SparkSession, fact: DataFrame,
     if upserts:
         receipts = send_outbox(spark, outbox, f"{out_root}/receipts", upserts)
         stored(unsent_contracts(outbox, receipts), "unsent")
-    write_reports(outcome_reports(outcomes), f"{folder}/reports", list(service_codes))
+    write_reports(outcome_reports(outcomes), f"{folder}/reports", list(service_codes), report_format)
     return outcomes

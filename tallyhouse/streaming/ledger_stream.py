@@ -1,18 +1,14 @@
 """Keep every run's staged ledger lines current while report replies stream in.
 
 Replies arrive as Parquet files of attempts (any order, repeats allowed). Each micro-batch is
-merged into two tables partitioned by run date:
+merged into two tables partitioned by run date and requested day:
 
 * ``latest`` - per (run_date, id_condominio, dia), the latest status-200 reply by
   ``fetched_at``; a later success replaces an earlier one and a replayed row changes nothing;
-  partitioned by run date and day;
-* ``lines`` - the staged lines of those replies (stamping as in the batch staging),
-  partitioned by run date.
-
-The latest replies are partitioned by run date and day, and only the partitions a micro-batch
-touches are rewritten; the lines of the runs it touches are rewritten from their stored lines
-and the new replies. Both go through the same write-then-swap partition replacement the batch
-loads use. The merge is idempotent, so a micro-batch that is
+* ``lines`` - the staged lines of those replies (stamping as in the batch staging).
+
+Only the partitions that a micro-batch touches are read and rewritten, through the same
+write-then-swap partition replacement the batch loads use. The merge is idempotent, so a micro-batch that is
 replayed after a failure (Structured Streaming re-runs the last uncommitted batch on restart,
 from its checkpoint) leaves the tables as one clean pass would.
 """
@@ -59,7 +55,7 @@ class ReplyStreamTables:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.latest = Table(f"{self.root}/latest", LATEST_SCHEMA, ("run_date", "dia"))
-        self.lines = Table(f"{self.root}/lines", LINES_SCHEMA, ("run_date",))
+        self.lines = Table(f"{self.root}/lines", LINES_SCHEMA, ("run_date", "src_dia"))
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def read_lines(self, spark: SparkSession) -> DataFrame:
@@ -76,10 +72,8 @@ def _in_pairs(df: DataFrame, pairs: list, columns: tuple[str, str]) -> DataFrame
 def merge_batch(batch: DataFrame, tables: ReplyStreamTables) -> None:
     """Merge one micro-batch of reply attempts into the latest-reply and lines tables.
 
-    The latest replies are kept per (run date, day) partition, and only the partitions the
-    batch touches are read and rewritten. The lines of a touched run are its untouched days'
-    lines as stored plus the touched days' lines parsed from the merged replies, so no reply is
-    parsed twice.
+    Both tables keep the days that the batch does not touch as they are. The lines of a touched
+    day are parsed from its merged replies; a day that had lines and has none now is emptied.
     """
     spark = batch.sparkSession
     ok = batch.filter(F.col("status_code") == 200).select(
@@ -93,13 +87,11 @@ def merge_batch(batch: DataFrame, tables: ReplyStreamTables) -> None:
     merged = materialize(merged)
     replace_slices(merged, tables.latest, [{"run_date": r, "dia": d} for r, d in touched])
 
-    runs = sorted({r for r, _ in touched})
-    stored = tables.lines.read(spark).filter(F.col("run_date").isin(runs))
-    kept = stored.join(_in_pairs(stored.select("run_date", "src_dia").distinct(), touched,
-                                 ("run_date", "src_dia")), ["run_date", "src_dia"], "left_anti")
-    fresh = staged_lines(merged.filter(non_empty_array(F.col("body"))))
-    lines = materialize(kept.unionByName(fresh.select(*kept.columns)))
-    replace_slices(lines, tables.lines, [{"run_date": r} for r in runs])
+    filled = merged.filter(non_empty_array(F.col("body")))
+    stored = _in_pairs(tables.lines.read(spark), touched, ("run_date", "src_dia"))
+    days = filled.select("run_date", F.col("dia").alias("src_dia")).union(
+        stored.select("run_date", "src_dia")).distinct().collect()
+    replace_slices(staged_lines(filled), tables.lines, [day.asDict() for day in days])
 
 
 def start_reply_stream(spark: SparkSession, source: str, root: str, available_now: bool = True,

@@ -6,6 +6,7 @@ The tax ids, contract numbers and API replies below are made up for the test.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import json
 
@@ -213,6 +214,24 @@ def test_reports_are_written_per_tenant_and_report(spark, inputs, tmp_path):
     assert back.columns == list(reconcile.REPORT_COLUMNS) and back.count() == reports.count()
 
 
+def test_reports_as_csv_open_in_other_programs(spark, tmp_path):
+    # Report rows made up for this test.
+    row = ("firm_a", "failed", "012", 7, None, 'says "no", twice\nand again', "Etapa")
+    schema = ("tenant string, report string, cnpj_cpf string, contrato long, folhas long, "
+              "detalhe string, etapa string")
+    for rows in ([row, (*row[:1], "updated", "9", 8, 3, None, None)], [row]):
+        reconcile.write_reports(spark.createDataFrame(rows, schema), str(tmp_path), ["firm_a"], "csv")
+        found = {}
+        for folder in tmp_path.glob("tenant=*/report=*"):
+            for file in folder.glob("*.csv"):
+                with file.open(newline="") as lines:
+                    found.setdefault(folder.name, []).extend(csv.DictReader(lines))
+                    assert file.read_text().startswith("cnpj_cpf,contrato,folhas,detalhe,etapa\n")
+        assert found["report=failed"] == [{"cnpj_cpf": "012", "contrato": "7", "folhas": "",
+                                           "detalhe": row[5], "etapa": "Etapa"}]
+        assert len(found["report=updated"]) == len(rows) - 1
+
+
 class AcceptsEverything:
     """A transport whose every call succeeds."""
 
