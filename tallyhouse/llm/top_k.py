@@ -4,7 +4,8 @@ Vectors are grouped by their nearest pivot. Each group is summarized by counts p
 distance from its pivot. From the summaries follows, for every group of queries, a score that at
 least ``k`` vectors are sure to reach, and for every ring the best score it could hold. Only rings
 that can reach the sure score are sent to a group of queries, where blocks of vectors are scored
-by matrix products. Large groups are dealt over several blocks, so a common vector or a
+by matrix products. Groups that need nearly the same rings are served together, so their vectors
+are sent once. Large groups are dealt over several blocks, so a common vector or a
 crowded pivot does not land in one task.
 """
 
@@ -26,6 +27,8 @@ PIVOTS = 16
 RINGS = 32
 # Most vectors scored by one task at a time, on either side.
 BLOCK = 8192
+# Groups of queries are served together if that adds at most this share of scores.
+EXTRA_SCORES = 0.1
 
 
 def assign_pivots(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -50,9 +53,8 @@ def assign_pivots(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
                                      "norm double, packed binary")
 
 
-def route(queries: pd.DataFrame, rings: pd.DataFrame, pivots: np.ndarray,
-          k: int) -> list[tuple[int, int, int]]:
-    """Which rings each group of queries needs: ``group, pivot, ring``.
+def route(queries: pd.DataFrame, rings: pd.DataFrame, pivots: np.ndarray, k: int) -> np.ndarray:
+    """Which rings each group of queries needs: a row per group, a column per ring.
 
     A query ``q`` of a group with pivot ``p`` and radius ``u``, and a vector ``x`` at distance
     ``r`` from its pivot ``c``, have an inner product within ``u * |c| + |q| * r`` of ``p * c``.
@@ -69,9 +71,30 @@ def route(queries: pd.DataFrame, rings: pd.DataFrame, pivots: np.ndarray,
         # One more than k, as a query is no candidate of its own.
         reached = np.searchsorted(np.cumsum(counts[order]), k + 1)
         sure = (middle - spread - slack)[order[reached]] if reached < len(order) else -np.inf
-        for i in np.flatnonzero(middle + spread + slack >= sure):
-            needed.append((int(group.pivot), int(rings["pivot"][i]), int(rings["ring"][i])))
-    return needed
+        needed.append(middle + spread + slack >= sure)
+    return np.array(needed)
+
+
+def serve_together(needed: np.ndarray, queries: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Put groups of queries into sets that are sent the same vectors: the number of each one's set.
+
+    ``needed`` is the result of :func:`route`, ``queries`` counts each group's queries and ``data``
+    each ring's vectors. A group joins the first set with which it shares enough rings.
+    """
+    sets: list[tuple[np.ndarray, int]] = []
+    chosen = []
+    for rings, count in zip(needed, queries.tolist()):
+        for number, (known, size) in enumerate(sets):
+            both = known | rings
+            apart = int(data[known].sum()) * size + int(data[rings].sum()) * count
+            if int(data[both].sum()) * (size + count) <= apart * (1 + EXTRA_SCORES):
+                sets[number] = both, size + count
+                break
+        else:
+            number = len(sets)
+            sets.append((rings, count))
+        chosen.append(number)
+    return np.array(chosen)
 
 
 def best_of_block(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -131,10 +154,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
                    F.max("norm").alias("norm")).toPandas())
     if groups.empty:
         return vectors.sparkSession.createDataFrame([], empty)
-    routes = vectors.sparkSession.createDataFrame(route(groups, rings, centres, k),
-                                                  "query_pivot int, pivot int, ring int")
+    needed = route(groups, rings, centres, k)
+    groups["served"] = serve_together(needed, groups["n"].to_numpy(), rings["n"].to_numpy())
+    routes = vectors.sparkSession.createDataFrame(
+        [(int(number), int(ring.pivot), int(ring.ring)) for number in groups["served"].unique()
+         for ring in rings[needed[groups["served"] == number].any(axis=0)].itertuples()],
+        "served int, pivot int, ring int")
+    sets = vectors.sparkSession.createDataFrame(
+        [(int(group.pivot), int(group.served)) for group in groups.itertuples()],
+        "pivot int, served int")
     data_blocks = -(-int(rings["n"].sum()) // block)
-    query_blocks = -(-int(groups["n"].max()) // block)
+    query_blocks = -(-int(groups.groupby("served")["n"].sum().max()) // block)
 
     def dealt(count: int, salt: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(salt), "vec_id"), F.lit(count)).cast("int")
@@ -143,13 +173,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id",
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     data = (placed.withColumn("ring", ring).join(F.broadcast(routes), ["pivot", "ring"])
-            .select("query_pivot", dealt(data_blocks, 1).alias("data_block"),
+            .select("served", dealt(data_blocks, 1).alias("data_block"),
                     every(query_blocks).alias("query_block"), "vec_id", "packed"))
-    queries = placed.filter("is_query").select(
-        F.col("pivot").alias("query_pivot"), every(data_blocks).alias("data_block"),
+    queries = placed.filter("is_query").join(F.broadcast(sets), "pivot").select(
+        "served", every(data_blocks).alias("data_block"),
         dealt(query_blocks, 2).alias("query_block"), F.col("vec_id").alias("vec_id"),
         F.col("packed").alias("packed"))
-    keys = ["query_pivot", "data_block", "query_block"]
+    keys = ["served", "data_block", "query_block"]
     cloudpickle.register_pickle_by_value(__import__(__name__.split(".")[0]))
     best = queries.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInPandas(
         lambda q, d: best_of_block(q, d, k), "query_id long, vec_id long, score long")

@@ -7,6 +7,7 @@ import random
 import re
 import textwrap
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -46,6 +47,26 @@ def test_top_k_with_one_large_and_one_tiny_group_of_queries(spark):
     assert {tuple(r) for r in found} == want
 
 
+def test_groups_that_need_the_same_vectors_are_served_together():
+    needed = np.array([[1, 1, 1, 0], [0, 0, 0, 1], [1, 1, 1, 0], [1, 1, 1, 1]], bool)
+    counts = np.array([5, 5, 9, 1])
+    assert top_k.serve_together(needed, counts, np.array([90, 90, 90, 2])).tolist() == [0, 1, 0, 0]
+
+
+def test_far_clusters_are_searched_apart(spark):
+    # Four clusters that point in opposite directions, so that each query's best lie in its own.
+    draw = random.Random(9)
+    made = [(i, [draw.randrange(-3, 4) + 1000 * a for a in ((1, 0), (-1, 0), (0, 1), (0, -1))[i % 4]])
+            for i in range(400)]
+    vectors = spark.createDataFrame(made, "vec_id long, vector array<int>")
+    found = top_k.top_k(vectors, F.col("vec_id") < 40, 3, pivots=40, block=64).collect()
+    want = set()
+    for q, v in made[:40]:
+        best = sorted((-v[0] * w[0] - v[1] * w[1], i) for i, w in made if i != q)[:3]
+        want |= {(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)}
+    assert {tuple(r) for r in found} == want
+
+
 TEXTS = [None, "", " ", "Hello, world's  end\n\n  x", "ÄÖÜ 日本語 😀😀 ٣٤", "a\x1cb \x85   q",
          "\x00\x01", "z" * 20_000, " " * 5_000, "don't\r\n\tstop 123abc!!", "don't"]
 
