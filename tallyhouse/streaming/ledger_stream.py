@@ -91,7 +91,9 @@ def merge_batch(batch: DataFrame, tables: ReplyStreamTables) -> None:
     stored = _in_pairs(tables.lines.read(spark), touched, ("run_date", "src_dia"))
     days = filled.select("run_date", F.col("dia").alias("src_dia")).union(
         stored.select("run_date", "src_dia")).distinct().collect()
-    replace_slices(staged_lines(filled), tables.lines, [day.asDict() for day in days])
+    # A day's lines go into few files, and into several tasks where they are many.
+    lines = staged_lines(filled).hint("rebalance", "run_date", "src_dia")
+    replace_slices(lines, tables.lines, [day.asDict() for day in days])
 
 
 def start_reply_stream(spark: SparkSession, source: str, root: str, available_now: bool = True,
