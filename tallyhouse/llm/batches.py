@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.session import new_workspace
 
@@ -20,7 +21,7 @@ SPACES = b" \t\n\x0b\x0c\r"
 SPAN = 1 << 15
 
 
-def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """Run ``function`` over each partition's Arrow batches. The library travels inside the
     task, so executors need no installed copy. ``schema`` names the columns of the result; input
     columns with dots or backticks in their names are to be told by their place."""
@@ -36,10 +37,10 @@ def columns_of(df: DataFrame, without: Collection[str] = ()) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns if name not in without]
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared work folder and return the table. Takes less
-    disk than a checkpoint and lets later scans skip columns."""
-    path = new_workspace(df.sparkSession, "table")
+def stored(df: DataFrame, path: str = "") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder, or at a new ``path``, and return the
+    table. Takes less disk than a checkpoint and lets later scans skip columns."""
+    path = path or new_workspace(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -7,13 +7,17 @@ match share a token of their prefixes. Lines whose prefix tokens no other line l
 
 Each remaining line looks for an earlier match in two steps. First it is compared with one line
 per shared token, the most copied one, which settles nearly all lines of a large group. Lines
-still without a match are then joined with every earlier line under the length and positional
-filters. Candidates of both steps are verified on the whole sets.
+still without a match are then joined with every earlier line. In both steps, lengths, the place of
+the shared token and a sketch of each set rule out pairs that cannot match, so that only the few
+candidates left are verified on the whole sets.
+
+Working tables are removed as soon as the result is stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +26,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import (columns_of, map_batches, mix, slices, stored, text_bytes,
                                      word_hashes)
-from tallyhouse.operators.loads import materialize
+from tallyhouse.operators.loads import materialize, remove_made
+from tallyhouse.session import new_workspace
 
 SHINGLE_WORDS = 5
 # Cells of the table that tells common tokens from rare ones. Its size is fixed, so a token counts
 # as common when it makes up a visible share of the corpus, whatever the corpus size.
 CELLS = 1 << 16
 # Bits of a token's hash, of its rarity level, and of a line's number while lines are sorted.
-TOKEN_BITS, LEVEL_BITS, LINE_BITS = 37, 6, 21
-# Bits of the filters that keep lines without a partner out of the joins.
-FILTER_BITS = 1 << 24
+TOKEN_BITS, LEVEL_BITS, LINE_BITS = 40, 6, 18
+# Bits per value of the filters that keep lines without a partner out of the joins, and the number
+# of values that one filter of prefix tokens holds at most; more tokens are listed in several passes.
+FILTER_BITS, FILTER_VALUES = 16, 1 << 23
 
 
 def line_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -123,11 +129,38 @@ def rarity_levels(texts: DataFrame) -> np.ndarray:
     return np.minimum(np.log2(cells + 1) * 2, (1 << LEVEL_BITS) - 1).astype(np.uint64)
 
 
+def packed(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Lists of tokens as binary values of ``TOKEN_BITS`` bits a token."""
+    width = TOKEN_BITS // 8
+    raw = np.ascontiguousarray(tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width])
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
+        None, pa.py_buffer((bounds * width).astype(np.int32)), pa.py_buffer(raw)])
+
+
+def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens of a column of :func:`packed` lists, and how many each row has."""
+    width, column = TOKEN_BITS // 8, column.cast(pa.binary())
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    raw = np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]].reshape(-1, width)
+    tokens = np.zeros((len(raw), 8), np.uint8)
+    tokens[:, :width] = raw
+    return tokens.view("<i8").ravel(), np.diff(bounds) // width
+
+
+def sketches(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A 64-bit sketch per set: each token flips one bit. Two sets differ in at least as many tokens
+    as their sketches differ in bits."""
+    if len(bounds) < 2:
+        return np.zeros(0, np.int64)
+    return np.bitwise_xor.reduceat(np.uint64(1) << (tokens & np.uint64(63)),
+                                   bounds[:-1]).view(np.int64)
+
+
 def list_lines(texts: DataFrame, levels: np.ndarray, min_jaccard: float) -> DataFrame:
-    """All lines with words: ``doc_id, text_key, line_no, line, size, prefix``.
+    """All lines with words: ``doc_id, text_key, line_no, line, size, sketch, prefix``.
 
-    ``line`` identifies the line's shingles, ``prefix`` holds the lower halves of the rarest ones
-    in order.
+    ``line`` identifies the line's shingles, ``prefix`` holds the rarest ones in order.
     """
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
@@ -139,85 +172,117 @@ def list_lines(texts: DataFrame, levels: np.ndarray, min_jaccard: float) -> Data
             size = np.diff(bounds)
             length = prefix_length(size, min_jaccard)
             kept = np.arange(len(tokens)) < np.repeat(bounds[:-1] + length, size)
-            ends = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
                  pa.array(number.astype(np.int32)),
-                 pa.array(names), pa.array(size.astype(np.int32)),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(
-                     tokens[kept].astype(np.uint32).view(np.int32)))],
-                ["doc_id", "text_key", "line_no", "line", "size", "prefix"])
+                 pa.array(names), pa.array(size.astype(np.int32)), pa.array(sketches(tokens, bounds)),
+                 packed(tokens[kept], np.concatenate(([0], np.cumsum(length))))],
+                ["doc_id", "text_key", "line_no", "line", "size", "sketch", "prefix"])
 
     return map_batches(texts, run, "doc_id long, text_key long, line_no int, line long, size int, "
-                                   "prefix array<int>")
+                                   "sketch long, prefix binary")
+
+
+def _bit_filter(values: DataFrame, count: int) -> np.ndarray:
+    """A bit set with two bits of every value, sized for ``count`` values: ``values`` holds one
+    long column."""
+    value = F.col(values.columns[0])
+    chunks = -(-max(count, 1) * FILTER_BITS // (1 << 15))
+    bits = chunks << 15
+    # Bitmap functions count from one.
+    bit = F.explode(F.array(*[F.pmod(value, F.lit(n)) + 1 for n in (bits, bits - 1)])).alias("bit")
+    found = (values.select(bit).select("bit", F.bitmap_bucket_number("bit").alias("chunk"))
+             .repartition("chunk").groupBy("chunk")
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("set")).toPandas())
+    out = np.zeros((chunks, 1 << 12), np.uint8)
+    for chunk, members in zip(found["chunk"], found["set"]):
+        out[chunk - 1] = np.frombuffer(members, np.uint8)
+    return out.ravel()
+
+
+def _has_bits(found: np.ndarray, values: np.ndarray) -> np.ndarray:
+    hit = np.ones(len(values), bool)
+    for size in (len(found) * 8, len(found) * 8 - 1):
+        bit = values % size
+        hit &= (found[bit >> 3] >> (bit & 7).astype(np.uint8)) & np.uint8(1) == 1
+    return hit
+
+
+def likely_rows(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows whose ``line`` is among the values' and a few others, so that a join with the values
+    does not shuffle the rest."""
+    bits = rows.sparkSession.sparkContext.broadcast(
+        _bit_filter(values.select("line"), values.count()))
+    at = rows.columns.index("line")
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_has_bits(bits.value, batch.column(at).to_numpy())))
 
-def _bit_filter(values: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """A fixed-size bit set that has every value's bit: ``values`` holds one long column."""
-    column = values.columns[0]
-    words = values.select(F.pmod(F.col(column), F.lit(bits)).alias("bit")).groupBy(
-        F.shiftright("bit", 5).cast("int").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(bit & 31 as int)))").alias("set")).toPandas()
-    out = np.zeros(bits // 32, np.uint32)
-    out[words["word"]] = words["set"].to_numpy(np.int64).astype(np.uint32)
-    return out
+    return map_batches(rows, run, rows.schema)
 
 
-def _has_bit(found: np.ndarray, values: np.ndarray) -> np.ndarray:
-    bit = values % (len(found) * 32)
-    return (found[bit >> 5] >> (bit & 31).astype(np.uint32)) & np.uint32(1) == 1
+def _prefix_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(unpacked(batch.column(0))[0])], ["token"])
 
 
-def shared_prefixes(lines: DataFrame) -> DataFrame:
+def shared_prefixes(lines: DataFrame, work: str) -> DataFrame:
     """Prefix tokens that at least two distinct lines list, with the lines that list them.
 
-    Returns ``token, place, line, size, first, copies``. A bit filter of fixed size drops most of
-    the other tokens before the join that drops the rest.
+    Returns ``token, place, line, size, sketch, id, line_no, copies``. Bit filters drop most of the
+    other tokens before the join that drops the rest.
     """
-    tokens = lines.select(F.explode("prefix").alias("token"))
-    shared = materialize(tokens.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1")
-                         .select(F.col("token").cast("long").alias("token")))
-    bits = lines.sparkSession.sparkContext.broadcast(_bit_filter(shared))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(4)
-            flat = lists.flatten().to_numpy()
-            sizes = np.diff(lists.offsets.to_numpy())
-            hit = np.flatnonzero(_has_bit(bits.value, flat.astype(np.int64)))
-            row = np.repeat(np.arange(len(sizes)), sizes)[hit]
-            place = hit - (np.cumsum(sizes) - sizes)[row]
-            at = pa.array(row)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(flat[hit].astype(np.int64)), pa.array(place.astype(np.int32)),
-                 *[batch.column(i).take(at) for i in range(4)]],
-                ["token", "place", "line", "size", "first", "copies"])
-
-    rows = lines.select("line", "size", "first", "copies", "prefix")
-    listed = map_batches(rows, run, "token long, place int, line long, size int, first struct<"
-                                    "no_id:boolean,doc_id:long,text_key:long,line_no:int>, "
-                                    "copies long")
-    return listed.join(shared, "token", "left_semi")
+    shared = stored(map_batches(lines.select("prefix"), _prefix_tokens, "token long")
+                    .groupBy("token").agg(F.count("*").alias("n")).filter("n > 1").select("token"),
+                    f"{work}/shared")
+    count = shared.count()
+    parts = -(-max(count, 1) // FILTER_VALUES)
+    # Null ids count as last.
+    rows = lines.select("line", "size", "sketch", F.coalesce("first.doc_id", F.lit((1 << 63) - 1))
+                        .alias("id"), "first.line_no", "copies", "prefix")
+
+    def listed(part: int) -> DataFrame:
+        own = shared.filter(F.shiftright("token", 20) % parts == part)
+        bits = lines.sparkSession.sparkContext.broadcast(_bit_filter(own, count // parts))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                flat, sizes = unpacked(batch.column(6))
+                hit = np.flatnonzero(((flat >> 20) % parts == part) & _has_bits(bits.value, flat))
+                row = np.repeat(np.arange(len(sizes)), sizes)[hit]
+                place = hit - (np.cumsum(sizes) - sizes)[row]
+                at = pa.array(row)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(flat[hit]), pa.array(place.astype(np.int32)),
+                     *[batch.column(i).take(at) for i in range(6)]],
+                    ["token", "place", "line", "size", "sketch", "id", "line_no", "copies"])
+
+        return map_batches(rows, run, "token long, place int, line long, size int, sketch long, "
+                                      "id long, line_no int, copies long")
+
+    return reduce(DataFrame.union, map(listed, range(parts))).join(shared, "token", "left_semi")
 
 
 def token_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The tokens' lower halves of the wanted lines: ``line, tokens``.
+    """The tokens' lower halves of the wanted lines: ``line, first, tokens``.
 
-    ``wanted`` has the columns ``line`` and ``text_key``, the latter naming one text with the line.
+    ``wanted`` has the columns ``line`` and ``first``, the latter naming one text with the line.
     Only these texts are cut into lines again.
     """
+    count = wanted.count()
     bits = texts.sparkSession.sparkContext.broadcast(
-        [_bit_filter(wanted.select(name)) for name in ("text_key", "line")])
+        [_bit_filter(wanted.select(name), count) for name in ("first.text_key", "line")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text_bits, line_bits = bits.value
-        holders = (batch.filter(pa.array(_has_bit(text_bits, batch.column(0).to_numpy())))
+        holders = (batch.filter(pa.array(_has_bits(text_bits, batch.column(0).to_numpy())))
                    for batch in batches)
         seen = np.zeros(0, np.int64)
         for batch in slices(holders, "text", 1 << 22):
             tokens, bounds, _, _ = line_tokens(batch.column(1))
             names = line_names(tokens, bounds)
-            hit = np.flatnonzero(_has_bit(line_bits, names))
+            hit = np.flatnonzero(_has_bits(line_bits, names))
             hit = hit[np.unique(names[hit], return_index=True)[1]]
             hit = hit[~np.isin(names[hit], seen)]
             seen = np.concatenate((seen, names[hit]))
@@ -228,47 +293,53 @@ def token_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 ["line", "tokens"])
 
     found = map_batches(texts.select("text_key", "text"), run, "line long, tokens array<int>")
-    return found.join(wanted, "line", "left_semi").groupBy("line").agg(
-        F.first("tokens").alias("tokens"))
+    return found.join(wanted, "line").groupBy("line").agg(
+        F.first("first").alias("first"), F.first("tokens").alias("tokens"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
-    """The pairs ``line, earlier`` whose sets are similar enough."""
-    both = pairs.join(sets, "line").join(
-        sets.select(F.col("line").alias("earlier"), F.col("tokens").alias("others")), "earlier")
+    """The pairs ``line, earlier`` that are in this order and whose sets are similar enough."""
+    both = pairs.join(sets, "line").join(sets.select(
+        F.col("line").alias("earlier"), F.col("first").alias("before"),
+        F.col("tokens").alias("others")), "earlier")
     shared, either = (F.size(f("tokens", "others")) for f in (F.array_intersect, F.array_union))
-    return both.filter(shared >= F.lit(min_jaccard) * either - 1e-9).select("line", "earlier")
+    return both.filter((F.col("before") < F.col("first"))
+                       & (shared >= F.lit(min_jaccard) * either - 1e-9)).select("line", "earlier")
 
 
-def find_matches(texts: DataFrame, distinct: DataFrame, listed: DataFrame,
-                 min_jaccard: float) -> DataFrame:
+def find_matches(texts: DataFrame, distinct: DataFrame, listed: DataFrame, min_jaccard: float,
+                 work: str) -> DataFrame:
     """The lines among ``listed`` that match an earlier one.
 
     ``distinct`` holds all distinct lines, each with the place of its first copy.
     """
-    # A pair's first shared token bounds how many tokens the two can share.
+    # A pair's first shared token bounds how many tokens the two can share, their sketches how many
+    # they cannot.
     left = F.least(F.col("size") - F.col("place"), F.col("other.size") - F.col("other.place"))
     both = F.col("size") + F.col("other.size")
-    possible = ((F.col("other.first") < F.col("first"))
+    apart = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other.sketch")))
+    possible = ((F.col("other.id") <= F.col("id")) & (F.col("other.line") != F.col("line"))
                 & (F.col("size") >= F.lit(min_jaccard) * F.col("other.size") - 1e-9)
                 & (F.col("other.size") >= F.lit(min_jaccard) * F.col("size") - 1e-9)
-                & (left >= F.lit(min_jaccard / (1 + min_jaccard)) * both - 1e-9))
-    other = F.struct("first", "line", "size", "place").alias("other")
-
-    def matched(candidates: DataFrame) -> DataFrame:
-        pairs = materialize(candidates.filter(possible).select(
-            "line", F.col("other.line").alias("earlier")).distinct())
-        wanted = distinct.select("line", F.col("first.text_key").alias("text_key")).join(
-            pairs.select(F.explode(F.array("line", "earlier")).alias("line")).distinct(),
-            "line", "left_semi")
-        sets = materialize(token_sets(texts, materialize(wanted)))
-        return materialize(verified(pairs, sets, min_jaccard).select("line").distinct())
-
-    leaders = materialize(listed.groupBy("token").agg(F.array_distinct(F.array(
-        F.min(other), F.max_by(other, F.struct("copies", -F.col("line"))))).alias("others")))
-    settled = matched(listed.join(leaders, "token").withColumn("other", F.explode("others")))
+                & (left >= F.lit(min_jaccard / (1 + min_jaccard)) * both - 1e-9)
+                & (apart <= F.lit((1 - min_jaccard) / (1 + min_jaccard)) * both + 1e-9))
+    other = F.struct("id", "line_no", "line", "size", "place", "sketch").alias("other")
+
+    def matched(candidates: DataFrame, step: str) -> DataFrame:
+        pairs = stored(candidates.filter(possible).select(
+            "line", F.col("other.line").alias("earlier")).distinct(), f"{work}/{step}-pairs")
+        paired = pairs.select(F.explode(F.array("line", "earlier")).alias("line"))
+        wanted = stored(likely_rows(distinct.select("line", "first"), paired)
+                        .join(paired.distinct(), "line", "left_semi"), f"{work}/{step}-wanted")
+        sets = stored(token_sets(texts, wanted), f"{work}/{step}-sets")
+        return stored(verified(pairs, sets, min_jaccard).select("line").distinct(),
+                      f"{work}/{step}-matched")
+
+    leaders = listed.groupBy("token").agg(F.array_distinct(F.array(
+        F.min(other), F.max_by(other, F.struct("copies", -F.col("line"))))).alias("others"))
+    settled = matched(listed.join(leaders, "token").withColumn("other", F.explode("others")), "first")
     rest = listed.join(settled, "line", "left_anti")
-    return settled.union(matched(rest.join(listed.select("token", other), "token")))
+    return settled.union(matched(rest.join(listed.select("token", other), "token"), "second"))
 
 
 def repeated_lines(docs: DataFrame, min_jaccard: float = 0.8, id_col: str = "doc_id",
@@ -280,16 +351,26 @@ def repeated_lines(docs: DataFrame, min_jaccard: float = 0.8, id_col: str = "doc
     without words are never removed. Null ids count as last. Rows that repeat both id and text
     are treated as one document; ``text_key`` tells rows apart that repeat only the id.
     """
-    texts = _texts(docs, id_col, text_col)
-    lines = stored(list_lines(texts, rarity_levels(texts), min_jaccard))
+    work = new_workspace(docs.sparkSession, "lines")
+    try:
+        return stored(_repeated_lines(_texts(docs, id_col, text_col), min_jaccard, work))
+    finally:
+        remove_made(docs.sparkSession, work)
+
+
+def _repeated_lines(texts: DataFrame, min_jaccard: float, work: str) -> DataFrame:
+    lines = stored(list_lines(texts, rarity_levels(texts), min_jaccard), f"{work}/lines")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "line_no")
-    distinct = stored(lines.groupBy("line", "size").agg(
+    distinct = stored(lines.groupBy("line", "size", "sketch").agg(
         F.min(place).alias("first"), F.count("*").alias("copies"),
-        F.min("prefix").alias("prefix")))
-    later = find_matches(texts, distinct, materialize(shared_prefixes(distinct)), min_jaccard)
-    # Lines that stay: the first copies of lines without an earlier match.
-    stay = materialize(distinct.join(later, "line", "left_anti").select("line", "first"))
-    return (lines.select("doc_id", "text_key", "line_no", "line").join(stay, "line", "left")
+        F.min("prefix").alias("prefix")), f"{work}/distinct")
+    listed = stored(shared_prefixes(distinct, work), f"{work}/listed")
+    later = find_matches(texts, distinct, listed, min_jaccard, work)
+    # All copies of a line with an earlier match go, and all but the first copy of other lines.
+    copied = distinct.filter("copies > 1").select("line", "first").join(later, "line", "left_anti")
+    gone = stored(copied.unionByName(later, allowMissingColumns=True), f"{work}/gone")
+    rows = likely_rows(lines.select("doc_id", "text_key", "line_no", "line"), gone)
+    return (rows.join(gone, "line")
             .filter(F.col("first").isNull() | (place != F.col("first")))
             .select("doc_id", "text_key", "line_no"))
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
 from tallyhouse.llm import exact_dedup, line_dedup, simhash
+from tallyhouse.session import shared_root
 
 SCHEMA = "doc_id long, text string, digest string, line string"
 LONG = " ".join(f"word{i % 97}x{i % 89}" for i in range(3000))
@@ -114,6 +117,39 @@ def test_variants_of_one_line_each_find_an_earlier_match(spark):
     assert {(r.doc_id, r.line_no) for r in found.collect()} == brute_repeated(made)
 
 
+def test_listing_tokens_in_several_passes_finds_the_same_lines(docs, monkeypatch):
+    monkeypatch.setattr(line_dedup, "FILTER_VALUES", 300)
+    found = line_dedup.repeated_lines(docs)
+    assert {(r.doc_id, r.line_no) for r in found.collect()} == brute_repeated(rows())
+
+
+def test_repeated_lines_keep_no_working_tables(spark, docs):
+    def files():
+        return {folder for folder, _, names in os.walk(shared_root(spark).removeprefix("file:"))
+                if any(n.startswith("part-") for n in names)}
+
+    before = files()
+    found = line_dedup.repeated_lines(docs)
+    assert len(files() - before) == 1 and found.count()
+
+
+def test_bit_filters_grow_with_their_values(spark):
+    values = spark.range(0, 40_000).selectExpr("xxhash64(id) AS value")
+    found = line_dedup._bit_filter(values, 40_000)
+    members = values.toPandas()["value"].to_numpy()
+    others = spark.range(40_000, 80_000).selectExpr("xxhash64(id)").toPandas().to_numpy().ravel()
+    assert len(found) < 100_000 and line_dedup._has_bits(found, members).all()
+    assert line_dedup._has_bits(found, others).mean() < 0.03
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    sets = [set(range(i, i + 5 * i + 1, 1 + i % 3)) for i in range(40)]
+    bounds = np.cumsum([0, *map(len, sets)])
+    found = line_dedup.sketches(np.array([t for s in sets for t in s], np.uint64), bounds)
+    bits = [int(v) % 2 ** 64 for v in found]
+    assert all((x ^ y).bit_count() <= len(a ^ b) for x, a in zip(bits, sets) for y, b in zip(bits, sets))
+
+
 def test_removing_repeated_lines_keeps_documents_and_columns(docs):
     out = line_dedup.without_repeated_lines(docs)
     assert out.columns == docs.columns and out.count() == docs.count()
