@@ -101,27 +101,33 @@ def calculated_employees(period: DataFrame, calc: DataFrame,
                          months: Sequence[dt.date]) -> DataFrame:
     """Distinct ``(codigoempresa, month, member)``: employees calculated in periods starting on
     each month's first day."""
+    return _calculations(period, calc, months).distinct()
+
+
+def _calculations(period: DataFrame, calc: DataFrame, months: Sequence[dt.date]) -> DataFrame:
     periods = (period.filter(F.col("datainicialfolha").isin([F.lit(m) for m in months]))
                .select("codigoempresa", "codigopercalculo",
                        F.col("datainicialfolha").alias("month"))
                .distinct())
     return (calc.select("codigoempresa", "codigopercalculo", "codigofunccontr")
             .join(periods, ["codigoempresa", "codigopercalculo"], "inner")
-            .select("codigoempresa", "month", F.col("codigofunccontr").alias("member"))
-            .distinct())
+            .select("codigoempresa", "month", F.col("codigofunccontr").alias("member")))
 
 
 def employee_sets(period: DataFrame, calc: DataFrame, months: Sequence[dt.date]) -> DataFrame:
     """The employees calculated per month and company as bitmaps: ``month, codigoempresa, part,
     members``.
 
-    A part holds 32,768 neighbouring employee codes in 4 KB, so the sets suit codes that count up
+    A part holds 64 neighbouring employee codes in one number, so the sets suit codes that count up
     within a company. Sets merge without counting anybody twice: a month's or a billing group's
-    employees can be counted exactly without the calculations themselves.
+    employees can be counted exactly without the calculations themselves. Numbers are merged by
+    hash as the calculations are read, so no task has to sort them.
     """
-    members = calculated_employees(period, calc, months).filter(F.col("member").isNotNull())
-    return members.groupBy("month", "codigoempresa", F.bitmap_bucket_number("member").alias("part")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("member")).alias("members"))
+    member = F.col("member").cast("bigint")
+    bit = F.expr("shiftleft(1L, cast(member & 63 AS int))")
+    return (_calculations(period, calc, months).filter(member.isNotNull())
+            .groupBy("month", "codigoempresa", F.shiftright(member, 6).alias("part"))
+            .agg(F.bit_or(bit).alias("members")))
 
 
 def contractor_payments(payment: DataFrame, months: Sequence[dt.date],
@@ -174,12 +180,13 @@ def unit_counts_from_sets(company: DataFrame, segment: DataFrame, sets: DataFram
     keys = ["month", *GROUP_COLUMNS]
     none = F.lit(0).cast("bigint")
     merged = (groups.join(sets.filter(F.col("month").isin([F.lit(m) for m in months])), "codigoempresa")
-              .groupBy(*keys, "part").agg(F.bitmap_or_agg("members").alias("members")))
+              .groupBy(*keys, "part").agg(F.bit_or("members").alias("members")))
     payments = groups.join(contractor_payments(payment, months, key_separator), "codigoempresa") \
         .groupBy(*keys).agg(F.count_distinct("member").alias("payments"))
     every_month = groups.select(F.explode(F.array(*[F.lit(m) for m in months])).alias("month"),
                                 *GROUP_COLUMNS)
-    return (merged.select(*keys, F.bitmap_count("members").alias("employees"), none.alias("payments"))
+    return (merged.select(*keys, F.bit_count("members").cast("bigint").alias("employees"),
+                          none.alias("payments"))
             .unionByName(payments.select(*keys, none.alias("employees"), "payments"))
             .unionByName(every_month.select(*keys, none.alias("employees"), none.alias("payments")))
             .groupBy(*keys).agg(F.sum("employees").alias("employees"),

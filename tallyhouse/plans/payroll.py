@@ -112,7 +112,7 @@ FACT_SCHEMA = T.StructType([
 FACT_PARTITIONS = ("empresa", "data_inicial_folha")
 EMPLOYEE_SET_SCHEMA = T.StructType([
     T.StructField("codigoempresa", T.LongType()), T.StructField("part", T.LongType()),
-    T.StructField("members", T.BinaryType()), T.StructField("month", T.DateType())])
+    T.StructField("members", T.LongType()), T.StructField("month", T.DateType())])
 # Key of each source table for copies in key ranges, and the column that cuts its hot keys.
 SOURCE_KEYS = {"payroll_company": "codigoempresa", "company_segment": "codigoempresa",
                "payroll_period": "codigoempresa", "employee_calc": "codigoempresa",

@@ -68,3 +68,15 @@ def test_late_rows_recount_their_month_only(spark, sf001, tmp_path):
     changed = {folder for name, folder in (files | later_files).items()
                if (name in files) != (name in later_files)}
     assert changed == {"month=2023-05-01"}
+
+
+def test_employee_sets_are_merged_without_sorting(spark):
+    month = dt.date(2024, 2, 1)
+    codes = [0, 1, 63, 64, 64, -1, -64, 2 ** 40, None]
+    calc = spark.createDataFrame([(7, 1 + n % 2, code) for n, code in enumerate(codes * 2)],
+                                 "codigoempresa bigint, codigopercalculo bigint, codigofunccontr bigint")
+    period = spark.createDataFrame([(7, 1, month), (7, 2, month)],
+                                   "codigoempresa bigint, codigopercalculo bigint, datainicialfolha date")
+    sets = billing.employee_sets(period, calc, [month])
+    assert "SortAggregate" not in sets._jdf.queryExecution().executedPlan().toString()
+    assert sets.agg(F.sum(F.bit_count("members"))).first()[0] == 8 - 1
