@@ -11,7 +11,7 @@ still without a match are then joined with every earlier line. In both steps, le
 the shared token and a sketch of each set rule out pairs that cannot match, so that only the few
 candidates left are verified on the whole sets.
 
-Working tables are removed as soon as the result is stored.
+Shuffle files are removed after each step, working tables as soon as the result is stored.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import (columns_of, map_batches, mix, slices, stored, text_bytes,
-                                     word_hashes)
+from tallyhouse.llm.batches import (brief_shuffles, columns_of, map_batches, mix, slices, stored,
+                                     text_bytes, word_hashes)
 from tallyhouse.operators.loads import materialize, remove_made
 from tallyhouse.session import new_workspace
 
@@ -353,7 +353,8 @@ def repeated_lines(docs: DataFrame, min_jaccard: float = 0.8, id_col: str = "doc
     """
     work = new_workspace(docs.sparkSession, "lines")
     try:
-        return stored(_repeated_lines(_texts(docs, id_col, text_col), min_jaccard, work))
+        with brief_shuffles(docs.sparkSession):
+            return stored(_repeated_lines(_texts(docs, id_col, text_col), min_jaccard, work))
     finally:
         remove_made(docs.sparkSession, work)
 

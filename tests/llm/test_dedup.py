@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -133,6 +134,26 @@ def test_repeated_lines_keep_no_working_tables(spark, docs):
     assert len(files() - before) == 1 and found.count()
 
 
+def test_repeated_lines_keep_no_shuffle_files(spark, docs):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        found = disk.getAllFiles()
+        names = (found.apply(i).getName() for i in range(found.size()))
+        return {name for name in names if name.startswith("shuffle_")}
+
+    before = files()
+    line_dedup.repeated_lines(docs)
+    # Spark removes the files in the background.
+    for _ in range(50):
+        if not (left := files() - before):
+            break
+        time.sleep(0.1)
+    assert not left
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    assert spark.conf.get(setting) == "false"
+
+
 def test_bit_filters_grow_with_their_values(spark):
     values = spark.range(0, 40_000).selectExpr("xxhash64(id) AS value")
     found = line_dedup._bit_filter(values, 40_000)
