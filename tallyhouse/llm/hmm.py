@@ -22,6 +22,8 @@ from tallyhouse.operators.loads import materialize
 
 CLASSES = 1 << 15
 STATES = 8
+# Classes whose Baum-Welch counts travel in one row.
+PART = 1 << 6
 # Most words whose counts are sent to every task.
 FREQUENT = 1 << 17
 # The end of a text, counted as one more word.
@@ -67,43 +69,46 @@ def step_order(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def forward(model: Model, classes: np.ndarray,
             first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Scaled forward probabilities, scales and emissions, for classes in step order."""
-    emits = model.emits[classes]
+    """Scaled forward probabilities, scales, and emissions divided by them, for classes in step
+    order."""
+    emits = model.emits.take(classes, axis=0)
     states, scales = np.empty_like(emits), np.empty(len(classes), emits.dtype)
-    ones = np.ones(len(model.start), emits.dtype)
+    # Gives every state the sum of all, which is faster to divide by than a single column.
+    ones = np.ones_like(model.moves)
     steps, before = first.tolist(), None
     for lo, hi in zip(steps[:-1], steps[1:]):
-        now = states[lo:hi]
+        now, seen = states[lo:hi], emits[lo:hi]
         if before is None:
             now[:] = model.start
         else:
             np.matmul(before[:hi - lo], model.moves, out=now)
-        now *= emits[lo:hi]
-        now /= np.matmul(now, ones, out=scales[lo:hi])[:, None]
+        now *= seen
+        total = now @ ones
+        scales[lo:hi] = total[:, 0]
+        now /= total
+        seen /= total
         before = now
     return states, scales, emits
 
 
 def expected_counts(model: Model, classes: np.ndarray, first: np.ndarray) -> Model:
     """Baum-Welch counts of starts, moves and emissions for classes in step order."""
-    states, scales, ahead = forward(model, classes, first)
-    ahead /= scales[:, None]
+    states, _, ahead = forward(model, classes, first)
     after = np.ones_like(ahead)
-    back = model.moves.T.copy()
+    back, moved = model.moves.T.copy(), np.zeros(model.moves.shape)
     steps = first.tolist()
     for t in range(len(steps) - 3, -1, -1):
         lo, mid, hi = steps[t:t + 3]
-        ahead[mid:hi] *= after[mid:hi]
-        np.matmul(ahead[mid:hi], back, out=after[lo:lo + hi - mid])
+        seen, end = ahead[mid:hi], lo + hi - mid
+        seen *= after[mid:hi]
+        np.matmul(seen, back, out=after[lo:end])
+        moved += states[lo:end].T @ seen
     n_start = steps[1] if len(steps) > 1 else 0
-    sizes = np.diff(first)
-    before = np.arange(n_start, len(classes)) - np.repeat(sizes[:-1], sizes[1:])
-    moves = model.moves * (states.take(before, axis=0).T @ ahead[n_start:])
     share = np.multiply(states, after, out=after)
-    share /= (share @ np.ones(share.shape[1], share.dtype))[:, None]
+    share /= np.matmul(share, np.ones_like(back), out=ahead)
     emitted = np.stack([np.bincount(classes, share[:, k], CLASSES)
                         for k in range(share.shape[1])], axis=1)
-    return Model(share[:n_start].sum(axis=0, dtype=float), moves, emitted)
+    return Model(share[:n_start].sum(axis=0, dtype=float), model.moves * moved, emitted)
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -140,7 +145,7 @@ def train(docs: DataFrame, class_counts: np.ndarray, text_col: str = "text",
 def _laid_out(rows: DataFrame) -> DataFrame:
     """The word classes of many texts a row, in step order, so that no round reads text again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices_by_length(batches, "text", 1 << 23):
+        for batch in slices_by_length(batches, "text", 1 << 24):
             words, bounds = sequences(batch.column(0))
             place, first, _ = step_order(bounds)
             yield pa.RecordBatch.from_arrays(
@@ -160,31 +165,46 @@ def _normalized(counts: Model, overall: np.ndarray) -> Model:
 
 
 def _summed(laid_out: DataFrame, model: Model) -> Model:
-    """Baum-Welch counts over all texts. Starts and moves travel as classes below 0."""
+    """Baum-Welch counts over all texts. Tasks hand on their sums in parts of ``PART`` classes;
+    moves and starts travel as further classes."""
     states = len(model.start)
+    size = CLASSES + states + 1
+    parts = -(-size // PART)
     light = tuple(part.astype(np.float32) for part in (model.start, model.moves, model.emits))
     shared = laid_out.sparkSession.sparkContext.broadcast(light)
-    names = [f"s{k}" for k in range(states)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((CLASSES + states + 1, states))
+        total = np.zeros((parts * PART, states))
         for batch in batches:
             for classes, first in zip(*batch.columns):
                 found = expected_counts(
                     Model(*shared.value),
                     np.frombuffer(classes.as_buffer(), "<u2").astype(np.int64),
                     np.frombuffer(first.as_buffer(), "<i8"))
-                total += np.vstack([found.start, found.moves, found.emits])
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array((used - states - 1).astype(np.int32)),
-             *[pa.array(total[used, k]) for k in range(states)]], ["class", *names])
+                total[:size] += np.vstack([found.emits, found.moves, found.start])
+        yield _packed(dict(enumerate(total.reshape(parts, -1))))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), "<f8")
+        yield _packed(sums)
 
-    parts = map_batches(laid_out, run, "class int, " + ", ".join(f"{n} double" for n in names))
-    found = parts.groupBy("class").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
-    total = np.zeros((CLASSES + states + 1, states))
-    total[found["class"].to_numpy() + states + 1] = found[names].to_numpy()
-    return Model(total[0], total[1:states + 1], total[states + 1:])
+    schema = "part int, counts binary"
+    found = map_batches(map_batches(laid_out, run, schema).repartition("part"), add, schema)
+    total = np.zeros((parts, PART * states))
+    for part, counts in found.collect():
+        total[part] = np.frombuffer(counts, "<f8")
+    total = total.reshape(-1, states)
+    return Model(total[size - 1], total[CLASSES:size - 1], total[:CLASSES])
+
+
+def _packed(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(sums), pa.int32()),
+         pa.array([counts.astype("<f8").tobytes() for counts in sums.values()], pa.binary())],
+        ["part", "counts"])
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -216,7 +236,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, known, known_n, in_class = shared.value
-        for batch in slices_by_length(batches, "text"):
+        for batch in slices_by_length(batches, "text", 1 << 23):
             words, bounds = sequences(batch.column(2))
             classes = word_class(words)
             place, first, _ = step_order(bounds)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -148,3 +149,19 @@ def test_every_round_of_training_reads_all_texts(spark):
     found = hmm.train(docs, counts, rounds=3)
     assert np.allclose(found.moves, want.moves, rtol=1e-3)
     assert np.allclose(found.emits, want.emits, rtol=1e-3)
+
+
+def test_a_training_step_copies_its_probabilities_little():
+    draw = np.random.default_rng(5)
+    bounds = np.arange(0, 400_001, 500)
+    classes = draw.integers(0, hmm.CLASSES, bounds[-1])
+    _, first, _ = hmm.step_order(bounds)
+    model = hmm.Model(*(part.astype(np.float32) for part in (
+        np.full(8, 1 / 8), draw.dirichlet(np.ones(8), 8), draw.dirichlet(np.ones(hmm.CLASSES), 8).T)))
+    tracemalloc.start()
+    found = hmm.expected_counts(model, classes, first)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert abs(found.emits.sum() / bounds[-1] - 1) < 1e-4
+    # Forward and backward probabilities, emissions, and little else.
+    assert most < 3.6 * classes.size * 8 * 4 + found.emits.nbytes * 2
